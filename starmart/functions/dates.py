@@ -28,6 +28,11 @@ def time_literal(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def months_after(day: date, months: int) -> Column:
+    """The constant midnight that lies some calendar months after a day."""
+    return F.add_months(F.lit(day), months).cast(TIME)
+
+
 def iso_text(time: Column) -> Column:
     """`YYYY-MM-DDTHH:MM:SS`, with six more digits only if there is a fraction of a second."""
     text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))

@@ -31,6 +31,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def is_positive(number: Column) -> Column:
+    """Whether a double is finite and above 0."""
+    return (number > 0) & (number < math.inf)
+
+
 def is_whole(number: Column) -> Column:
     """Whether a finite double has no fraction."""
     return number == F.rint(number)

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.rows import stacked
-from starmart.operators.running import running_max, with_running
-from starmart.storage.scratch import checkpointed
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one or few rows per key. Null is a key like any other.
@@ -23,22 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+def with_presence(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], flag: str) -> DataFrame:
     """Add a flag that says whether the key is in a table whose keys are unique and not null."""
-    found = lookup(rows, table.select(key, F.lit(True).alias(flag)), key, "left")
+    keys = [keys] if isinstance(keys, str) else keys
+    found = lookup(rows, table.select(*keys, F.lit(True).alias(flag)), keys, "left")
     return found.withColumn(flag, F.col(flag).isNotNull())
-
-
-def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
-    """Give each probe the `match` struct: the latest history row with its keys at or before its time.
-
-    Ties go to the highest `row_id`, which is unique on either side. Both sides are merged into one
-    timeline per key, so the work is linear however many rows a key has.
-    """
-    details = [name for name in history.columns if name not in (*keys, time, row_id)]
-    relevant = lookup(history, probes.select(*keys).distinct(), keys, "left_semi")
-    events = relevant.select(*keys, time, row_id, F.struct(time, row_id, *details).alias("_event"))
-    timeline = checkpointed(stacked([probes, events]))
-    is_probe = F.col("_event").isNull()
-    matched = with_running(timeline, keys, [time, is_probe, row_id], {"match": running_max(F.col("_event"))})
-    return matched.where(is_probe).drop("_event")

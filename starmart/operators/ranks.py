@@ -1,22 +1,22 @@
 """Exact ranks and quantiles from running counts over the distinct values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.running import WHOLE_GROUP, running_sum, with_running
+from starmart.operators.running import group_sum, running_sum, with_running
 from starmart.storage.scratch import checkpointed
 
 
-def with_counts_below(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+def with_counts_below(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add, for each named number, how many rows have a strictly lower one. The rows are read twice."""
     sources = {name: f"_{name}_value" for name in values}
     ranked = rows.withColumns({sources[name]: value for name, value in values.items()})
     counts = ranked.unpivot([], list(sources.values()), "source", "value").groupBy("source", "value").count()
-    running = with_running(checkpointed(counts), ["source"], ["value"], {"through": running_sum(F.col("count"))})
+    running = with_running(counts, ["source"], ["value"], {"through": running_sum("count")})
     below = checkpointed(running) if len(values) > 1 else running
     for name, source in sources.items():
         table = below.where(F.col("source") == source).selectExpr(f"value AS {source}", f"through - count AS {name}")
@@ -29,9 +29,7 @@ def distribution(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
     Adds `group_size` and `through`, the number of rows up to and including the value.
     """
-    count = F.col("count")
-    measures = {"through": running_sum(count), "group_size": running_sum(count, WHOLE_GROUP)}
-    return with_running(checkpointed(counts), keys, [value], measures)
+    return with_running(counts, keys, [value], {"through": running_sum("count"), "group_size": group_sum("count")})
 
 
 def quantile(value: str, share: Fraction) -> Column:

@@ -12,18 +12,23 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def with_verdict(rows: DataFrame, name: str, condition: Column) -> DataFrame:
-    """Add a flag on which later steps can filter without parsing the same cell again and again.
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows as a scalar subquery, for use on every row of another frame."""
+    return rows.agg(F.count("*")).scalar()
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column on which later steps can filter without parsing the same cell again and again.
 
     Spark pushes a filter below a projection by copying the projected expressions into every place where
     the filter uses them. It leaves a filter on the output of a generator where it is.
     """
-    return rows.withColumn(name, F.explode(F.array(condition)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """`where` for conditions over columns that are costly to compute."""
-    return with_verdict(rows, "_kept", condition).where("_kept").drop("_kept")
+    return with_computed(rows, "_kept", condition).where("_kept").drop("_kept")
 
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:

@@ -1,52 +1,56 @@
-"""Running totals, row numbers and previous values over groups of any size.
+"""Running totals, row numbers and neighbouring values over groups of any size.
 
-A plain window sends each group to one task. Here the rows are cut into slices of about equal size along
-(keys, order), so a large group spans many slices. Windows run inside a slice, and the few groups that
-cross a cut get what their other slices contribute from a table with at most two rows per slice.
+A plain window sends each group to one task. Here the rows are range-partitioned along (keys, order) into
+slices, so a large group spans many of them. Windows run inside a slice, and the few groups that cross a
+boundary get what their other slices contribute from a table with at most two rows per slice.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.rows import where_computed
+from starmart.operators.joins import lookup
 from starmart.storage.scratch import checkpointed
 
-ROWS_PER_SLICE = 4_000_000
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 20
-
-THROUGH_THIS_ROW = Window.currentRow
-BEFORE_THIS_ROW = -1
-WHOLE_GROUP = Window.unboundedFollowing
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate from the start of a group up to `end`; `merge` joins two parts, ignoring nulls."""
+    """A window function taken apart so that it can be computed slice by slice.
+
+    `inside` gives its value within a slice and `summary` aggregates a slice. `across` combines the
+    summaries of the other slices, and `merge` joins that, which may be null, to the value inside.
+    """
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    inside: Callable[[WindowSpec], Column]
+    summary: Column
+    across: Callable[[str, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
-    end: int
 
 
-def running_sum(value: Column, end: int = THROUGH_THIS_ROW) -> Measure:
-    """The sum of the values so far, null over no rows."""
-    return Measure(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), end)
+def running_sum(value: Column | str) -> Measure:
+    """The sum of the values up to and including this row; they must not be null."""
+    return _framed(F.sum, value, SO_FAR, BEFORE, lambda inside, carried: inside + F.coalesce(carried, F.lit(0)))
+
+
+def running_min(value: Column | str) -> Measure:
+    """The lowest value so far."""
+    return _framed(F.min, value, SO_FAR, BEFORE, F.least)
 
 
-def running_max(value: Column, end: int = THROUGH_THIS_ROW) -> Measure:
+def running_max(value: Column | str) -> Measure:
     """The highest value so far. Over a struct that starts with the order, that is the latest one."""
-    return Measure(value, F.max, F.greatest, end)
+    return _framed(F.max, value, SO_FAR, BEFORE, F.greatest)
 
 
-def running_min(value: Column) -> Measure:
-    """The lowest value so far."""
-    return Measure(value, F.min, F.least, THROUGH_THIS_ROW)
+def group_sum(value: Column | str) -> Measure:
+    """The sum over the whole group."""
+    return _framed(F.sum, value, WHOLE, WHOLE, lambda inside, carried: F.coalesce(carried, inside))
 
 
 def row_number() -> Measure:
@@ -54,78 +58,65 @@ def row_number() -> Measure:
     return running_sum(F.lit(1))
 
 
+def previous(value: Column | str) -> Measure:
+    """The value on the row before, null on the first row; the values themselves must not be null."""
+    return _neighbour(F.lag, F.max_by, value)
+
+
+def following(value: Column | str) -> Measure:
+    """The value on the next row, null on the last row; the values themselves must not be null."""
+    return _neighbour(F.lead, F.min_by, value)
+
+
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    measures: dict[str, Measure],
-    row_count: int | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add one column per measure, taken over each group in ascending `order`; no keys mean one group.
 
-    `order` must tell the rows of a group apart. The rows are read several times, so they should come
-    from a table or a checkpoint. A known `row_count` saves one of these passes.
+    `order` must tell the rows of a group apart. Spark samples the boundaries anew for every plan, so the
+    slices are checkpointed: both uses of them, and any retried task, then see the same ones.
     """
-    row_count = rows.count() if row_count is None else row_count
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(2, cores, math.ceil(row_count / ROWS_PER_SLICE)))
-
-    placed = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    place = F.struct("_group", F.struct(*order).alias("_order"))
-    cuts = _sample_cuts(placed, place, row_count, slices)
-    sliced = _with_slice(placed, place, cuts, slices)
-
-    inside = Window.partitionBy("_slice", *keys).orderBy(*order)
-    local = sliced.repartitionById(slices, "_slice").withColumns(
-        {
-            name: measure.aggregate(measure.value).over(inside.rowsBetween(Window.unboundedPreceding, measure.end))
-            for name, measure in measures.items()
-        }
-    )
-    carried = F.broadcast(_carried_over_cuts(sliced, cuts, measures))
-    merged = {name: _merged(name, measure) for name, measure in measures.items()}
-    return local.join(carried, ["_slice", "_group"], "left").withColumns(merged).select(*rows.columns, *measures)
-
-
-def _sample_cuts(placed: DataFrame, place: Column, row_count: int, slices: int) -> Column:
-    """The sorted places at which a new slice starts, fixed once so that retried tasks agree on them."""
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
-    sample = placed.select(place.alias("place")).sample(fraction, seed=0)
-    evenly_spaced = f"transform(sequence(1L, {slices - 1}L), i -> get(places, int(i * size(places) div {slices})))"
-    cuts = sample.agg(F.expr("sort_array(collect_list(place)) AS places")).selectExpr(f"{evenly_spaced} AS cuts")
-    return checkpointed(cuts).scalar()
-
-
-def _with_slice(placed: DataFrame, place: Column, cuts: Column, slices: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search, one projection per step."""
-    sliced = placed.withColumn("_slice", F.lit(0))
-    current = F.col("_slice")
-    for power in reversed(range((slices - 1).bit_length())):
-        further = current + 2**power
-        sliced = sliced.withColumn("_slice", F.when(F.try_element_at(cuts, further) <= place, further).otherwise(current))
-    return sliced
-
-
-def _carried_over_cuts(sliced: DataFrame, cuts: Column, measures: dict[str, Measure]) -> DataFrame:
-    """What the other slices add to the group at either end of a slice: at most 2 * MAX_SLICES rows."""
-    current, group = F.col("_slice"), F.col("_group")
-    at_cut = (F.get(cuts, current - 1)["_group"] == group) | (F.get(cuts, current)["_group"] == group)
-    parts = (
-        where_computed(sliced, at_cut)
-        .groupBy("_slice", "_group")
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
+    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    inside = sliced.repartitionById(tasks, "_slice").withColumns(
+        {name: measure.inside(one_slice) for name, measure in measures.items()}
     )
-    across = Window.partitionBy("_group").orderBy("_slice")
+    carried = F.broadcast(_carried_between_slices(sliced, keys, order, measures))
+    merged = [measure.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()]
+    return lookup(inside, carried, ["_slice", *keys], "left").select(*rows.columns, *merged)
 
-    def carried(name: str, measure: Measure) -> Column:
-        end = WHOLE_GROUP if measure.end == WHOLE_GROUP else BEFORE_THIS_ROW
-        return measure.aggregate(F.col(name)).over(across.rowsBetween(Window.unboundedPreceding, end))
 
-    return parts.select(
-        "_slice", "_group", *[carried(name, measure).alias(f"_carried_{name}") for name, measure in measures.items()]
+def _carried_between_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Only the first and the last group of a slice can reach into another, which bounds this table."""
+    summaries = (
+        sliced.withColumn("_place", F.struct(*order))
+        .groupBy("_slice", *keys)
+        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
+    )
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = [measure.across(name, slices).alias(f"_carried_{name}") for name, measure in measures.items()]
+    span = F.count("*").over(slices.rowsBetween(*WHOLE)).alias("_span")
+    return summaries.select("_slice", *keys, *carried, span).where("_span > 1").drop("_span")
+
+
+def _framed(
+    aggregate: Callable, value: Column | str, rows: tuple[int, int], slices: tuple[int, int], merge: Callable
+) -> Measure:
+    return Measure(
+        inside=lambda window: aggregate(value).over(window.rowsBetween(*rows)),
+        summary=aggregate(value),
+        across=lambda summary, window: aggregate(summary).over(window.rowsBetween(*slices)),
+        merge=merge,
     )
 
 
-def _merged(name: str, measure: Measure) -> Column:
-    carried, local = F.col(f"_carried_{name}"), F.col(name)
-    return F.coalesce(carried, local) if measure.end == WHOLE_GROUP else measure.merge(carried, local)
+def _neighbour(shift: Callable, at_edge: Callable, value: Column | str) -> Measure:
+    return Measure(
+        inside=shift(value).over,
+        summary=at_edge(value, "_place"),
+        across=lambda summary, window: shift(summary).over(window),
+        merge=F.coalesce,
+    )

@@ -4,58 +4,24 @@ It is a chain of projections without a shuffle, and works alike on tables and st
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import AMOUNT_OVERFLOW, INT_MAX, to_amount
-from starmart.operators.rows import with_verdict
+from starmart.functions.numbers import to_amount
+from starmart.operators.rows import with_computed
 from starmart.quality.cleaning import cleaned, is_text_export
-from starmart.schemas import HEADERS, LINE_COLUMNS, OPTIONAL_COLUMNS, TEXT, TEXT_LIMITS
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A fault `code` for a `field`, given when the SQL condition over the cleaned line is true.
-
-    A field gets the code of the first of its rules that applies.
-    """
-
-    field: str
-    code: str
-    condition: str
-
-
-INFINITE_QUANTITY = Rule("quantity", "finite_number", "abs(quantity) = double('inf')")
-SURPLUS_CELLS = Rule("record", "surplus_cells", "malformed")
-
-VALUE_RULES = (
-    Rule("invoice_no", "string_type", "invoice_no IS NULL"),
-    Rule("stock_code", "string_type", "stock_code IS NULL"),
-    Rule("quantity", "int_type", "NOT has_quantity"),
-    Rule("quantity", "int_parsing", "quantity IS NULL"),
-    Rule("quantity", "int_from_float", "quantity != rint(quantity)"),
-    Rule("quantity", "greater_than", "quantity <= 0"),
-    Rule("invoice_date", "datetime_type", "NOT has_invoice_date"),
-    Rule("invoice_date", "datetime_parsing", "invoice_date IS NULL"),
-    Rule("unit_price", "float_type", "NOT has_unit_price"),
-    Rule("unit_price", "float_parsing", "unit_price IS NULL"),
-    Rule("unit_price", "greater_than", "unit_price <= 0"),
-    Rule("country", "string_type", "country IS NULL"),
-)
-
-CAPACITY_RULES = (
-    *[
-        Rule(name, "capacity", f"length({name}) > {limit}")
-        for name, limit in TEXT_LIMITS.items()
-        if name in LINE_COLUMNS
-    ],
-    Rule("quantity", "capacity", f"quantity > {INT_MAX}"),
-    Rule("unit_price", "capacity", f"unit_price >= {AMOUNT_OVERFLOW}D"),
-    Rule("total_amount", "capacity", f"total_amount >= {AMOUNT_OVERFLOW}D"),
+from starmart.quality.rules import (
+    CAPACITY_RULES,
+    INFINITE_QUANTITY,
+    READING_RULES,
+    SURPLUS_CELLS,
+    VALUE_RULES,
+    Rule,
+    absent_column,
 )
+from starmart.schemas import HEADERS, LINE_COLUMNS, OPTIONAL_COLUMNS, TEXT
 
 # The columns that say where a line came from. Only `row_idx` is always there.
 ORIGIN_COLUMNS = ("row_idx", "file_name", "position")
@@ -65,24 +31,25 @@ def gate(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """Clean and judge every line of a text or workbook export.
 
     Returns the origin columns, the cleaned line with its unrounded `total_amount`, the `cells` as they
-    were exported, `accepted`, and `faults`: an array of (field, code, value) in column order. Whether
-    values fit the warehouse is only reported for lines without another fault.
+    were exported, `accepted`, and `faults`: an array of (field, code, message, value) in column order.
+    Whether values fit the warehouse is only reported for lines without another fault.
     """
     lines = lines.withColumnsRenamed({header: name for name, header in HEADERS.items()})
     absent = [name for name in LINE_COLUMNS if name not in lines.columns]
-    value_rules = (
-        *[Rule(name, "missing", "true") for name in absent if name not in OPTIONAL_COLUMNS],
+    cell_rules = (
+        *[absent_column(name) for name in absent if name not in OPTIONAL_COLUMNS],
         *([] if is_text_export(lines) else [INFINITE_QUANTITY]),
+        *READING_RULES,
         *VALUE_RULES,
         *extra_rules,
     )
     record_tiers = [(SURPLUS_CELLS,)] if "malformed" in lines.columns else []
-    tiers = (*record_tiers, value_rules, CAPACITY_RULES)
+    tiers = (*record_tiers, cell_rules, CAPACITY_RULES)
 
     complete = lines.withColumns({name: F.lit(None).cast(TEXT) for name in absent})
     values = cleaned(complete.withColumn("cells", F.struct(*LINE_COLUMNS)))
     priced = values.withColumn("total_amount", F.expr("quantity * unit_price"))
-    judged = with_verdict(priced, "accepted", ~_breaks_any([rule for tier in tiers for rule in tier]))
+    judged = with_computed(priced, "accepted", ~_breaks_any([rule for tier in tiers for rule in tier]))
     return judged.select(
         *origin_columns(lines), *LINE_COLUMNS, "total_amount", "cells", "accepted", _faults(tiers).alias("faults")
     )
@@ -93,6 +60,12 @@ def origin_columns(lines: DataFrame) -> list[str]:
     return [name for name in ORIGIN_COLUMNS if name in lines.columns]
 
 
+def is_loadable() -> Column:
+    """The gate's verdict on a line that is typed already, has its `total_amount` and is taken as it stands."""
+    given = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LINE_COLUMNS if name not in OPTIONAL_COLUMNS))
+    return given & ~_breaks_any([*VALUE_RULES, *CAPACITY_RULES])
+
+
 @cache
 def stored_values() -> dict[str, Column]:
     """The values of an accepted line under the names and in the types that the warehouse uses."""
@@ -111,18 +84,21 @@ def stored_values() -> dict[str, Column]:
 
 def accepted_lines(gated: DataFrame) -> DataFrame:
     """The lines that passed, as they will be stored. The total comes from the price before rounding."""
-    values = [value.alias(name) for name, value in stored_values().items()]
-    return gated.where("accepted").select(*origin_columns(gated), *values)
+    return gated.where("accepted").withColumns(stored_values()).select(*origin_columns(gated), *stored_values())
 
 
 def line_faults(gated: DataFrame) -> DataFrame:
     """One row per line and faulty field, with the fault's code and the cell as it was exported."""
-    return gated.where("NOT accepted").select("row_idx", F.inline_outer("faults"))
+    return gated.where("NOT accepted").select("row_idx", F.inline_outer("faults")).drop("message")
 
 
-def gate_counts(gated: DataFrame) -> DataFrame:
-    """One row with the numbers of all, accepted and rejected lines."""
-    return gated.selectExpr("count(*) AS lines", "count_if(accepted) AS accepted", "count_if(NOT accepted) AS rejected")
+def gate_counts(gated: DataFrame, *groups: Column | str) -> DataFrame:
+    """The numbers of all, accepted and rejected lines, overall or per group."""
+    return gated.groupBy(*groups).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(accepted) AS accepted"),
+        F.expr("count_if(NOT accepted) AS rejected"),
+    )
 
 
 def _breaks_any(rules: Sequence[Rule]) -> Column:
@@ -140,11 +116,11 @@ def _tier_faults(rules: Sequence[Rule]) -> Column:
     by_field: dict[str, list[Rule]] = {name: [] for name in LINE_COLUMNS}
     for rule in rules:
         by_field.setdefault(rule.field, []).append(rule)
-    verdicts = [_field_verdict(field, field_rules) for field, field_rules in by_field.items() if field_rules]
-    return F.filter(F.array(*verdicts), lambda verdict: verdict["code"].isNotNull())
+    first_faults = [F.coalesce(*map(_fault, field_rules)) for field_rules in by_field.values() if field_rules]
+    return F.array_compact(F.array(*first_faults))
 
 
-def _field_verdict(field: str, rules: Sequence[Rule]) -> Column:
-    code = F.coalesce(*[F.when(F.expr(rule.condition), rule.code) for rule in rules])
-    cell = F.col(f"cells.{field}") if field in LINE_COLUMNS else F.lit(None)
-    return F.struct(F.lit(field).alias("field"), code.alias("code"), cell.cast(TEXT).alias("value"))
+def _fault(rule: Rule) -> Column:
+    cell = F.col(f"cells.{rule.field}") if rule.field in LINE_COLUMNS else F.lit(None)
+    labels = [F.lit(getattr(rule, name)).alias(name) for name in ("field", "code", "message")]
+    return F.when(F.expr(rule.condition), F.struct(*labels, cell.cast(TEXT).alias("value")))

@@ -14,10 +14,18 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+TEXT_EXPORT = "raw_lines"
+WORKBOOK_EXPORT = "sheet_lines"
+CSV_ARCHIVE = "csv_exports"
+
 CUSTOMERS = "dim_customers"
 PRODUCTS = "dim_products"
 FACTS = "fact_transactions"
 REJECTS = "bad_records"
+STAR_TABLES = (CUSTOMERS, PRODUCTS, FACTS)
+
+# The table in which rows for each star table arrive, before any constraint was checked.
+STAGED = {CUSTOMERS: "staged_customers", PRODUCTS: "staged_products", FACTS: "staged_transactions"}
 
 GUEST = "GUEST_USER"
 TRANSACTION_PREFIX = "TXN_"
@@ -78,16 +86,16 @@ def _transactions(quantity: DataType, amount: DataType, **leading: DataType) ->
 
 
 SCHEMAS = {
-    "raw_lines": _invoice_lines(number=TEXT, time=TEXT),
-    "sheet_lines": _invoice_lines(number=DoubleType(), time=TIME),
-    "csv_exports": _table(file_name=TEXT, content=TEXT),
+    TEXT_EXPORT: _invoice_lines(number=TEXT, time=TEXT),
+    WORKBOOK_EXPORT: _invoice_lines(number=DoubleType(), time=TIME),
+    CSV_ARCHIVE: _table(file_name=TEXT, content=TEXT),
     CUSTOMERS: _table(customer_id=TEXT, country=TEXT, created_at=TIME),
     PRODUCTS: _table(stock_code=TEXT, description=TEXT, created_at=TIME),
     FACTS: _transactions(quantity=IntegerType(), amount=AMOUNT),
     REJECTS: _table(row_idx=LongType(), error_text=TEXT, row_data=TEXT),
-    "staged_customers": _table(staged_row=LongType(), customer_id=TEXT, country=TEXT),
-    "staged_products": _table(staged_row=LongType(), stock_code=TEXT, description=TEXT),
-    "staged_transactions": _transactions(staged_row=LongType(), quantity=LongType(), amount=DoubleType()),
+    STAGED[CUSTOMERS]: _table(staged_row=LongType(), customer_id=TEXT, country=TEXT),
+    STAGED[PRODUCTS]: _table(staged_row=LongType(), stock_code=TEXT, description=TEXT),
+    STAGED[FACTS]: _transactions(staged_row=LongType(), quantity=LongType(), amount=DoubleType()),
 }
 FACT_COLUMNS = tuple(SCHEMAS[FACTS].names)
 
@@ -97,7 +105,6 @@ REQUIRED_COLUMNS = {
     PRODUCTS: ("stock_code",),
     FACTS: ("transaction_id", "invoice_no", "quantity", "unit_price", "total_amount", "transaction_date"),
 }
-STAGED_NAMES = {CUSTOMERS: "staged_customers", PRODUCTS: "staged_products", FACTS: "staged_transactions"}
 
 
 @dataclass(frozen=True)

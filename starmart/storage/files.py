@@ -19,18 +19,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path names an existing folder."""
-    system, location = _locate(spark, path)
-    return system.isDirectory(location)
-
-
 def _matches(spark: SparkSession, pattern: str):
     system, location = _locate(spark, pattern)
     return system.globStatus(location) or []

@@ -8,7 +8,8 @@ and nothing is ever overwritten or deleted, so running queries keep the state th
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,22 +63,33 @@ class Snapshot:
     root: str
     version: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """A table's rows; `months` skips the folders that are known to hold other months."""
+        table = self.table(name)
+        return self._scan(table if months is None else table.within(months))
+
+    def table(self, name: str) -> Table:
+        """Where a table's rows are in this state."""
         if name not in self.tables:
             raise MissingTableError(f"{self.root} has no table {name}; run the load first.")
-        table = self.tables[name]
-        return self._scan(table if months is None else table.within(months))
+        return self.tables[name]
+
+    def draft(self) -> "Draft":
+        """Start a change on top of this state."""
+        return Draft(self.spark, self.root, self.version, dict(self.tables), dict(self.marks))
+
+    def locate(self, folder: str) -> str:
+        """The path of a table's folder, which is below the root unless it was adopted from elsewhere."""
+        return folder if ":/" in folder else posixpath.join(self.root, folder)
 
     def _scan(self, table: Table) -> DataFrame:
-        paths = [path if ":/" in path else posixpath.join(self.root, path) for path in table.folders]
         reader = self.spark.read.schema(table.schema).options(**FORMAT_OPTIONS[table.file_format])
-        return reader.format(table.file_format).load(paths)
+        return reader.format(table.file_format).load([self.locate(folder) for folder in table.folders])
 
 
 class Draft(Snapshot):
@@ -108,16 +120,23 @@ class Draft(Snapshot):
         self, name: str, months: Collection[str], change: Callable[[DataFrame], DataFrame], by_month: str
     ) -> DataFrame:
         """Pass the folders that may hold the months through `change`; all others stay as they are."""
-        table = self.tables[name]
+        table = self.table(name)
         affected = table.within(months)
         written = self._write(name, change(self._scan(affected)), table.file_format, by_month)
         untouched = {path: month for path, month in table.folders.items() if path not in affected.folders}
         self.tables[name] = replace(written, folders=untouched | written.folders)
         return self._scan(written)
 
-    def attach(self, name: str, path: str, schema: StructType) -> None:
-        """Adopt an existing Parquet table without copying it. Its files are only ever read."""
-        self.tables[name] = Table(schema, folders={files.qualified(self.spark, path): None})
+    def drop_columns(self, name: str, *columns: str) -> None:
+        """Take columns out of a table without rewriting it, such as those only a load's own report needs."""
+        table = self.table(name)
+        self.tables[name] = replace(table, schema=StructType([f for f in table.schema if f.name not in columns]))
+
+    def adopt(self, name: str, source: Snapshot) -> None:
+        """Take over a table from another folder without copying it. Its files are only ever read."""
+        table = source.table(name)
+        folders = {files.qualified(self.spark, source.locate(path)): month for path, month in table.folders.items()}
+        self.tables[name] = replace(table, folders=folders)
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once."""
@@ -135,10 +154,10 @@ class Draft(Snapshot):
         path = posixpath.join(self.root, folder)
         options = FORMAT_OPTIONS[file_format]
         if by_month is None:
-            rows.write.save(path, file_format, **options)
+            rows.write.options(**options).save(path, file_format)
             return Table(rows.schema, file_format, {folder: None})
         labelled = rows.withColumn("month", month_label(by_month))
-        labelled.write.save(path, file_format, partitionBy="month", **options)
+        labelled.write.options(**options).save(path, file_format, partitionBy="month")
         parts = files.matching_names(self.spark, posixpath.join(path, "month=*"))
         folders = {posixpath.join(folder, part): part.removeprefix("month=") for part in parts}
         return Table(rows.schema, file_format, folders)
@@ -170,14 +189,19 @@ class Warehouse:
 
     def draft(self) -> Draft:
         """Start a change on top of the latest state."""
-        return Draft(**vars(self.snapshot()))
+        return self.snapshot().draft()
 
-    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Replace one table and return it as read back."""
+    @contextmanager
+    def change(self) -> Iterator[Draft]:
+        """A draft that is published when the block ends without an error."""
         draft = self.draft()
-        written = draft.replace(name, rows, file_format)
+        yield draft
         draft.publish()
-        return written
+
+    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Replace one table and return it as read back."""
+        with self.change() as draft:
+            return draft.replace(name, rows, file_format)
 
 
 def _version_file(root: str, version: str) -> str:
