@@ -7,7 +7,7 @@ position, so exports are cut with these expressions. All quantifiers are possess
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A quote only opens a cell at the cell's start; a doubled quote reads as two quoted parts in a row.
 QUOTED = r'(?:"[^"]*+")*+'
@@ -15,19 +15,14 @@ RECORD_PATTERN = rf"(?!\r?\n|\r?\z){QUOTED}[^,\n]*+(?:,{QUOTED}[^,\n]*+)*+"
 CELL_PATTERN = rf",({QUOTED}[^,]*+)"
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The text without the mark that some programs put at the start of a file."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def records_of(content: Column) -> Column:
     """The records of a file's text, header included, without empty lines."""
-    return F.regexp_extract_all(without_byte_order_mark(content), F.lit(RECORD_PATTERN), 0)
+    return F.regexp_extract_all(_without_byte_order_mark(content), F.lit(RECORD_PATTERN), 0)
 
 
 def header_of(content: Column) -> Column:
     """The first of `records_of` without reading on, null if there is none."""
-    return F.regexp_substr(without_byte_order_mark(content), F.lit(RECORD_PATTERN))
+    return F.regexp_substr(_without_byte_order_mark(content), F.lit(RECORD_PATTERN))
 
 
 def cells_of(record: Column) -> Column:
@@ -46,3 +41,7 @@ def unquoted(cell: Column) -> Column:
 def quote_count(line: Column) -> Column:
     """The number of double quotes in a line."""
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

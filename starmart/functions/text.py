@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.schemas import GUEST
+from starmart.schemas import GUEST, TRANSACTION_PREFIX
 
 # The texts that spreadsheets and data frames write for a cell without a value.
 MISSING_MARKERS = (
@@ -24,8 +24,13 @@ def unless_missing(cell: Column) -> Column:
 
 
 def trimmed(text: Column) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end.
+
+    Trimming a set of characters is slow, so it is skipped if both ends are visible ASCII, as most are.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def upper_cased(text: Column) -> Column:
@@ -44,6 +49,12 @@ def or_guest(customer_key: Column) -> Column:
     return F.when(~customer_key.isin("", "NAN"), customer_key).otherwise(GUEST)
 
 
+def transaction_number(transaction_id: Column) -> Column:
+    """The number in an id as loads assign it, null for an id of any other form."""
+    digits = F.substr(transaction_id, F.lit(len(TRANSACTION_PREFIX) + 1))
+    return F.when(transaction_id.rlike(rf"\A{TRANSACTION_PREFIX}[0-9]{{1,18}}\z"), digits.try_cast("bigint"))
+
+
 def folding_keys(text: Column) -> list[Column]:
     """Grouping keys under which texts that differ only in letter case or accents are one.
 

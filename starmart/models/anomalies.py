@@ -29,16 +29,16 @@ def score_invoices(facts: DataFrame, customers: DataFrame, review_score: float =
         F.max("unit_price").alias("top_price"),
     )
     located = with_country(invoices, customers)
-    points = checkpointed(located.withColumns({f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in TRAITS}))
-    compared = lookup(lookup(points, _moments(points, "customer_id"), "customer_id"), _moments(points, "country"), "country")
+    logarithms = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in TRAITS}
+    compared = points = checkpointed(located.withColumns(logarithms))
+    for key in ("customer_id", "country"):
+        compared = lookup(compared, _moments(points, key), key)
     scored = compared.withColumn("worst", F.greatest(*map(_deviation, TRAITS))).select(*located.columns, "worst.*")
     return scored.withColumn("review", F.col("score") >= review_score)
 
 
 def _moments(points: DataFrame, key: str) -> DataFrame:
-    sums = [
-        F.sum(F.pow(f"log_{name}", power)).alias(f"{key}_{name}_{power}") for name in TRAITS for power in (1, 2)
-    ]
+    sums = [F.sum(F.pow(f"log_{name}", power)).alias(f"{key}_{name}_{power}") for name in TRAITS for power in (1, 2)]
     return points.groupBy(key).agg(F.count("*").alias(f"{key}_invoices"), *sums)
 
 
@@ -52,4 +52,5 @@ def _deviation(name: str) -> Column:
 
     mean = expected(1)
     spread = F.sqrt(F.greatest(expected(2) - mean**2, F.lit(MIN_VARIANCE)))
-    return F.struct((F.abs(own - mean) / spread).alias("score"), F.lit(name).alias("reason"), F.expm1(mean).alias("usual"))
+    score = F.abs(own - mean) / spread
+    return F.struct(score.alias("score"), F.lit(name).alias("reason"), F.expm1(mean).alias("usual"))

@@ -29,7 +29,8 @@ def forecast_units(facts: DataFrame, cutoff: date, months: int = 3) -> DataFrame
     weighted_lines = F.sum(F.col("lines") * F.pow(MONTHLY_DECAY, F.least("age", F.lit(1200))))
 
     shop = monthly.agg(F.array(*[_shop_lines(ahead) / weighted_lines for ahead in range(months)]))
-    products = monthly.groupBy("stock_code").agg((weighted_lines * F.expr("exp(sum(log_units) / sum(lines))")).alias("units"))
+    units_per_line = F.expr("exp(sum(log_units) / sum(lines))")
+    products = monthly.groupBy("stock_code").agg((weighted_lines * units_per_line).alias("units"))
     forecasts = products.withColumn("outlook", shop.scalar()).selectExpr("*", "posexplode(outlook) AS (ahead, scale)")
     dated = forecasts.withColumn("month", F.add_months(F.lit(cutoff), "ahead"))
     return dated.select("stock_code", month_label("month").alias("month"), F.expr("units * scale AS forecast_units"))
@@ -58,7 +59,8 @@ def price_elasticities(facts: DataFrame, min_lines: int = 20, min_prices: int =
         name: F.when(F.abs(name) < ROUNDING_NOISE, 0.0).otherwise(F.col(name))
         for name in ("elasticity", "intercept", "r_squared")
     }
-    return fits.where((F.col("lines") >= min_lines) & (F.col("prices") >= min_prices)).withColumns(denoised).drop("prices")
+    has_evidence = (F.col("lines") >= min_lines) & (F.col("prices") >= min_prices)
+    return fits.where(has_evidence).withColumns(denoised).drop("prices")
 
 
 def _shop_lines(ahead: int) -> Column:

@@ -33,7 +33,8 @@ def repeat_purchase_model(
     model = next_quarter.fit_return_model(views)
     if model:
         save_model(target_warehouse(spark, target_dir), "repeat_purchase", model)
-    return next_quarter.with_outcome(next_quarter.return_probabilities(model, views), facts, cutoff).drop("actual_spend")
+    probabilities = next_quarter.return_probabilities(model, views)
+    return next_quarter.with_outcome(probabilities, facts, cutoff).drop("actual_spend")
 
 
 def customer_value_forecast(
@@ -45,7 +46,8 @@ def customer_value_forecast(
     model = next_quarter.fit_visit_model(views)
     if model:
         save_model(target_warehouse(spark, target_dir), "customer_visits", model)
-    return next_quarter.with_outcome(next_quarter.spend_forecasts(model, views), facts, cutoff).drop("bought")
+    forecasts = next_quarter.spend_forecasts(model, views)
+    return next_quarter.with_outcome(forecasts, facts, cutoff).drop("bought")
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -37,7 +37,8 @@ def customer_views(facts: DataFrame, cutoff: date) -> DataFrame:
     A visit is a day with a purchase. `next_visits` counts those in the quarter after an earlier view.
     """
     history = facts.where(is_registered() & (F.col("transaction_date") < time_literal(cutoff)))
-    visits = history.groupBy("customer_id", day_of("transaction_date").alias("day")).agg(F.sum("total_amount").alias("spent"))
+    day = day_of("transaction_date").alias("day")
+    visits = history.groupBy("customer_id", day).agg(F.sum("total_amount").alias("spent"))
     seen = visits.withColumn("quarters_back", F.expr(f"explode(sequence(0, {TRAINING_QUARTERS}))"))
     dated = seen.withColumn("today", F.add_months(F.lit(cutoff), F.col("quarters_back") * -3))
     views = (

@@ -32,14 +32,17 @@ def recommend(facts: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20)
     model = strongest_partners(basket_items(history), 2, neighbours).selectExpr(
         "item AS stock_code", "partner", "bigint(confidence * 1e6) AS vote"
     )
-    votes = lookup(owned, model, "stock_code").selectExpr("customer_id", "partner AS stock_code", "lines * vote AS score")
+    votes = lookup(owned, model, "stock_code").selectExpr(
+        "customer_id", "partner AS stock_code", "lines * vote AS score"
+    )
     candidates = (
         stacked([votes, _popular_choices(purchases, k), owned])
         .groupBy(*PAIR)
         .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("lines").alias("owned"))
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "stock_code"]
-    return top_per_group(candidates.where("owned = 0"), ["customer_id"], order, k).select("customer_id", "rank", "stock_code")
+    best = top_per_group(candidates.where("owned = 0"), ["customer_id"], order, k)
+    return best.select("customer_id", "rank", "stock_code")
 
 
 def with_later_purchases(recommendations: DataFrame, facts: DataFrame, cutoff: date) -> DataFrame:

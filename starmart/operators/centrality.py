@@ -2,47 +2,63 @@
 
 The graph's edges are never built. What an item receives from a basket is what all its items put into it,
 less its own contribution, so a step is linear in the (`basket`, `item`) rows, whatever the baskets' size.
+
+Written for each item's `share`, its score per unit of weight, the equations are symmetric:
+
+    share - damping * (weighted mean of the partners' shares) = (1 - damping) / items / weight
+
+So they are solved by conjugate gradients, in a handful of steps. Power iteration would need about fifty
+as soon as any two items are only ever bought with each other.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.storage.scratch import checkpointed
+from starmart.storage.scratch import checkpointed, scratch_space
 
 
 def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The `score` of each `item` that shares a basket; each is within `tolerance` of its value, relatively."""
+    """The `score` of each `item` that shares a basket, each with a relative error of at most `tolerance`."""
+    weight, share, residual, direction, image = map(F.col, ("weight", "share", "residual", "direction", "image"))
     sizes = items.groupBy("basket").count().where("count > 1")
-    degrees = checkpointed(lookup(items, sizes, "basket").groupBy("item").agg(F.expr("sum(count - 1) AS weight")))
-    nodes, total_weight = degrees.agg(F.count("*"), F.sum("weight")).first()
-    if not nodes:
-        return degrees.select("item", F.lit(0.0).alias("score"))
-
-    restart = (1 - damping) / nodes
-    # Without restarts, the scores would be the shares of the total weight, which makes them a close start.
-    scores = degrees.withColumn("score", restart + damping * F.col("weight") / total_weight)
-    while True:
-        inflows = _inflows(items, scores).withColumnRenamed("score", "previous")
-        scores = checkpointed(inflows.select("item", "weight", "previous", (restart + damping * F.col("inflow")).alias("score")))
-        if _error_bound(scores, damping) <= tolerance:
-            return scores.select("item", "score")
-
-
-def _inflows(items: DataFrame, scores: DataFrame) -> DataFrame:
-    shares = scores.selectExpr("item", "weight", "score", "score / weight AS share")
-    given = lookup(items, shares.select("item", "share"), "item")
-    pooled = given.groupBy("basket").agg(F.sum("share").alias("pool"))
-    received = lookup(items, pooled, "basket").groupBy("item").agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
-    return shares.join(received, "item").withColumn("inflow", F.expr("pools - baskets * share"))
-
-
-def _error_bound(scores: DataFrame, damping: float) -> float:
-    """An upper bound on the relative error of every score.
-
-    A step averages the scores per unit of weight and damps them, so their largest error is at most
-    `damping / (1 - damping)` times their largest change. Relative errors are highest where they are lowest.
+    with scratch_space(items.sparkSession) as keep:
+        nodes = keep(lookup(items, sizes, "basket").groupBy("item").agg(F.expr("sum(count - 1) AS weight")))
+        node_count, total_weight = nodes.agg(F.count("*"), F.sum(weight)).first()
+        if not node_count:
+            return items.limit(0).select("item", F.lit(0.0).alias("score"))
+
+        # Without restarts all shares would be equal, which makes a close start whose scores add up to 1.
+        restart = (1 - damping) / node_count / weight
+        start = keep(_with_image(nodes.withColumn("direction", restart + damping / total_weight), items, damping))
+        state = start.withColumns({"share": direction, "residual": restart - image})
+        last_norm = None
+        while True:
+            norm, error, lowest_share = _progress(state, damping)
+            if error <= tolerance * (lowest_share - error):
+                return checkpointed(state.select("item", ((share + residual) * weight).alias("score")))
+            momentum = norm / last_norm if last_norm else 0.0
+            state = keep(_with_image(state.withColumn("direction", residual + momentum * direction), items, damping))
+            step = norm / state.agg(F.sum(weight * direction * image)).first()[0]
+            state = state.withColumns({"share": share + step * direction, "residual": residual - step * image})
+            last_norm = norm
+
+
+def _with_image(state: DataFrame, items: DataFrame, damping: float) -> DataFrame:
+    """Set `image` to the left side of the equations for the shares in `direction`."""
+    pools = lookup(items, state, "item", "left").groupBy("basket").agg(F.sum("direction").alias("pool"))
+    received = lookup(items, pools, "basket", "left").groupBy("item").agg(F.sum("pool"), F.count("*"))
+    partners_mean = F.expr("(pools - baskets * direction) / weight")
+    joined = state.join(received.toDF("item", "pools", "baskets"), "item")
+    return joined.withColumn("image", F.col("direction") - damping * partners_mean).drop("pools", "baskets")
+
+
+def _progress(state: DataFrame, damping: float) -> tuple[float, float, float]:
+    """The residual's squared norm, and a bound on the error and the lowest of the shares plus their residual.
+
+    Adding the residual is one step of power iteration, which averages and damps. All later steps together
+    would move a share by no more than a geometric series of the largest residual.
     """
-    change, lowest = scores.selectExpr("max(abs(score - previous) / weight)", "min(score / weight)").first()
-    error = change * damping / (1 - damping)
-    return error / (lowest - error) if error < lowest else float("inf")
+    figures = state.selectExpr("sum(weight * residual * residual)", "max(abs(residual))", "min(share + residual)")
+    norm, largest_residual, lowest_share = figures.first()
+    return norm, largest_residual * damping / (1 - damping), lowest_share

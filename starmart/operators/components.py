@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.storage.scratch import checkpointed
+from starmart.storage.scratch import checkpointed, scratch_space
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are only ever aggregated or joined, none is too popular for a task.
     """
     one, other = edges.columns
-    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = checkpointed(links.where("node != root").distinct())
-    while not _is_forest_of_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
-    return links
+    downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    with scratch_space(edges.sparkSession) as keep:
+        links = keep(downward.where("node != root").distinct())
+        while not _is_forest_of_stars(links):
+            links = keep(_small_star(_large_star(links)))
+        return checkpointed(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(links, lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    relinked = lookup(links, lowest, "node", "left")
+    return relinked.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

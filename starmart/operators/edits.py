@@ -15,10 +15,10 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     the final comparison removes. The texts themselves are not shuffled with the keys.
     """
     labelled = rows.select(F.xxhash64(text).alias("id"), F.struct("*").alias("row"))
-    places = _places(labelled.select("id", F.col(f"row.{text}").alias("text")))
-    characters = places.where("NOT is_gap").select("sides", F.col("id").alias("one"))
-    matches = characters.join(places, "sides").where("one != id")
-    candidates = matches.selectExpr("least(one, id) AS a_id", "greatest(one, id) AS b_id").distinct()
+    # Spark takes the places for as small as the texts, and would otherwise broadcast them.
+    places = _places(rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text"))).hint("merge")
+    matches = places.toDF("a_id", "sides").join(places.toDF("b_id", "sides"), "sides").where("a_id < b_id")
+    candidates = matches.drop("sides").distinct()
     pairs = candidates.join(labelled.toDF("a_id", "a"), "a_id").join(labelled.toDF("b_id", "b"), "b_id")
     in_order = f"a.{text} < b.{text}"
     return pairs.where(F.levenshtein(f"a.{text}", f"b.{text}", 1) == 1).selectExpr(
@@ -32,18 +32,12 @@ def _places(texts: DataFrame) -> DataFrame:
     Hashing both sides anew for each place would be quadratic in the length, so the text outside a block
     is hashed once per block. A block of gaps is one shorter, as it lacks the inserted character.
     """
-    blocks = texts.selectExpr(
-        "*", f"explode(sequence(0, length(text), {BLOCK})) AS start"
-    ).selectExpr(
-        "*", "explode(array(false, true)) AS is_gap"
-    ).selectExpr(
+    starts = texts.withColumn("start", F.expr(f"explode(sequence(0, length(text), {BLOCK}))"))
+    blocks = starts.withColumn("gap", F.expr("explode(array(0, 1))")).selectExpr(
         "id",
-        "is_gap",
-        f"substr(text, start + 1, {BLOCK} - int(is_gap)) AS block",
-        f"xxhash64(start, left(text, start), substr(text, start + {BLOCK + 1} - int(is_gap))) AS outside",
+        "gap",
+        f"substr(text, start + 1, {BLOCK} - gap) AS block",
+        f"xxhash64(start, left(text, start), substr(text, start + {BLOCK + 1} - gap)) AS outside",
     )
-    offsets = blocks.where("is_gap OR block != ''").selectExpr(
-        "*", "explode(sequence(0, length(block) - 1 + int(is_gap))) AS at"
-    )
-    sides = "xxhash64(outside, at, left(block, at), substr(block, at + 2 - int(is_gap))) AS sides"
-    return offsets.selectExpr("id", "is_gap", sides)
+    offsets = blocks.where("length(block) + gap > 0").selectExpr("*", "explode(sequence(1, length(block) + gap)) AS at")
+    return offsets.selectExpr("id", "xxhash64(outside, at, left(block, at - 1), substr(block, at + 1 - gap)) AS sides")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from starmart.operators.cooccurrence import pair_counts
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stacked, top_per_group
-from starmart.storage.scratch import checkpointed
+from starmart.storage.scratch import checkpointed, scratch_space
 
 
 def strongest_partners(items: DataFrame, min_together: int, k: int) -> DataFrame:
     """Each `item` with the `k` partners it shares most baskets with, their `rank`, `together` and `confidence`."""
-    pairs = pair_counts(items, min_together)
-    both_ways = pairs.selectExpr("inline(array(struct(item, partner), struct(partner AS item, item AS partner)))", "together")
+    mirrored = "inline(array(struct(item, partner), struct(partner AS item, item AS partner)))"
+    both_ways = pair_counts(items, min_together).selectExpr(mirrored, "together")
     best = top_per_group(both_ways, ["item"], [F.desc("together"), "partner"], k)
     counted = lookup(best, basket_counts(items), "item")
     return counted.withColumn("confidence", F.expr("together / baskets")).drop("baskets")
@@ -30,18 +30,20 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     that hold the same set and the same possible extensions, so the rows become few quickly. Unlike Spark's
     FP-growth, no task has to hold all baskets of an item.
     """
-    levels = [_grown(_seeds(items, min_baskets), min_baskets)]
-    while not levels[-1].where("size(extensions) > 0").isEmpty():
-        levels.append(_grown(levels[-1], min_baskets))
-    return stacked(levels).select(F.sort_array("members").alias("members"), "baskets").distinct()
+    with scratch_space(items.sparkSession) as keep:
+        counts = keep(basket_counts(items).where(F.col("baskets") >= min_baskets))
+        seeds = keep(_seeds(keep(lookup(items, counts, "item", "left_semi")), counts, min_baskets))
+        levels = [keep(_grown(seeds, min_baskets))]
+        while not levels[-1].where("size(extensions) > 0").isEmpty():
+            levels.append(keep(_grown(levels[-1], min_baskets)))
+        return checkpointed(stacked(levels).select(F.sort_array("members").alias("members"), "baskets").distinct())
 
 
-def _seeds(items: DataFrame, min_baskets: int) -> DataFrame:
+def _seeds(frequent: DataFrame, counts: DataFrame, min_baskets: int) -> DataFrame:
     """Each item of each basket, with the commoner items there that it forms a frequent pair with."""
-    counts = checkpointed(basket_counts(items).where(F.col("baskets") >= min_baskets))
-    frequent = checkpointed(lookup(items, counts, "item", "left_semi"))
     places = counts.select("item", F.struct("baskets", "item").alias("place"))
-    pairs = lookup(lookup(pair_counts(frequent, min_baskets), places, "item"), places.toDF("partner", "other"), "partner")
+    pairs = lookup(pair_counts(frequent, min_baskets), places, "item")
+    pairs = lookup(pairs, places.toDF("partner", "other"), "partner")
     steps = pairs.selectExpr("least(place, other).item AS item", "greatest(place, other) AS next")
 
     offered = frequent.join(steps, "item").selectExpr("basket", "item AS first", "next", "next.item AS item")
@@ -57,4 +59,4 @@ def _grown(sets: DataFrame, min_baskets: int) -> DataFrame:
     )
     merged = longer.groupBy("members", "extensions").agg(F.sum("weight").alias("weight"))
     counts = merged.groupBy("members").agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    return checkpointed(lookup(merged, counts, "members"))
+    return lookup(merged, counts, "members")

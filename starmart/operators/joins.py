@@ -5,22 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.rows import where_computed
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one or few rows per key. Null is a key like any other.
 
-    Spark broadcasts the table if it is below the broadcast threshold. Beyond that, adaptive execution
-    splits the partitions of hot keys, but only if no neighbouring aggregation or window shares the
-    join's shuffle. Null-safe equality shuffles by a key of its own, which guarantees that.
+    Spark broadcasts the table if it is below the broadcast threshold, but never the rows, whatever it
+    estimates their size to be. Beyond the threshold, adaptive execution splits the partitions of hot keys,
+    provided that no neighbouring aggregation or window shares the join's shuffle. Null-safe equality
+    shuffles by a key of its own, which guarantees that.
     """
-    keys = [keys] if isinstance(keys, str) else keys
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    if how == "inner":
+        found = lookup(rows, table.withColumn("_found", F.lit(True)), keys, "left")
+        return where_computed(found, F.col("_found")).drop("_found")
+    renamed = {key: f"_lookup_{key}" for key in _as_list(keys)}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def with_presence(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], flag: str) -> DataFrame:
     """Add a flag that says whether the key is in a table whose keys are unique and not null."""
-    keys = [keys] if isinstance(keys, str) else keys
-    found = lookup(rows, table.select(*keys, F.lit(True).alias(flag)), keys, "left")
-    return found.withColumn(flag, F.col(flag).isNotNull())
+    found = lookup(rows, table.select(*_as_list(keys), F.lit(True).alias(flag)), keys, "left")
+    return found.withColumn(flag, F.isnotnull(flag))
+
+
+def _as_list(keys: str | Sequence[str]) -> Sequence[str]:
+    return [keys] if isinstance(keys, str) else keys

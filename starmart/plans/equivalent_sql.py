@@ -16,7 +16,8 @@ WITH_MERGED_TRANSACTIONS = f"""
         ),
         CASE WHEN transaction_id IS NULL OR invoice_no IS NULL OR quantity IS NULL OR transaction_date IS NULL
                   OR coalesce(isnan(unit_price) OR isnan(total_amount), true) THEN 'null_value'
-             WHEN length(transaction_id) > 50 OR greatest(length(invoice_no), length(customer_id), length(stock_code)) > 20
+             WHEN length(transaction_id) > 50
+                  OR greatest(length(invoice_no), length(customer_id), length(stock_code)) > 20
                   OR TRY_CAST(quantity AS INTEGER) IS NULL OR {cents("unit_price")} IS NULL
                   OR {cents("total_amount")} IS NULL THEN 'capacity' END AS fault
         FROM staged_transactions
@@ -90,8 +91,9 @@ INCREMENTAL_LOAD = f"""{WITH_JUDGED_TEXT},
 
 APPEND_CHECKED_BATCH = f"""{WITH_MERGED_TRANSACTIONS},
     linked AS (
-        SELECT s.*, coalesce(fault, CASE WHEN s.customer_id IS DISTINCT FROM c.customer_id
-                                           OR s.stock_code IS DISTINCT FROM p.stock_code THEN 'unknown_key' END) AS refusal
+        SELECT s.*, CASE WHEN fault IS NOT NULL THEN fault
+                         WHEN s.customer_id IS DISTINCT FROM c.customer_id THEN 'unknown_key'
+                         WHEN s.stock_code IS DISTINCT FROM p.stock_code THEN 'unknown_key' END AS refusal
         FROM checked s LEFT JOIN dim_customers c USING (customer_id) LEFT JOIN dim_products p USING (stock_code)
     ),
     decided AS (

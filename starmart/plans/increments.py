@@ -7,17 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import transaction_number
 from starmart.operators.joins import lookup, with_presence
 from starmart.plans.intake import Intake, validated
 from starmart.quality.gate import ORIGIN_COLUMNS
 from starmart.quality.rejects import REPORT_FORMAT
 from starmart.quality.rules import Rule
-from starmart.schemas import CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, REJECTS, TRANSACTION_PREFIX, Dimension
+from starmart.schemas import CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, REJECTS, Dimension
 from starmart.session import side_by_side
 from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
-NUMBERED_ID_PATTERN = rf"\A{TRANSACTION_PREFIX}[0-9]{{1,18}}\z"
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -29,7 +28,8 @@ class Increment:
 
     def report(self) -> DataFrame:
         """The added facts with their customer's country, and whether their customer and product are new."""
-        customers = with_presence(self.after.read(CUSTOMERS), self.before.read(CUSTOMERS), "customer_id", "customer_known")
+        customers = self.after.read(CUSTOMERS)
+        customers = with_presence(customers, self.before.read(CUSTOMERS), "customer_id", "customer_known")
         located = lookup(self.facts, customers, "customer_id")
         return with_presence(located, self.before.read(PRODUCTS), "stock_code", "product_known").selectExpr(
             *("transaction_id", "row_idx", "customer_id", "stock_code", "total_amount", "country"),
@@ -45,39 +45,28 @@ def load_increment(export: DataFrame, warehouse: Warehouse, extra_rules: Sequenc
     together with its rows, so loading the same export again adds nothing.
     """
     spark, before = warehouse.spark, warehouse.snapshot()
-    facts = before.read(FACTS)
-    mark, first_number = side_by_side(spark, partial(_fingerprint, export), partial(next_transaction_number, facts))
-    if mark in before.marks:
-        return Increment(before, before, facts.limit(0).withColumn("row_idx", F.lit(None).cast("bigint")))
-
-    draft = before.draft()
+    draft, facts = before.draft(), before.read(FACTS)
     with validated(export, extra_rules) as intake:
+        summary, first_number = side_by_side(spark, intake.summary, partial(next_transaction_number, facts))
+        if summary.mark in before.marks:
+            return Increment(before, before, intake.facts().limit(0))
         added, *_ = side_by_side(
             spark,
             partial(draft.append, FACTS, intake.facts(first_number), by_month="transaction_date"),
-            partial(draft.append, REJECTS, intake.rejects(), REPORT_FORMAT),
+            partial(draft.append, REJECTS, intake.rejects, REPORT_FORMAT),
             *[partial(_insert_new_keys, draft, intake, dimension) for dimension in DIMENSIONS],
         )
     draft.drop_columns(FACTS, *ORIGIN_COLUMNS)
-    draft.marks[mark] = first_number
+    draft.marks[summary.mark] = summary.accepted
     return Increment(before, draft.publish(), added)
 
 
 def next_transaction_number(facts: DataFrame) -> int:
     """One above the highest number in a transaction id, or 0. Ids of any other form do not count."""
-    number = F.substr("transaction_id", F.lit(len(TRANSACTION_PREFIX) + 1)).try_cast("bigint")
-    highest = facts.where(F.col("transaction_id").rlike(NUMBERED_ID_PATTERN)).agg(F.max(number)).first()[0]
+    highest = facts.agg(F.max(transaction_number(F.col("transaction_id")))).first()[0]
     return 0 if highest is None else highest + 1
 
 
-def _fingerprint(export: DataFrame) -> str:
-    """A name for the content of an export that does not depend on its files or on the order of its rows."""
-    # The hash skips nulls, so which cells are null has to be hashed as well.
-    line_hash = F.xxhash64(*export.columns, *[F.isnull(name) for name in export.columns])
-    lines, combined = export.agg(F.count("*"), F.bit_xor(line_hash)).first()
-    return f"export:{lines}:{combined}"
-
-
 def _insert_new_keys(draft: Draft, intake: Intake, dimension: Dimension) -> None:
     new_rows = intake.dimension(dimension).join(draft.read(dimension.table), dimension.key, "left_anti")
     draft.append(dimension.table, new_rows)

@@ -17,7 +17,7 @@ from starmart.plans.increments import load_increment
 from starmart.plans.intake import validated
 from starmart.plans.recovery import recover_missing_countries
 from starmart.plans.refresh import full_refresh
-from starmart.quality.gate import accepted_lines, gate
+from starmart.quality.gate import accepted_lines, stored_values
 from starmart.reports.metrics import headline_figures, warehouse_totals
 from starmart.schemas import (
     CUSTOMER_DIMENSION,
@@ -147,7 +147,7 @@ def restate_changed_months(spark: SparkSession, data_dir: str, target_dir: str |
 
 def customer_country_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write one version of each customer for every period in which they bought from one country."""
-    lines = accepted_lines(gate(preferred_export(spark, data_dir))).where(F.col("customer_id") != GUEST)
+    lines = accepted_lines(preferred_export(spark, data_dir)).where(F.col("customer_id") != GUEST)
     history = value_runs(lines, "customer_id", "country", "transaction_date", "row_idx")
     return target_warehouse(spark, target_dir).publish("dim_customer_history", history)
 
@@ -156,4 +156,5 @@ def recover_rejected_lines(spark: SparkSession, data_dir: str, target_dir: str |
     """Take the lines that only lacked a country out of the reject report, completed for the next load."""
     source = open_tables(spark, data_dir)
     with continued_warehouse(source, target_dir, REJECTS).change() as draft:
-        return recover_missing_countries(draft, source.read(CUSTOMERS))
+        lines = recover_missing_countries(draft, source.read(CUSTOMERS))
+    return lines.withColumns(stored_values()).select("row_idx", *stored_values()).drop("description")

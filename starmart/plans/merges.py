@@ -5,7 +5,7 @@ tables are always the streamed side of a join: while a batch is small enough for
 they are not shuffled at all.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -48,29 +48,23 @@ def upsert(draft: Draft, table: str, staged: DataFrame) -> DataFrame:
     Returns the whole table as written, with each row's `action` and, if it was updated, its `old` values.
     """
     key = PRIMARY_KEYS[table]
+    by_month = FACT_TIME if draft.table(table).is_monthly else None
     winners = latest_valid(staged, table).drop("staged_row")
-    values = [name for name in winners.columns if name != key]
-    paired = draft.read(table).join(winners.select(key, F.struct(*values).alias("new")), key, "left")
-    matched = F.col("new").isNotNull()
-    changed = matched & ~F.col("new").eqNullSafe(F.struct(*values))
-    notes = {
-        "matched": matched,
-        "action": F.when(changed, "updated").otherwise("kept"),
-        "old": F.when(changed, F.struct(*values)),
-    }
-    current = {name: F.when(matched, F.col(f"new.{name}")).otherwise(F.col(name)) for name in values}
+
+    def write(method: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        return method(table, _clustered_by_month(rows) if by_month else rows, by_month=by_month)
+
     rewritten, _ = side_by_side(
         draft.spark,
-        partial(draft.replace, table, paired.withColumns(current | notes).drop("new")),
+        partial(write, draft.replace, _overlaid(draft.read(table), winners, key)),
         partial(quarantine_invalid, draft, table, staged),
     )
-
     inserted = winners.join(rewritten.where("matched"), key, "left_anti").withColumn("action", F.lit("inserted"))
     if "created_at" in rewritten.columns:
         inserted = inserted.withColumn("created_at", F.localtimestamp())
-    draft.append(table, inserted)
+    write(draft.append, inserted)
     merged = draft.read(table).drop("matched")
-    draft.drop_columns(table, *notes)
+    draft.drop_columns(table, "matched", "action", "old")
     return merged
 
 
@@ -153,6 +147,21 @@ def restatement(before: Snapshot, after: Snapshot, months: Collection[str]) -> D
     return totals.withColumn("month", month_label("month")).where(F.col("month").isin(list(months)))
 
 
+def _overlaid(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """The stored rows with the values of the winner that they `matched`, their `action` and `old` values."""
+    values = [name for name in winners.columns if name != key]
+    paired = stored.join(winners.select(key, F.struct(*values).alias("new")), key, "left")
+    matched = F.col("new").isNotNull()
+    changed = matched & ~F.col("new").eqNullSafe(F.struct(*values))
+    current = {name: F.when(matched, F.col(f"new.{name}")).otherwise(F.col(name)) for name in values}
+    notes = {
+        "matched": matched,
+        "action": F.when(changed, "updated").otherwise("kept"),
+        "old": F.when(changed, F.struct(*values)),
+    }
+    return paired.withColumns(current | notes).drop("new")
+
+
 def _merge_into_months(draft: Draft, staged: DataFrame, replaces_stored: Column) -> list[str]:
     """Rewrite the months that gain or lose a row. Only their names, bounded by the calendar, are collected."""
     winners = latest_valid(staged, FACTS)

@@ -5,26 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.quality.rejects import with_recovery
-from starmart.schemas import FACT_COLUMNS, REJECTS
+from starmart.schemas import LINE_COLUMNS, REJECTS
 from starmart.session import side_by_side
 from starmart.storage.scratch import scratch_table
 from starmart.storage.warehouse import Draft
 
 RECOVERED = "recovered_lines"
-RECOVERED_COLUMNS = ("row_idx", *[name for name in FACT_COLUMNS if name != "transaction_id"], "country")
 
 
 def recover_missing_countries(draft: Draft, customers: DataFrame) -> DataFrame:
     """Move the lines that only lack a known customer's country from the reject report to `recovered_lines`.
 
-    The other rejects are written back unchanged. Returns the recovered lines as written.
+    The other rejects are written back unchanged. Returns the lines that this run recovered, typed like
+    the rows of a workbook, so that an incremental load can take them as its export.
     """
     report = draft.read(REJECTS)
     with scratch_table(with_recovery(report, customers)) as lines:
         remaining = lines.where("NOT recovered").select(*report.columns)
         recovered, _ = side_by_side(
             draft.spark,
-            partial(draft.append, RECOVERED, lines.where("recovered").select(*RECOVERED_COLUMNS)),
+            partial(draft.append, RECOVERED, lines.where("recovered").select("row_idx", *LINE_COLUMNS)),
             partial(draft.replace, REJECTS, remaining, draft.table(REJECTS).file_format),
         )
     return recovered

@@ -32,12 +32,11 @@ def repeated_keys(batch: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(_staged_name(table), F.col(PRIMARY_KEYS[table]).alias("key_value"), "staged_row")
         for table, rows in batch.items()
     )
-    return (
-        keys.where("key_value IS NOT NULL")
-        .groupBy("table_name", "key_value")
-        .agg(F.expr("count(*) AS copies"), F.min("staged_row").alias("first_row"), F.max("staged_row").alias("last_row"))
-        .where("copies > 1")
+    groups = keys.where("key_value IS NOT NULL").groupBy("table_name", "key_value")
+    counts = groups.agg(
+        F.count("*").alias("copies"), F.min("staged_row").alias("first_row"), F.max("staged_row").alias("last_row")
     )
+    return counts.where("copies > 1")
 
 
 def null_counts(batch: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the quality jobs return, stated in DuckDB SQL over the tables of a data folder."""
 
-from starmart.functions.equivalent_sql import cents, iso_time, month_first_time, number, present, trim, upper
+from starmart.functions.equivalent_sql import cents, iso_time, money, month_first_time, number, present, trim, upper
 
 CELLS = "invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"
 EVERY_CELL = "COLUMNS('^(invoice_no|stock_code|description|quantity|invoice_date|unit_price|customer_id|country)$')"
@@ -44,13 +44,15 @@ WITH_JUDGED_TEXT = f"WITH export AS (FROM raw_lines), {TEXT_VERDICTS}"
 WITH_JUDGED_WORKBOOK = f"""
     WITH typed AS (
         SELECT row_idx, {trim("COLUMNS('^(invoice_no|stock_code|description|customer_id|country)$')")} AS '\\1',
-               invoice_date, nullif(quantity, 'NaN'::DOUBLE) AS quantity, nullif(unit_price, 'NaN'::DOUBLE) AS unit_price
+               invoice_date, nullif(quantity, 'NaN'::DOUBLE) AS quantity,
+               nullif(unit_price, 'NaN'::DOUBLE) AS unit_price
         FROM sheet_lines
     ),{VERDICTS}"""
 
 WITH_UNPACKED_REJECTS = f"""
     WITH objects AS (
-        SELECT row_idx, CASE WHEN json_valid(row_data) AND regexp_matches(row_data, '^\\s*[{{]') THEN row_data END AS line
+        SELECT row_idx,
+               CASE WHEN json_valid(row_data) AND regexp_matches(row_data, '^\\s*[{{]') THEN row_data END AS line
         FROM bad_records
     ),
     unpacked AS (
@@ -154,6 +156,15 @@ REPEATED_LINES = f"""
     FROM raw_lines WINDOW copies AS (PARTITION BY {CELLS} ORDER BY row_idx) QUALIFY copy_no > 1
 """
 
+LATE_LINE_PROFILE = f"""{WITH_JUDGED_WORKBOOK}
+    SELECT days_late, count(*) AS lines, {money("sum(total_amount)")} AS revenue,
+           100 * sum(lines) OVER (ORDER BY days_late) / sum(lines) OVER () AS settled_pct
+    FROM (
+        SELECT *, (max(invoice_date::DATE) OVER (ORDER BY row_idx) - invoice_date::DATE)::INT AS days_late FROM accepted
+    )
+    GROUP BY days_late
+"""
+
 DIMENSION_CONFLICTS = f"""{WITH_JUDGED_WORKBOOK},
     entries AS (
         SELECT 'dim_customers' AS table_name, customer_id AS key_value, country AS value, row_idx FROM accepted
@@ -217,11 +228,13 @@ CHECK_CAPACITY = f"""
 
 CHECK_ORPHANS = """
     SELECT t.staged_row, 'customer_id' AS column_name, customer_id AS key_value
-    FROM staged_transactions t ANTI JOIN dim_customers USING (customer_id) ANTI JOIN staged_customers USING (customer_id)
+    FROM staged_transactions t
+    ANTI JOIN dim_customers USING (customer_id) ANTI JOIN staged_customers USING (customer_id)
     WHERE customer_id IS NOT NULL
     UNION ALL
     SELECT t.staged_row, 'stock_code', stock_code
-    FROM staged_transactions t ANTI JOIN dim_products USING (stock_code) ANTI JOIN staged_products USING (stock_code)
+    FROM staged_transactions t
+    ANTI JOIN dim_products USING (stock_code) ANTI JOIN staged_products USING (stock_code)
     WHERE stock_code IS NOT NULL
 """
 
@@ -249,6 +262,30 @@ CHECK_WAREHOUSE_INTEGRITY = """
     FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME label VALUE violations)
 """
 
+DOUBLE_BOOKED_REVENUE = f"""
+    WITH marked AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY invoice_no, customer_id, stock_code, quantity, unit_price, total_amount, transaction_date
+        ) > 1 AS is_repeat
+        FROM fact_transactions
+    )
+    SELECT strftime(transaction_date, '%Y-%m') AS month, count(*) AS lines, {money("sum(total_amount)")} AS revenue,
+           count(*) FILTER (is_repeat) AS repeated_lines,
+           {money("sum(total_amount) FILTER (is_repeat)")} AS repeated_revenue,
+           100 * repeated_revenue::DOUBLE / nullif(revenue, 0) AS repeated_pct
+    FROM marked GROUP BY 1
+"""
+
+INVOICE_NUMBER_GAPS = """
+    WITH numbers AS (
+        SELECT DISTINCT rtrim(invoice_no, '0123456789') AS series, invoice_no[length(series) + 1:]::BIGINT AS number
+        FROM fact_transactions WHERE regexp_full_match(invoice_no, '[^0-9]*[0-9]{1,18}')
+    )
+    SELECT series, lag(number) OVER (PARTITION BY series ORDER BY number) + 1 AS first_missing,
+           number - 1 AS last_missing, number - first_missing AS missing
+    FROM numbers QUALIFY missing > 0
+"""
+
 DATA_QUALITY_REPORT = """
     SELECT error_text AS error, count(*) AS count, (SELECT count(*) FROM bad_records) AS total_bad_records
     FROM bad_records WHERE error_text IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1

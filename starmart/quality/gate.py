@@ -3,8 +3,9 @@
 It is a chain of projections without a shuffle, and works alike on tables and streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,33 +27,41 @@ from starmart.schemas import HEADERS, LINE_COLUMNS, OPTIONAL_COLUMNS, TEXT
 # The columns that say where a line came from. Only `row_idx` is always there.
 ORIGIN_COLUMNS = ("row_idx", "file_name", "position")
 
+Tiers = tuple[tuple[Rule, ...], ...]
+
 
 def gate(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """Clean and judge every line of a text or workbook export.
+    """Clean and judge every line of a text or workbook export, whose columns may have their header names.
+
+    Returns the `cleaned` lines with their unrounded `total_amount`, the whole row as it was `exported`, and
+    whether it is `accepted`.
+    """
+    lines = _with_column_names(lines)
+    absent = {name: F.lit(None).cast(TEXT) for name in LINE_COLUMNS if name not in lines.columns}
+    values = cleaned(lines.withColumns({"exported": F.struct("*")} | absent))
+    priced = values.withColumn("total_amount", line_total())
+    return with_computed(priced, "accepted", ~_breaks_any(chain(*_rule_tiers(lines, extra_rules))))
+
+
+def accepted_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """The lines that pass, as they will be stored."""
+    passed = gate(lines, extra_rules).where("accepted")
+    return passed.withColumns(stored_values()).select(*origin_columns(lines), *stored_values())
+
+
+def rejected_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """The lines that fail, as `exported`, with their `faults`: (field, code, message, value) in column order.
 
-    Returns the origin columns, the cleaned line with its unrounded `total_amount`, the `cells` as they
-    were exported, `accepted`, and `faults`: an array of (field, code, message, value) in column order.
     Whether values fit the warehouse is only reported for lines without another fault.
     """
-    lines = lines.withColumnsRenamed({header: name for name, header in HEADERS.items()})
-    absent = [name for name in LINE_COLUMNS if name not in lines.columns]
-    cell_rules = (
-        *[absent_column(name) for name in absent if name not in OPTIONAL_COLUMNS],
-        *([] if is_text_export(lines) else [INFINITE_QUANTITY]),
-        *READING_RULES,
-        *VALUE_RULES,
-        *extra_rules,
-    )
-    record_tiers = [(SURPLUS_CELLS,)] if "malformed" in lines.columns else []
-    tiers = (*record_tiers, cell_rules, CAPACITY_RULES)
-
-    complete = lines.withColumns({name: F.lit(None).cast(TEXT) for name in absent})
-    values = cleaned(complete.withColumn("cells", F.struct(*LINE_COLUMNS)))
-    priced = values.withColumn("total_amount", F.expr("quantity * unit_price"))
-    judged = with_computed(priced, "accepted", ~_breaks_any([rule for tier in tiers for rule in tier]))
-    return judged.select(
-        *origin_columns(lines), *LINE_COLUMNS, "total_amount", "cells", "accepted", _faults(tiers).alias("faults")
-    )
+    lines = _with_column_names(lines)
+    faults = _faults(_rule_tiers(lines, extra_rules), frozenset(lines.columns)).alias("faults")
+    return gate(lines, extra_rules).where("NOT accepted").select(*origin_columns(lines), "exported", faults)
+
+
+def line_faults(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """One row per line and faulty field, with the fault's code and the cell as it was exported."""
+    return rejected_lines(lines, extra_rules).select("row_idx", F.inline_outer("faults")).drop("message")
 
 
 def origin_columns(lines: DataFrame) -> list[str]:
@@ -60,6 +69,11 @@ def origin_columns(lines: DataFrame) -> list[str]:
     return [name for name in ORIGIN_COLUMNS if name in lines.columns]
 
 
+def line_total() -> Column:
+    """Quantity times the price before rounding; each is rounded on its own when it is stored."""
+    return F.expr("quantity * unit_price")
+
+
 def is_loadable() -> Column:
     """The gate's verdict on a line that is typed already, has its `total_amount` and is taken as it stands."""
     given = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LINE_COLUMNS if name not in OPTIONAL_COLUMNS))
@@ -75,23 +89,13 @@ def stored_values() -> dict[str, Column]:
         "stock_code": F.col("stock_code"),
         "quantity": F.col("quantity").try_cast("int"),
         "unit_price": to_amount(F.col("unit_price")),
-        "total_amount": to_amount(F.col("total_amount")),
+        "total_amount": to_amount(line_total()),
         "transaction_date": F.col("invoice_date"),
         "country": F.col("country"),
         "description": F.col("description"),
     }
 
 
-def accepted_lines(gated: DataFrame) -> DataFrame:
-    """The lines that passed, as they will be stored. The total comes from the price before rounding."""
-    return gated.where("accepted").withColumns(stored_values()).select(*origin_columns(gated), *stored_values())
-
-
-def line_faults(gated: DataFrame) -> DataFrame:
-    """One row per line and faulty field, with the fault's code and the cell as it was exported."""
-    return gated.where("NOT accepted").select("row_idx", F.inline_outer("faults")).drop("message")
-
-
 def gate_counts(gated: DataFrame, *groups: Column | str) -> DataFrame:
     """The numbers of all, accepted and rejected lines, overall or per group."""
     return gated.groupBy(*groups).agg(
@@ -101,26 +105,43 @@ def gate_counts(gated: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
-def _breaks_any(rules: Sequence[Rule]) -> Column:
+def _with_column_names(lines: DataFrame) -> DataFrame:
+    names = {header: name for name, header in HEADERS.items() if header in lines.columns}
+    return lines.withColumnsRenamed(names) if names else lines
+
+
+def _rule_tiers(lines: DataFrame, extra_rules: Sequence[Rule]) -> Tiers:
+    """The rules for an export: on the record as a whole if it comes from CSV, on its cells, and on capacity."""
+    cell_rules = (
+        *[absent_column(name) for name in LINE_COLUMNS if name not in (*lines.columns, *OPTIONAL_COLUMNS)],
+        *([] if is_text_export(lines) else [INFINITE_QUANTITY]),
+        *READING_RULES,
+        *VALUE_RULES,
+        *extra_rules,
+    )
+    record_tiers = [(SURPLUS_CELLS,)] if "malformed" in lines.columns else []
+    return (*record_tiers, cell_rules, CAPACITY_RULES)
+
+
+def _breaks_any(rules: Iterable[Rule]) -> Column:
     return F.expr("(" + " OR ".join(f"({rule.condition})" for rule in rules) + ") IS TRUE")
 
 
 @cache
-def _faults(tiers: tuple[tuple[Rule, ...], ...]) -> Column:
+def _faults(tiers: Tiers, exported: frozenset[str]) -> Column:
     """The faults under the first tier of rules that the line breaks."""
-    *earlier, last = tiers
-    return F.coalesce(*[F.when(_breaks_any(tier), _tier_faults(tier)) for tier in earlier], _tier_faults(last))
 
+    def fault(rule: Rule) -> Column:
+        cell = F.col(f"exported.{rule.field}") if rule.field in exported else F.lit(None)
+        labels = [F.lit(getattr(rule, name)).alias(name) for name in ("field", "code", "message")]
+        return F.when(F.expr(rule.condition), F.struct(*labels, cell.cast(TEXT).alias("value")))
 
-def _tier_faults(rules: Sequence[Rule]) -> Column:
-    by_field: dict[str, list[Rule]] = {name: [] for name in LINE_COLUMNS}
-    for rule in rules:
-        by_field.setdefault(rule.field, []).append(rule)
-    first_faults = [F.coalesce(*map(_fault, field_rules)) for field_rules in by_field.values() if field_rules]
-    return F.array_compact(F.array(*first_faults))
+    def first_fault_per_field(rules: Sequence[Rule]) -> Column:
+        by_field: dict[str, list[Column]] = {name: [] for name in LINE_COLUMNS}
+        for rule in rules:
+            by_field.setdefault(rule.field, []).append(fault(rule))
+        return F.array_compact(F.array(*[F.coalesce(*faults) for faults in by_field.values() if faults]))
 
-
-def _fault(rule: Rule) -> Column:
-    cell = F.col(f"cells.{rule.field}") if rule.field in LINE_COLUMNS else F.lit(None)
-    labels = [F.lit(getattr(rule, name)).alias(name) for name in ("field", "code", "message")]
-    return F.when(F.expr(rule.condition), F.struct(*labels, cell.cast(TEXT).alias("value")))
+    *earlier, last = tiers
+    broken_earlier = [F.when(_breaks_any(tier), first_fault_per_field(tier)) for tier in earlier]
+    return F.coalesce(*broken_earlier, first_fault_per_field(last))

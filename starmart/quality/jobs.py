@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.quality import cleaning, constraints, profiles, rejects
+from starmart.quality import audits, cleaning, constraints, profiles, rejects
 from starmart.quality.gate import accepted_lines, gate, gate_counts, line_faults
-from starmart.schemas import CUSTOMERS, PRODUCTS, REJECTS, STAR_TABLES
+from starmart.schemas import CUSTOMERS, FACTS, PRODUCTS, REJECTS, STAR_TABLES
 from starmart.sources.exports import preferred_export, text_export
 from starmart.sources.tables import open_tables, read_staged_batch, read_table, target_warehouse
 
@@ -21,12 +21,12 @@ def coerce_line_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fault of every exported line with its field, code and offending cell."""
-    return line_faults(gate(text_export(spark, data_dir)))
+    return line_faults(text_export(spark, data_dir))
 
 
 def gate_accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the exported lines that would be loaded, as they would be stored, without writing anything."""
-    return accepted_lines(gate(text_export(spark, data_dir)))
+    return accepted_lines(text_export(spark, data_dir))
 
 
 def gate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def gate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults of the workbook's rows by field and code."""
-    return profiles.fault_counts(gate(preferred_export(spark, data_dir)))
+    return profiles.fault_counts(preferred_export(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_gate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate bad data: the accepted share of the text export per month and country."""
-    return profiles.monthly_quality(gate(text_export(spark, data_dir)))
+    return profiles.monthly_quality(text_export(spark, data_dir))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.repeated_lines(text_export(spark, data_dir))
 
 
+def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many days behind the rest lines are exported, to learn when a period's revenue is final."""
+    return profiles.lateness(accepted_lines(preferred_export(spark, data_dir)))
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers and products whose lines disagree about the value that their dimension keeps."""
-    return profiles.dimension_conflicts(accepted_lines(gate(preferred_export(spark, data_dir))))
+    return profiles.dimension_conflicts(accepted_lines(preferred_export(spark, data_dir)))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +91,19 @@ def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.integrity_report({name: tables.read(name) for name in STAR_TABLES})
 
 
+def double_booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per month how much loaded revenue comes from transactions that repeat another one."""
+    return audits.double_bookings(read_table(spark, data_dir, FACTS))
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of invoice numbers that are missing between the loaded ones."""
+    return audits.invoice_number_gaps(read_table(spark, data_dir, FACTS))
+
+
 def write_reject_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replace the CSV report of the exported lines that fail validation, and return it as read back."""
-    report = rejects.reject_report(gate(text_export(spark, data_dir)))
+    report = rejects.reject_report(text_export(spark, data_dir))
     written = target_warehouse(spark, target_dir).publish(REJECTS, report, rejects.REPORT_FORMAT)
     return rejects.with_failed_fields(written).select("row_idx", "failed_fields", *rejects.REPORT_COLUMNS)
 

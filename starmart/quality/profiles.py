@@ -1,15 +1,15 @@
 """What an export looks like before it is loaded: its cells, its faults, its repeats and its conflicts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_label, month_start
-from starmart.functions.numbers import percent
+from starmart.functions.dates import day_of, month_label, month_start
+from starmart.functions.numbers import percent, revenue_sum
 from starmart.functions.text import trimmed, unless_missing
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stacked
-from starmart.operators.running import row_number, running_min, with_running
-from starmart.quality.gate import gate_counts, line_faults
+from starmart.operators.running import row_number, running_max, running_min, with_running
+from starmart.quality.gate import gate, gate_counts, line_faults
 from starmart.schemas import DIMENSIONS, LINE_COLUMNS
 from starmart.storage.scratch import checkpointed
 
@@ -34,15 +34,15 @@ def column_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def fault_counts(gated: DataFrame) -> DataFrame:
+def fault_counts(lines: DataFrame) -> DataFrame:
     """How many lines have each fault of their content, and the first of them. Capacity is left out."""
-    faults = line_faults(gated).where("code != 'capacity'")
+    faults = line_faults(lines).where("code != 'capacity'")
     return faults.groupBy("field", "code").agg(F.count("*").alias("faults"), F.min("row_idx").alias("first_row_idx"))
 
 
-def monthly_quality(gated: DataFrame) -> DataFrame:
+def monthly_quality(lines: DataFrame) -> DataFrame:
     """The accepted share of the lines per month and country; lines without either form groups too."""
-    counts = gate_counts(gated, month_start("invoice_date").alias("month"), "country")
+    counts = gate_counts(gate(lines), month_start("invoice_date").alias("month"), "country")
     quality = percent(F.col("accepted"), F.col("lines")).alias("quality_pct")
     return counts.select(month_label("month").alias("month"), "country", "lines", "rejected", quality)
 
@@ -60,6 +60,20 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return copies.where("copy_no > 1").select("row_idx", *measures)
 
 
+def lateness(accepted: DataFrame) -> DataFrame:
+    """Lines and revenue by the days that a line's date is behind the latest one exported before it.
+
+    `settled_pct` is the share of all lines that were at most that late.
+    """
+    dated = accepted.select("row_idx", day_of("transaction_date").alias("day"), "total_amount")
+    ordered = with_running(checkpointed(dated), [], ["row_idx"], {"latest_day": running_max("day")})
+    delays = ordered.groupBy(F.datediff("latest_day", "day").alias("days_late")).agg(
+        F.count("*").alias("lines"), revenue_sum("total_amount").alias("revenue")
+    )
+    so_far, overall = (F.sum("lines").over(window) for window in (Window.orderBy("days_late"), Window.partitionBy()))
+    return delays.withColumn("settled_pct", percent(so_far, overall))
+
+
 def dimension_conflicts(accepted: DataFrame) -> DataFrame:
     """Customers with several countries and products with several descriptions, and which value a load keeps."""
     entries = [f"struct('{d.table}' AS table_name, {d.key} AS key_value, {d.attribute} AS value)" for d in DIMENSIONS]

@@ -1,6 +1,6 @@
 """The reject report: how a rejected line is written down, and what auditors can learn from it."""
 
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from starmart.functions.dates import iso_time
 from starmart.functions.numbers import percent, to_number
 from starmart.operators.joins import lookup
 from starmart.operators.rows import row_count, top_per_group, with_computed
-from starmart.quality.gate import is_loadable, origin_columns, stored_values
+from starmart.quality.gate import is_loadable, line_total, origin_columns, rejected_lines
+from starmart.quality.rules import Rule
 from starmart.schemas import GUEST, HEADERS
 
 REPORT_FORMAT = "csv"
@@ -23,25 +24,21 @@ FAULT_PATTERN = r"(?<![^\n])([A-Za-z]++)\n  (?>[^\n]*?\[type=)([^,\n]*+),"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-@cache
-def report_values() -> dict[str, Column]:
-    """The report's columns for a gated line, null if it was accepted.
+def reject_report(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """One row per rejected line with where it came from, all its faults and its data.
 
     `error_text` is a heading and two lines per fault; `row_data` is a JSON object of the cells as they
     were exported, under their header names.
     """
-    heading = F.concat(F.size("faults").cast("string"), F.lit(" fault(s) in invoice line"))
-    cells = F.struct(*[F.col(f"cells.{name}").alias(header) for name, header in HEADERS.items()])
-    values = {
-        "error_text": F.concat_ws("\n", heading, F.transform("faults", _fault_text)),
-        "row_data": F.to_json(cells, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}),
-    }
-    return {name: F.when(~F.col("accepted"), value) for name, value in values.items()}
-
-
-def reject_report(gated: DataFrame) -> DataFrame:
-    """One row per rejected line with where it came from, all its faults and its data."""
-    return gated.where("NOT accepted").withColumns(report_values()).select(*origin_columns(gated), *REPORT_COLUMNS)
+    heading = F.expr("concat(size(faults), ' fault(s) in invoice line')")
+    rejected = rejected_lines(lines, extra_rules)
+    exported = rejected.schema["exported"].dataType.names
+    cells = F.struct(*[F.expr(f"exported.{name} AS {header}") for name, header in HEADERS.items() if name in exported])
+    return rejected.select(
+        *origin_columns(lines),
+        F.concat_ws("\n", heading, F.transform("faults", _fault_text)).alias("error_text"),
+        F.to_json(cells, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("row_data"),
+    )
 
 
 def with_failed_fields(report: DataFrame) -> DataFrame:
@@ -86,11 +83,11 @@ def unpacked(report: DataFrame) -> DataFrame:
 
 
 def with_recovery(report: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `recovered` and the stored values of lines that pass once they get their customer's country."""
+    """`unpacked`, with the customer's country, and `recovered` if that is all the line lacked to pass."""
     lines = unpacked(report).withColumnRenamed("country", "stated_country")
     known = customers.where(F.col("customer_id") != GUEST).select("customer_id", "country")
-    completed = lookup(lines, known, "customer_id", "left").withColumn("total_amount", F.expr("quantity * unit_price"))
-    return completed.withColumns({"recovered": F.col("stated_country").isNull() & is_loadable()} | stored_values())
+    completed = lookup(lines, known, "customer_id", "left").withColumn("total_amount", line_total())
+    return completed.withColumn("recovered", F.col("stated_country").isNull() & is_loadable())
 
 
 def audit_sample(report: DataFrame, per_error: int = 20, seed: int = 0) -> DataFrame:

@@ -6,13 +6,15 @@ from starmart.storage.warehouse import Snapshot
 
 QUARTERLY_REVENUE_QUERY = """
     WITH quarters AS (
-        SELECT date_format(transaction_date, 'yyyy-QQQ') AS quarter, sum(total_amount) AS revenue, count(*) AS lines
+        SELECT trunc(date(transaction_date), 'quarter') AS start, sum(total_amount) AS revenue, count(*) AS lines,
+               lag(sum(total_amount)) OVER (ORDER BY min(transaction_date)) AS prev_revenue
         FROM {fact_transactions}
-        GROUP BY 1
+        GROUP BY start
     )
-    SELECT *, try_divide(double(revenue - prev_revenue), double(prev_revenue)) * 100 AS growth_pct
-    FROM (SELECT *, lag(revenue) OVER (ORDER BY quarter) AS prev_revenue FROM quarters)
-    ORDER BY quarter
+    SELECT concat(left(string(start), 5), 'Q', quarter(start)) AS quarter, revenue, lines, prev_revenue,
+           try_divide(double(revenue - prev_revenue), double(prev_revenue)) * 100 AS growth_pct
+    FROM quarters
+    ORDER BY 1
 """
 
 

@@ -33,7 +33,9 @@ def bought_together(facts: DataFrame, k: int = 5, min_together: int = 3) -> Data
     )
 
 
-def frequent_product_sets(facts: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_product_sets(
+    facts: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """All sets of two or more products on at least `min_baskets` invoices and on `min_share` of all."""
     items = basket_items(facts)
     baskets = items.select("basket").distinct().count()

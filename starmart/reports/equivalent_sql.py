@@ -147,6 +147,46 @@ REVENUE_RECONCILIATION = f"""
     GROUP BY 1
 """
 
+PRICE_VOLUME_BRIDGE = f"""
+    WITH sold AS (
+        SELECT stock_code, date_trunc('month', transaction_date) AS start, sum(quantity) AS units, {SPENT} AS amount
+        FROM fact_transactions WHERE quantity > 0 GROUP BY ALL
+    ),
+    pairs AS (
+        SELECT coalesce(now.start, past.start + INTERVAL 1 YEAR) AS start, now.units, now.amount,
+               past.units AS past_units, past.amount AS past_amount
+        FROM sold now FULL JOIN sold past
+          ON past.stock_code IS NOT DISTINCT FROM now.stock_code AND past.start + INTERVAL 1 YEAR = now.start
+    )
+    SELECT strftime(start, '%Y-%m') AS month, {money("sum(past_amount)")} AS revenue_year_before,
+           coalesce(sum((amount / units - past_amount / past_units) * units), 0) AS price_effect,
+           coalesce(sum((units - past_units) * (past_amount / past_units)), 0) AS volume_effect,
+           {money("sum(amount) FILTER (past_units IS NULL)")} AS gained_products,
+           {money("-sum(past_amount) FILTER (units IS NULL)")} AS lost_products, {money("sum(amount)")} AS revenue
+    FROM pairs GROUP BY start HAVING count(units) > 0 AND count(past_units) > 0
+"""
+
+CUSTOMER_REVENUE_BRIDGE = f"""
+    WITH bought AS (
+        SELECT customer_id, date_trunc('month', transaction_date) AS start, {SPENT} AS amount,
+               start = min(start) OVER (PARTITION BY customer_id) AS is_first
+        FROM {REGISTERED} GROUP BY 1, 2
+    ),
+    pairs AS (
+        SELECT coalesce(now.start, past.start + INTERVAL 1 MONTH) AS start, now.amount, now.is_first,
+               past.amount AS earlier
+        FROM bought now FULL JOIN bought past
+          ON past.customer_id = now.customer_id AND past.start + INTERVAL 1 MONTH = now.start
+    )
+    SELECT strftime(start, '%Y-%m') AS month, {money("sum(earlier)")} AS prev_revenue,
+           {money("sum(amount) FILTER (is_first)")} AS new_customers,
+           {money("sum(amount) FILTER (NOT is_first AND earlier IS NULL)")} AS returning_customers,
+           {money("sum(amount - earlier) FILTER (amount > earlier)")} AS growing_customers,
+           {money("sum(amount - earlier) FILTER (amount < earlier)")} AS shrinking_customers,
+           {money("-sum(earlier) FILTER (amount IS NULL)")} AS lapsed_customers, {money("sum(amount)")} AS revenue
+    FROM pairs WHERE start <= (SELECT max(start) FROM bought) GROUP BY start
+"""
+
 INVOICE_ORDER_VALUES = f"""
     SELECT month, count(*) AS invoices, avg(value)::DOUBLE AS mean_value, avg(lines) AS mean_lines,
            list(value ORDER BY value)[(count(*) + 1) // 2] AS median_value,
@@ -200,7 +240,9 @@ CUSTOMER_RFM_SCORES = f"""
 """
 
 COHORT_RETENTION = f"""
-    WITH lines AS (SELECT *, date_trunc('month', min({DAY}) OVER (PARTITION BY customer_id)) AS joined FROM {REGISTERED}),
+    WITH lines AS (
+        SELECT *, date_trunc('month', min({DAY}) OVER (PARTITION BY customer_id)) AS joined FROM {REGISTERED}
+    ),
     sizes AS (SELECT joined, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY joined)
     SELECT strftime(joined, '%Y-%m') AS cohort, date_diff('month', joined, {DAY})::INT AS months_since,
            count(DISTINCT customer_id) AS active_customers, cohort_size,
@@ -258,7 +300,9 @@ PRICE_OUTLIERS = """
 """
 
 SIMILAR_DESCRIPTIONS = f"""
-    WITH texts AS (SELECT {upper("description")} AS text, count(*) AS products FROM dim_products GROUP BY 1 HAVING text != ''),
+    WITH texts AS (
+        SELECT {upper("description")} AS text, count(*) AS products FROM dim_products GROUP BY 1 HAVING text != ''
+    ),
     cuts AS (
         SELECT *, left(text, place - 1) || substr(text, place + 1) AS rest
         FROM (SELECT *, unnest(range(1, length(text) + 1)) AS place FROM texts)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.reports import (
     adhoc,
     baskets,
+    bridges,
     catalogue,
     customers,
     dashboard,
@@ -74,6 +75,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.reconciliation(*read_tables(spark, data_dir, FACTS, CUSTOMERS, PRODUCTS))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's revenue change over a year into price, volume, gained and lost products."""
+    return bridges.price_volume_bridge(read_table(spark, data_dir, FACTS))
+
+
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's revenue change into new, returning, growing, shrinking and lapsed customers."""
+    return bridges.customer_bridge(read_table(spark, data_dir, FACTS))
+
+
 def invoice_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the value of whole invoices per month: count, mean, median, 90th percentile and maximum."""
     return revenue.invoice_values(read_table(spark, data_dir, FACTS))

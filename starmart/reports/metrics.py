@@ -45,8 +45,8 @@ def totals(facts: DataFrame, **counted: DataFrame) -> DataFrame:
 
 def warehouse_totals(tables: Snapshot) -> DataFrame:
     """The `totals` of a whole warehouse. Without a reject report, nothing was rejected."""
-    rejects = read_rejects_if_any(tables)
-    return totals(tables.read(FACTS), rejected=rejects, customers=tables.read(CUSTOMERS), products=tables.read(PRODUCTS))
+    facts, customers, products = map(tables.read, (FACTS, CUSTOMERS, PRODUCTS))
+    return totals(facts, rejected=read_rejects_if_any(tables), customers=customers, products=products)
 
 
 def headline_figures(sums: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def top_products_per_country(facts: DataFrame, customers: DataFrame, products: D
     best = top_per_group(known, ["country"], [F.desc("revenue"), "stock_code"], k)
     country_sums = known.groupBy("country").agg(F.sum("revenue").alias("country_revenue"))
     share = percent(F.col("revenue"), F.col("country_revenue")).alias("share_pct")
-    return lookup(best, country_sums, "country").select("country", "rank", "stock_code", "description", "revenue", share)
+    compared = lookup(best, country_sums, "country")
+    return compared.select("country", "rank", "stock_code", "description", "revenue", share)
 
 
 def year_over_year(facts: DataFrame) -> DataFrame:

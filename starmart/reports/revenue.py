@@ -49,8 +49,8 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
 
 def country_monthly_growth(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly revenue and growth per customer country. Unknown customers make up the null country."""
-    customer_months = per_month(facts, ["customer_id"], F.sum("total_amount").alias("spent"))
-    sums = with_country(customer_months, customers).groupBy("country", "month").agg(revenue_sum("spent").alias("revenue"))
+    located = with_country(per_month(facts, ["customer_id"], F.sum("total_amount").alias("spent")), customers)
+    sums = located.groupBy("country", "month").agg(revenue_sum("spent").alias("revenue"))
     return with_month_labels(_with_growth(sums, ["country"], "revenue", "prev_revenue"))
 
 
@@ -79,27 +79,26 @@ def daily_trend(facts: DataFrame) -> DataFrame:
 def rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, lines and exact numbers of invoices and customers by country, year and month, with subtotals.
 
-    The lines are reduced to invoices before the rollup multiplies them by its levels.
+    A rollup copies each row for every level and every distinct count. So the two counts get a rollup each,
+    over lines that were first reduced to one row per month and invoice or customer.
     """
-    sums = [F.sum("total_amount").alias("spent"), F.count("*").alias("lines")]
-    invoices = with_country(per_month(facts, ["customer_id", "invoice_no"], *sums), customers)
-    levels = F.lit(["month", "year", "country", "total"])
-    groups = (
-        invoices.withColumns({"year": F.year("month"), "month": F.month("month")})
-        .rollup("country", "year", "month")
-        .agg(
-            levels[F.bit_count(F.grouping_id())].alias("level"),
-            revenue_sum("spent").alias("revenue"),
-            F.sum("lines").alias("lines"),
-            F.count_distinct("invoice_no").alias("invoices"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
-    # A rollup of no rows has no grand total.
-    empty_total = facts.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("lines", "invoices", "customers")]
-    complete = stacked([groups, empty_total]).groupBy("level", "country", "year", "month")
-    return complete.agg(revenue_sum("revenue").alias("revenue"), *counts)
+    sums = [F.sum("total_amount").alias("revenue"), F.count("*").alias("lines")]
+    customer_months = per_month(facts, ["customer_id"], *sums)
+    invoice_months = per_month(with_country(facts, customers), ["country", "invoice_no"], F.count("*"))
+    parts = [
+        _rolled_up(invoice_months, "count(DISTINCT invoice_no) AS invoices"),
+        _rolled_up(
+            with_country(customer_months, customers),
+            "count(DISTINCT customer_id) AS customers",
+            "sum(revenue) AS revenue",
+            "sum(lines) AS lines",
+        ),
+        # A rollup of no rows has no grand total.
+        facts.sparkSession.sql("SELECT 'total' AS level"),
+    ]
+    counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("lines", "invoices", "customers")]
+    groups = stacked(parts).groupBy("level", "country", "year", "month")
+    return groups.agg(revenue_sum("revenue").alias("revenue"), *counts)
 
 
 def reconciliation(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -122,7 +121,9 @@ def reconciliation(facts: DataFrame, customers: DataFrame, products: DataFrame)
 def invoice_values(facts: DataFrame) -> DataFrame:
     """Per month, the number of whole invoices and the mean, median, 90th percentile and top of their values."""
     invoices = facts.groupBy("invoice_no").agg(
-        revenue_sum("total_amount").alias("value"), F.count("*").alias("lines"), F.min("transaction_date").alias("opened")
+        revenue_sum("total_amount").alias("value"),
+        F.count("*").alias("lines"),
+        F.min("transaction_date").alias("opened"),
     )
     counts = invoices.groupBy(month_start("opened").alias("month"), "value").agg(
         F.count("*").alias("count"), F.sum("lines").alias("lines"), F.sum("value").alias("revenue")
@@ -143,3 +144,9 @@ def invoice_values(facts: DataFrame) -> DataFrame:
 def _with_growth(sums: DataFrame, keys: Sequence[str], revenue: str, previous: str) -> DataFrame:
     compared = sums.withColumn(previous, F.lag(revenue).over(Window.partitionBy(*keys).orderBy("month")))
     return compared.withColumn("growth_pct", growth_percent(F.col(revenue), F.col(previous)))
+
+
+def _rolled_up(months: DataFrame, *aggregates: str) -> DataFrame:
+    level = "array('month', 'year', 'country', 'total')[bit_count(grouping_id())] AS level"
+    dated = months.withColumns({"year": F.year("month"), "month": F.month("month")})
+    return dated.rollup("country", "year", "month").agg(*map(F.expr, (level, *aggregates)))

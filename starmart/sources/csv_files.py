@@ -2,17 +2,11 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import (
-    cells_of,
-    header_of,
-    quote_count,
-    records_of,
-    unquoted,
-    without_byte_order_mark,
-)
+from starmart.functions.csv_text import cells_of, header_of, quote_count, records_of, unquoted
 from starmart.functions.text import unless_missing
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import with_numbers
@@ -50,16 +44,20 @@ def from_texts(texts: DataFrame) -> CsvFiles:
 def from_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
     """The UTF-8 `.csv` files in a folder. A file over `whole_file_bytes` is read by many tasks at once."""
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=FILE_PATTERN).where(is_small)
-    small = from_texts(texts.select(file_name, F.col("value").alias("content")))
+    file_name = _file_name(F.col("_metadata.file_path"))
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=FILE_PATTERN)
+    parts = [from_texts(texts.where(is_small).select(file_name, F.col("value").alias("content")))]
 
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN).where(~is_small)
-    if lines.isEmpty():
-        return small
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    large = _from_lines(checkpointed(lines.select(file_name, place.alias("place"), F.col("value").alias("line"))))
-    return CsvFiles(stacked([small.headers, large.headers]), stacked([small.records, large.records]))
+    if not lines.isEmpty():
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+        parts.append(_from_lines(checkpointed(lines.select(file_name, place, F.col("value").alias("line")))))
+
+    # An empty file gives no row at all, so only Spark's listing of the folder knows of it.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    found = listed.select(_file_name(F.col("path"))).join(stacked(part.headers for part in parts), "file_name", "left")
+    headers = found.withColumn("names", F.coalesce("names", F.array()))
+    return CsvFiles(headers, stacked(part.records for part in parts))
 
 
 def invoice_lines(files: CsvFiles) -> DataFrame:
@@ -102,11 +100,15 @@ def _from_lines(lines: DataFrame) -> CsvFiles:
     whole = stacked([placed.where(is_whole), placed.where(~is_whole).groupBy("file_name", "number").agg(joined)])
     records = checkpointed(whole.selectExpr("file_name", "number - 1 AS position", "line AS record"))
 
-    header = without_byte_order_mark(F.col("record")).alias("header")
-    headers = _with_names(records.where("position = 0").select("file_name", header)).drop("header")
+    headers = _with_names(records.where("position = 0").selectExpr("file_name", "record AS header")).drop("header")
     return CsvFiles(headers, lookup(records.where("position > 0"), headers.select("file_name", _layout()), "file_name"))
 
 
+def _file_name(uri: Column) -> Column:
+    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
 def _with_names(files: DataFrame) -> DataFrame:
     return files.withColumn("names", F.coalesce(F.transform(cells_of(F.col("header")), unquoted), F.array()))
 

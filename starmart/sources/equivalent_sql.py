@@ -39,7 +39,8 @@ WITH_CSV_RECORDS = rf"""
                picked[6] AS unit_price, picked[7] AS customer_id, picked[8] AS country, malformed
         FROM (
             SELECT *, len(row_cells) > len(names) AS malformed,
-                   [{present("row_cells[list_position(names, name)]")} FOR name IN {DECLARED} IF NOT malformed] AS picked
+                   [{present("row_cells[list_position(names, name)]")}
+                    FOR name IN {DECLARED} IF NOT malformed] AS picked
             FROM records WHERE position > 0
         )
     )"""

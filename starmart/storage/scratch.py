@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +39,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows as a Parquet table that lasts for the block.
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes rows to a Parquet table and reads them back; the tables last for the block.
 
-    Unlike a checkpoint, it lets each of several later steps read only the columns it needs.
+    Unlike a checkpoint, such a table can be read column by column, and Spark plans with its true size.
+    Loops need that, because the size estimate of a checkpoint is squared by every join with itself.
     """
-    spark = rows.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        path = posixpath.join(folder, "rows")
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+
+        def keep(rows: DataFrame) -> DataFrame:
+            path = posixpath.join(folder, uuid.uuid4().hex)
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield keep
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as the only table of a `scratch_space`."""
+    with scratch_space(rows.sparkSession) as keep:
+        yield keep(rows)

@@ -26,6 +26,7 @@ FORMAT_OPTIONS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        "nullValue": r"\N",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -49,6 +50,11 @@ class Table:
     file_format: str = "parquet"
     folders: dict[str, str | None] = field(default_factory=dict)
 
+    @property
+    def is_monthly(self) -> bool:
+        """Whether rows were stored by month."""
+        return any(self.folders.values())
+
     def within(self, months: Collection[str]) -> "Table":
         """Only the folders that may hold rows of the given months."""
         kept = {path: month for path, month in self.folders.items() if month is None or month in months}

@@ -36,11 +36,10 @@ def gated_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> Feed:
     """Append each arriving line to the accepted lines or to the reject report; both change together."""
 
     def route(draft: Draft, batch: DataFrame) -> None:
-        gated = gate(batch, extra_rules)
         side_by_side(
             draft.spark,
-            partial(draft.append, ACCEPTED_LINES, accepted_lines(gated)),
-            partial(draft.append, REJECTS, reject_report(gated), REPORT_FORMAT),
+            partial(draft.append, ACCEPTED_LINES, accepted_lines(batch, extra_rules)),
+            partial(draft.append, REJECTS, reject_report(batch, extra_rules), REPORT_FORMAT),
         )
 
     return Feed("gated_lines", lines, route)
@@ -49,11 +48,16 @@ def gated_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> Feed:
 def distinct_lines(lines: DataFrame) -> Feed:
     """Append each line unless one with the same eight cells arrived before, however long ago.
 
-    The state holds a 32-byte digest per line rather than the line, whose description can be long.
+    A stream's `dropDuplicates` would send all copies of a line to one task. An aggregation merges them
+    before the shuffle, and a line is new if the first and the last batch that had it are the same.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256))
-    first_copies = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return Feed(DISTINCT_LINES, first_copies, lambda draft, new: draft.append(DISTINCT_LINES, new), settings=LARGE_STATE)
+    arrivals = lines.withColumn("batch_time", F.current_timestamp()).groupBy(*LINE_COLUMNS)
+    seen = arrivals.agg(F.min("row_idx").alias("row_idx"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+    def append(draft: Draft, batch: DataFrame) -> None:
+        draft.append(DISTINCT_LINES, batch.where("is_new").drop("is_new"))
+
+    return Feed(DISTINCT_LINES, seen, append, "update", LARGE_STATE)
 
 
 def monthly_revenue(lines: DataFrame) -> Feed:
@@ -62,7 +66,7 @@ def monthly_revenue(lines: DataFrame) -> Feed:
     def publish(draft: Draft, sums: DataFrame) -> None:
         draft.replace(MONTHLY_REVENUE, with_monthly_growth(sums))
 
-    return Feed(MONTHLY_REVENUE, monthly_sums(accepted_lines(gate(lines))), publish, "complete")
+    return Feed(MONTHLY_REVENUE, monthly_sums(accepted_lines(lines)), publish, "complete")
 
 
 def daily_quality(lines: DataFrame, min_lines: int = 20, max_rejected_pct: float = 5) -> Feed:
@@ -102,7 +106,7 @@ def product_dimension(lines: DataFrame) -> Feed:
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        accepted = accepted_lines(gate(batch)).selectExpr("stock_code", "description", "row_idx AS first_row_idx")
+        accepted = accepted_lines(batch).selectExpr("stock_code", "description", "row_idx AS first_row_idx")
         arrived = first_per_key(accepted, "stock_code", "first_row_idx").withColumn("created_at", F.localtimestamp())
         versions = stacked([draft.read(PRODUCTS), arrived]) if PRODUCTS in draft else arrived
         products = versions.groupBy("stock_code").agg(

@@ -8,17 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.rows import stacked
 from starmart.plans.merges import with_version
-from starmart.schemas import (
-    CUSTOMERS,
-    FACT_COLUMNS,
-    FACTS,
-    LINE_COLUMNS,
-    PRODUCTS,
-    REJECTS,
-    STAGED,
-    TEXT_EXPORT,
-    WORKBOOK_EXPORT,
-)
+from starmart.schemas import CUSTOMERS, FACT_COLUMNS, FACTS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from starmart.sources.tables import continued_warehouse, open_tables, read_table, stream_table, target_warehouse
 from starmart.streaming import feeds
 
@@ -35,7 +25,7 @@ def stream_gate_load(spark: SparkSession, data_dir: str, target_dir: str | None
 def stream_drop_repeated_lines(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Pass on each distinct line of the text export once."""
     feed = feeds.distinct_lines(stream_table(spark, data_dir, TEXT_EXPORT))
-    return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.DISTINCT_LINES).select(*LINE_COLUMNS, "row_idx")
+    return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.DISTINCT_LINES)
 
 
 def stream_daily_quality_alerts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
