@@ -1,7 +1,12 @@
-"""Gap-free row numbers over a whole table with one shuffle and no window over the rows."""
+"""Gap-free row numbers over a whole table, without a window over its rows.
+
+The rows are sorted and counted within slices. If each slice holds a range of the order all to itself, a
+row's number is its place in the slice plus one shift per slice, and only these shifts are broadcast.
+"""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,25 +14,52 @@ from starmart.storage.scratch import checkpointed
 
 
 def with_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's position from 0 in an `order` that tells all rows apart."""
-    return numbers_from_places(checkpointed(with_places(rows.repartitionByRange(*order), order)), name)
+    """Add each row's position from 0 in an `order` that tells all rows apart, with one shuffle."""
+    placed = checkpointed(_placed(rows.repartitionByRange(*order), F.spark_partition_id(), order))
+    return _numbered(placed, _slices(placed, "_place"), name)
 
 
-def with_places(sliced: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """First half of `with_numbers`: mark range-partitioned rows with their slice and their place in it."""
-    return sliced.sortWithinPartitions(*order).withColumns(
-        {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
+def with_places(rows: DataFrame, order: Column | str) -> DataFrame:
+    """Prepare rows for `numbers_from_places` without a shuffle: each partition or file split is a slice."""
+    try:
+        file = rows.metadataColumn("_metadata")
+        split = [file["file_path"], file["file_block_start"]]
+    except AnalysisException:
+        split = []
+    return _placed(rows, F.xxhash64(F.spark_partition_id(), *split), [order])
 
 
-def numbers_from_places(placed: DataFrame, name: str) -> DataFrame:
-    """Second half of `with_numbers`, for rows that were stored after `with_places`.
+def numbers_from_places(placed: DataFrame, order: str, name: str) -> DataFrame:
+    """`with_numbers` for rows that were stored after `with_places`, and perhaps filtered since.
 
-    The rows may have been filtered since, as long as those left of each slice were next to each other.
-    What is broadcast has one row per slice.
+    They are only shuffled if it turns out that their source did not hold them in order.
     """
-    slices = placed.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    earlier_rows = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
-    shifts = slices.select("_slice", (earlier_rows - F.col("first_place")).alias("_shift"))
-    numbered = placed.join(F.broadcast(shifts), "_slice").withColumn(name, F.expr("_place + _shift"))
-    return numbered.drop("_slice", "_place", "_shift")
+    slices = checkpointed(_slices(placed, order))
+    if slices.where("NOT in_order").isEmpty():
+        return _numbered(placed, slices, name)
+    return with_numbers(placed.drop("_slice", "_place"), [order], name)
+
+
+def _placed(rows: DataFrame, slice_id: Column, order: Sequence[Column | str]) -> DataFrame:
+    ordered = rows.withColumn("_slice", slice_id).sortWithinPartitions(*order)
+    return ordered.withColumn("_place", F.monotonically_increasing_id())
+
+
+def _slices(placed: DataFrame, order: str) -> DataFrame:
+    spans = placed.groupBy("_slice").agg(
+        F.count("*").alias("size"),
+        F.min("_place").alias("first_place"),
+        F.max("_place").alias("last_place"),
+        F.min(order).alias("lowest"),
+        F.max(order).alias("highest"),
+    )
+    ascending = Window.orderBy("lowest")
+    earlier_rows = F.sum("size").over(ascending) - F.col("size")
+    overlaps = (F.lag("highest").over(ascending) > F.col("lowest")).eqNullSafe(True)
+    in_order = F.expr("last_place - first_place + 1 = size") & ~overlaps
+    return spans.select("_slice", (earlier_rows - F.col("first_place")).alias("_shift"), in_order.alias("in_order"))
+
+
+def _numbered(placed: DataFrame, slices: DataFrame, name: str) -> DataFrame:
+    shifted = placed.join(F.broadcast(slices.select("_slice", "_shift")), "_slice")
+    return shifted.withColumn(name, F.expr("_place + _shift")).drop("_slice", "_place", "_shift")

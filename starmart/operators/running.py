@@ -77,9 +77,8 @@ def with_running(
     slices are checkpointed: both uses of them, and any retried task, then see the same ones.
     """
     sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    inside = sliced.repartitionById(tasks, "_slice").withColumns(
+    inside = sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice").withColumns(
         {name: measure.inside(one_slice) for name, measure in measures.items()}
     )
     carried = F.broadcast(_carried_between_slices(sliced, keys, order, measures))

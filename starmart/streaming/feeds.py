@@ -22,7 +22,7 @@ from starmart.reports.revenue import monthly_sums, with_monthly_growth
 from starmart.schemas import LINE_COLUMNS, PRODUCTS, REJECTS
 from starmart.session import side_by_side
 from starmart.storage.warehouse import Draft
-from starmart.streaming.sink import LARGE_STATE, Feed
+from starmart.streaming.sink import LARGE_STATE, SMALL_STATE, Feed
 
 ACCEPTED_LINES = "accepted_lines"
 DISTINCT_LINES = "distinct_lines"
@@ -66,7 +66,7 @@ def monthly_revenue(lines: DataFrame) -> Feed:
     def publish(draft: Draft, sums: DataFrame) -> None:
         draft.replace(MONTHLY_REVENUE, with_monthly_growth(sums))
 
-    return Feed(MONTHLY_REVENUE, monthly_sums(accepted_lines(lines)), publish, "complete")
+    return Feed(MONTHLY_REVENUE, monthly_sums(accepted_lines(lines)), publish, "complete", SMALL_STATE)
 
 
 def daily_quality(lines: DataFrame, min_lines: int = 20, max_rejected_pct: float = 5) -> Feed:
@@ -77,7 +77,7 @@ def daily_quality(lines: DataFrame, min_lines: int = 20, max_rejected_pct: float
     def publish(draft: Draft, days: DataFrame) -> None:
         draft.replace(DAILY_QUALITY, days.withColumn("alert", alert))
 
-    return Feed(DAILY_QUALITY, counts, publish, "complete")
+    return Feed(DAILY_QUALITY, counts, publish, "complete", SMALL_STATE)
 
 
 def top_customers(facts: DataFrame, customers: DataFrame, k: int = 10) -> Feed:

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
+# For state that the calendar bounds. Every partition costs files in every batch, whether or not it has rows.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # For state that grows with the data: keep it on the executors' disks, and back up only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

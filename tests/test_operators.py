@@ -18,10 +18,11 @@ from starmart.operators.cooccurrence import pair_counts, partner_counts
 from starmart.operators.edits import BLOCK, one_edit_pairs
 from starmart.operators.itemsets import frequent_sets
 from starmart.operators.joins import lookup
-from starmart.operators.numbering import with_numbers
+from starmart.operators.numbering import numbers_from_places, with_numbers, with_places
 from starmart.operators.ranks import distribution, quantile, with_counts_below
 from starmart.operators.rows import first_per_key, last_per_key
 from starmart.operators.timelines import as_of_join, value_runs
+from starmart.storage.scratch import scratch_table
 from tests.support import from_tuples, nulls_first, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -77,6 +78,19 @@ def test_numbers_have_no_gaps(spark, events):
     assert tuples(numbered, "number", "id") == [(n, event[2]) for n, event in enumerate(in_order)]
 
 
+@pytest.mark.parametrize(("file_of_row", "in_order"), [("id div 30", True), ("id % 20", False)])
+def test_rows_are_only_shuffled_for_their_numbers_if_their_files_are_out_of_order(
+    spark, tmp_path, file_of_row, in_order
+):
+    path = str(tmp_path / "rows")
+    rows = spark.range(0, 900, 3, numPartitions=1).withColumn("file", F.expr(file_of_row))
+    rows.write.parquet(path, partitionBy="file")
+    with scratch_table(with_places(spark.read.parquet(path).select("id"), "id")) as placed:
+        numbered = numbers_from_places(placed, "id", "number")
+        assert tuples(numbered) == [(3 * n, n) for n in range(300)]
+        assert bool(numbered.inputFiles()) == in_order
+
+
 def test_counts_below_give_ties_the_same_count(spark, events):
     rows = from_tuples(spark, events, EVENT_COLUMNS)
     for row in with_counts_below(rows, {"lower": F.col("value"), "later": -F.col("time")}).collect():
