@@ -18,7 +18,7 @@ PAIR = ["customer_id", "stock_code"]
 PLACES_PER_ROW = 1024
 
 
-def recommend(facts: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(facts: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20, min_together: int = 3) -> DataFrame:
     """For every customer before the cutoff, the `k` best products that others bought and they did not.
 
     The model is each product's nearest `neighbours`. Every line of a customer votes for the neighbours of
@@ -28,10 +28,10 @@ def recommend(facts: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20)
     purchases = checkpointed(history.groupBy(*PAIR).agg(F.count("*").alias("lines")))
     owned = purchases.where("stock_code IS NOT NULL")
 
-    # Whole-numbered votes add up to the same score in any order.
-    model = strongest_partners(basket_items(history), 2, neighbours).selectExpr(
-        "item AS stock_code", "partner", "bigint(confidence * 1e6) AS vote"
-    )
+    with basket_items(history) as items:
+        nearest = strongest_partners(items, min_together, neighbours)
+        # Whole-numbered votes add up to the same score in any order.
+        model = checkpointed(nearest.selectExpr("item AS stock_code", "partner", "bigint(confidence * 1e6) AS vote"))
     votes = lookup(owned, model, "stock_code").selectExpr(
         "customer_id", "partner AS stock_code", "lines * vote AS score"
     )

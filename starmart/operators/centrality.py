@@ -11,7 +11,9 @@ So they are solved by conjugate gradients, in a handful of steps. Power iteratio
 as soon as any two items are only ever bought with each other.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -34,8 +36,8 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
         state = start.withColumns({"share": direction, "residual": restart - image})
         last_norm = None
         while True:
-            norm, error, lowest_share = _progress(state, damping)
-            if error <= tolerance * (lowest_share - error):
+            norm, error = _progress(state, restart, damping, 1 / total_weight)
+            if error <= tolerance:
                 return checkpointed(state.select("item", ((share + residual) * weight).alias("score")))
             momentum = norm / last_norm if last_norm else 0.0
             state = keep(_with_image(state.withColumn("direction", residual + momentum * direction), items, damping))
@@ -53,12 +55,17 @@ def _with_image(state: DataFrame, items: DataFrame, damping: float) -> DataFrame
     return joined.withColumn("image", F.col("direction") - damping * partners_mean).drop("pools", "baskets")
 
 
-def _progress(state: DataFrame, damping: float) -> tuple[float, float, float]:
-    """The residual's squared norm, and a bound on the error and the lowest of the shares plus their residual.
+def _progress(state: DataFrame, restart: Column, damping: float, even_share: float) -> tuple[float, float]:
+    """The residual's squared norm, and a bound on the relative error of each share, with or without it added.
 
-    Adding the residual is one step of power iteration, which averages and damps. All later steps together
-    would move a share by no more than a geometric series of the largest residual.
+    The equations turn `restart` into the true shares and `(1 - damping) * even_share` into even ones, and
+    a larger right side never gives a smaller share. So a residual within some part of the sum of these two
+    means an error within the same part of the true share plus the even one.
     """
-    figures = state.selectExpr("sum(weight * residual * residual)", "max(abs(residual))", "min(share + residual)")
-    norm, largest_residual, lowest_share = figures.first()
-    return norm, largest_residual * damping / (1 - damping), lowest_share
+    norm, part, lowest_share = state.agg(
+        F.expr("sum(weight * residual * residual)"),
+        F.max(F.abs("residual") / (restart + (1 - damping) * even_share)),
+        F.min("share"),
+    ).first()
+    lowest_true_share = (lowest_share - part * even_share) / (1 + part)
+    return norm, part * (1 + even_share / lowest_true_share) if lowest_true_share > 0 else math.inf

@@ -20,8 +20,8 @@ MOST_PASSED_OVER = 3
 
 def pair_counts(items: DataFrame, min_together: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each `item` and higher `partner` that are `together` in at least `min_together` baskets."""
-    large = _large_baskets(items, large_basket)
-    skips = min(min_together - 1, MOST_PASSED_OVER, large.count())
+    large, large_count = _large_baskets(items, large_basket)
+    skips = min(min_together - 1, MOST_PASSED_OVER, large_count)
     members = lookup(items, large, "basket")
     passed_over = _largest_baskets(members, skips)
     met = _meetings(items, passed_over, large, large_basket).where("item < partner")
@@ -36,22 +36,24 @@ def pair_counts(items: DataFrame, min_together: int, large_basket: int = LARGE_B
 
 def partner_counts(items: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each `item` that shares a basket with others, and how many distinct `partners` it has."""
-    large = _large_baskets(items, large_basket)
+    large, _ = _large_baskets(items, large_basket)
     members = lookup(items, large, "basket")
-    passed_over = _largest_baskets(members, min(1, large.count()))
+    passed_over = _largest_baskets(members, 1)
     met = _meetings(items, passed_over, large, large_basket).where("item != partner").distinct()
     elsewhere = _with_shared(met, passed_over, members).where("NOT shared").selectExpr("item", "1L AS partners")
     counted = stacked([elsewhere, passed_over.selectExpr("item", "size - 1 AS partners")])
     return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _large_baskets(items: DataFrame, large_basket: int) -> DataFrame:
-    return checkpointed(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large_basket))
+def _large_baskets(items: DataFrame, large_basket: int) -> tuple[DataFrame, int]:
+    """The large baskets with their `size`, and their number. With none, Spark drops every join to them."""
+    large = checkpointed(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large_basket))
+    count = large.count()
+    return large if count else large.limit(0), count
 
 
 def _largest_baskets(members: DataFrame, k: int) -> DataFrame:
-    ranked = top_per_group(members, ["item"], [F.desc("size"), "basket"], k)
-    return ranked if k else ranked.limit(0)
+    return top_per_group(members, ["item"], [F.desc("size"), "basket"], k)
 
 
 def _meetings(items: DataFrame, passed_over: DataFrame, large: DataFrame, piece_size: int) -> DataFrame:
@@ -60,7 +62,7 @@ def _meetings(items: DataFrame, passed_over: DataFrame, large: DataFrame, piece_
     partners = cut.selectExpr("basket", "pmod(xxhash64(item), pieces) AS piece", "item AS partner")
     readers = cut.join(passed_over.select("basket", "item"), ["basket", "item"], "left_anti")
     spread = readers.selectExpr("basket", "explode(sequence(0, pieces - 1)) AS piece", "item")
-    return spread.join(partners, ["basket", "piece"]).select("item", "partner")
+    return spread.join(partners.hint("merge"), ["basket", "piece"]).select("item", "partner")
 
 
 def _with_shared(pairs: DataFrame, baskets: DataFrame, members: DataFrame) -> DataFrame:

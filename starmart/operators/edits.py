@@ -15,8 +15,10 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     the final comparison removes. The texts themselves are not shuffled with the keys.
     """
     labelled = rows.select(F.xxhash64(text).alias("id"), F.struct("*").alias("row"))
-    # Spark takes the places for as small as the texts, and would otherwise broadcast them.
-    places = _places(rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text"))).hint("merge")
+    # Spark takes the places for as few as the texts. It would make them in few tasks and broadcast them.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).repartition(tasks, "id")
+    places = _places(texts).hint("merge")
     matches = places.toDF("a_id", "sides").join(places.toDF("b_id", "sides"), "sides").where("a_id < b_id")
     candidates = matches.drop("sides").distinct()
     pairs = candidates.join(labelled.toDF("a_id", "a"), "a_id").join(labelled.toDF("b_id", "b"), "b_id")

@@ -46,8 +46,8 @@ def _seeds(frequent: DataFrame, counts: DataFrame, min_baskets: int) -> DataFram
     pairs = lookup(pairs, places.toDF("partner", "other"), "partner")
     steps = pairs.selectExpr("least(place, other).item AS item", "greatest(place, other) AS next")
 
-    offered = frequent.join(steps, "item").selectExpr("basket", "item AS first", "next", "next.item AS item")
-    taken = offered.join(frequent, ["basket", "item"], "left_semi")
+    offered = lookup(frequent, steps, "item").selectExpr("basket", "item AS first", "next", "next.item AS item")
+    taken = offered.join(frequent.hint("merge"), ["basket", "item"], "left_semi")
     seeds = taken.groupBy("basket", "first").agg(F.expr("sort_array(collect_list(next)).item AS extensions"))
     return seeds.selectExpr("array(first) AS members", "extensions", "1L AS weight")
 

@@ -9,31 +9,31 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import transaction_number
 from starmart.operators.joins import lookup, with_presence
+from starmart.operators.rows import stacked
 from starmart.plans.intake import Intake, validated
 from starmart.quality.gate import ORIGIN_COLUMNS
 from starmart.quality.rejects import REPORT_FORMAT
 from starmart.quality.rules import Rule
-from starmart.schemas import CUSTOMERS, DIMENSIONS, FACTS, PRODUCTS, REJECTS, Dimension
+from starmart.schemas import CUSTOMER_DIMENSION, CUSTOMERS, FACTS, PRODUCT_DIMENSION, PRODUCTS, REJECTS, Dimension
 from starmart.session import side_by_side
 from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The states before and after a load, and the facts it added, each with the `row_idx` of its line."""
+    """What a load added to the state `before` it: `customers`, and `facts` with the origin of each line."""
 
     before: Snapshot
-    after: Snapshot
+    customers: DataFrame
     facts: DataFrame
 
     def report(self) -> DataFrame:
         """The added facts with their customer's country, and whether their customer and product are new."""
-        customers = self.after.read(CUSTOMERS)
-        customers = with_presence(customers, self.before.read(CUSTOMERS), "customer_id", "customer_known")
-        located = lookup(self.facts, customers, "customer_id")
+        customers = stacked([self.before.read(CUSTOMERS), self.customers.withColumn("is_new", F.lit(True))])
+        located = lookup(self.facts, customers, "customer_id", "left")
         return with_presence(located, self.before.read(PRODUCTS), "stock_code", "product_known").selectExpr(
             *("transaction_id", "row_idx", "customer_id", "stock_code", "total_amount", "country"),
-            "NOT customer_known AS new_customer",
+            "is_new IS TRUE AS new_customer",
             "NOT product_known AS new_product",
         )
 
@@ -49,16 +49,18 @@ def load_increment(export: DataFrame, warehouse: Warehouse, extra_rules: Sequenc
     with validated(export, extra_rules) as intake:
         summary, first_number = side_by_side(spark, intake.summary, partial(next_transaction_number, facts))
         if summary.mark in before.marks:
-            return Increment(before, before, intake.facts().limit(0))
-        added, *_ = side_by_side(
+            return Increment(before, before.read(CUSTOMERS).limit(0), intake.facts().limit(0))
+        added, customers, *_ = side_by_side(
             spark,
             partial(draft.append, FACTS, intake.facts(first_number), by_month="transaction_date"),
+            partial(_insert_new_keys, draft, intake, CUSTOMER_DIMENSION),
+            partial(_insert_new_keys, draft, intake, PRODUCT_DIMENSION),
             partial(draft.append, REJECTS, intake.rejects, REPORT_FORMAT),
-            *[partial(_insert_new_keys, draft, intake, dimension) for dimension in DIMENSIONS],
         )
     draft.drop_columns(FACTS, *ORIGIN_COLUMNS)
     draft.marks[summary.mark] = summary.accepted
-    return Increment(before, draft.publish(), added)
+    draft.publish()
+    return Increment(before, customers, added)
 
 
 def next_transaction_number(facts: DataFrame) -> int:
@@ -67,6 +69,6 @@ def next_transaction_number(facts: DataFrame) -> int:
     return 0 if highest is None else highest + 1
 
 
-def _insert_new_keys(draft: Draft, intake: Intake, dimension: Dimension) -> None:
+def _insert_new_keys(draft: Draft, intake: Intake, dimension: Dimension) -> DataFrame:
     new_rows = intake.dimension(dimension).join(draft.read(dimension.table), dimension.key, "left_anti")
-    draft.append(dimension.table, new_rows)
+    return draft.append(dimension.table, new_rows)

@@ -11,7 +11,7 @@ from starmart.operators.rows import stacked
 from starmart.operators.running import row_number, running_max, running_min, with_running
 from starmart.quality.gate import gate, gate_counts, line_faults
 from starmart.schemas import DIMENSIONS, LINE_COLUMNS
-from starmart.storage.scratch import checkpointed
+from starmart.storage.scratch import checkpointed, scratch_table
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     A hash singles out the few lines that may have a copy; only these are compared cell by cell.
     """
     hashed = lines.withColumn("hash", F.xxhash64(*LINE_COLUMNS))
-    shared_hashes = hashed.groupBy("hash").count().where("count > 1")
-    suspects = checkpointed(lookup(hashed, shared_hashes, "hash", "left_semi"))
+    with scratch_table(hashed.groupBy("hash").count().where("count > 1")) as shared_hashes:
+        suspects = checkpointed(lookup(hashed, shared_hashes, "hash", "left_semi"))
     measures = {"first_row_idx": running_min("row_idx"), "copy_no": row_number()}
     copies = with_running(suspects, ["hash", *LINE_COLUMNS], ["row_idx"], measures)
     return copies.where("copy_no > 1").select("row_idx", *measures)

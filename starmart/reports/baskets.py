@@ -1,8 +1,8 @@
 """What is bought together. A basket is the set of stock codes on one invoice."""
 
 import math
+from contextlib import AbstractContextManager
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +13,37 @@ from starmart.operators.itemsets import basket_counts, frequent_sets, strongest_
 from starmart.operators.joins import lookup
 from starmart.operators.rows import row_count
 from starmart.session import side_by_side
-from starmart.storage.scratch import checkpointed
+from starmart.storage.scratch import checkpointed, scratch_table
 
 
-def basket_items(facts: DataFrame) -> DataFrame:
-    """The distinct (`basket`, `item`) rows of the transactions, stored because every analysis reads them often."""
+def basket_items(facts: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The distinct (`basket`, `item`) rows of the transactions as a scratch table.
+
+    Every analysis reads them often. They are stored in basket order, so that sums per basket are complete
+    before their shuffle, while a very large basket still spans many files.
+    """
     items = facts.where("stock_code IS NOT NULL").selectExpr("invoice_no AS basket", "stock_code AS item")
-    return checkpointed(items.distinct())
+    return scratch_table(items.distinct().orderBy("basket", "item"))
 
 
 def bought_together(facts: DataFrame, k: int = 5, min_together: int = 3) -> DataFrame:
     """For each product, the `k` that share most invoices with it, with confidence and lift."""
-    items = basket_items(facts)
-    partner_baskets = basket_counts(items).withColumnRenamed("item", "partner")
-    best = lookup(strongest_partners(items, min_together, k), partner_baskets, "partner")
-    lift = F.col("confidence") * row_count(items.select("basket").distinct()) / F.col("baskets")
-    return best.withColumn("lift", lift).selectExpr(
-        "item AS stock_code", "rank", "partner AS partner_code", "together", "confidence", "lift"
-    )
+    with basket_items(facts) as items:
+        partner_baskets = basket_counts(items).withColumnRenamed("item", "partner")
+        best = lookup(strongest_partners(items, min_together, k), partner_baskets, "partner")
+        lift = F.col("confidence") * row_count(items.select("basket").distinct()) / F.col("baskets")
+        rated = checkpointed(best.withColumn("lift", lift))
+    return rated.selectExpr("item AS stock_code", "rank", "partner AS partner_code", "together", "confidence", "lift")
 
 
 def frequent_product_sets(
     facts: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """All sets of two or more products on at least `min_baskets` invoices and on `min_share` of all."""
-    items = basket_items(facts)
-    baskets = items.select("basket").distinct().count()
-    return frequent_sets(items, max(min_baskets, math.ceil(baskets * min_share))).select(
+    with basket_items(facts) as items:
+        baskets = items.select("basket").distinct().count()
+        sets = frequent_sets(items, max(min_baskets, math.ceil(baskets * min_share)))
+    return sets.select(
         F.array_join("members", "|").alias("stock_codes"),
         F.size("members").alias("set_size"),
         "baskets",
@@ -49,8 +53,8 @@ def frequent_product_sets(
 
 def copurchase_rank(facts: DataFrame) -> DataFrame:
     """Each product's number of partners and its PageRank in the network of products bought together."""
-    items = basket_items(facts)
-    partners, scores = side_by_side(
-        facts.sparkSession, lambda: checkpointed(partner_counts(items)), partial(basket_pagerank, items)
-    )
+    with basket_items(facts) as items:
+        partners, scores = side_by_side(
+            facts.sparkSession, lambda: checkpointed(partner_counts(items)), lambda: basket_pagerank(items)
+        )
     return partners.join(scores, "item").withColumnRenamed("item", "stock_code")

@@ -1,8 +1,9 @@
 """Estimates from mergeable sketches: one pass, and a shuffle that does not grow with the number of lines."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import as_key, unless_missing
@@ -14,8 +15,8 @@ from starmart.reports.revenue import per_month, with_country, with_month_labels
 REGISTER_BITS = 14
 # The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY of its group.
 QUANTILE_ACCURACY = 1000
-# With this many counters, a count is off by less than 0.03 % of all lines.
-TRACKED_CODES = 10_000
+# Stock codes are shared out over this many sketches, so that no single task has to merge all counters.
+SKETCHES = 64
 
 
 def active_customers(facts: DataFrame) -> DataFrame:
@@ -51,14 +52,17 @@ def amount_quantiles(facts: DataFrame, customers: DataFrame, percentiles: Sequen
 
 
 def frequent_products(export: DataFrame, share: float = 0.005) -> DataFrame:
-    """The stock codes on at least a `share` of a text export's lines, and perhaps some just below it."""
-    reported_share = share * 0.9
+    """The stock codes on at least a `share` of a text export's lines, and perhaps some just below it.
+
+    Counts are off by a few hundredths of that share at most, so codes are reported from nine tenths of it.
+    """
+    counters = math.ceil(2 / share)
     codes = export.select(as_key(unless_missing(F.col("stock_code"))).alias("code"))
-    summary = where_computed(codes, F.col("code") != "").agg(
-        F.expr(f"approx_top_k(code, {int(2 / share)}, {TRACKED_CODES}) AS top"), F.count("*").alias("total_lines")
-    )
-    counts = summary.select(F.inline("top").alias("stock_code", "lines"), "total_lines")
-    return counts.where(F.col("lines") >= F.col("total_lines") * reported_share)
+    shards = where_computed(codes, F.col("code") != "").groupBy(F.pmod(F.xxhash64("code"), SKETCHES))
+    sketches = shards.agg(F.expr(f"approx_top_k(code, {counters}, {counters}) AS top"), F.count("*").alias("size"))
+    totalled = sketches.withColumn("total_lines", F.sum("size").over(Window.partitionBy()))
+    counts = totalled.select(F.inline_outer("top").alias("stock_code", "lines"), "total_lines")
+    return counts.where(F.col("lines") >= F.col("total_lines") * share * 0.9)
 
 
 def _distinct_sketch(key: str, counts: Column) -> Column:

@@ -14,6 +14,7 @@ from starmart.operators.rows import top_per_group
 from starmart.operators.running import group_sum, row_number, running_sum, with_running
 from starmart.reports.revenue import per_month, with_country, with_month_labels
 from starmart.schemas import REVENUE
+from starmart.storage.scratch import checkpointed, scratch_table
 
 # The share of all revenue, in percent, up to which better-selling products leave room in each class.
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -85,8 +86,9 @@ def price_outliers(facts: DataFrame, factor: int = 10, min_lines: int = 10) -> D
     )
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
-    compared = lookup(sales.select("transaction_id", "stock_code", "unit_price"), medians, "stock_code")
-    return compared.withColumn("direction", direction).where("direction IS NOT NULL")
+    with scratch_table(medians) as stored_medians:
+        compared = lookup(sales.select("transaction_id", "stock_code", "unit_price"), stored_medians, "stock_code")
+        return checkpointed(compared.withColumn("direction", direction).where("direction IS NOT NULL"))
 
 
 def _revenue_by(facts: DataFrame, *keys: str) -> DataFrame:

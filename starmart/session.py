@@ -24,6 +24,11 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
