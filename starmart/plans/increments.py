@@ -14,7 +14,16 @@ from starmart.plans.intake import Intake, validated
 from starmart.quality.gate import ORIGIN_COLUMNS
 from starmart.quality.rejects import REPORT_FORMAT
 from starmart.quality.rules import Rule
-from starmart.schemas import CUSTOMER_DIMENSION, CUSTOMERS, FACTS, PRODUCT_DIMENSION, PRODUCTS, REJECTS, Dimension
+from starmart.schemas import (
+    CUSTOMER_DIMENSION,
+    CUSTOMERS,
+    FACT_TIME,
+    FACTS,
+    PRODUCT_DIMENSION,
+    PRODUCTS,
+    REJECTS,
+    Dimension,
+)
 from starmart.session import side_by_side
 from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
@@ -52,12 +61,11 @@ def load_increment(export: DataFrame, warehouse: Warehouse, extra_rules: Sequenc
             return Increment(before, before.read(CUSTOMERS).limit(0), intake.facts().limit(0))
         added, customers, *_ = side_by_side(
             spark,
-            partial(draft.append, FACTS, intake.facts(first_number), by_month="transaction_date"),
+            partial(draft.append, FACTS, intake.facts(first_number), by_month=FACT_TIME, notes=ORIGIN_COLUMNS),
             partial(_insert_new_keys, draft, intake, CUSTOMER_DIMENSION),
             partial(_insert_new_keys, draft, intake, PRODUCT_DIMENSION),
             partial(draft.append, REJECTS, intake.rejects, REPORT_FORMAT),
         )
-    draft.drop_columns(FACTS, *ORIGIN_COLUMNS)
     draft.marks[summary.mark] = summary.accepted
     draft.publish()
     return Increment(before, customers, added)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.rows import stacked
 from starmart.operators.timelines import value_runs
-from starmart.plans import merges, refresh
+from starmart.plans import refresh, restatements, upserts
+from starmart.plans.appends import append_checked
 from starmart.plans.increments import load_increment
 from starmart.plans.intake import validated
 from starmart.plans.recovery import recover_missing_countries
@@ -115,22 +116,22 @@ def append_checked_batch(spark: SparkSession, data_dir: str, target_dir: str | N
     """Append the staged transactions that keep all constraints, quarantine the rest, and return each outcome."""
     source = open_tables(spark, data_dir)
     with continued_warehouse(source, target_dir, *STAR_TABLES).change() as draft:
-        return merges.append_checked(draft, source.read(STAGED[FACTS]))
+        return append_checked(draft, source.read(STAGED[FACTS]))
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge new and corrected transactions into the fact table, and return it with what happened to each row."""
     source = open_tables(spark, data_dir)
     with continued_warehouse(source, target_dir, FACTS).change() as draft:
-        return merges.upsert(draft, FACTS, source.read(STAGED[FACTS])).select(*FACT_COLUMNS, "action")
+        return upserts.upsert(draft, FACTS, source.read(STAGED[FACTS])).select(*FACT_COLUMNS, "action")
 
 
 def upsert_dimensions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge staged customers and products into their dimensions, and return both with their changes."""
     source = open_tables(spark, data_dir)
     with continued_warehouse(source, target_dir, CUSTOMERS, PRODUCTS).change() as draft:
-        upserts = [partial(merges.upsert_dimension, draft, d, source.read(STAGED[d.table])) for d in DIMENSIONS]
-        return stacked(side_by_side(spark, *upserts))
+        merges = [partial(upserts.upsert_dimension, draft, d, source.read(STAGED[d.table])) for d in DIMENSIONS]
+        return stacked(side_by_side(spark, *merges))
 
 
 def restate_changed_months(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -138,11 +139,11 @@ def restate_changed_months(spark: SparkSession, data_dir: str, target_dir: str |
     source = open_tables(spark, data_dir)
     warehouse = continued_warehouse(source, target_dir, FACTS)
     with warehouse.change() as draft:
-        merges.store_by_month(draft)
+        restatements.store_by_month(draft)
     before = warehouse.snapshot()
     draft = before.draft()
-    months = merges.merge_changed_values(draft, source.read(STAGED[FACTS]))
-    return merges.restatement(before, draft.publish(), months)
+    months = restatements.merge_changed_values(draft, source.read(STAGED[FACTS]))
+    return restatements.restatement(before, draft.publish(), months)
 
 
 def customer_country_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def read_staged_batch(tables: Snapshot) -> dict[str, DataFrame]:
 
 def read_rejects_if_any(tables: Snapshot) -> DataFrame:
     """The reject report, or no rows where none was written."""
-    return tables.read(REJECTS) if REJECTS in tables else tables.spark.createDataFrame([], SCHEMAS[REJECTS])
+    return tables.read(REJECTS) if REJECTS in tables else tables.spark.read.schema(SCHEMAS[REJECTS]).parquet()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

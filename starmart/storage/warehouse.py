@@ -55,6 +55,10 @@ class Table:
         """Whether rows were stored by month."""
         return any(self.folders.values())
 
+    def without(self, columns: Collection[str]) -> "Table":
+        """The same Parquet files with some of their columns hidden."""
+        return replace(self, schema=StructType([column for column in self.schema if column.name not in columns]))
+
     def within(self, months: Collection[str]) -> "Table":
         """Only the folders that may hold rows of the given months."""
         kept = {path: month for path, month in self.folders.items() if month is None or month in months}
@@ -102,24 +106,36 @@ class Draft(Snapshot):
     """The next state while it is being written. It sees its own changes; others do after `publish`.
 
     Different tables may be written from different threads. `by_month` names a time column by whose
-    month the new rows are stored. Each writing method returns the rows it wrote, read back.
+    month the new rows are stored. Each writing method returns the rows it wrote, read back. These include
+    the columns named in `notes`, which serve a load's own report and do not become part of the table.
     """
 
     def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", by_month: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        by_month: str | None = None,
+        notes: Collection[str] = (),
     ) -> DataFrame:
         """Make the rows the whole content of a table, creating it if absent."""
-        self.tables[name] = self._write(name, rows, file_format, by_month)
-        return self.read(name)
+        written = self._write(name, rows, file_format, by_month)
+        self.tables[name] = written.without(notes)
+        return self._scan(written)
 
     def append(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", by_month: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        by_month: str | None = None,
+        notes: Collection[str] = (),
     ) -> DataFrame:
         """Add rows to a table, creating it in `file_format` if absent. New columns are null in old rows."""
         table = self.tables.get(name, Table(rows.schema, file_format))
         widened = self._scan(replace(table, folders={})).limit(0).unionByName(rows, allowMissingColumns=True)
         added = self._write(name, widened, table.file_format, by_month)
-        self.tables[name] = replace(added, folders=table.folders | added.folders)
+        self.tables[name] = replace(added.without(notes), folders=table.folders | added.folders)
         return self._scan(added)
 
     def rewrite_months(
@@ -133,11 +149,6 @@ class Draft(Snapshot):
         self.tables[name] = replace(written, folders=untouched | written.folders)
         return self._scan(written)
 
-    def drop_columns(self, name: str, *columns: str) -> None:
-        """Take columns out of a table without rewriting it, such as those only a load's own report needs."""
-        table = self.table(name)
-        self.tables[name] = replace(table, schema=StructType([f for f in table.schema if f.name not in columns]))
-
     def adopt(self, name: str, source: Snapshot) -> None:
         """Take over a table from another folder without copying it. Its files are only ever read."""
         table = source.table(name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.operators.rows import first_per_key, stacked
-from starmart.plans.merges import merge_newer_versions
+from starmart.plans.restatements import merge_newer_versions
 from starmart.quality.gate import accepted_lines, gate, gate_counts
 from starmart.quality.rejects import REPORT_FORMAT, reject_report
 from starmart.quality.rules import Rule

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.rows import stacked
-from starmart.plans.merges import with_version
+from starmart.plans.restatements import with_version
 from starmart.schemas import CUSTOMERS, FACT_COLUMNS, FACTS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from starmart.sources.tables import continued_warehouse, open_tables, read_table, stream_table, target_warehouse
 from starmart.streaming import feeds
@@ -62,4 +62,4 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str, target_dir: s
     """Merge arriving new and corrected transactions into the fact table, and return it with their versions."""
     feed = feeds.transaction_upserts(stream_table(spark, data_dir, STAGED[FACTS]))
     facts = feed.catch_up(continued_warehouse(open_tables(spark, data_dir), target_dir, FACTS)).read(FACTS)
-    return with_version(facts).select(*FACT_COLUMNS, "staged_row")
+    return with_version(facts).selectExpr(*FACT_COLUMNS, "version AS staged_row")

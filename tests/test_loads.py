@@ -7,17 +7,21 @@ from pathlib import Path
 
 import pytest
 
-from starmart.plans import jobs, merges
+from starmart.plans import jobs
+from starmart.plans.appends import append_checked
 from starmart.plans.increments import load_increment
 from starmart.plans.intake import Intake, RefusedExportError
 from starmart.plans.recovery import recover_missing_countries
 from starmart.plans.refresh import IntegrityError, full_refresh, require_integrity
+from starmart.plans.restatements import merge_changed_values, restatement
+from starmart.plans.staging import quarantine_of
+from starmart.plans.upserts import upsert
 from starmart.schemas import CUSTOMERS, FACT_COLUMNS, FACTS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from tests.awkward_rows import CSV_RECORD
 from tests.support import HEADER, fact, frame, sheet_line, staged_fact, text_line, tuples
 
 LOADED_AT = datetime(2020, 1, 1)
-QUARANTINE = merges.quarantine_of(FACTS)
+QUARANTINE = quarantine_of(FACTS)
 LINES = [
     text_line(9, country="Suden", description="Cup"),
     text_line(1, country="Osten", quantity="-1"),
@@ -125,17 +129,18 @@ def test_appending_a_batch_twice_loads_it_once(spark, live, as_if_large):
     rows = [staged_fact(1, 1, 9.0), staged_fact(2, 4, stock_code="P9"), staged_fact(3, 4, 1.005), staged_fact(4, 4)]
     for third in ("loaded", "duplicate_key"):
         with live.change() as draft:
-            outcomes = tuples(merges.append_checked(draft, frame(spark, STAGED[FACTS], rows)), "staged_row", "outcome")
+            outcomes = tuples(append_checked(draft, frame(spark, STAGED[FACTS], rows)), "staged_row", "outcome")
         assert outcomes == [(1, "duplicate_key"), (2, "unknown_key"), (3, third), (4, "duplicate_key")]
         assert tuples(live.read(FACTS), "total_amount") == [(Decimal("1.01"),), (3,), (3,), (3,)]
     assert live.read(QUARANTINE).count() == 7
+    assert live.read(FACTS).columns == list(FACT_COLUMNS)
 
 
 def test_merging_a_batch_again_changes_nothing(spark, live, as_if_large):
     rows = [staged_fact(1, 3, 7.0), staged_fact(2, 3, customer_id=None), staged_fact(3, 3, 1e9), staged_fact(4, 4)]
     for expected in (["kept", "kept", "updated", "inserted"], ["kept"] * 4):
         with live.change() as draft:
-            merged = merges.upsert(draft, FACTS, frame(spark, STAGED[FACTS], rows))
+            merged = upsert(draft, FACTS, frame(spark, STAGED[FACTS], rows))
         assert [action for _, action in tuples(merged, "transaction_id", "action")] == expected
         assert tuples(live.read(FACTS))[2] == tuple(fact(3, customer_id=None).values())
     assert set(tuples(live.read(QUARANTINE), "staged_row", "outcome")) == {(3, "capacity")}
@@ -145,7 +150,7 @@ def test_merging_a_batch_again_changes_nothing(spark, live, as_if_large):
 def test_a_merged_dimension_keeps_the_load_time_of_known_keys(spark, live):
     rows = [{"staged_row": n, "customer_id": f"C{n}", "country": "Suden"} for n in (1, 2)]
     with live.change() as draft:
-        merges.upsert(draft, CUSTOMERS, frame(spark, STAGED[CUSTOMERS], rows))
+        upsert(draft, CUSTOMERS, frame(spark, STAGED[CUSTOMERS], rows))
     known, new = tuples(live.read(CUSTOMERS))
     assert known == ("C1", "Suden", LOADED_AT) and new[2] > LOADED_AT
 
@@ -154,9 +159,9 @@ def test_restating_leaves_other_months_alone_and_can_empty_one(spark, live, as_i
     before = live.snapshot()
     rows = [staged_fact(1, 1, 5.0, "2023-02-10"), staged_fact(2, 3)]
     with live.change() as draft:
-        months = merges.merge_changed_values(draft, frame(spark, STAGED[FACTS], rows))
+        months = merge_changed_values(draft, frame(spark, STAGED[FACTS], rows))
     after = live.snapshot()
-    assert tuples(merges.restatement(before, after, months)) == [("2023-01", 1, 3, 0, 0), ("2023-02", 1, 3, 2, 8)]
+    assert tuples(restatement(before, after, months)) == [("2023-01", 1, 3, 0, 0), ("2023-02", 1, 3, 2, 8)]
     assert after.read(FACTS, ["2023-03"]).inputFiles() == before.read(FACTS, ["2023-03"]).inputFiles()
     assert after.read(FACTS, ["2023-01"]).count() == 0
 

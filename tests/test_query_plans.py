@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.itemsets import strongest_partners
 from starmart.operators.joins import lookup
 from starmart.quality import jobs as quality
 from starmart.reports import jobs as reports
+from starmart.schemas import FACTS
+from starmart.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -33,9 +36,12 @@ def test_top_lists_aggregate_before_they_join_and_never_sort_everything(spark, s
     assert plan.index("TakeOrderedAndProject") < plan.index("Join") < plan.rindex("partial_sum")
 
 
-@pytest.mark.parametrize(
-    "job", [reports.top_products_per_country, reports.products_bought_together, quality.sample_rejects_for_audit]
-)
+def product_partners(spark, data_dir):
+    items = read_table(spark, data_dir, FACTS).selectExpr("invoice_no AS basket", "stock_code AS item").distinct()
+    return strongest_partners(items, min_together=3, k=5)
+
+
+@pytest.mark.parametrize("job", [reports.top_products_per_country, product_partners, quality.sample_rejects_for_audit])
 def test_tasks_cut_each_group_down_before_it_is_ranked(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)

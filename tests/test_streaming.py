@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart.plans.equivalent_sql import WITH_MERGED_TRANSACTIONS
-from starmart.plans.merges import quarantine_of
+from starmart.plans.staging import quarantine_of
 from starmart.schemas import CUSTOMERS, FACTS, LINE_COLUMNS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from starmart.sources.tables import stream_table
 from starmart.storage.warehouse import Draft
