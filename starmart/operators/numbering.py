@@ -1,17 +1,22 @@
-"""Gap-free row numbers over a whole table, without a window over its rows.
+"""Gap-free row numbers over a whole table, without a window.
 
 The rows are sorted and counted within slices. If each slice holds a range of the order all to itself, a
-row's number is its place in the slice plus one shift per slice, and only these shifts are broadcast.
+row's number is its place in the slice plus one shift per slice. What is collected and broadcast has one
+row per slice, so it is no larger than Spark's own list of tasks and file splits.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import checkpointed
 
+SHIFTS = pa.schema({"_slice": pa.int64(), "_shift": pa.int64()})
+
 
 def with_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position from 0 in an `order` that tells all rows apart, with one shuffle."""
@@ -34,8 +39,9 @@ def numbers_from_places(placed: DataFrame, order: str, name: str) -> DataFrame:
 
     They are only shuffled if it turns out that their source did not hold them in order.
     """
-    slices = checkpointed(_slices(placed, order))
-    if slices.where("NOT in_order").isEmpty():
+    slices = _slices(placed, order)
+    are_unbroken = all(part.last_place - part.first_place + 1 == part.size for part in slices)
+    if are_unbroken and all(earlier.highest < later.lowest for earlier, later in pairwise(slices)):
         return _numbered(placed, slices, name)
     return with_numbers(placed.drop("_slice", "_place"), [order], name)
 
@@ -45,7 +51,7 @@ def _placed(rows: DataFrame, slice_id: Column, order: Sequence[Column | str]) ->
     return ordered.withColumn("_place", F.monotonically_increasing_id())
 
 
-def _slices(placed: DataFrame, order: str) -> DataFrame:
+def _slices(placed: DataFrame, order: str) -> list[Row]:
     spans = placed.groupBy("_slice").agg(
         F.count("*").alias("size"),
         F.min("_place").alias("first_place"),
@@ -53,13 +59,15 @@ def _slices(placed: DataFrame, order: str) -> DataFrame:
         F.min(order).alias("lowest"),
         F.max(order).alias("highest"),
     )
-    ascending = Window.orderBy("lowest")
-    earlier_rows = F.sum("size").over(ascending) - F.col("size")
-    overlaps = (F.lag("highest").over(ascending) > F.col("lowest")).eqNullSafe(True)
-    in_order = F.expr("last_place - first_place + 1 = size") & ~overlaps
-    return spans.select("_slice", (earlier_rows - F.col("first_place")).alias("_shift"), in_order.alias("in_order"))
+    return sorted(spans.collect(), key=lambda part: part.lowest)
 
 
-def _numbered(placed: DataFrame, slices: DataFrame, name: str) -> DataFrame:
-    shifted = placed.join(F.broadcast(slices.select("_slice", "_shift")), "_slice")
+def _numbered(placed: DataFrame, slices: list[Row], name: str) -> DataFrame:
+    rows_so_far = accumulate(part.size for part in slices)
+    shifts = [
+        {"_slice": part["_slice"], "_shift": count - 1 - part.last_place}
+        for part, count in zip(slices, rows_so_far, strict=True)
+    ]
+    table = placed.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, SHIFTS))
+    shifted = placed.join(F.broadcast(table), "_slice")
     return shifted.withColumn(name, F.expr("_place + _shift")).drop("_slice", "_place", "_shift")

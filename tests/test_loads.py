@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import jobs
 from starmart.plans.appends import append_checked
@@ -70,6 +71,14 @@ def test_transaction_ids_follow_the_source_order_across_tasks(spark, warehouse,
     assert dict(tuples(facts, "transaction_id", "invoice_no")) == {f"TXN_{n}": no for n, no in enumerate(accepted)}
 
 
+@pytest.mark.parametrize("row_idx", ["id * id", "xxhash64(id)"])
+def test_an_export_in_one_piece_is_numbered_in_order_by_several_tasks(spark, warehouse, row_idx):
+    line = frame(spark, TEXT_EXPORT, [text_line(0)]).coalesce(1)
+    lines = line.selectExpr("*", "explode(sequence(1L, 80000)) AS id").withColumn("row_idx", F.expr(row_idx))
+    loaded = full_refresh(lines, warehouse).loaded
+    assert [name for _, name in tuples(loaded, "row_idx", "transaction_id")] == [f"TXN_{n}" for n in range(80_000)]
+
+
 def test_a_refresh_that_fails_its_audit_is_not_published(export, live, monkeypatch):
     facts = Intake.facts
     monkeypatch.setattr(Intake, "facts", lambda intake: facts(intake).replace("P2", "P3").replace("TXN_2", "TXN_0"))
