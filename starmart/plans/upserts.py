@@ -9,6 +9,7 @@ from starmart.operators.rows import stacked
 from starmart.plans.staging import clustered_by_month, latest_valid, quarantine_invalid
 from starmart.schemas import FACT_TIME, PRIMARY_KEYS, Dimension
 from starmart.session import side_by_side
+from starmart.storage.scratch import scratch_table
 from starmart.storage.warehouse import Draft
 
 NOTES = ("matched", "action", "old")
@@ -18,21 +19,35 @@ def upsert(draft: Draft, table: str, staged: DataFrame) -> DataFrame:
     """Let each key's latest valid staged row replace the stored one or be added; quarantine invalid rows.
 
     Returns the whole table as written, with each row's `action` and, if it was updated, its `old` values.
-    Stored and new keys are written one after the other, because a full outer join always shuffles both sides.
     """
+    with scratch_table(latest_valid(staged, table).drop("staged_row")) as winners:
+        merged, _ = side_by_side(
+            draft.spark, partial(_merge, draft, table, winners), partial(quarantine_invalid, draft, table, staged)
+        )
+    return merged
+
+
+def upsert_dimension(draft: Draft, dimension: Dimension, staged: DataFrame) -> DataFrame:
+    """`upsert` for a dimension, reported in columns that are the same for every dimension."""
+    return upsert(draft, dimension.table, staged).selectExpr(
+        f"'{dimension.table}' AS table_name",
+        f"{dimension.key} AS key_value",
+        f"{dimension.attribute} AS attribute",
+        f"IF(action = 'kept', {dimension.attribute}, old.{dimension.attribute}) AS old_attribute",
+        "action",
+    )
+
+
+def _merge(draft: Draft, table: str, winners: DataFrame) -> DataFrame:
+    """Write the stored keys and then the new ones, because a full outer join always shuffles both sides."""
     key = PRIMARY_KEYS[table]
     by_month = FACT_TIME if draft.table(table).is_monthly else None
-    winners = latest_valid(staged, table).drop("staged_row")
 
     def arranged(rows: DataFrame) -> DataFrame:
         return clustered_by_month(rows) if by_month else rows
 
     overlaid = _overlaid(draft.read(table), winners, key)
-    rewritten, _ = side_by_side(
-        draft.spark,
-        partial(draft.replace, table, arranged(overlaid), by_month=by_month, notes=NOTES),
-        partial(quarantine_invalid, draft, table, staged),
-    )
+    rewritten = draft.replace(table, arranged(overlaid), by_month=by_month, notes=NOTES)
     new_rows = winners.join(rewritten.where("matched"), key, "left_anti").withColumn("action", F.lit("inserted"))
     if "created_at" in rewritten.columns:
         new_rows = new_rows.withColumn("created_at", F.localtimestamp())
@@ -40,17 +55,6 @@ def upsert(draft: Draft, table: str, staged: DataFrame) -> DataFrame:
     return stacked([rewritten, inserted]).drop("matched")
 
 
-def upsert_dimension(draft: Draft, dimension: Dimension, staged: DataFrame) -> DataFrame:
-    """`upsert` for a dimension, reported in columns that are the same for every dimension."""
-    return upsert(draft, dimension.table, staged).selectExpr(
-        f"'{dimension.table}' AS table_name",
-        f"{dimension.key} AS key_value",
-        f"{dimension.attribute} AS attribute",
-        f"IF(action = 'kept', {dimension.attribute}, old.{dimension.attribute}) AS old_attribute",
-        "action",
-    )
-
-
 def _overlaid(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
     """The stored rows with the values of the winner that they `matched`, their `action` and `old` values."""
     values = [name for name in winners.columns if name != key]

@@ -67,7 +67,7 @@ class Table:
 
 @dataclass
 class Snapshot:
-    """One state of all tables. `marks` are notes that loads leave to recognise work already done."""
+    """One state of all tables. `marks` record what else is published with it, such as the exports loaded."""
 
     spark: SparkSession
     root: str

@@ -51,11 +51,13 @@ def distinct_lines(lines: DataFrame) -> Feed:
     A stream's `dropDuplicates` would send all copies of a line to one task. An aggregation merges them
     before the shuffle, and a line is new if the first and the last batch that had it are the same.
     """
-    arrivals = lines.withColumn("batch_time", F.current_timestamp()).groupBy(*LINE_COLUMNS)
+    # The leading hash lets the state store tell most keys apart by their first bytes.
+    key = [F.xxhash64(*LINE_COLUMNS).alias("hash"), *LINE_COLUMNS]
+    arrivals = lines.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
     seen = arrivals.agg(F.min("row_idx").alias("row_idx"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        draft.append(DISTINCT_LINES, batch.where("is_new").drop("is_new"))
+        draft.append(DISTINCT_LINES, batch.where("is_new").drop("hash", "is_new"))
 
     return Feed(DISTINCT_LINES, seen, append, "update", LARGE_STATE)
 

@@ -55,13 +55,16 @@ class Feed:
         return warehouse.snapshot()
 
     def _apply_once(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        draft, mark = warehouse.draft(), f"feed:{self.name}"
-        if number <= draft.marks.get(mark, -1):
+        draft, query_mark, batch_mark = warehouse.draft(), f"feed:{self.name}:query", f"feed:{self.name}:batch"
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if draft.marks.setdefault(query_mark, query_id) != query_id:
+            raise RuntimeError(f"The progress of feed {self.name} is lost; it would apply its old rows again.")
+        if number == draft.marks.get(batch_mark):
             # Spark only saves the state of a batch that is read to its end.
             batch.write.format("noop").mode("overwrite").save()
             return
         self.apply(draft, batch)
-        draft.marks[mark] = number
+        draft.marks[batch_mark] = number
         draft.publish()
 
 

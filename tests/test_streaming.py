@@ -1,5 +1,6 @@
 """Feeds end in the same state however their rows are batched, ordered and interrupted."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -83,6 +84,13 @@ def test_copies_of_a_line_are_dropped_across_restarts(spark, run_with_outages, a
     assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
 
 
+def test_a_feed_whose_progress_is_lost_does_not_load_its_rows_again(spark, small_dir, tmp_path, warehouse):
+    jobs.stream_gate_load(spark, small_dir, warehouse.root)
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(StreamingQueryException, match="progress of feed gated_lines is lost"):
+        jobs.stream_gate_load(spark, small_dir, str(restored))
+
+
 def test_a_running_feed_raises_an_alert_and_later_lines_withdraw_it(spark, tmp_path, warehouse):
     def lines(first, count):
         return arrow_table(TEXT_EXPORT, [text_line(n, quantity=str(n - 1)) for n in range(first, first + count)])
