@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_label, months_after, time_literal
+from starmart.functions.dates import months_after, time_literal
 from starmart.reports.revenue import per_month, with_month_labels
 
 # What a month weighs, relative to the one after it, in a product's share of all lines.
 MONTHLY_DECAY = 0.9
+# The exponent on a seasonal factor; below 1, because a single earlier year is a noisy guide.
+SEASON_TRUST = 0.75
 ROUNDING_NOISE = 1e-9
 
 
@@ -17,23 +19,27 @@ def forecast_units(facts: DataFrame, cutoff: date, months: int = 3) -> DataFrame
     """The typical units of every product sold before the cutoff, in each of up to twelve months from it.
 
     Most products sell too rarely to show a season of their own. So the whole shop's lines are forecast
-    first: last year's month, grown like the last three months, or without a last year their mean. A
-    product gets its recent share of these lines, each with its geometric mean of units, which one bulk
-    order cannot move. That aims at the median, so the forecasts add up to less than the expected total.
+    first, and each product gets its recent share of them. The forecast is the median of the units on that
+    many lines, which one bulk order barely moves; medians add up to somewhat less than the expected total.
     """
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("A forecast starts on the first day of a month and covers one to twelve months.")
     history = facts.where(F.col("stock_code").isNotNull() & (F.col("transaction_date") < time_literal(cutoff)))
-    sums = [F.count("*").alias("lines"), F.expr("sum(ln(greatest(quantity, 1))) AS log_units")]
+    units = F.greatest("quantity", F.lit(1))
+    sums = [F.count("*").alias("lines"), F.sum(units).alias("units"), F.sum(F.ln(units)).alias("log_units")]
     monthly = per_month(history, ["stock_code"], *sums).withColumn("age", F.months_between(F.lit(cutoff), "month"))
-    weighted_lines = F.sum(F.col("lines") * F.pow(MONTHLY_DECAY, F.least("age", F.lit(1200))))
+    recent_lines = F.sum(F.col("lines") * F.pow(MONTHLY_DECAY, "age"))
 
-    shop = monthly.agg(F.array(*[_shop_lines(ahead) / weighted_lines for ahead in range(months)]))
-    units_per_line = F.expr("exp(sum(log_units) / sum(lines))")
-    products = monthly.groupBy("stock_code").agg((weighted_lines * units_per_line).alias("units"))
-    forecasts = products.withColumn("outlook", shop.scalar()).selectExpr("*", "posexplode(outlook) AS (ahead, scale)")
-    dated = forecasts.withColumn("month", F.add_months(F.lit(cutoff), "ahead"))
-    return dated.select("stock_code", month_label("month").alias("month"), F.expr("units * scale AS forecast_units"))
+    shop = monthly.agg(F.array(*[F.try_divide(_shop_lines(ahead), recent_lines) for ahead in range(months)]))
+    products = monthly.groupBy("stock_code").agg(
+        recent_lines.alias("recent_lines"),
+        F.expr("sum(units) / sum(lines) AS mean"),
+        F.expr("exp(sum(log_units) / sum(lines)) AS geometric_mean"),
+    )
+    outlook = products.withColumn("scales", shop.scalar()).selectExpr("*", "posexplode(scales) AS (ahead, scale)")
+    dated = outlook.withColumn("month", F.add_months(F.lit(cutoff), "ahead"))
+    forecast = _median_units(F.expr("recent_lines * scale"), F.col("mean"), F.col("geometric_mean"))
+    return with_month_labels(dated.select("stock_code", "month", forecast.alias("forecast_units")))
 
 
 def with_actual_units(forecasts: DataFrame, facts: DataFrame, cutoff: date) -> DataFrame:
@@ -64,11 +70,21 @@ def price_elasticities(facts: DataFrame, min_lines: int = 20, min_prices: int =
 
 
 def _shop_lines(ahead: int) -> Column:
-    """Aggregate over monthly line counts: the lines to expect so many months after the cutoff."""
+    """Aggregate over monthly line counts: the lines to expect so many months after the cutoff.
+
+    That is the mean of the last three months, times how the month compared with those three a year before.
+    """
 
     def lines(youngest: int, oldest: int) -> Column:
         return F.sum(F.when(F.col("age").between(youngest, oldest), F.col("lines")))
 
+    level = lines(1, 3) / F.least(F.max("age"), F.lit(3))
     has_full_year = lines(15, 15).isNotNull()
-    seasonal = F.when(has_full_year, lines(12 - ahead, 12 - ahead) * (lines(1, 3) / lines(13, 15)))
-    return F.coalesce(seasonal, lines(1, 3) / F.least(F.max("age"), F.lit(3)), F.lit(0.0))
+    season = F.when(has_full_year, lines(12 - ahead, 12 - ahead) / (lines(13, 15) / 3))
+    return level * F.coalesce(season**SEASON_TRUST, F.lit(1.0))
+
+
+def _median_units(lines: Column, mean: Column, geometric_mean: Column) -> Column:
+    """The median of a sum of log-normal quantities, by the Fenton-Wilkinson approximation; 0 without lines."""
+    relative_variance = F.greatest((mean / geometric_mean) ** 2 - 1, F.lit(0.0))
+    return F.coalesce(lines * mean * F.sqrt(F.try_divide(lines, lines + relative_variance)), F.lit(0.0))

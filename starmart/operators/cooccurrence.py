@@ -39,12 +39,20 @@ def partner_counts(items: DataFrame, large_basket: int = LARGE_BASKET) -> DataFr
     large, _ = _large_baskets(items, large_basket)
     members = lookup(items, large, "basket")
     passed_over = _largest_baskets(members, 1)
-    met = _meetings(items, passed_over, large, large_basket).where("item != partner").distinct()
-    elsewhere = _with_shared(met, passed_over, members).where("NOT shared").selectExpr("item", "1L AS partners")
+    # Each pair is taken from its lower item, except in a large basket, which that item may have passed over.
+    met = _meetings(items, passed_over, large, large_basket).where("item < partner OR (item > partner AND is_large)")
+    pairs = both_ways(met.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner").distinct())
+    elsewhere = _with_shared(pairs, passed_over, members).where("NOT shared").selectExpr("item", "1L AS partners")
     counted = stacked([elsewhere, passed_over.selectExpr("item", "size - 1 AS partners")])
     return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row as it is and with its `item` and `partner` swapped."""
+    ends = "inline(array(struct(item, partner), struct(partner AS item, item AS partner)))"
+    return pairs.selectExpr(ends, *[name for name in pairs.columns if name not in ("item", "partner")])
+
+
 def _large_baskets(items: DataFrame, large_basket: int) -> tuple[DataFrame, int]:
     """The large baskets with their `size`, and their number. With none, Spark drops every join to them."""
     large = checkpointed(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large_basket))
@@ -61,8 +69,8 @@ def _meetings(items: DataFrame, passed_over: DataFrame, large: DataFrame, piece_
     cut = lookup(items, large, "basket", "left").withColumn("pieces", F.expr(f"coalesce(size div {piece_size}, 0) + 1"))
     partners = cut.selectExpr("basket", "pmod(xxhash64(item), pieces) AS piece", "item AS partner")
     readers = cut.join(passed_over.select("basket", "item"), ["basket", "item"], "left_anti")
-    spread = readers.selectExpr("basket", "explode(sequence(0, pieces - 1)) AS piece", "item")
-    return spread.join(partners.hint("merge"), ["basket", "piece"]).select("item", "partner")
+    spread = readers.selectExpr("basket", "explode(sequence(0, pieces - 1)) AS piece", "item", "pieces > 1 AS is_large")
+    return spread.join(partners.hint("merge"), ["basket", "piece"]).select("item", "partner", "is_large")
 
 
 def _with_shared(pairs: DataFrame, baskets: DataFrame, members: DataFrame) -> DataFrame:

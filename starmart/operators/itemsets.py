@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.cooccurrence import pair_counts
+from starmart.operators.cooccurrence import both_ways, pair_counts
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stacked, top_per_group
 from starmart.storage.scratch import checkpointed, scratch_space
@@ -11,9 +11,7 @@ from starmart.storage.scratch import checkpointed, scratch_space
 
 def strongest_partners(items: DataFrame, min_together: int, k: int) -> DataFrame:
     """Each `item` with the `k` partners it shares most baskets with, their `rank`, `together` and `confidence`."""
-    mirrored = "inline(array(struct(item, partner), struct(partner AS item, item AS partner)))"
-    both_ways = pair_counts(items, min_together).selectExpr(mirrored, "together")
-    best = top_per_group(both_ways, ["item"], [F.desc("together"), "partner"], k)
+    best = top_per_group(both_ways(pair_counts(items, min_together)), ["item"], [F.desc("together"), "partner"], k)
     counted = lookup(best, basket_counts(items), "item")
     return counted.withColumn("confidence", F.expr("together / baskets")).drop("baskets")
 

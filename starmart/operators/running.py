@@ -74,7 +74,8 @@ def with_running(
     """Add one column per measure, taken over each group in ascending `order`; no keys mean one group.
 
     `order` must tell the rows of a group apart. Spark samples the boundaries anew for every plan, so the
-    slices are checkpointed: both uses of them, and any retried task, then see the same ones.
+    slices are checkpointed: both uses of them, and any retried task, then see the same ones, and the result
+    no longer depends on the input.
     """
     sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     one_slice = Window.partitionBy("_slice", *keys).orderBy(*order)

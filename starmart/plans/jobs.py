@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.rows import stacked
-from starmart.operators.timelines import value_runs
 from starmart.plans import refresh, restatements, upserts
 from starmart.plans.appends import append_checked
+from starmart.plans.history import country_history
 from starmart.plans.increments import load_increment
 from starmart.plans.intake import validated
 from starmart.plans.recovery import recover_missing_countries
 from starmart.plans.refresh import full_refresh
-from starmart.quality.gate import accepted_lines, stored_values
+from starmart.quality.gate import stored_values
 from starmart.reports.metrics import headline_figures, warehouse_totals
 from starmart.schemas import (
     CUSTOMER_DIMENSION,
@@ -26,7 +26,6 @@ from starmart.schemas import (
     DIMENSIONS,
     FACT_COLUMNS,
     FACTS,
-    GUEST,
     PRODUCT_DIMENSION,
     PRODUCTS,
     REJECTS,
@@ -148,8 +147,7 @@ def restate_changed_months(spark: SparkSession, data_dir: str, target_dir: str |
 
 def customer_country_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write one version of each customer for every period in which they bought from one country."""
-    lines = accepted_lines(preferred_export(spark, data_dir)).where(F.col("customer_id") != GUEST)
-    history = value_runs(lines, "customer_id", "country", "transaction_date", "row_idx")
+    history = country_history(preferred_export(spark, data_dir))
     return target_warehouse(spark, target_dir).publish("dim_customer_history", history)
 
 

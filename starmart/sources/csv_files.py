@@ -42,7 +42,10 @@ def from_texts(texts: DataFrame) -> CsvFiles:
 
 
 def from_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
-    """The UTF-8 `.csv` files in a folder. A file over `whole_file_bytes` is read by many tasks at once."""
+    """The UTF-8 `.csv` files in a folder, other than hidden ones, whose names start with `.` or `_`.
+
+    A file over `whole_file_bytes` is read by many tasks at once, and must have no quote outside a quoted cell.
+    """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     file_name = _file_name(F.col("_metadata.file_path"))
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=FILE_PATTERN)

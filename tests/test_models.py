@@ -75,7 +75,8 @@ def test_demand_follows_the_season_and_growth_of_the_shop(spark):
     lines_per_month = {"2022-07": 1, "2022-08": 1, "2022-09": 1, "2022-10": 3, "2023-08": 2, "2023-09": 4}
     facts = [fact(0, time=f"{month}-05", quantity=10) for month, n in lines_per_month.items() for _ in range(n)]
     forecasts = demand.forecast_units(frame(spark, FACTS, facts), date(2023, 10, 1), months=2)
-    assert tuples(forecasts) == [("P1", "2023-10", pytest.approx(60)), ("P1", "2023-11", pytest.approx(20))]
+    october = 20 * 3**demand.SEASON_TRUST
+    assert tuples(forecasts) == [("P1", "2023-10", pytest.approx(october)), ("P1", "2023-11", pytest.approx(20))]
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(predicted, medium_dir):
