@@ -2,7 +2,7 @@
 
 The rows are sorted and counted within slices. If each slice holds a range of the order all to itself, a
 row's number is its place in the slice plus one shift per slice. What is collected and broadcast has one
-row per slice, so it is no larger than Spark's own list of tasks and file splits.
+row per slice: per shuffle partition, or per file split up to `MAX_SLICES`.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from starmart.storage.scratch import checkpointed
 
+MAX_SLICES = 2_000_000
 SHIFTS = pa.schema({"_slice": pa.int64(), "_shift": pa.int64()})
 
 
 def with_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position from 0 in an `order` that tells all rows apart, with one shuffle."""
     placed = checkpointed(_placed(rows.repartitionByRange(*order), F.spark_partition_id(), order))
-    return _numbered(placed, _slices(placed, "_place"), name)
+    return _numbered(placed, sorted(_slices(placed, "_place").collect()), name)
 
 
 def with_places(rows: DataFrame, order: Column | str) -> DataFrame:
@@ -37,11 +38,12 @@ def with_places(rows: DataFrame, order: Column | str) -> DataFrame:
 def numbers_from_places(placed: DataFrame, order: str, name: str) -> DataFrame:
     """`with_numbers` for rows that were stored after `with_places`, and perhaps filtered since.
 
-    They are only shuffled if it turns out that their source did not hold them in order.
+    They are only shuffled if it turns out that their source held them out of order or in too many slices.
     """
-    slices = _slices(placed, order)
+    slices = sorted(_slices(placed, order).take(MAX_SLICES + 1))
     are_unbroken = all(part.last_place - part.first_place + 1 == part.size for part in slices)
-    if are_unbroken and all(earlier.highest < later.lowest for earlier, later in pairwise(slices)):
+    are_apart = all(earlier.highest < later.lowest for earlier, later in pairwise(slices))
+    if len(slices) <= MAX_SLICES and are_unbroken and are_apart:
         return _numbered(placed, slices, name)
     return with_numbers(placed.drop("_slice", "_place"), [order], name)
 
@@ -51,7 +53,8 @@ def _placed(rows: DataFrame, slice_id: Column, order: Sequence[Column | str]) ->
     return ordered.withColumn("_place", F.monotonically_increasing_id())
 
 
-def _slices(placed: DataFrame, order: str) -> list[Row]:
+def _slices(placed: DataFrame, order: str) -> DataFrame:
+    """One row per slice, starting with its `lowest` value so that the rows sort by it."""
     spans = placed.groupBy("_slice").agg(
         F.count("*").alias("size"),
         F.min("_place").alias("first_place"),
@@ -59,7 +62,7 @@ def _slices(placed: DataFrame, order: str) -> list[Row]:
         F.min(order).alias("lowest"),
         F.max(order).alias("highest"),
     )
-    return sorted(spans.collect(), key=lambda part: part.lowest)
+    return spans.select("lowest", "highest", "size", "first_place", "last_place", "_slice")
 
 
 def _numbered(placed: DataFrame, slices: list[Row], name: str) -> DataFrame:

@@ -78,10 +78,11 @@ def test_numbers_have_no_gaps(spark, events):
     assert tuples(numbered, "number", "id") == [(n, event[2]) for n, event in enumerate(in_order)]
 
 
-@pytest.mark.parametrize(("file_of_row", "in_order"), [("id div 30", True), ("id % 20", False)])
-def test_rows_are_only_shuffled_for_their_numbers_if_their_files_are_out_of_order(
-    spark, tmp_path, file_of_row, in_order
+@pytest.mark.parametrize(("file_of_row", "in_order"), [("id div 30", True), ("id % 20", False), ("id div 29", False)])
+def test_rows_are_only_shuffled_for_their_numbers_if_their_files_are_out_of_order_or_too_many(
+    spark, tmp_path, monkeypatch, file_of_row, in_order
 ):
+    monkeypatch.setattr("starmart.operators.numbering.MAX_SLICES", 30)
     path = str(tmp_path / "rows")
     rows = spark.range(0, 900, 3, numPartitions=1).withColumn("file", F.expr(file_of_row))
     rows.write.parquet(path, partitionBy="file")
