@@ -1,7 +1,10 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+import os
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,6 +34,25 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python tasks of a local session import this package even if it is not installed."""
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        known = filter(None, environment.get("PYTHONPATH", "").split(os.pathsep))
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).parents[1])]))
+
+
+@contextmanager
+def setting_held(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

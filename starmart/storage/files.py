@@ -24,6 +24,11 @@ def _matches(spark: SparkSession, pattern: str):
     return system.globStatus(location) or []
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Everything that a glob pattern matches, in sorted order."""
+    return [match.getPath().toString() for match in _matches(spark, pattern)]
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that a glob pattern matches, in sorted order."""
     return [match.getPath().getName() for match in _matches(spark, pattern)]

@@ -8,10 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import is_local
+from starmart.session import is_local, setting_held
 from starmart.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,21 +42,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows as a Parquet table that stays in the shared folder, for results too large for a checkpoint."""
+    return written(rows, new_folder(rows.sparkSession, label))
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet table and read them back. The shuffle files behind them are released."""
+    spark = rows.sparkSession
+    with setting_held(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_space(spark: SparkSession) -> Iterator[Keep]:
     """A function that writes rows to a Parquet table and reads them back; the tables last for the block.
 
     Unlike a checkpoint, such a table can be read column by column, and Spark plans with its true size.
     Loops need that, because the size estimate of a checkpoint is squared by every join with itself.
     """
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            path = posixpath.join(folder, uuid.uuid4().hex)
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield keep
+        yield lambda rows: written(rows, posixpath.join(folder, uuid.uuid4().hex))
 
 
 @contextmanager
