@@ -1,5 +1,7 @@
 """Ragged arrays, held as flat values and the offsets at which their rows begin."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +36,26 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which positions of `wanted` occur among the `ordered` values, and where they first do."""
+    places = np.searchsorted(ordered, wanted)
+    present = np.flatnonzero(ordered.take(places, mode="clip") == wanted) if len(ordered) else places[:0]
+    return present, places[present]
+
+
+def rows_of(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Each row as a view."""
+    return [values[start:stop] for start, stop in pairwise(offsets.tolist())]
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row, which does not depend on the other rows."""
+    filled = np.flatnonzero(np.diff(offsets))
+    sums = np.zeros(len(offsets) - 1, values.dtype)
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def block_bounds(sizes: np.ndarray, block_size: int) -> list[int]:
     """Cut rows into consecutive blocks that exceed `block_size` by less than their last row."""
     return [*run_starts(offsets_of(sizes)[:-1] // block_size).tolist(), len(sizes)]

@@ -5,10 +5,13 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, packing, secrets
+from starmart.llm import bpe, hamming, jaccard, languages, likelihood, packing, passages, secrets
+from starmart.llm.quality import QualityModel
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# Which fold, of how many, each model is kept from learning, so that it can be judged on it.
+LIKELIHOOD_FOLD, LANGUAGE_FOLD, QUALITY_FOLD = (1, 5), (2, 4), (1, 3)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -16,6 +19,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of `doc_id` falls into a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """A quality model for the documents, from the folder's labels outside the held-out fold."""
+    return QualityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_FOLD)))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; the digests show whether two runs or tokenizers agree."""
     path = bpe.tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
@@ -28,6 +41,40 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words or more that an earlier one has too."""
+    return passages.repeated_passages(read_corpus_table(spark, data_dir))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a recurrent language model of the corpus."""
+    held_out = in_fold(*LIKELIHOOD_FOLD)
+    return _with_held_out(likelihood.score_documents(read_corpus_table(spark, data_dir), ~held_out), held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, as learned from those whose language is given."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(*LANGUAGE_FOLD)
+    return _with_held_out(languages.identify_languages(docs, docs.where(~held_out)), held_out)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_stride: int = 20) -> DataFrame:
+    """For every embedding whose id is divisible by the stride, the `k` of all whose signs differ least."""
+    codes = hamming.sign_codes(read_corpus_table(spark, data_dir, "embeddings"))
+    return hamming.nearest_codes(codes, codes.where(F.col("id") % query_stride == 0), k)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    docs = read_corpus_table(spark, data_dir)
+    return _with_held_out(fit_quality_model(spark, docs, data_dir).score(docs), in_fold(*QUALITY_FOLD))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies."""
+    return jaccard.similar_groups(read_corpus_table(spark, data_dir))
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets in every document: counts and a digest for the base rules, and the spans of all rules."""
     found = secrets.scan_versions(read_corpus_table(spark, data_dir), ledger_dir=ledger_dir)
@@ -53,3 +100,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = packing.pack(bpe.encode(read_corpus_table(spark, data_dir), path, packed=True))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def _with_held_out(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +18,7 @@ from starmart.llm.arrays import block_bounds
 from starmart.session import share_package
 
 BLOCK_BYTES = 1 << 20
-SUM_FAN_IN = 8
+SUM_FAN_IN = 16
 
 
 def text_or_empty() -> Column:
@@ -52,6 +54,17 @@ def mapped(
     return rows.mapInArrow(lambda batches: (as_batch(step(block)) for block in _blocks(batches, block_bytes)), schema)
 
 
+def text_function(spark: SparkSession, step: Callable[[pa.Array], np.ndarray]) -> Callable[[Column], Column]:
+    """A column function of a step that turns a block of texts, none of them null, into one double each."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        blocks = _blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
+        return pa.array(np.concatenate([np.zeros(0), *(step(block["text"]) for block in blocks)]))
+
+    share_package(spark)
+    return F.arrow_udf(apply, "double")
+
+
 def mapped_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
     """Apply a step to each whole group. The caller has to keep the groups bounded."""
     as_batch = _batch_maker(rows, schema)
@@ -64,11 +77,16 @@ def mapped_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table
     return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
-def summed(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray], size: int, block_bytes: int) -> np.ndarray:
-    """The sum of the integer vectors that a step makes of all blocks, added up in a tree of tasks."""
+def summed(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int, tasks: int
+) -> np.ndarray:
+    """The sum of the integer vectors that a step makes of the blocks of each of `tasks` partitions.
+
+    They are added up in a tree, so that only one vector is collected, and the order of adding has no effect.
+    """
 
     def total(vectors: Iterable[np.ndarray]) -> np.ndarray:
-        return sum(vectors, np.zeros(size, np.int64))
+        return reduce(iadd, vectors, np.zeros(size, np.int64))
 
     def as_row(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vector": [total(vectors).tobytes()]})
@@ -77,8 +95,7 @@ def summed(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray], size:
         return as_row(np.frombuffer(cell.as_buffer(), np.int64) for batch in batches for cell in batch["vector"])
 
     share_package(rows.sparkSession)
-    sums = rows.mapInArrow(lambda batches: as_row(map(step, _blocks(batches, block_bytes))), "vector binary")
-    tasks = rows.rdd.getNumPartitions()
+    sums = rows.mapInArrow(lambda batches: as_row(step(_blocks(batches, BLOCK_BYTES))), "vector binary")
     while tasks > 1:
         tasks = math.ceil(tasks / SUM_FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(added, "vector binary")
