@@ -48,7 +48,7 @@ def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFr
         return [block["doc_id"], (as_binaries if packed else as_lists)(*encoder.value.encode(block["text"]))]
 
     schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
-    return mapped(texts_of(docs), step, schema, ENCODING_BLOCK_BYTES)
+    return mapped(texts_of(docs), step, schema, block_size=ENCODING_BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,7 +65,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         lists = ids if pa.types.is_list(ids.type) else as_lists(*from_binaries(ids, PACKED_ID))
         return [*block.columns, decoder.value.decode(lists)]
 
-    return mapped(rows, step, f"{rows.schema.toNullable().toDDL()}, text string")
+    return mapped(rows, step, f"{rows.schema.toNullable().toDDL()}, text string", sized_by="ids")
 
 
 class Encoder:

@@ -35,7 +35,8 @@ def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector_column: str
         bits[ranges(8 * offsets[:-1], sizes)] = pc.list_flatten(block["vector"]).fill_null(0).to_numpy() > 0
         return [block["id"], as_binaries(np.packbits(bits), offsets)]
 
-    return mapped(vectors.select(id_column, vector_column).toDF("id", "vector"), step, "id long, code binary")
+    rows = vectors.select(id_column, vector_column).toDF("id", "vector")
+    return mapped(rows, step, "id long, code binary", sized_by="vector")
 
 
 def nearest_codes(

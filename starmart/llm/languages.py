@@ -129,7 +129,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         pairs, counts = np.unique(pairs, return_counts=True)
         return [coded.dictionary.take(pairs & 0xFFFFFFFF), pairs >> 32, counts]
 
-    partial = mapped(texts, step, "feature string, language int, count long", block_bytes=4 << 20)
+    partial = mapped(texts, step, "feature string, language int, count long", block_size=4 << 20)
     return partial.groupBy("feature", "language").agg(F.sum("count").alias("count"))
 
 

@@ -34,6 +34,8 @@ HEAD_WORDS = 1 << 19
 SHARD_TOKENS = 1 << 20
 LEARNING_RATES = (0.03, 0.015, 0.008)
 FIXED_POINT = 1 << 24
+# A block has as many lanes as its longest document fits into it, so it should be large.
+SCORING_BLOCK_BYTES = 12 << 20
 
 
 def score_documents(
@@ -111,7 +113,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
         firsts = run_starts(keys)
         return [keys[firsts], np.diff(firsts, append=len(keys))]
 
-    partial = mapped(texts, step, "token long, count long", block_bytes=4 << 20)
+    partial = mapped(texts, step, "token long, count long", block_size=4 << 20)
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -160,7 +162,7 @@ def _averaged(shards: DataFrame, n_shards: int, layout: Layout, parameters: np.n
         if has_learned:
             yield np.rint(np.append(network.parameters, 1) * FIXED_POINT).astype(np.int64)
 
-    sums = summed(shards, train, len(parameters) + 1, n_shards)
+    sums = summed(shards, train, len(parameters) + 1, n_shards, sized_by=None)
     return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else parameters
 
 
@@ -172,7 +174,8 @@ def _scores(
         return [*block.drop_columns("symbols").columns, likelihoods / math.log(10)]
 
     rows = encoded.select("row", "doc_id", "n_tokens", "head_log_counts", "log_masses", "symbols")
-    scored = mapped(rows, step, f"{rows.drop('symbols').schema.toDDL()}, symbol_score double")
+    schema = f"{rows.drop('symbols').schema.toDDL()}, symbol_score double"
+    scored = mapped(rows, step, schema, sized_by="symbols", block_size=SCORING_BLOCK_BYTES)
 
     # Decimal sums do not depend on the order in which the rows arrive.
     log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING).cast("decimal(14, 12)")

@@ -45,7 +45,8 @@ def pack(encoded: DataFrame, window: int = 1024, end_id: int = 0, depth: int = 3
 
     order = ["length", "doc_id", "start", "piece"]
     ranked = with_numbers(pieces.select(*order), order, "rank").select("piece", "rank")
-    return _split_at_window_ends(pieces.join(mapped(ranked, step, "piece long, position long"), "piece"), window)
+    positions = mapped(ranked, step, "piece long, position long", sized_by=None)
+    return _split_at_window_ends(pieces.join(positions, "piece"), window)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -154,7 +155,7 @@ def _cut(encoded: DataFrame, window: int, end_id: int) -> DataFrame:
 
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, PACKED_ID).tobytes()))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return mapped(encoded.select("doc_id", ended.alias("ids")), step, schema)
+    return mapped(encoded.select("doc_id", ended.alias("ids")), step, schema, sized_by="ids")
 
 
 def _split_at_window_ends(placed: DataFrame, window: int) -> DataFrame:

@@ -155,7 +155,7 @@ def _regions(matches: DataFrame, repeat: Repeat) -> DataFrame:
     per_document = matches.groupBy("key", "doc_id").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("matches"))
     schema = """key long, doc_id long, first_byte int, end_byte int, collides_fully boolean,
         source_key long, source_id long, source_first int, source_end int"""
-    return mapped(per_document, step, schema)
+    return mapped(per_document, step, schema, sized_by="matches")
 
 
 def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from starmart.llm.arrays import block_bounds
 from starmart.session import share_package
 
-BLOCK_BYTES = 1 << 20
+BLOCK_SIZE = 1 << 20
 SUM_FAN_IN = 16
 
 
@@ -43,22 +43,26 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def mapped(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: str, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    step: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    sized_by: str | None = "text",
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Apply a step that turns a block of rows into the columns of `schema`.
 
-    A block holds about `block_bytes` of the column `text`, or one longer text. Rows without that column come
-    in Spark's own batches.
+    A block holds about `block_size` bytes or elements of the column `sized_by`, or one larger value. Without
+    such a column, the blocks are Spark's own batches.
     """
     as_batch = _batch_maker(rows, schema)
-    return rows.mapInArrow(lambda batches: (as_batch(step(block)) for block in _blocks(batches, block_bytes)), schema)
+    return rows.mapInArrow(lambda batches: map(as_batch, map(step, _blocks(batches, sized_by, block_size))), schema)
 
 
 def text_function(spark: SparkSession, step: Callable[[pa.Array], np.ndarray]) -> Callable[[Column], Column]:
     """A column function of a step that turns a block of texts, none of them null, into one double each."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        blocks = _blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
+        blocks = _blocks([pa.record_batch({"text": texts})], "text")
         return pa.array(np.concatenate([np.zeros(0), *(step(block["text"]) for block in blocks)]))
 
     share_package(spark)
@@ -78,7 +82,11 @@ def mapped_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table
 
 
 def summed(
-    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int, tasks: int
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    size: int,
+    tasks: int,
+    sized_by: str | None = "text",
 ) -> np.ndarray:
     """The sum of the integer vectors that a step makes of the blocks of each of `tasks` partitions.
 
@@ -95,18 +103,22 @@ def summed(
         return as_row(np.frombuffer(cell.as_buffer(), np.int64) for batch in batches for cell in batch["vector"])
 
     share_package(rows.sparkSession)
-    sums = rows.mapInArrow(lambda batches: as_row(step(_blocks(batches, BLOCK_BYTES))), "vector binary")
+    sums = rows.mapInArrow(lambda batches: as_row(step(_blocks(batches, sized_by))), "vector binary")
     while tasks > 1:
         tasks = math.ceil(tasks / SUM_FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(added, "vector binary")
     return total(np.frombuffer(row.vector, np.int64) for row in sums.collect())
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _blocks(
+    batches: Iterable[pa.RecordBatch], sized_by: str | None, block_size: int = BLOCK_SIZE
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        has_text = "text" in batch.schema.names
-        sizes = pc.binary_length(batch["text"]).to_numpy() if has_text else np.zeros(batch.num_rows, np.int64)
-        for start, stop in pairwise(block_bounds(sizes, block_bytes)):
+        sizes = np.zeros(batch.num_rows, np.int64)
+        if sized_by:
+            length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
+            sizes = length(batch[sized_by]).fill_null(0).to_numpy()
+        for start, stop in pairwise(block_bounds(sizes, block_size)):
             yield batch.slice(start, stop - start)
 
 
