@@ -126,31 +126,31 @@ def _matches(windows: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _regions(matches: DataFrame, repeat: Repeat) -> DataFrame:
-    """Join the intervals of each document across hash functions, and merge those that touch and share a source."""
+    """Merge the windows that touch and share a source; keep the regions in which enough hash functions collide."""
     fields = ["source_key", "first_byte", "last_byte", "end_byte", "source_id", "source_first", "source_end"]
 
     def step(block: pa.RecordBatch) -> list:
         text = pc.list_parent_indices(block["matches"]).to_numpy()
         columns = np.array([column.to_numpy() for column in pc.list_flatten(block["matches"]).flatten()], np.int64)
         columns[1:4] += text * TEXT_STRIDE
-        is_candidate = in_overlap_of(repeat.min_collisions, *columns[1:3])
-        collides_fully = in_overlap_of(repeat.n_hashes, *columns[1:3])[is_candidate]
-        source_key, first, _, end, source_id, source_first, source_end = columns[:, is_candidate]
-
-        is_apart = np.append(True, first[1:] > end[:-1])[: len(first)]
-        begins = run_starts(source_key, np.cumsum(is_apart))
-        text, first_byte = np.divmod(first[begins], TEXT_STRIDE)
-        return [
-            block["key"].take(text),
-            block["doc_id"].take(text),
-            first_byte,
+        source_key, first, last, end, source_id, source_first, source_end = columns
+        begins = run_starts(source_key, offsets_of(first[1:] > end[:-1]))
+        is_candidate, collides_fully = (
+            np.logical_or.reduceat(in_overlap_of(count, first, last), begins)
+            for count in (repeat.min_collisions, repeat.n_hashes)
+        )
+        regions = [
+            block["key"].to_numpy()[text[begins]],
+            block["doc_id"].to_numpy()[text[begins]],
+            first[begins] % TEXT_STRIDE,
             np.maximum.reduceat(end, begins) % TEXT_STRIDE,
-            np.logical_or.reduceat(collides_fully, begins),
+            collides_fully,
             source_key[begins],
             source_id[begins],
             np.minimum.reduceat(source_first, begins),
             np.maximum.reduceat(source_end, begins),
         ]
+        return [column[is_candidate] for column in regions]
 
     per_document = matches.groupBy("key", "doc_id").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("matches"))
     schema = """key long, doc_id long, first_byte int, end_byte int, collides_fully boolean,
