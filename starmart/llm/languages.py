@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import as_lists, from_binaries, from_lists, offsets_of, owners_of, row_sums
@@ -57,7 +57,7 @@ def identify_languages(
     language = (F.array_position(names, F.col("lang")) - 1).alias("language")
     with scratch_space(docs.sparkSession) as keep:
         counts = keep(_word_counts(texts_of(labelled, language)))
-        words = keep(_gains(counts, len(known)))
+        words = keep(_gains(counts, F.lit(0), len(known)))
         head = _Head.of(words, len(known), head_cells)
         read = keep(_read(texts_of(docs), head).withColumn("row", F.monotonically_increasing_id()))
 
@@ -133,13 +133,17 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("feature", "language").agg(F.sum("count").alias("count"))
 
 
-def _gains(counts: DataFrame, n_languages: int) -> DataFrame:
-    """Each feature with its `count` in all and its `gains` for the languages that have it."""
-    totals = dict(counts.groupBy("language").sum("count").collect())
-    floor = math.log(UNSEEN_COUNT / max(totals.values(), default=1))
-    total = F.lit([float(totals.get(language, 1)) for language in range(n_languages)])[F.col("language")]
-    gain = F.struct("language", (F.log(F.col("count") / total) - floor).cast("float").alias("gain"))
-    return counts.groupBy("feature").agg(F.sum("count").alias("count"), F.collect_list(gain).alias("gains"))
+def _gains(counts: DataFrame, level: Column, n_languages: int) -> DataFrame:
+    """Each feature with its `count` and its `gains` for the languages that have it, among the features of its level."""
+    levelled = counts.withColumn("level", level)
+    sums = levelled.groupBy("level", "language").sum("count").collect()
+    levels, languages, values = np.array(sums, np.int64).reshape(-1, 3).T
+    totals = np.ones((levels.max(initial=0) + 1, n_languages))
+    totals[levels, languages] = values
+    weights = F.lit((totals.max(axis=1, keepdims=True) / totals / UNSEEN_COUNT).ravel())
+    gain = F.log(F.col("count") * weights[F.col("level") * n_languages + F.col("language")]).cast("float")
+    gains = F.collect_list(F.struct("language", gain.alias("gain"))).alias("gains")
+    return levelled.groupBy("feature").agg(F.sum("count").alias("count"), gains)
 
 
 def _read(texts: DataFrame, head: _Head) -> DataFrame:
@@ -164,26 +168,33 @@ def _read(texts: DataFrame, head: _Head) -> DataFrame:
 def _ngrams(word: str, shortest: int, longest: int) -> Column:
     """From each position of a word between two spaces, the longest n-gram within these bounds."""
     padded = F.concat(F.lit(" "), word, F.lit(" "))
-    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{shortest},{longest}}})).")))
+    return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{shortest},{longest}}}))."))
 
 
 def _backed_off(uses: DataFrame, word_counts: DataFrame, n_languages: int, longest: int, keep: Keep) -> DataFrame:
     """Each unseen word's `gain` per language: the mean over its longest n-grams that any language knows."""
-    positions = word_counts.select(_ngrams("feature", 1, longest).alias("start"), "language", "count")
-    starts = keep(positions.groupBy("start", "language").agg(F.sum("count").alias("count")))
-    words, results = uses.select("word").distinct(), []
-    for length in range(longest, 0, -1):
-        ngrams = starts.where(F.length("start") >= length).withColumn("feature", F.left("start", F.lit(length)))
-        model = _gains(ngrams.groupBy("feature", "language").agg(F.sum("count").alias("count")), n_languages)
-        found = lookup(words.withColumn("feature", _ngrams("word", length, length)), model.drop("count"), "feature")
-        # The first language of each n-gram counts it, so that the known n-grams of a word need no pass of their own.
-        gains = found.select("word", F.posexplode("gains")).groupBy("word", "col.language")
-        sums = keep(gains.agg(F.sum("col.gain").alias("total"), F.count_if(F.col("pos") == 0).alias("known")))
-        known = sums.groupBy("word").agg(F.sum("known").alias("n_known"))
-        results.append(sums.join(known, "word").selectExpr("word", "language", "total / n_known AS gain"))
-        if (words := keep(words.join(sums, "word", "left_anti"))).isEmpty():
-            break
-    return stacked(results)
+    # The shorter n-grams of a position begin its longest one, so the vocabulary is expanded only once.
+    positions = word_counts.select(F.explode(_ngrams("feature", 1, longest)).alias("start"), "language", "count")
+    starts = positions.groupBy("start", "language").agg(F.sum("count").alias("count"))
+    ngrams = starts.withColumn("feature", F.expr("explode(transform(sequence(1, length(start)), n -> left(start, n)))"))
+    counts = keep(ngrams.groupBy("feature", "language").agg(F.sum("count").alias("count")))
+    model = keep(_gains(counts, F.length("feature"), n_languages).drop("count"))
+
+    def by_ngrams(words: DataFrame, lengths: range) -> DataFrame:
+        features = F.explode(F.concat(*[_ngrams("word", length, length) for length in lengths]))
+        found = lookup(words.withColumn("feature", features), model, "feature", "left")
+        gains = found.select("word", F.length("feature").alias("length"), F.posexplode("gains"))
+        # Each n-gram is counted with the first of its languages.
+        sums = gains.groupBy("word", "length", "col.language").agg(
+            F.sum("col.gain").alias("total"), F.count_if(F.col("pos") == 0).alias("known")
+        )
+        longest_first = Window.partitionBy("word").orderBy(F.desc("length"))
+        means = {"gain": F.col("total") / F.sum("known").over(longest_first), "rank": F.rank().over(longest_first)}
+        return sums.withColumns(means).where("rank = 1").select("word", "language", "gain")
+
+    unseen = uses.select("word").distinct()
+    settled = keep(by_ngrams(unseen, range(longest, longest + 1)))
+    return settled.union(by_ngrams(unseen.join(settled, "word", "left_anti"), range(1, max(longest, 2))))
 
 
 def _decided(read: DataFrame, evidence: DataFrame, names: Column) -> DataFrame:
