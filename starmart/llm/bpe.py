@@ -25,9 +25,9 @@ from starmart.llm.tasks import mapped, texts_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 PACKED_ID = np.dtype("<u4")
 # Each distinct word of a block is encoded once, so larger blocks than elsewhere pay off.
-ENCODING_BLOCK_BYTES = 6 << 20
+ENCODING_BLOCK_BYTES = 3 << 20
 CHUNKS_AT_ONCE = 8192
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,6 +68,18 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return mapped(rows, step, f"{rows.schema.toNullable().toDDL()}, text string", sized_by="ids")
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`decode` of the packed `encode` in one Python step, which shows what a tokenizer keeps of each text."""
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+
+    def step(block: pa.RecordBatch) -> list[pa.Array]:
+        encoder, decoder = tokenizer.value
+        ids = encoder.encode(block["text"])
+        return [block["doc_id"], as_binaries(*ids), decoder.decode(as_lists(*ids))]
+
+    return mapped(texts_of(docs), step, "doc_id long, ids binary, text string", block_size=ENCODING_BLOCK_BYTES)
+
+
 class Encoder:
     """`inner_symbol` and `last_symbol` give the base token of a letter inside a word and at its end."""
 

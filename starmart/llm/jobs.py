@@ -32,8 +32,7 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qu
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; the digests show whether two runs or tokenizers agree."""
     path = bpe.tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, data_dir), path, packed=True), path)
-    return decoded.selectExpr(
+    return bpe.round_trip(read_corpus_table(spark, data_dir), path).selectExpr(
         "doc_id",
         f"length(ids) DIV {packing.ID_BYTES} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
