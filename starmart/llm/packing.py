@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_binaries, from_binaries, offsets_of, owners_of, ranges
+from starmart.llm.arrays import offsets_of, ranges
 from starmart.llm.bpe import PACKED_ID
 from starmart.llm.nnls import nonnegative_least_squares
 from starmart.llm.tasks import mapped
@@ -145,17 +145,16 @@ def _take(left: np.ndarray, lengths: Counter, most: int) -> int:
 
 
 def _cut(encoded: DataFrame, window: int, end_id: int) -> DataFrame:
-    def step(block: pa.RecordBatch) -> list:
-        ids, offsets = from_binaries(block["ids"], PACKED_ID)
-        sizes = np.diff(offsets)
-        counts = -(-sizes // window)
-        doc, starts = owners_of(counts), window * ranges(0, counts)
-        cuts = np.append(offsets[doc] + starts, len(ids))
-        return [block["doc_id"].take(doc), starts, np.diff(cuts), sizes[doc], as_binaries(ids, cuts)]
-
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, PACKED_ID).tobytes()))
-    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return mapped(encoded.select("doc_id", ended.alias("ids")), step, schema, sized_by="ids")
+    n_tokens = f"(length(ids) DIV {ID_BYTES})"
+    starts = F.expr(f"explode(sequence(0L, {n_tokens} - 1, {window}))")
+    return encoded.select("doc_id", ended.alias("ids")).withColumn("start", starts).selectExpr(
+        "doc_id",
+        "start",
+        f"least({n_tokens} - start, {window}) AS length",
+        f"{n_tokens} AS doc_tokens",
+        f"substring(ids, int(start * {ID_BYTES} + 1), {window * ID_BYTES}) AS ids",
+    )
 
 
 def _split_at_window_ends(placed: DataFrame, window: int) -> DataFrame:
