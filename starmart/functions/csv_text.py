@@ -13,6 +13,7 @@ BYTE_ORDER_MARK = "\ufeff"
 QUOTED = r'(?:"[^"]*+")*+'
 RECORD_PATTERN = rf"(?!\r?\n|\r?\z){QUOTED}[^,\n]*+(?:,{QUOTED}[^,\n]*+)*+"
 CELL_PATTERN = rf",({QUOTED}[^,]*+)"
+OPEN_LINE_PATTERN = rf'\A(?:{QUOTED}(?!")[^,]*+,)*+{QUOTED}"'
 
 
 def records_of(content: Column) -> Column:
@@ -38,9 +39,9 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def quote_count(line: Column) -> Column:
-    """The number of double quotes in a line."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted cell."""
+    return line.contains('"') & line.rlike(OPEN_LINE_PATTERN)
 
 
 def _without_byte_order_mark(text: Column) -> Column:

@@ -1,22 +1,24 @@
 """CSV exports whose columns differ from file to file. Each is read by its own header, all as text."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import cells_of, header_of, quote_count, records_of, unquoted
+from starmart.functions.csv_text import cells_of, header_of, records_of, unquoted
 from starmart.functions.text import unless_missing
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import with_numbers
-from starmart.operators.rows import stacked
-from starmart.operators.running import running_sum, with_running
 from starmart.schemas import HEADERS, OPTIONAL_COLUMNS
+from starmart.sources.csv_splits import records_of_lines
+from starmart.storage.files import escaped
 from starmart.storage.scratch import checkpointed
 
 FILE_PATTERN = "*.[cC][sS][vV]"
-WHOLE_FILE_BYTES = 32 * 2**20
+MAX_BROADCAST_FILES = 500_000
+OFFSETS = pa.schema({"file_name": pa.string(), "earlier": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -41,26 +43,14 @@ def from_texts(texts: DataFrame) -> CsvFiles:
     return CsvFiles(named.select("file_name", "names"), records.where("position > 0"))
 
 
-def from_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
-    """The UTF-8 `.csv` files in a folder, other than hidden ones, whose names start with `.` or `_`.
+def from_folder(spark: SparkSession, folder: str) -> CsvFiles:
+    """The UTF-8 `.csv` files in a folder, other than hidden ones, whose names start with `.` or `_`."""
+    return _from_scan(spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN))
 
-    A file over `whole_file_bytes` is read by many tasks at once, and must have no quote outside a quoted cell.
-    """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    file_name = _file_name(F.col("_metadata.file_path"))
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=FILE_PATTERN)
-    parts = [from_texts(texts.where(is_small).select(file_name, F.col("value").alias("content")))]
-
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN).where(~is_small)
-    if not lines.isEmpty():
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-        parts.append(_from_lines(checkpointed(lines.select(file_name, place, F.col("value").alias("line")))))
 
-    # An empty file gives no row at all, so only Spark's listing of the folder knows of it.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
-    found = listed.select(_file_name(F.col("path"))).join(stacked(part.headers for part in parts), "file_name", "left")
-    headers = found.withColumn("names", F.coalesce("names", F.array()))
-    return CsvFiles(headers, stacked(part.records for part in parts))
+def from_file(spark: SparkSession, path: str) -> CsvFiles:
+    """One UTF-8 CSV file, whatever its name ends in."""
+    return _from_scan(spark.read.text(escaped(path), lineSep="\n"))
 
 
 def invoice_lines(files: CsvFiles) -> DataFrame:
@@ -69,8 +59,7 @@ def invoice_lines(files: CsvFiles) -> DataFrame:
     Absent cells and missing markers are null. A record with more cells than its header is `malformed`,
     and all its cells are null because nobody knows which belongs where.
     """
-    numbered = with_numbers(files.records, ["file_name", "position"], "row_idx")
-    split = numbered.withColumn("cells", cells_of(F.col("record")))
+    split = _with_row_idx(files.records).withColumn("cells", cells_of(F.col("record")))
     malformed = F.expr("size(cells) > layout.width")
     picked = split.withColumns({name: F.when(~malformed, F.expr(f"get(cells, layout.{name})")) for name in HEADERS})
     texts = picked.withColumns({name: unquoted(F.col(name)) for name in HEADERS})
@@ -90,21 +79,30 @@ def header_report(files: CsvFiles) -> DataFrame:
     )
 
 
-def _from_lines(lines: DataFrame) -> CsvFiles:
-    """Join the lines of each record. One starts wherever the quotes so far in its file are balanced."""
-    line = F.col("line")
-    counted = with_running(lines, ["file_name"], ["place"], {"quotes": running_sum(quote_count(line))})
-    marked = counted.withColumn("starts", (F.col("quotes") - quote_count(line)) % 2 == 0)
-    filled = marked.where(~(F.col("starts") & line.isin("", "\r")))
-    placed = with_running(filled, ["file_name"], ["place"], {"number": running_sum(F.expr("int(starts)"))})
-
-    is_whole = F.expr("starts AND quotes % 2 = 0")
-    joined = F.expr(r"array_join(sort_array(collect_list(struct(place, line))).line, '\n') AS line")
-    whole = stacked([placed.where(is_whole), placed.where(~is_whole).groupBy("file_name", "number").agg(joined)])
-    records = checkpointed(whole.selectExpr("file_name", "number - 1 AS position", "line AS record"))
-
-    headers = _with_names(records.where("position = 0").selectExpr("file_name", "record AS header")).drop("header")
-    return CsvFiles(headers, lookup(records.where("position > 0"), headers.select("file_name", _layout()), "file_name"))
+def _from_scan(scan: DataFrame) -> CsvFiles:
+    """Files of every size are read alike, by as many tasks as they have splits."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    records = records_of_lines(scan.select(_file_name(F.col("_metadata.file_path")), split, F.col("value").alias("line")))
+    # An empty file gives no row at all, so only Spark's listing knows of it.
+    paths = scan.inputFiles()
+    listed = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    first_records = records.where("position = 0").selectExpr("file_name", "record AS header")
+    found = listed.select(_file_name(F.col("path"))).join(first_records, "file_name", "left")
+    headers = checkpointed(_with_names(found).drop("header"))
+    layouts = headers.select("file_name", _layout())
+    layouts = F.broadcast(layouts) if len(paths) <= MAX_BROADCAST_FILES else layouts
+    return CsvFiles(headers, lookup(records.where("position > 0"), layouts, "file_name", "left"))
+
+
+def _with_row_idx(records: DataFrame) -> DataFrame:
+    """A record's number is its position plus the records of earlier files, so only very many files need a sort."""
+    counts = sorted(records.groupBy("file_name").agg(F.max("position")).take(MAX_BROADCAST_FILES + 1))
+    if len(counts) > MAX_BROADCAST_FILES:
+        return with_numbers(records, ["file_name", "position"], "row_idx")
+    earlier = accumulate((count for _, count in counts), initial=0)
+    rows = [{"file_name": name, "earlier": total} for (name, _), total in zip(counts, earlier, strict=False)]
+    offsets = F.broadcast(records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, OFFSETS)))
+    return lookup(records, offsets, "file_name", "left").withColumn("row_idx", F.expr("earlier + position - 1"))
 
 
 def _file_name(uri: Column) -> Column:

@@ -4,7 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import CSV_ARCHIVE, TEXT_EXPORT, WORKBOOK_EXPORT
+from starmart.schemas import CSV_ARCHIVE, HEADERS, TEXT_EXPORT, WORKBOOK_EXPORT
 from starmart.sources import csv_files
 from starmart.sources.csv_files import CsvFiles
 from starmart.sources.tables import SUFFIX, open_tables
@@ -27,6 +27,17 @@ def csv_exports(spark: SparkSession, data_dir: str) -> CsvFiles:
     return _csv_files(open_tables(spark, data_dir))
 
 
+def named_export(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one CSV file, or of one `.parquet` file with the header names, numbered from 0 in its order."""
+    if not files.is_file(spark, path):
+        raise FileNotFoundError(f"There is no file {path}.")
+    if not path.lower().endswith(SUFFIX):
+        return csv_files.invoice_lines(csv_files.from_file(spark, path)).drop("file_name", "position")
+    rows = spark.read.parquet(files.escaped(path))
+    cells = [rows[header].alias(name) for name, header in HEADERS.items() if header in rows.columns]
+    return rows.select(rows.metadataColumn("_metadata")["row_index"].alias("row_idx"), *cells)
+
+
 def _first_export(tables: Snapshot, *names: str) -> DataFrame:
     for name in names:
         if name in tables:

@@ -17,9 +17,9 @@ from starmart.storage.warehouse import Snapshot, Table, Warehouse
 SUFFIX = ".parquet"
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
-    """All tables of the folder in one state, which later loads do not change."""
-    published = Warehouse(spark, data_dir).snapshot()
+def open_tables(spark: SparkSession, data_dir: str, version: int | None = None) -> Snapshot:
+    """All tables of the folder in one state, by default the latest, which later loads do not change."""
+    published = Warehouse(spark, data_dir).snapshot(version)
     found = {entry.removesuffix(SUFFIX): entry for entry in files.matching_names(spark, _pattern(data_dir, *SCHEMAS))}
     plain = {name: Table(SCHEMAS[name], folders={entry: None}) for name, entry in found.items()}
     return replace(published, tables=plain | published.tables)

@@ -1,9 +1,12 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The `qualified` path for a URI such as Spark reports for the files of a scan."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}:{'//' if host else ''}{host}{unquote(path)}"
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is no folder."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def _matches(spark: SparkSession, pattern: str):
     system, location = _locate(spark, pattern)
     return system.globStatus(location) or []
@@ -34,6 +54,11 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The length in bytes of every file that a glob pattern matches."""
+    return [match.getLen() for match in _matches(spark, pattern)]
+
+
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     """The last of `matching_names`, without fetching the others."""
     matches = _matches(spark, pattern)
@@ -59,9 +84,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(unfinished, location):
+    try:
+        if system.getUri().getScheme() == "file":
+            # A POSIX rename replaces its target, whereas only one of two links to a name can succeed.
+            os.link(*(system.makeQualified(name).toUri().getPath() for name in (unfinished, location)))
+        elif system.exists(location) or not system.rename(unfinished, location):
+            raise FileExistsError(path)
+    finally:
         system.delete(unfinished, False)
-        raise FileExistsError(path)
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove one file that this run wrote."""
+    system, location = _locate(spark, path)
+    system.delete(location, False)
 
 
 @contextmanager

@@ -2,22 +2,31 @@
 
 Spark writes every change to new folders. A small version file then lists the folders of each table,
 and readers follow the latest such file. A run that stops earlier leaves nothing that a reader can see,
-and nothing is ever overwritten or deleted, so running queries keep the state they started on.
+and no change overwrites or deletes anything, so running queries keep the state they started on.
 """
 
 import json
+import logging
 import posixpath
+import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.dates import month_label
+from starmart.schemas import SCHEMAS
 from starmart.storage import files
 
+log = logging.getLogger(__name__)
+
+# The folders that a draft writes, as opposed to those of plain and adopted tables.
+WRITTEN_FOLDER = re.compile(r"[^/:]+/[0-9a-f]{32}(/month=[^/]+)?")
+
 # Options under which each format gives back exactly what was written.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -44,7 +53,10 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows are. `folders` maps each folder to the one month it holds, or to None."""
+    """Where a table's rows are. `folders` maps each folder to the one month it holds, or to None.
+
+    Once some files of a folder have been rewritten, the others stand there one by one in its place.
+    """
 
     schema: StructType
     file_format: str = "parquet"
@@ -67,13 +79,17 @@ class Table:
 
 @dataclass
 class Snapshot:
-    """One state of all tables. `marks` record what else is published with it, such as the exports loaded."""
+    """One state of all tables. `marks` record what else is published with it, such as the exports loaded.
+
+    `made` gathers the folders and version files that this run writes.
+    """
 
     spark: SparkSession
     root: str
     version: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
+    made: set[str] = field(default_factory=set, compare=False)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -89,16 +105,34 @@ class Snapshot:
             raise MissingTableError(f"{self.root} has no table {name}; run the load first.")
         return self.tables[name]
 
+    def extends(self, earlier: "Snapshot", name: str) -> bool:
+        """Whether a table still has all the rows that it had in an earlier state."""
+        return earlier._paths(name).keys() <= self._paths(name).keys()
+
+    def added_since(self, earlier: "Snapshot", name: str) -> DataFrame:
+        """The rows in those folders of a declared table that an earlier state did not have."""
+        table, known = self.tables.get(name, Table(SCHEMAS[name])), earlier._paths(name)
+        return self._scan(replace(table, folders={path: None for path in self._paths(name) if path not in known}))
+
+    def data_files(self) -> set[str]:
+        """The files of all tables."""
+        return {files.from_uri(uri) for name in self.tables for uri in self.read(name).inputFiles()}
+
     def draft(self) -> "Draft":
         """Start a change on top of this state."""
-        return Draft(self.spark, self.root, self.version, dict(self.tables), dict(self.marks))
+        return Draft(self)
 
     def locate(self, folder: str) -> str:
         """The path of a table's folder, which is below the root unless it was adopted from elsewhere."""
         return folder if ":/" in folder else posixpath.join(self.root, folder)
 
+    def _paths(self, name: str) -> dict[str, str]:
+        """The entries of a table's `folders` by their qualified paths; none if the table is absent."""
+        root, folders = files.qualified(self.spark, self.root), self.tables[name].folders if name in self else ()
+        return {entry if ":/" in entry else posixpath.join(root, entry): entry for entry in folders}
+
     def _scan(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.schema).options(**FORMAT_OPTIONS[table.file_format])
+        reader = self.spark.read.schema(table.schema).options(**FORMAT_OPTIONS.get(table.file_format, {}))
         return reader.format(table.file_format).load([self.locate(folder) for folder in table.folders])
 
 
@@ -110,6 +144,14 @@ class Draft(Snapshot):
     the columns named in `notes`, which serve a load's own report and do not become part of the table.
     """
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.spark, base.root, base.version, dict(base.tables), dict(base.marks), base.made)
+        self.base, self.consulted = base, set()
+
+    def table(self, name: str) -> Table:
+        self.consulted.add(name)
+        return super().table(name)
+
     def replace(
         self,
         name: str,
@@ -149,6 +191,25 @@ class Draft(Snapshot):
         self.tables[name] = replace(written, folders=untouched | written.folders)
         return self._scan(written)
 
+    def rewrite_files(
+        self, name: str, uris: Collection[str], change: Callable[[DataFrame], DataFrame], by_month: str | None = None
+    ) -> None:
+        """Pass the files with these values of `_metadata.file_path` through `change`; all others stay as they are."""
+        table, entries, touched = self.table(name), self._paths(name), set(map(files.from_uri, uris))
+        affected = {_entry_of(path, entries) for path in touched}
+        untouched = {entry: month for entry, month in table.folders.items() if entry not in affected}
+        root = files.qualified(self.spark, self.root)
+        for path in map(files.from_uri, self._scan(replace(table, folders=dict.fromkeys(affected))).inputFiles()):
+            if path not in touched:
+                untouched[path.removeprefix(f"{root}/")] = table.folders[_entry_of(path, entries)]
+        rows = self._scan(replace(table, folders=dict.fromkeys(touched)))
+        written = self._write(name, change(rows), table.file_format, by_month)
+        self.tables[name] = replace(written, folders=untouched | written.folders)
+
+    def drop(self, *names: str) -> None:
+        """Leave those of the tables that exist out of the next state."""
+        self.tables = {name: table for name, table in self.tables.items() if name not in names}
+
     def adopt(self, name: str, source: Snapshot) -> None:
         """Take over a table from another folder without copying it. Its files are only ever read."""
         table = source.table(name)
@@ -164,12 +225,30 @@ class Draft(Snapshot):
             files.create_text(self.spark, _version_file(self.root, f"{version:012d}"), content)
         except FileExistsError as taken:
             raise ConcurrentChangeError(f"{self.root} changed after version {self.version}.") from taken
-        return Snapshot(self.spark, self.root, version, dict(self.tables), dict(self.marks))
+        self.made.add(_version_file("", f"{version:012d}"))
+        return Snapshot(self.spark, self.root, version, dict(self.tables), dict(self.marks), self.made)
+
+    def rebased(self, latest: Snapshot) -> "Draft":
+        """The same change on top of a later state, unless that differs in anything that it read or wrote."""
+        rebased = latest.draft()
+        rebased.consulted = self.consulted
+        for base, own, theirs, read in (
+            (self.base.tables, self.tables, rebased.tables, self.consulted),
+            (self.base.marks, self.marks, rebased.marks, set()),
+        ):
+            changed = {name for name in {*base, *own} if base.get(name) != own.get(name)}
+            if clashes := sorted(name for name in changed | read if base.get(name) != theirs.get(name)):
+                raise ConcurrentChangeError(f"Another run changed {', '.join(clashes)} in {self.root}.")
+            for name in changed - own.keys():
+                del theirs[name]
+            theirs |= {name: own[name] for name in changed & own.keys()}
+        return rebased
 
     def _write(self, name: str, rows: DataFrame, file_format: str, by_month: str | None) -> Table:
         folder = posixpath.join(name, uuid.uuid4().hex)
         path = posixpath.join(self.root, folder)
-        options = FORMAT_OPTIONS[file_format]
+        options = FORMAT_OPTIONS.get(file_format, {})
+        self.made.add(folder)
         if by_month is None:
             rows.write.options(**options).save(path, file_format)
             return Table(rows.schema, file_format, {folder: None})
@@ -186,19 +265,31 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-
-    def snapshot(self) -> Snapshot:
-        """The latest published state."""
-        latest = files.last_matching_name(self.spark, _version_file(self.root, "[0-9]*"))
-        if latest is None:
-            return Snapshot(self.spark, self.root)
-        version = latest.removesuffix(".json")
-        content = json.loads(files.read_text(self.spark, _version_file(self.root, version)))
+    made: set[str] = field(default_factory=set, compare=False)
+
+    def versions(self) -> list[int]:
+        """The published versions in ascending order."""
+        names = files.matching_names(self.spark, _version_file(self.root, "[0-9]*"))
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def version_stream(self) -> DataFrame:
+        """A stream with the number of every `version` that is published."""
+        manifests = self.spark.readStream.text(_version_file(self.root, "[0-9]*"), wholetext=True)
+        return manifests.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS version")
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published state, by default the latest."""
+        if version is None:
+            latest = files.last_matching_name(self.spark, _version_file(self.root, "[0-9]*"))
+            if latest is None:
+                return Snapshot(self.spark, self.root, made=self.made)
+            version = int(latest.removesuffix(".json"))
+        content = json.loads(files.read_text(self.spark, _version_file(self.root, f"{version:012d}")))
         tables = {
             name: Table(**{**entry, "schema": StructType.fromJson(entry["schema"])})
             for name, entry in content["tables"].items()
         }
-        return Snapshot(self.spark, self.root, int(version), tables, content["marks"])
+        return Snapshot(self.spark, self.root, version, tables, content["marks"], self.made)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published now."""
@@ -220,6 +311,40 @@ class Warehouse:
         with self.change() as draft:
             return draft.replace(name, rows, file_format)
 
+    def expired_files(self, versions_to_keep: int = 1) -> list[str]:
+        """The data files below the root that only older versions use, and then the files of those versions."""
+        if versions_to_keep < 1:
+            raise ValueError("The latest version has to be kept.")
+        versions, root = self.versions(), files.qualified(self.spark, self.root)
+        older, kept = versions[:-versions_to_keep], versions[-versions_to_keep:]
+        entries = {entry for state in map(self.snapshot, older) for table in state.tables.values() for entry in table.folders}
+        own = {folder[0] for entry in entries if (folder := WRITTEN_FOLDER.match(entry))}
+        written = {path for folder in own for path in files.matching_paths(self.spark, f"{root}/{folder}/part-*")}
+        unused = written.difference(*(self.snapshot(version).data_files() for version in kept))
+        return [*sorted(unused), *(_version_file(root, f"{version:012d}") for version in older)]
+
+    def expire(self, versions_to_keep: int = 1) -> None:
+        """Remove those of the `expired_files` that were written through this object; any others are only counted.
+
+        Files of earlier runs are known from the version files alone, which is too little to delete them on.
+        """
+        root = files.qualified(self.spark, self.root)
+        made, left = {posixpath.join(root, entry): entry for entry in self.made}, 0
+        for path in self.expired_files(versions_to_keep):
+            if _entry_of(path, made):
+                files.remove_file(self.spark, path)
+            else:
+                left += 1
+        if left:
+            log.warning("%d expired files of earlier runs remain in %s; expired_files lists them.", left, self.root)
+
+
+def _entry_of(path: str, entries: Mapping[str, str]) -> str | None:
+    """The value under the path itself or under the folder that it lies in, if any."""
+    while path not in entries and (parent := posixpath.dirname(path)) != path:
+        path = parent
+    return entries.get(path)
+
 
 def _version_file(root: str, version: str) -> str:
     return posixpath.join(root, "_versions", f"{version}.json")

@@ -10,7 +10,9 @@ from math import inf, nan
 import pytest
 
 from starmart.schemas import CSV_ARCHIVE, FACTS, HEADERS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
+from starmart.session import setting_held
 from starmart.sources import csv_files
+from starmart.sources.csv_splits import BrokenQuotingError
 from starmart.sources.exports import preferred_export
 from starmart.sources.jobs import export_json_records
 from tests.awkward_rows import CSV_RECORD, CSV_TEXTS
@@ -26,7 +28,16 @@ def random_csv(seed):
     return text.getvalue()
 
 
-FILES = {f"{'Zéa'[n % 3]} +{n}%.csv": text for n, text in enumerate([*CSV_TEXTS, *map(random_csv, range(6))])}
+def csv_with_inch_marks():
+    """Quotes inside unquoted cells, among quoted line breaks and one cell that is longer than several splits."""
+    cells = ['FRAME 7" SIZE', '2"x3"', '"two\n\nlines"', '"ends,\n"', '"\n"",""\n"', "cup", ""]
+    records = [",".join(random.Random(n).choices(cells, k=3)) for n in range(100)]
+    records[50] = '1,"' + 'long, ""quoted""\n' * 150 + '",2'
+    return "\n".join(["InvoiceNo,Description,Country", *records])
+
+
+TEXTS = [*CSV_TEXTS, *map(random_csv, range(6)), csv_with_inch_marks()]
+FILES = {f"{'Zéa'[n % 3]} +{n}%.csv": text for n, text in enumerate(TEXTS)}
 
 
 def python_rows(text):
@@ -52,15 +63,25 @@ def test_archived_files_are_read_like_python_reads_them(spark):
     assert_read_like_python(csv_files.from_texts(texts))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_files.WHOLE_FILE_BYTES, 1])
-def test_files_in_a_folder_are_read_alike_whole_and_in_parts(spark, tmp_path, as_if_large, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["128m", "700"])
+def test_files_in_a_folder_are_read_alike_whole_and_in_parts(spark, tmp_path, as_if_large, split_bytes):
     for name, text in (FILES | {"notes.txt": "not an export"}).items():
         (tmp_path / name).write_bytes(text.encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        assert_read_like_python(csv_files.from_folder(spark, str(tmp_path), whole_file_bytes))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with setting_held(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        assert_read_like_python(csv_files.from_folder(spark, str(tmp_path)))
+
+
+def test_too_many_files_to_broadcast_are_numbered_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_FILES", 2)
+    for name, text in FILES.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert_read_like_python(csv_files.from_folder(spark, str(tmp_path)))
+
+
+def test_a_quote_that_is_never_closed_stops_the_load_and_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('InvoiceNo,Description\n1,cup\n2,"mug\n3,pot\n')
+    with pytest.raises(BrokenQuotingError, match="Record 2 of a.csv"):
+        csv_files.from_folder(spark, str(tmp_path))
 
 
 def test_long_cells_and_stray_quotes_are_read_whole(spark):

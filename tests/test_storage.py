@@ -45,6 +45,15 @@ def test_the_second_of_two_concurrent_changes_is_refused(warehouse):
         second.publish()
 
 
+def test_a_change_is_not_rebased_over_a_change_to_what_it_read(spark, warehouse):
+    warehouse.publish("numbers", spark.range(1))
+    draft = warehouse.draft()
+    draft.replace("copy", draft.read("numbers"))
+    warehouse.publish("numbers", spark.range(2))
+    with pytest.raises(ConcurrentChangeError, match="numbers"):
+        draft.rebased(warehouse.snapshot())
+
+
 def test_reading_some_months_skips_the_files_of_the_others(spark, warehouse):
     facts = frame(spark, FACTS, [fact(1, time="2023-01-31"), fact(2, time="2023-02-01")])
     with warehouse.change() as draft:
