@@ -8,10 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.catalog import Job, all_jobs
+from starmart.catalog import Job, all_jobs, jobs_of
 from starmart.functions.records import json_ready
+from starmart.plans.intake import RefusedExportError
 from starmart.reports.adhoc import create_views
 from starmart.session import start_session
+from starmart.sources.csv_splits import BrokenQuotingError
 from starmart.sources.tables import open_tables
 from starmart.storage.warehouse import FORMAT_OPTIONS, MissingTableError
 
@@ -33,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = job(start_session(), **options)
-    except (FileNotFoundError, MissingTableError) as problem:
+    except (FileNotFoundError, MissingTableError, RefusedExportError, BrokenQuotingError) as problem:
         parser.exit(1, f"{problem}\n")
     if output:
         records = json_ready(result) if file_format == "json" else result
@@ -45,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (all_jobs() | {"sql": sql}).items():
+    for name, job in (all_jobs() | jobs_of("plans", "commands") | {"sql": sql}).items():
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=summary.replace("%", "%%"), description=summary), job)
     return parser
@@ -55,10 +57,12 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """A job's parameters after the session are its arguments; those with a default are options."""
     command.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        flag, reader = "--" + parameter.name.replace("_", "-"), OPTION_READERS.get(parameter.annotation, str)
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
+        elif parameter.annotation is bool:
+            command.add_argument(flag, action="store_true")
         else:
-            flag, reader = "--" + parameter.name.replace("_", "-"), OPTION_READERS.get(parameter.annotation, str)
             command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
     command.add_argument("--output", help="a new folder for the whole result")
     command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="the format of --output")

@@ -1,5 +1,7 @@
 """Reading and bucketing shop times. They have no zone, and the session's zone never shifts them."""
 
+import re
+from collections import defaultdict
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -9,6 +11,20 @@ from starmart.schemas import TIME
 
 ISO_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MONTH_FIRST_PATTERN = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
+# Further ways to write a date that `time_in_form` reads on request.
+COMMON_FORMS = ("M/D/YYYY H:MM:SS", "YYYY-MM-DDTHH:MM:SS", "M/D/YYYY", "YYYY-MM-DD")
+# The placeholders of a date form, with the field that each stands for and the digits that it takes.
+PLACEHOLDERS = {
+    "YYYY": ("year", "((?!0000)[0-9]{4})"),
+    ":MM": ("minute", ":([0-5][0-9])"),
+    ":SS": ("second", ":([0-5][0-9])"),
+    "MM": ("month", "([0-9]{2})"),
+    "DD": ("day", "([0-9]{2})"),
+    "HH": ("hour", "([0-9]{2})"),
+    "M": ("month", "([0-9]{1,2})"),
+    "D": ("day", "([0-9]{1,2})"),
+    "H": ("hour", "([0-9]{1,2})"),
+}
 
 
 def iso_time(text: Column) -> Column:
@@ -23,6 +39,17 @@ def export_time(text: Column) -> Column:
     return year_first.try_cast(TIME)
 
 
+def time_in_form(text: Column, form: str) -> Column:
+    """The time written in a form such as `D.M.YYYY HH:MM`, else null. A form without a time means midnight."""
+    parts = re.split(f"({'|'.join(PLACEHOLDERS)})", form)
+    groups = {PLACEHOLDERS[part][0]: f"${number}" for number, part in enumerate(parts[1::2], start=1)}
+    if not {"year", "month", "day"} <= groups.keys() or len(groups) < len(parts[1::2]):
+        raise ValueError(f"The date form {form!r} needs a year, a month and a day, and no field twice.")
+    pattern = "".join(PLACEHOLDERS[part][1] if part in PLACEHOLDERS else rf"\Q{part}\E" for part in parts)
+    year_first = "{year}-{month}-{day} {hour}:{minute}:{second}".format_map(defaultdict(lambda: "00", groups))
+    return F.when(text.rlike(rf"\A{pattern}\z"), F.regexp_replace(text, rf"\A{pattern}\z", year_first)).try_cast(TIME)
+
+
 def time_literal(moment: date | datetime) -> Column:
     """A constant time without zone; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast(TIME)

@@ -171,3 +171,22 @@ RECOVER_REJECTED_LINES = f"""{WITH_UNPACKED_REJECTS}
     )
     WHERE COLUMNS(*) IS NOT NULL
 """
+
+ERASE_INACTIVE_CUSTOMERS = f"""{WITH_UNPACKED_REJECTS},
+    expired AS (
+        SELECT customer_id FROM fact_transactions JOIN dim_customers USING (customer_id)
+        WHERE customer_id != 'GUEST_USER' GROUP BY customer_id
+        HAVING (SELECT max(transaction_date)::DATE FROM fact_transactions) - max(transaction_date)::DATE > 365
+    ),
+    held AS (
+        SELECT 'dim_customers' AS table_name, customer_id AS row_key, customer_id AS id
+        FROM dim_customers ANTI JOIN expired USING (customer_id)
+        UNION ALL SELECT 'fact_transactions', transaction_id, customer_id FROM fact_transactions
+        UNION ALL SELECT 'bad_records', row_idx::VARCHAR,
+                         CASE WHEN json_type(line, '$.CustomerID') = 'VARCHAR' THEN line ->> 'CustomerID' END
+        FROM objects
+    )
+    SELECT table_name, row_key, CASE WHEN expired.customer_id IS NULL THEN id END AS customer_id,
+           expired.customer_id IS NOT NULL AS erased
+    FROM held LEFT JOIN expired ON expired.customer_id = id
+"""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starmart.functions.text import transaction_number
 from starmart.operators.joins import lookup, with_presence
 from starmart.operators.rows import stacked
-from starmart.plans.intake import Intake, validated
+from starmart.plans.intake import Intake, Summary, validated
+from starmart.plans.staging import clustered_by_month
 from starmart.quality.gate import ORIGIN_COLUMNS
-from starmart.quality.rejects import REPORT_FORMAT
 from starmart.quality.rules import Rule
 from starmart.schemas import (
     CUSTOMER_DIMENSION,
@@ -25,6 +25,7 @@ from starmart.schemas import (
     Dimension,
 )
 from starmart.session import side_by_side
+from starmart.sources.tables import read_rejects_if_any
 from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
 
@@ -59,12 +60,13 @@ def load_increment(export: DataFrame, warehouse: Warehouse, extra_rules: Sequenc
         summary, first_number = side_by_side(spark, intake.summary, partial(next_transaction_number, facts))
         if summary.mark in before.marks:
             return Increment(before, before.read(CUSTOMERS).limit(0), intake.facts().limit(0))
+        new_facts = clustered_by_month(intake.facts(first_number))
         added, customers, *_ = side_by_side(
             spark,
-            partial(draft.append, FACTS, intake.facts(first_number), by_month=FACT_TIME, notes=ORIGIN_COLUMNS),
+            partial(draft.append, FACTS, new_facts, by_month=FACT_TIME, notes=ORIGIN_COLUMNS),
             partial(_insert_new_keys, draft, intake, CUSTOMER_DIMENSION),
             partial(_insert_new_keys, draft, intake, PRODUCT_DIMENSION),
-            partial(draft.append, REJECTS, intake.rejects, REPORT_FORMAT),
+            partial(_append_rejects, draft, intake, summary),
         )
     draft.marks[summary.mark] = summary.accepted
     draft.publish()
@@ -77,6 +79,16 @@ def next_transaction_number(facts: DataFrame) -> int:
     return 0 if highest is None else highest + 1
 
 
+def _append_rejects(draft: Draft, intake: Intake, summary: Summary) -> None:
+    """Move `row_idx` past the stored ones, which keeps it unique, and record the export and the position there."""
+    if REJECTS in draft and not summary.rejected:
+        return
+    highest = read_rejects_if_any(draft).agg(F.max("row_idx")).scalar()
+    shift = F.greatest(highest + 1 - intake.lines.agg(F.min("row_idx")).scalar(), F.lit(0))
+    origin = {"export_mark": F.lit(summary.mark), "source_row_idx": F.col("row_idx")}
+    draft.append(REJECTS, intake.rejects.withColumns(origin | {"row_idx": F.col("row_idx") + shift}))
+
+
 def _insert_new_keys(draft: Draft, intake: Intake, dimension: Dimension) -> DataFrame:
     new_rows = intake.dimension(dimension).join(draft.read(dimension.table), dimension.key, "left_anti")
     return draft.append(dimension.table, new_rows)

@@ -10,14 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import COMMON_FORMS
 from starmart.operators.rows import stacked
-from starmart.plans import refresh, restatements, upserts
+from starmart.plans import refresh, restatements, retention, upserts
 from starmart.plans.appends import append_checked
 from starmart.plans.history import country_history
 from starmart.plans.increments import load_increment
 from starmart.plans.intake import validated
 from starmart.plans.recovery import recover_missing_countries
 from starmart.plans.refresh import full_refresh
+from starmart.plans.strict_dates import load_strictly
 from starmart.quality.gate import stored_values
 from starmart.reports.metrics import headline_figures, warehouse_totals
 from starmart.schemas import (
@@ -43,9 +45,16 @@ class _Cancelled(Exception):
     """Stops a refresh on purpose."""
 
 
-def full_refresh_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def full_refresh_load(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    date_forms: str = "",
+    fail_on_bad_date: bool = False,
+) -> DataFrame:
     """Rebuild the star and the reject report from the text export, and return the new fact table."""
-    return full_refresh(text_export(spark, data_dir), target_warehouse(spark, target_dir)).tables.read(FACTS)
+    export, warehouse = text_export(spark, data_dir), target_warehouse(spark, target_dir)
+    return refresh.refresh_with_date_options(export, warehouse, date_forms, fail_on_bad_date).tables.read(FACTS)
 
 
 def workbook_refresh_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -60,6 +69,18 @@ def csv_folder_load(spark: SparkSession, data_dir: str, target_dir: str | None =
     return refresh.file_account(files.headers, full_refresh(invoice_lines(files), target_warehouse(spark, target_dir)))
 
 
+def strict_date_load(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    date_forms: str = "",
+    fail_on_bad_date: bool = False,
+) -> DataFrame:
+    """Rebuild the star from the CSV files in which every date can be read, and account for every file."""
+    files, forms = csv_exports(spark, data_dir), [*COMMON_FORMS, *refresh.listed_forms(date_forms)]
+    return load_strictly(files, target_warehouse(spark, target_dir), forms, fail_on_bad_date)
+
+
 def load_to_metrics(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the text export, and report the headline figures of what was written."""
     done = full_refresh(text_export(spark, data_dir), target_warehouse(spark, target_dir))
@@ -157,3 +178,15 @@ def recover_rejected_lines(spark: SparkSession, data_dir: str, target_dir: str |
     with continued_warehouse(source, target_dir, REJECTS).change() as draft:
         lines = recover_missing_countries(draft, source.read(CUSTOMERS))
     return lines.withColumns(stored_values()).select("row_idx", *stored_values()).drop("description")
+
+
+def erase_inactive_customers(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, retention_days: int = 365
+) -> DataFrame:
+    """Copy the tables that name customers to the target, and erase there the customers who are long inactive."""
+    source, warehouse = open_tables(spark, data_dir), target_warehouse(spark, target_dir)
+    draft = warehouse.draft()
+    if absent := [name for name in retention.ROW_KEYS if name in source and name not in draft]:
+        side_by_side(spark, *[partial(draft.replace, name, source.read(name)) for name in absent])
+        draft.publish()
+    return retention.erase_inactive(warehouse, retention_days)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_label, month_start
 from starmart.functions.numbers import revenue_sum
 from starmart.operators.rows import stacked
+from starmart.plans.merges import with_stored
 from starmart.plans.staging import clustered_by_month, latest_valid, quarantine_invalid
 from starmart.schemas import FACT_COLUMNS, FACT_TIME, FACTS
 from starmart.session import side_by_side
@@ -18,28 +19,20 @@ from starmart.storage.warehouse import Draft, Snapshot
 
 def store_by_month(draft: Draft) -> None:
     """Bring the facts that are not stored by month yet into monthly folders."""
-    draft.rewrite_months(FACTS, (), lambda rows: rows, FACT_TIME)
+    if None in draft.table(FACTS).folders.values():
+        draft.rewrite_months(FACTS, (), clustered_by_month, FACT_TIME)
 
 
 def merge_changed_values(draft: Draft, staged: DataFrame) -> list[str]:
     """Apply the staged transactions that are new or differ from the stored ones; returns the months rewritten."""
-    compared = _with_stored(latest_valid(staged, FACTS).drop("staged_row"), draft.read(FACTS).select(*FACT_COLUMNS))
-    return _apply(draft, staged, compared.where(~F.struct(*FACT_COLUMNS).eqNullSafe(F.col("stored"))))
-
-
-def merge_newer_versions(draft: Draft, staged: DataFrame) -> list[str]:
-    """Apply the staged transactions that arrived after the stored ones; returns the months rewritten.
-
-    Merged facts keep their `staged_row` as their `version`, so batches may come in any order and twice.
-    """
-    winners = latest_valid(staged, FACTS).withColumnRenamed("staged_row", "version")
-    compared = _with_stored(winners, with_version(draft.read(FACTS)).select("transaction_id", FACT_TIME, "version"))
-    return _apply(draft, staged, compared.where("(version > stored.version) IS NOT FALSE"))
-
-
-def with_version(facts: DataFrame) -> DataFrame:
-    """The facts with the `version` that `merge_newer_versions` gave them, null for all others."""
-    return facts if "version" in facts.columns else facts.withColumn("version", F.lit(None).cast("bigint"))
+    compared = with_stored(latest_valid(staged, FACTS).drop("staged_row"), draft, FACTS).drop("stored_file")
+    is_same = F.struct(*FACT_COLUMNS).eqNullSafe(F.struct(*[f"stored.{name}" for name in FACT_COLUMNS]))
+    months, _ = side_by_side(
+        draft.spark,
+        partial(_rewrite_touched_months, draft, compared.where(~is_same)),
+        partial(quarantine_invalid, draft, FACTS, staged),
+    )
+    return months
 
 
 def restatement(before: Snapshot, after: Snapshot, months: Collection[str]) -> DataFrame:
@@ -57,19 +50,6 @@ def restatement(before: Snapshot, after: Snapshot, months: Collection[str]) -> D
     return totals.withColumn("month", month_label("month")).where(F.col("month").isin(list(months)))
 
 
-def _with_stored(winners: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the `stored` row that each winner would replace, null if its id is new."""
-    affected = facts.join(winners, "transaction_id", "left_semi")
-    return winners.join(affected.select("transaction_id", F.struct("*").alias("stored")), "transaction_id", "left")
-
-
-def _apply(draft: Draft, staged: DataFrame, changes: DataFrame) -> list[str]:
-    months, _ = side_by_side(
-        draft.spark, partial(_rewrite_touched_months, draft, changes), partial(quarantine_invalid, draft, FACTS, staged)
-    )
-    return months
-
-
 def _rewrite_touched_months(draft: Draft, compared: DataFrame) -> list[str]:
     """Rewrite the months that gain or lose a row. Only their names, bounded by the calendar, are collected."""
     touched = F.array_compact(F.array(month_label(FACT_TIME), month_label(f"stored.{FACT_TIME}")))

@@ -20,9 +20,17 @@ def quarantine_of(table: str) -> str:
 
 
 def quarantine_invalid(draft: Draft, table: str, staged: DataFrame) -> None:
-    """Set aside, with the reason as `outcome`, the staged rows that are incomplete or do not fit."""
-    judged = staged.withColumn("outcome", row_violation(staged, table))
-    draft.append(quarantine_of(table), judged.where("outcome IS NOT NULL"))
+    """Set aside, with the reason as `outcome`, the staged rows that are incomplete or do not fit.
+
+    A fingerprint of these rows is published with them, so that the same batch is not set aside twice.
+    """
+    invalid = staged.withColumn("outcome", row_violation(staged, table)).where("outcome IS NOT NULL")
+    row_hash = F.xxhash64(*staged.columns, *map(F.isnull, staged.columns))
+    count, fingerprint = invalid.agg(F.count("*"), F.bit_xor(row_hash)).first()
+    mark = f"{quarantine_of(table)}:{count}:{fingerprint}"
+    if mark not in draft.marks:
+        draft.append(quarantine_of(table), invalid)
+        draft.marks[mark] = count
 
 
 def latest_valid(staged: DataFrame, table: str) -> DataFrame:

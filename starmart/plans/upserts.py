@@ -1,30 +1,35 @@
-"""Merging a staged batch into a whole star table."""
+"""Merging a staged batch into a star table. Files without a changed key stay as they are."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.rows import stacked
-from starmart.plans.staging import clustered_by_month, latest_valid, quarantine_invalid
-from starmart.schemas import FACT_TIME, PRIMARY_KEYS, Dimension
+from starmart.plans.merges import apply_changes, with_stored
+from starmart.plans.staging import latest_valid, quarantine_invalid
+from starmart.schemas import FACTS, PRIMARY_KEYS, Dimension
 from starmart.session import side_by_side
-from starmart.storage.scratch import scratch_table
+from starmart.storage.scratch import checkpointed, scratch_space
 from starmart.storage.warehouse import Draft
 
-NOTES = ("matched", "action", "old")
-
 
 def upsert(draft: Draft, table: str, staged: DataFrame) -> DataFrame:
     """Let each key's latest valid staged row replace the stored one or be added; quarantine invalid rows.
 
-    Returns the whole table as written, with each row's `action` and, if it was updated, its `old` values.
+    Returns the whole table afterwards, with each row's `action` and, if it was updated, its `old` values.
     """
-    with scratch_table(latest_valid(staged, table).drop("staged_row")) as winners:
-        merged, _ = side_by_side(
-            draft.spark, partial(_merge, draft, table, winners), partial(quarantine_invalid, draft, table, staged)
-        )
-    return merged
+    key, winners = PRIMARY_KEYS[table], latest_valid(staged, table).drop("staged_row")
+    is_same = F.struct(*winners.columns).eqNullSafe(F.struct(*[f"stored.{name}" for name in winners.columns]))
+
+    def merge() -> DataFrame:
+        with scratch_space(draft.spark) as keep:
+            changes = keep(with_stored(keep(winners), draft, table).where(~is_same))
+            notes = changes.selectExpr(key, "IF(stored IS NULL, 'inserted', 'updated') AS action", "stored AS old")
+            return side_by_side(draft.spark, partial(checkpointed, notes), partial(apply_changes, draft, table, changes))[0]
+
+    notes = _while_quarantining(draft, table, staged, merge)
+    return draft.read(table).join(notes, key, "left").fillna({"action": "kept"})
 
 
 def upsert_dimension(draft: Draft, dimension: Dimension, staged: DataFrame) -> DataFrame:
@@ -38,33 +43,25 @@ def upsert_dimension(draft: Draft, dimension: Dimension, staged: DataFrame) -> D
     )
 
 
-def _merge(draft: Draft, table: str, winners: DataFrame) -> DataFrame:
-    """Write the stored keys and then the new ones, because a full outer join always shuffles both sides."""
-    key = PRIMARY_KEYS[table]
-    by_month = FACT_TIME if draft.table(table).is_monthly else None
-
-    def arranged(rows: DataFrame) -> DataFrame:
-        return clustered_by_month(rows) if by_month else rows
-
-    overlaid = _overlaid(draft.read(table), winners, key)
-    rewritten = draft.replace(table, arranged(overlaid), by_month=by_month, notes=NOTES)
-    new_rows = winners.join(rewritten.where("matched"), key, "left_anti").withColumn("action", F.lit("inserted"))
-    if "created_at" in rewritten.columns:
-        new_rows = new_rows.withColumn("created_at", F.localtimestamp())
-    inserted = draft.append(table, arranged(new_rows), by_month=by_month, notes=NOTES)
-    return stacked([rewritten, inserted]).drop("matched")
-
-
-def _overlaid(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """The stored rows with the values of the winner that they `matched`, their `action` and `old` values."""
-    values = [name for name in winners.columns if name != key]
-    paired = stored.join(winners.select(key, F.struct(*values).alias("new")), key, "left")
-    matched = F.col("new").isNotNull()
-    changed = matched & ~F.col("new").eqNullSafe(F.struct(*values))
-    current = {name: F.when(matched, F.col(f"new.{name}")).otherwise(F.col(name)) for name in values}
-    notes = {
-        "matched": matched,
-        "action": F.when(changed, "updated").otherwise("kept"),
-        "old": F.when(changed, F.struct(*values)),
-    }
-    return paired.withColumns(current | notes).drop("new")
+def merge_newer_versions(draft: Draft, staged: DataFrame) -> None:
+    """Apply the staged transactions that arrived after the stored ones.
+
+    Merged facts keep their `staged_row` as their `version`, so batches may come in any order and twice.
+    """
+    winners = latest_valid(staged, FACTS).withColumnRenamed("staged_row", "version")
+    is_newer = "(version > stored.version) IS NOT FALSE" if "version" in draft.table(FACTS).schema.names else "true"
+
+    def merge() -> None:
+        with scratch_space(draft.spark) as keep:
+            apply_changes(draft, FACTS, keep(with_stored(keep(winners), draft, FACTS).where(is_newer)))
+
+    _while_quarantining(draft, FACTS, staged, merge)
+
+
+def with_version(facts: DataFrame) -> DataFrame:
+    """The facts with the `version` that `merge_newer_versions` gave them, null for all others."""
+    return facts if "version" in facts.columns else facts.withColumn("version", F.lit(None).cast("bigint"))
+
+
+def _while_quarantining[Result](draft: Draft, table: str, staged: DataFrame, merge: Callable[[], Result]) -> Result:
+    return side_by_side(draft.spark, merge, partial(quarantine_invalid, draft, table, staged))[0]

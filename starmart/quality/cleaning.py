@@ -1,11 +1,12 @@
 """Turn exported cells into clean, typed values. A cell that cannot be read becomes null."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import export_time
+from starmart.functions.dates import export_time, time_in_form
 from starmart.functions.numbers import is_finite, is_whole, to_number, unless_nan
 from starmart.functions.text import or_guest, trimmed, unless_missing, upper_cased
 from starmart.schemas import LINE_COLUMNS, TEXT, TIME
@@ -29,6 +30,14 @@ def cleaned(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def with_iso_dates(lines: DataFrame, date_forms: Sequence[str]) -> DataFrame:
+    """The lines with the text dates that are written in one of the forms rewritten, so that the gate reads them."""
+    if not date_forms or dict(lines.dtypes).get("invoice_date") != "string":
+        return lines
+    rewritten = [time_in_form(trimmed(F.col("invoice_date")), form).cast(TEXT) for form in date_forms]
+    return lines.withColumn("invoice_date", F.coalesce(*rewritten, "invoice_date"))
+
+
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """The cleaned text columns of every line, whether or not it is fit to load."""
     return cleaned(lines).select("row_idx", *TEXT_COLUMNS)

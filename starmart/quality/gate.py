@@ -50,13 +50,14 @@ def accepted_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFr
 
 
 def rejected_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The lines that fail, as `exported`, with their `faults`: (field, code, message, value) in column order.
+    """The lines that fail, cleaned and as `exported`, with their `faults`: (field, code, message, value) in order.
 
     Whether values fit the warehouse is only reported for lines without another fault.
     """
     lines = _with_column_names(lines)
     faults = _faults(_rule_tiers(lines, extra_rules), frozenset(lines.columns)).alias("faults")
-    return gate(lines, extra_rules).where("NOT accepted").select(*origin_columns(lines), "exported", faults)
+    rejected = gate(lines, extra_rules).where("NOT accepted")
+    return rejected.select(*origin_columns(lines), *LINE_COLUMNS, "exported", faults)
 
 
 def line_faults(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:

@@ -105,7 +105,8 @@ def write_reject_report(spark: SparkSession, data_dir: str, target_dir: str | No
     """Replace the CSV report of the exported lines that fail validation, and return it as read back."""
     report = rejects.reject_report(text_export(spark, data_dir))
     written = target_warehouse(spark, target_dir).publish(REJECTS, report, rejects.REPORT_FORMAT)
-    return rejects.with_failed_fields(written).select("row_idx", "failed_fields", *rejects.REPORT_COLUMNS)
+    audited = rejects.with_failed_fields(written)
+    return audited.selectExpr("row_idx", "failed_fields", "error_text", "raw_data AS row_data")
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import iso_time
-from starmart.functions.numbers import percent, to_number
+from starmart.functions.numbers import is_finite, percent, to_number
 from starmart.operators.joins import lookup
 from starmart.operators.rows import row_count, top_per_group, with_computed
 from starmart.quality.gate import is_loadable, line_total, origin_columns, rejected_lines
@@ -15,29 +15,35 @@ from starmart.schemas import GUEST, HEADERS
 
 REPORT_FORMAT = "csv"
 REPORT_COLUMNS = ("error_text", "row_data")
+DATA_COLUMNS = ("row_data", "raw_data")
 
 # What an error text calls each field that can be at fault.
 FIELD_LABELS = HEADERS | {"total_amount": "TotalAmount", "record": "Record"}
 
 # A line of letters, then an indented line with the code between its first "[type=" and the next comma.
 FAULT_PATTERN = r"(?<![^\n])([A-Za-z]++)\n  (?>[^\n]*?\[type=)([^,\n]*+),"
+LINE_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def reject_report(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """One row per rejected line with where it came from, all its faults and its data.
 
-    `error_text` is a heading and two lines per fault; `row_data` is a JSON object of the cells as they
-    were exported, under their header names.
+    `error_text` is a heading and two lines per fault; `row_data` is a JSON object of the cleaned and typed
+    values under their header names, with null for a cell that could not be read. `raw_data` likewise has
+    the cells as they were exported.
     """
     heading = F.expr("concat(size(faults), ' fault(s) in invoice line')")
     rejected = rejected_lines(lines, extra_rules)
     exported = rejected.schema["exported"].dataType.names
     cells = F.struct(*[F.expr(f"exported.{name} AS {header}") for name, header in HEADERS.items() if name in exported])
+    values = {name: F.col(name) for name in HEADERS}
+    values |= {name: F.when(is_finite(values[name]), values[name]) for name in ("quantity", "unit_price")}
     return rejected.select(
         *origin_columns(lines),
         F.concat_ws("\n", heading, F.transform("faults", _fault_text)).alias("error_text"),
-        F.to_json(cells, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("row_data"),
+        F.to_json(F.struct(*[values[name].alias(HEADERS[name]) for name in HEADERS]), LINE_JSON).alias("row_data"),
+        F.to_json(cells, LINE_JSON).alias("raw_data"),
     )
 
 
@@ -82,6 +88,13 @@ def unpacked(report: DataFrame) -> DataFrame:
     return line.withColumns({"readable": F.col("_line").isNotNull()} | values).drop("_pair", "_line")
 
 
+def with_customer_id(report: DataFrame) -> DataFrame:
+    """Add the `customer_id` of each line that is `readable` and has it as a JSON string, not as a number."""
+    member = F.try_variant_get(F.try_parse_json("row_data"), f"$.{HEADERS['customer_id']}", "variant")
+    is_string = F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(True))
+    return unpacked(report).select(*report.columns, F.when(is_string, F.col("customer_id")).alias("customer_id"))
+
+
 def with_recovery(report: DataFrame, customers: DataFrame) -> DataFrame:
     """`unpacked`, with the customer's country, and `recovered` if that is all the line lacked to pass."""
     lines = unpacked(report).withColumnRenamed("country", "stated_country")

@@ -1,10 +1,10 @@
 """The feeds. They use the same gate, merges and reports as the batch jobs, and give the same results.
 
 None has a watermark: invoices come months late and still have to count. State is bounded by what is
-grouped on instead, which is days, months or customers, except where every distinct line must be known.
+grouped on instead, which is days or months, except where every distinct line must be known.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.operators.rows import first_per_key, stacked
-from starmart.plans.restatements import merge_newer_versions
-from starmart.quality.gate import accepted_lines, gate, gate_counts
-from starmart.quality.rejects import REPORT_FORMAT, reject_report
+from starmart.plans.intake import validated
+from starmart.plans.merges import apply_changes, with_stored
+from starmart.plans.upserts import merge_newer_versions
+from starmart.quality.gate import accepted_lines, gate, gate_counts, origin_columns, stored_values
 from starmart.quality.rules import Rule
 from starmart.reports.customers import customer_spend, top_spenders
 from starmart.reports.metrics import headline_figures, totals
 from starmart.reports.revenue import monthly_sums, with_monthly_growth
-from starmart.schemas import LINE_COLUMNS, PRODUCTS, REJECTS
+from starmart.schemas import FACTS, LINE_COLUMNS, PRODUCTS, REJECTS
 from starmart.session import side_by_side
+from starmart.storage.scratch import scratch_space
 from starmart.storage.warehouse import Draft
+from starmart.streaming.changes import Summary
 from starmart.streaming.sink import LARGE_STATE, SMALL_STATE, Feed
 
 ACCEPTED_LINES = "accepted_lines"
@@ -30,17 +33,19 @@ MONTHLY_REVENUE = "monthly_revenue"
 TOP_CUSTOMERS = "top_customers"
 LOAD_METRICS = "load_metrics"
 DAILY_QUALITY = "daily_quality"
+CUSTOMER_SPEND = "customer_spend"
+LOAD_TOTALS = "load_totals"
+MOST_SPEND_FOLDERS = 100
 
 
 def gated_lines(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> Feed:
     """Append each arriving line to the accepted lines or to the reject report; both change together."""
 
     def route(draft: Draft, batch: DataFrame) -> None:
-        side_by_side(
-            draft.spark,
-            partial(draft.append, ACCEPTED_LINES, accepted_lines(batch, extra_rules)),
-            partial(draft.append, REJECTS, reject_report(batch, extra_rules), REPORT_FORMAT),
-        )
+        with validated(batch, extra_rules) as intake:
+            accepted = intake.lines.where("accepted").select(*origin_columns(batch), *stored_values())
+            writes = [partial(draft.append, ACCEPTED_LINES, accepted), partial(draft.append, REJECTS, intake.rejects)]
+            side_by_side(draft.spark, *writes)
 
     return Feed("gated_lines", lines, route)
 
@@ -82,43 +87,66 @@ def daily_quality(lines: DataFrame, min_lines: int = 20, max_rejected_pct: float
     return Feed(DAILY_QUALITY, counts, publish, "complete", SMALL_STATE)
 
 
-def top_customers(facts: DataFrame, customers: DataFrame, k: int = 10) -> Feed:
-    """Keep the `k` highest-spending customers. The state has everyone, so anybody can enter the list later."""
+def top_customers(customers: DataFrame, k: int = 10) -> Summary:
+    """Keep the `k` highest-spending customers. Everyone's spend is kept, so anybody can enter the list later.
+
+    A batch appends its own sums, and only its customers compete with the listed ones. All customers are ranked
+    again only if a listed one's total fell.
+    """
     rank = F.row_number().over(Window.orderBy(F.desc("total_spent"), "customer_id")).alias("rank")
 
-    def publish(draft: Draft, spend: DataFrame) -> None:
-        draft.replace(TOP_CUSTOMERS, top_spenders(spend, customers, k).select(rank, "*"))
+    def add(draft: Draft, new_rows: Mapping[str, DataFrame]) -> None:
+        arrived = draft.append(CUSTOMER_SPEND, customer_spend(new_rows[FACTS]))
+        if len(draft.table(CUSTOMER_SPEND).folders) > MOST_SPEND_FOLDERS:
+            draft.replace(CUSTOMER_SPEND, _added_up(draft.read(CUSTOMER_SPEND), "customer_id"))
+        contenders = draft.read(CUSTOMER_SPEND)
+        if TOP_CUSTOMERS in draft:
+            listed = draft.read(TOP_CUSTOMERS).select("customer_id")
+            if arrived.where("total_spent < 0").join(listed, "customer_id").isEmpty():
+                contenders = contenders.join(listed.union(arrived.select("customer_id")), "customer_id", "left_semi")
+        draft.replace(TOP_CUSTOMERS, top_spenders(_added_up(contenders, "customer_id"), customers, k).select(rank, "*"))
 
-    return Feed(TOP_CUSTOMERS, customer_spend(facts), publish, "complete", LARGE_STATE)
+    return Summary(TOP_CUSTOMERS, (FACTS,), (CUSTOMER_SPEND, TOP_CUSTOMERS), add)
 
 
-def load_metrics(facts: DataFrame, rejects: DataFrame) -> Feed:
-    """Keep the headline figures of two streams; it does not matter which of them runs ahead."""
+def load_metrics() -> Summary:
+    """Keep the headline figures of the facts and the rejects; it does not matter which of them runs ahead."""
 
-    def publish(draft: Draft, sums: DataFrame) -> None:
-        draft.replace(LOAD_METRICS, headline_figures(sums))
+    def add(draft: Draft, new_rows: Mapping[str, DataFrame]) -> None:
+        sums = totals(new_rows[FACTS], rejected=new_rows[REJECTS])
+        sums = _added_up(sums.unionByName(draft.read(LOAD_TOTALS))) if LOAD_TOTALS in draft else sums
+        draft.replace(LOAD_METRICS, headline_figures(draft.replace(LOAD_TOTALS, sums)))
 
-    return Feed(LOAD_METRICS, totals(facts, rejected=rejects), publish, "complete")
+    return Summary(LOAD_METRICS, (FACTS, REJECTS), (LOAD_TOTALS,), add)
 
 
 def product_dimension(lines: DataFrame) -> Feed:
     """Keep each product's description from its accepted line with the lowest `row_idx`, whenever that arrives.
 
-    The dimension itself is the state. Products that a batch load put there have no `first_row_idx` and stay.
+    The dimension itself is the state, and a batch writes only its new products and the files of corrected ones.
+    Products that a batch load put there have no `first_row_idx` and stay.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         accepted = accepted_lines(batch).selectExpr("stock_code", "description", "row_idx AS first_row_idx")
-        arrived = first_per_key(accepted, "stock_code", "first_row_idx").withColumn("created_at", F.localtimestamp())
-        versions = stacked([draft.read(PRODUCTS), arrived]) if PRODUCTS in draft else arrived
-        products = versions.groupBy("stock_code").agg(
-            F.min(F.struct("first_row_idx", "description")).alias("first"), F.min("created_at").alias("created_at")
-        )
-        draft.replace(PRODUCTS, products.select("stock_code", "first.description", "created_at", "first.first_row_idx"))
+        arrived = first_per_key(accepted, "stock_code", "first_row_idx")
+        if PRODUCTS not in draft:
+            draft.replace(PRODUCTS, arrived.withColumn("created_at", F.localtimestamp()))
+            return
+        is_earlier = "first_row_idx < stored.first_row_idx" if "first_row_idx" in draft.read(PRODUCTS).columns else "false"
+        with scratch_space(draft.spark) as keep:
+            changes = with_stored(keep(arrived), draft, PRODUCTS).where(f"stored IS NULL OR {is_earlier}")
+            apply_changes(draft, PRODUCTS, keep(changes))
 
     return Feed(PRODUCTS, lines, merge)
 
 
 def transaction_upserts(staged: DataFrame) -> Feed:
-    """Merge staged transactions into the months of the fact table that they touch; the newest version wins."""
+    """Merge staged transactions into the files of the fact table that they touch; the newest version wins."""
     return Feed("transaction_upserts", staged, merge_newer_versions)
+
+
+def _added_up(sums: DataFrame, *keys: str) -> DataFrame:
+    """One row per key with the totals of all other columns, in their own types."""
+    others = [column for column in sums.schema if column.name not in keys]
+    return sums.groupBy(*keys).agg(*[F.sum(column.name).cast(column.dataType).alias(column.name) for column in others])

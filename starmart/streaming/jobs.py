@@ -1,65 +1,84 @@
 """Jobs that run a feed over the files that have arrived and return the table it maintains.
 
-Run again with the same `target_dir`, a job resumes where it stopped and takes only the new files.
+Run again with the same `target_dir`, a job resumes where it stopped and takes only the new files. A backlog
+is worked off in batches of `files_per_batch`, each of which is published on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.rows import stacked
-from starmart.plans.restatements import with_version
+from starmart.plans.upserts import with_version
 from starmart.schemas import CUSTOMERS, FACT_COLUMNS, FACTS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from starmart.sources.tables import continued_warehouse, open_tables, read_table, stream_table, target_warehouse
 from starmart.streaming import feeds
 
+FILES_PER_BATCH = 1000
 
-def stream_gate_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+
+def stream_gate_load(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Route each arriving line to the accepted lines or the reject report, and return where every line went."""
-    feed = feeds.gated_lines(stream_table(spark, data_dir, TEXT_EXPORT))
+    feed = feeds.gated_lines(stream_table(spark, data_dir, TEXT_EXPORT, files_per_batch))
     tables = feed.catch_up(target_warehouse(spark, target_dir))
     values = ("customer_id", "stock_code", "transaction_date", "total_amount")
     accepted = tables.read(feeds.ACCEPTED_LINES).select("row_idx", F.lit(True).alias("accepted"), *values)
     return stacked([accepted, tables.read(REJECTS).select("row_idx", F.lit(False).alias("accepted"))])
 
 
-def stream_drop_repeated_lines(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_drop_repeated_lines(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Pass on each distinct line of the text export once."""
-    feed = feeds.distinct_lines(stream_table(spark, data_dir, TEXT_EXPORT))
+    feed = feeds.distinct_lines(stream_table(spark, data_dir, TEXT_EXPORT, files_per_batch))
     return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.DISTINCT_LINES)
 
 
-def stream_daily_quality_alerts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_daily_quality_alerts(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Track the rejects per trading day and flag the days on which over 5 % of the lines fail."""
-    feed = feeds.daily_quality(stream_table(spark, data_dir, TEXT_EXPORT))
+    feed = feeds.daily_quality(stream_table(spark, data_dir, TEXT_EXPORT, files_per_batch))
     return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.DAILY_QUALITY)
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep monthly revenue and growth current from arriving workbook rows."""
-    feed = feeds.monthly_revenue(stream_table(spark, data_dir, WORKBOOK_EXPORT))
+    feed = feeds.monthly_revenue(stream_table(spark, data_dir, WORKBOOK_EXPORT, files_per_batch))
     return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.MONTHLY_REVENUE)
 
 
-def stream_dim_products(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_dim_products(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the product dimension current from arriving workbook rows; the first in source order wins."""
-    feed = feeds.product_dimension(stream_table(spark, data_dir, WORKBOOK_EXPORT))
+    feed = feeds.product_dimension(stream_table(spark, data_dir, WORKBOOK_EXPORT, files_per_batch))
     return feed.catch_up(target_warehouse(spark, target_dir)).read(PRODUCTS).drop("created_at")
 
 
-def stream_top_customers(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_top_customers(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the ten highest-spending customers current from arriving transactions."""
-    feed = feeds.top_customers(stream_table(spark, data_dir, FACTS), read_table(spark, data_dir, CUSTOMERS))
+    feed = feeds.top_customers(read_table(spark, data_dir, CUSTOMERS)).feed(spark, data_dir, files_per_batch)
     return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.TOP_CUSTOMERS)
 
 
-def stream_load_metrics(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_load_metrics(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the volume, quality and revenue figures current from arriving transactions and rejects."""
-    feed = feeds.load_metrics(stream_table(spark, data_dir, FACTS), stream_table(spark, data_dir, REJECTS))
+    feed = feeds.load_metrics().feed(spark, data_dir, files_per_batch)
     return feed.catch_up(target_warehouse(spark, target_dir)).read(feeds.LOAD_METRICS)
 
 
-def stream_upsert_transactions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stream_upsert_transactions(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Merge arriving new and corrected transactions into the fact table, and return it with their versions."""
-    feed = feeds.transaction_upserts(stream_table(spark, data_dir, STAGED[FACTS]))
+    feed = feeds.transaction_upserts(stream_table(spark, data_dir, STAGED[FACTS], files_per_batch))
     facts = feed.catch_up(continued_warehouse(open_tables(spark, data_dir), target_dir, FACTS)).read(FACTS)
     return with_version(facts).selectExpr(*FACT_COLUMNS, "version AS staged_row")

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.storage.warehouse import Draft, Snapshot, Warehouse
+from starmart.storage.warehouse import ConcurrentChangeError, Draft, Snapshot, Warehouse
 
 # For state that the calendar bounds. Every partition costs files in every batch, whether or not it has rows.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -65,7 +65,17 @@ class Feed:
             return
         self.apply(draft, batch)
         draft.marks[batch_mark] = number
-        draft.publish()
+        _publish_beside_others(draft, warehouse)
+
+
+def _publish_beside_others(draft: Draft, warehouse: Warehouse) -> None:
+    """Feeds that keep different tables may share a warehouse: whichever comes second goes on top of the first."""
+    while True:
+        try:
+            draft.publish()
+            return
+        except ConcurrentChangeError:
+            draft = draft.rebased(warehouse.snapshot())
 
 
 @contextmanager

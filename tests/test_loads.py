@@ -5,10 +5,11 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import jobs
+from starmart.plans import commands, jobs
 from starmart.plans.appends import append_checked
 from starmart.plans.increments import load_increment
 from starmart.plans.intake import Intake, RefusedExportError
@@ -17,9 +18,21 @@ from starmart.plans.refresh import IntegrityError, full_refresh, require_integri
 from starmart.plans.restatements import merge_changed_values, restatement
 from starmart.plans.staging import quarantine_of
 from starmart.plans.upserts import upsert
-from starmart.schemas import CUSTOMERS, FACT_COLUMNS, FACTS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
+from starmart.quality.jobs import unpack_reject_records, write_reject_report
+from starmart.schemas import (
+    CUSTOMERS,
+    FACT_COLUMNS,
+    FACTS,
+    HEADERS,
+    PRODUCTS,
+    REJECTS,
+    STAGED,
+    TEXT_EXPORT,
+    WORKBOOK_EXPORT,
+)
+from starmart.storage.warehouse import Warehouse
 from tests.awkward_rows import CSV_RECORD
-from tests.support import HEADER, fact, frame, sheet_line, staged_fact, text_line, tuples
+from tests.support import HEADER, arrow_table, fact, frame, sheet_line, staged_fact, text_line, tuples, write_tables
 
 LOADED_AT = datetime(2020, 1, 1)
 QUARANTINE = quarantine_of(FACTS)
@@ -95,10 +108,11 @@ def test_a_fatal_fault_refuses_the_whole_export(spark, warehouse):
     assert not warehouse.snapshot().tables
 
 
-def test_without_rejects_the_report_is_a_header_only(spark, warehouse):
-    full_refresh(frame(spark, TEXT_EXPORT, [text_line(0)]), warehouse)
+def test_without_rejects_the_report_is_empty_and_its_csv_a_header_only(spark, tmp_path, warehouse):
+    assert full_refresh(frame(spark, TEXT_EXPORT, [text_line(0)]), warehouse).tables.read(REJECTS).count() == 0
+    write_reject_report(spark, write_tables(tmp_path, {TEXT_EXPORT: [text_line(0)]}), warehouse.root)
     (part,) = Path(warehouse.root, REJECTS).glob("*/part-*.csv")
-    assert list(csv.reader(part.read_text().splitlines())) == [["row_idx", "error_text", "row_data"]]
+    assert list(csv.reader(part.read_text().splitlines())) == [["row_idx", "error_text", "row_data", "raw_data"]]
     assert warehouse.read(REJECTS).count() == 0
 
 
@@ -152,7 +166,7 @@ def test_merging_a_batch_again_changes_nothing(spark, live, as_if_large):
             merged = upsert(draft, FACTS, frame(spark, STAGED[FACTS], rows))
         assert [action for _, action in tuples(merged, "transaction_id", "action")] == expected
         assert tuples(live.read(FACTS))[2] == tuple(fact(3, customer_id=None).values())
-    assert set(tuples(live.read(QUARANTINE), "staged_row", "outcome")) == {(3, "capacity")}
+    assert tuples(live.read(QUARANTINE), "staged_row", "outcome") == [(3, "capacity")]
     assert all(live.snapshot().table(FACTS).folders.values())
 
 
@@ -184,3 +198,62 @@ def test_recovered_lines_leave_the_report_and_can_be_loaded(spark, warehouse):
     added = load_increment(recovered, warehouse).facts
     assert tuples(added, "transaction_id", "total_amount") == [("TXN_1", Decimal("1.01"))]
     assert tuples(warehouse.read(REJECTS)) == rejects[1:]
+
+
+def test_the_rejects_of_a_text_export_can_be_unpacked_and_recovered(spark, warehouse):
+    lacking = text_line(1, country="N/A", customer_id=" c1 ", stock_code="p1", quantity="2.0")
+    full_refresh(frame(spark, TEXT_EXPORT, [text_line(0), lacking, text_line(2, unit_price="5d")]), warehouse)
+    unpacked = tuples(unpack_reject_records(spark, warehouse.root), "row_idx", "invoice_date", "unit_price", "country")
+    assert unpacked == [(1, datetime(2024, 3, 4, 5, 6), 1.5, None), (2, datetime(2024, 3, 4, 5, 6), None, "Norland")]
+    recovered = jobs.recover_rejected_lines(spark, warehouse.root)
+    assert tuples(recovered, "row_idx", "customer_id", "stock_code", "country") == [(1, "C1", "P1", "Norland")]
+
+
+def test_rejects_of_another_export_get_row_indexes_of_their_own(spark, export, warehouse):
+    full_refresh(export, warehouse)
+    load_increment(frame(spark, TEXT_EXPORT, [text_line(n, quantity="0") for n in (0, 1)]), warehouse)
+    assert tuples(warehouse.read(REJECTS), "row_idx", "source_row_idx") == [(1, None), (2, 0), (3, 1)]
+
+
+def test_a_one_row_batch_rewrites_one_file_and_stores_no_report_column(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a 100% odd name"))
+    before = set(warehouse.publish(FACTS, frame(spark, FACTS, list(map(fact, range(40)))).repartition(4)).inputFiles())
+    with warehouse.change() as draft:
+        upsert(draft, FACTS, frame(spark, STAGED[FACTS], [staged_fact(1, 7, 5.0)]))
+    after = set(warehouse.read(FACTS).inputFiles())
+    assert len(before - after) == 1 and len(before & after) == 3
+    assert {tuple(pq.read_schema(path).names) for path in tmp_path.rglob(f"{FACTS}/*/part-*")} == {FACT_COLUMNS}
+    assert tuples(warehouse.read(FACTS), "total_amount") == [(3,)] * 39 + [(5,)]
+
+
+def test_one_named_file_is_loaded_in_its_own_order(spark, tmp_path, warehouse):
+    (tmp_path / "other.csv").write_text(f"{HEADER}\n{CSV_RECORD}\n")
+    (tmp_path / "day [1].txt").write_text(f'{HEADER}\n1,P1,7" frame,0,4.3.2024,1,,X\n\n2,P1,"a\nb",2,4.3.2024,1.5,,X')
+    sheet = arrow_table(WORKBOOK_EXPORT, [sheet_line(0, quantity=0.0), sheet_line(0)])
+    pq.write_table(sheet.drop_columns("row_idx").rename_columns(HEADERS), tmp_path / "sheet.parquet")
+    for name in ("day [1].txt", "sheet.parquet"):
+        records = commands.load_file(spark, str(tmp_path / name), warehouse.root, date_forms="D.M.YYYY")
+        assert tuples(records) == [(0, None, None), (1, "TXN_0", 3)]
+        assert warehouse.read(FACTS).first().transaction_date.month == 3
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        commands.load_file(spark, str(tmp_path / "absent.csv"), warehouse.root)
+
+
+def test_one_unreadable_date_stops_its_file_or_on_request_the_run(spark, tmp_path, warehouse):
+    dates = {
+        "good.csv": ["3/4/2024 5:06:07", " 2024-03-05T01:02:03", "3/6/2024", "2024-03-07", "N/A", "soon,surplus"],
+        "stopped.csv": ["3/4/2024 5:06", "2/30/2024", " ", "2024-3-7", "3/4/2024 5:06:60"],
+        "empty.csv": [],
+    }
+    for name, cells in dates.items():
+        (tmp_path / name).write_text("\n".join([HEADER, *(f"1,P1,Mug,2,{cell},1.5,,Norland" for cell in cells)]))
+    with pytest.raises(RefusedExportError, match="Record 2 of stopped.csv has the date '2/30/2024'"):
+        jobs.strict_date_load(spark, str(tmp_path), warehouse.root, fail_on_bad_date=True)
+    assert not warehouse.snapshot().tables
+    assert tuples(jobs.strict_date_load(spark, str(tmp_path), warehouse.root)) == [
+        ("empty.csv", 0, 0, False, 0, None),
+        ("good.csv", 6, 0, False, 4, datetime(2024, 3, 7)),
+        ("stopped.csv", 5, 4, True, 0, None),
+    ]
+    assert tuples(warehouse.read("stopped_files")) == [("stopped.csv", 4, 2, "2/30/2024")]
+    assert tuples(warehouse.read(REJECTS), "file_name", "position") == [("good.csv", 5), ("good.csv", 6)]

@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart.plans.equivalent_sql import WITH_MERGED_TRANSACTIONS
+from starmart.plans.increments import load_increment
+from starmart.plans.refresh import full_refresh
 from starmart.plans.staging import quarantine_of
-from starmart.schemas import CUSTOMERS, FACTS, LINE_COLUMNS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
+from starmart.reports import jobs as reports
+from starmart.schemas import CUSTOMERS, FACTS, LINE_COLUMNS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from starmart.sources.tables import stream_table
 from starmart.storage.warehouse import Draft
 from starmart.streaming import equivalent_sql, feeds, jobs
-from starmart.streaming.sink import LARGE_STATE
-from tests.support import arrow_table, assert_same_table, run_sql, text_line, tuples
+from starmart.streaming.sink import LARGE_STATE, Feed
+from tests.support import arrow_table, assert_same_table, fact, frame, run_sql, sheet_line, text_line, tuples
 
 
 @pytest.fixture
@@ -107,3 +110,39 @@ def test_a_running_feed_raises_an_alert_and_later_lines_withdraw_it(spark, tmp_p
     state = feeds.daily_quality(stream_table(spark, str(tmp_path), TEXT_EXPORT, files_per_batch=1)).catch_up(warehouse)
     assert state.version == 3
     assert tuples(state.read(feeds.DAILY_QUALITY), "lines", "rejected", "alert") == [(40, 2, False)]
+
+
+def test_summaries_follow_what_loads_publish(spark, tmp_path, warehouse):
+    exports = [[text_line(0), text_line(1, quantity="0")], [text_line(0, customer_id="C2")], [text_line(0, quantity="5")]]
+    for load, lines in zip((full_refresh, load_increment, full_refresh), exports, strict=True):
+        load(frame(spark, TEXT_EXPORT, lines), warehouse)
+        figures = jobs.stream_load_metrics(spark, warehouse.root, str(tmp_path / "summaries"))
+        assert tuples(figures) == tuples(reports.warehouse_metrics(spark, warehouse.root), *figures.columns)
+        listed = jobs.stream_top_customers(spark, warehouse.root, str(tmp_path / "summaries"))
+        assert tuples(listed.drop("rank")) == tuples(reports.top_customers(spark, warehouse.root))
+
+
+def test_a_batch_writes_only_its_customers_and_a_refund_lets_an_earlier_one_back_in(spark, tmp_path, warehouse):
+    customers = frame(spark, CUSTOMERS, [{"customer_id": f"C{n}"} for n in range(5)])
+    batches = [[fact(n, f"{n}.00", customer_id=f"C{n}") for n in range(5)], [fact(5, "9.00")], [fact(6, "-9.00")]]
+    for number, (rows, expected) in enumerate(zip(batches, [["C4", "C3"], ["C1", "C4"], ["C4", "C3"]], strict=True)):
+        deliver(tmp_path, FACTS, number, arrow_table(FACTS, rows))
+        state = feeds.top_customers(customers, k=2).feed(spark, str(tmp_path)).catch_up(warehouse)
+        assert [key for _, key in tuples(state.read(feeds.TOP_CUSTOMERS), "rank", "customer_id")] == expected
+        assert state.read(feeds.CUSTOMER_SPEND).count() == 5 + number
+
+
+def test_a_new_product_does_not_rewrite_the_dimension(spark, tmp_path, warehouse):
+    for number, lines in enumerate([[sheet_line(0)], [sheet_line(1, description="later"), sheet_line(2, stock_code="P2")]]):
+        deliver(tmp_path, WORKBOOK_EXPORT, number, arrow_table(WORKBOOK_EXPORT, lines))
+        products = jobs.stream_dim_products(spark, str(tmp_path), warehouse.root)
+    assert tuples(products) == [("P1", "Mug", 0), ("P2", "Mug", 2)]
+    assert set(warehouse.snapshot(1).read(PRODUCTS).inputFiles()) < set(products.inputFiles())
+
+
+def test_a_feed_publishes_on_top_of_a_change_to_another_table(spark, small_dir, warehouse):
+    def apply(draft, batch):
+        warehouse.publish("theirs", spark.range(1))
+        draft.replace("ours", batch)
+
+    assert Feed("ours", stream_table(spark, small_dir, FACTS), apply).catch_up(warehouse).tables.keys() == {"ours", "theirs"}
