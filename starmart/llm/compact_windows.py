@@ -58,9 +58,9 @@ def confirmed_passages(
     if len(equal) < len(passages):
         order = np.argsort(source, kind="stable")
         shared, places = find(source[order], own)
-        closing = np.searchsorted(shared, shared + length - 1)
-        opening = np.flatnonzero((closing < len(shared)) & ~np.isin(shared, equal, kind="table"))
-        ends = np.array([opening, closing[opening]])
+        others = np.delete(np.arange(len(passages)), equal)
+        ends = np.array([np.searchsorted(shared, others, "right") - 1, np.searchsorted(shared, others + length - 1)])
+        ends = ends[:, (ends[0] >= 0) & (ends[1] < len(shared))]
         here, there, longest = shared[ends], order[places][ends], int(length / threshold)
         is_plausible = (
             (ends[1] - ends[0] + 1 >= threshold * (here[1] - here[0] + 1))
