@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.rows import where_computed
 
+FILTER_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one or few rows per key. Null is a key like any other.
@@ -30,5 +32,15 @@ def with_presence(rows: DataFrame, table: DataFrame, keys: str | Sequence[str],
     return found.withColumn(flag, F.isnotnull(flag))
 
 
+def prefiltered(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in the table, and few others, so that a join need not shuffle the rest.
+
+    What is broadcast is a bitmap of the keys' hashes, which has at most `FILTER_WORDS` rows for any table.
+    """
+    word, bit = f"pmod(xxhash64({key}), {FILTER_WORDS})", f"shiftleft(1L, hash({key}))"
+    bitmap = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} != 0"), "left_semi")
+
+
 def _as_list(keys: str | Sequence[str]) -> Sequence[str]:
     return [keys] if isinstance(keys, str) else keys
