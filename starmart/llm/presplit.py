@@ -41,8 +41,8 @@ class WordSplitter:
         self.spellings = [spelled.get(chr(code)) for code in range(ord(ALPHABETIC[-1]) + 1)]
         self.plain_pattern = f"^ ?[{letters}]+$"
 
-        probe = PROBE + letters
-        if "".join(self.spell(cut_into_chunks(pa.array([probe, " " + letters]))[0])) != self._split(f"{probe} {letters}"):
+        probe = f"{letters} {PROBE}{letters} {letters}"
+        if not letters or "".join(self.spell(cut_into_chunks(pa.array([probe]))[0])) != self._split(probe):
             raise ValueError("The pre-tokenizer has to keep runs of letters whole and apart from punctuation.")
 
     def spell(self, chunks: pa.Array) -> list[str]:

@@ -47,8 +47,8 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """One row per text: the number of its words on a log scale, then three poolings for each kind of slot.
 
-    They are the mean vector; the length of the mean index vector, which tells how much a text repeats itself;
-    and the mean product of neighbouring vectors. A text without words is all zeros.
+    They are the direction of the mean vector; the length of the mean index vector, which tells how much a text
+    repeats itself; and the mean product of neighbouring vectors. A text without words is all zeros.
     """
     words = Words.of(texts)
     features = np.zeros((2, len(texts), 2 * DIMENSIONS + 2), np.float32)
@@ -58,6 +58,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
             row[:-2], row[-1] = np.ones(len(own), np.float32) @ read, np.vdot(read[1:], read[:-1])
     features /= np.maximum(words.counts, 1)[:, None]
     features[..., -2] = np.linalg.norm(features[..., :DIMENSIONS], axis=-1)
+    features[..., :-2] /= np.maximum(features[..., -2:-1], 1e-3)
     return np.column_stack([np.log1p(words.counts, dtype=np.float32), *features])
 
 
