@@ -14,7 +14,7 @@ TEXTS = {
     11: prose(12, 30) + [word.replace("k", "K") for word in PASSAGE] + prose(13, 30),
     12: prose(14, 30) + edited(PASSAGE, 25, 72) + prose(15, 30),
     13: prose(16, 30) + PASSAGE[:49] + prose(17, 30),
-    14: prose(18, 30) + PASSAGE[20:70] + prose(19, 30),
+    14: prose(18, 30) + PASSAGE[20:70] + prose(29, 30),
     15: prose(20, 60) * 3,
     # Earlier documents hold every shingle of a passage, but none of them holds the passage.
     20: FRAGMENTED[:30] + prose(21, 80) + FRAGMENTED[20:],
@@ -59,7 +59,7 @@ def test_intervals_count_where_enough_of_them_meet():
 def test_exact_and_near_repeats_go_and_the_words_around_them_stay(kept):
     assert kept[11] == prose(12, 30) + prose(13, 30)
     assert kept[12] == prose(14, 30) + prose(15, 30)
-    assert kept[14] == prose(18, 30) + prose(19, 30)
+    assert kept[14] == prose(18, 30) + prose(29, 30)
     assert (kept[24], kept[31], kept[41]) == (prose(26, 10), prose(27, 5), prose(28, 5))
     assert all(kept[doc_id] == prose(doc_id, 20) for doc_id in range(100, 160))
 
