@@ -34,6 +34,34 @@ def pair_counts(items: DataFrame, min_together: int, large_basket: int = LARGE_B
     return candidates.where(F.col("together") >= min_together)
 
 
+def contending_partners(items: DataFrame, min_together: int, k: int, large_basket: int = LARGE_BASKET) -> DataFrame:
+    """Pairs of `item` and `partner` whose first `k` by falling `together`, then partner, are each item's true ones.
+
+    Items that lie in the same large baskets form a class, and those baskets are counted for classes alone. A
+    partner that an item meets in no small basket can only lead if it is among the first `k + 1` for the class.
+    """
+    large, large_count = _large_baskets(items, large_basket)
+    met = _small_meetings(items, large).groupBy("item", "partner").agg(F.count("*").alias("together"))
+    if not large_count:
+        return both_ways(met.where(F.col("together") >= min_together))
+
+    members = lookup(items, large, "basket", "left_semi")
+    classes = checkpointed(_classes(members))
+    leaders = classes.where("item = class")
+    class_items = checkpointed(lookup(members, leaders, "item", "left_semi"))
+    exact = _with_large_baskets_counted(met.where(F.col("together") + large_count >= min_together), classes, class_items)
+
+    able = leaders.where(F.col("n_baskets") >= min_together)
+    between = pair_counts(checkpointed(lookup(class_items, able, "item", "left_semi")), min_together, large_basket)
+    related = both_ways(between).union(able.select("item", "class", "n_baskets")).toDF("class", "other", "together")
+    lowest = top_per_group(classes, ["class"], ["item"], k + 1).selectExpr("class AS other", "item AS partner")
+    best = top_per_group(lookup(related, lowest, "other"), ["class"], [F.desc("together"), "partner"], k + 1)
+    by_class = lookup(classes, best, "class").where("item != partner").select(*exact.columns)
+
+    contenders = both_ways(exact).union(by_class).where(F.col("together") >= min_together)
+    return contenders.groupBy("item", "partner").agg(F.max("together").alias("together"))
+
+
 def partner_counts(items: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each `item` that shares a basket with others, and how many distinct `partners` it has."""
     large, _ = _large_baskets(items, large_basket)
@@ -65,12 +93,39 @@ def _largest_baskets(members: DataFrame, k: int) -> DataFrame:
 
 
 def _meetings(items: DataFrame, passed_over: DataFrame, large: DataFrame, piece_size: int) -> DataFrame:
-    """A row for each `item` and `partner` in a basket that the item does not pass over."""
-    cut = lookup(items, large, "basket", "left").withColumn("pieces", F.expr(f"coalesce(size div {piece_size}, 0) + 1"))
+    """The `_small_meetings`, and each `item` with each `partner` in a large basket that it does not pass over."""
+    cut = lookup(items, large, "basket").withColumn("pieces", F.expr(f"size div {piece_size} + 1"))
     partners = cut.selectExpr("basket", "pmod(xxhash64(item), pieces) AS piece", "item AS partner")
     readers = cut.join(passed_over.select("basket", "item"), ["basket", "item"], "left_anti")
-    spread = readers.selectExpr("basket", "explode(sequence(0, pieces - 1)) AS piece", "item", "pieces > 1 AS is_large")
-    return spread.join(partners.hint("merge"), ["basket", "piece"]).select("item", "partner", "is_large")
+    spread = readers.selectExpr("basket", "explode(sequence(0, pieces - 1)) AS piece", "item")
+    in_large = spread.join(partners.hint("merge"), ["basket", "piece"]).selectExpr("item", "partner", "true AS is_large")
+    return stacked([_small_meetings(items, large), in_large.limit(0) if large.isEmpty() else in_large])
+
+
+def _small_meetings(items: DataFrame, large: DataFrame) -> DataFrame:
+    """Each `item` with each higher `partner` in a basket that is not large, and so can be held in one row."""
+    baskets = lookup(items, large, "basket", "left_anti").groupBy("basket")
+    placed = baskets.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", F.posexplode("items"))
+    return placed.selectExpr("col AS item", "explode(slice(items, pos + 2, size(items))) AS partner")
+
+
+def _classes(members: DataFrame) -> DataFrame:
+    """Each `item` of a large basket with its `class`, the lowest item that is in the same `n_baskets` large ones."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
+    signed = members.groupBy("item").agg(F.count("*").alias("n_baskets"), F.struct(*digests).alias("digest"))
+    return lookup(signed, signed.groupBy("digest").agg(F.min("item").alias("class")), "digest", "left").drop("digest")
+
+
+def _with_large_baskets_counted(pairs: DataFrame, classes: DataFrame, class_items: DataFrame) -> DataFrame:
+    """Add to `together` the large baskets of both, by looking up those of the class that has fewer."""
+    ranked = classes.select("item", F.struct("n_baskets", "class").alias("own"))
+    both = lookup(lookup(pairs, ranked, "item", "left"), ranked.toDF("partner", "other"), "partner", "left")
+    ends = "IF(own IS NULL OR other IS NULL, NULL, array(least(own, other).class, greatest(own, other).class))"
+    keyed = checkpointed(both.selectExpr("item", "partner", "together", f"{ends} AS ends"))
+    asked = lookup(keyed.selectExpr("ends", "ends[0] AS item").dropna().distinct(), class_items, "item", "left")
+    found = lookup(asked.withColumn("item", F.expr("ends[1]")), class_items, ["basket", "item"], "left_semi")
+    counted = lookup(keyed, found.groupBy("ends").count(), "ends", "left")
+    return counted.selectExpr("item", "partner", "together + coalesce(count, 0) AS together")
 
 
 def _with_shared(pairs: DataFrame, baskets: DataFrame, members: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.cooccurrence import both_ways, pair_counts
+from starmart.operators.cooccurrence import LARGE_BASKET, contending_partners, pair_counts
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stacked, top_per_group
 from starmart.storage.scratch import checkpointed, scratch_space
 
 
-def strongest_partners(items: DataFrame, min_together: int, k: int) -> DataFrame:
+def strongest_partners(items: DataFrame, min_together: int, k: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each `item` with the `k` partners it shares most baskets with, their `rank`, `together` and `confidence`."""
-    best = top_per_group(both_ways(pair_counts(items, min_together)), ["item"], [F.desc("together"), "partner"], k)
+    contenders = contending_partners(items, min_together, k, large_basket)
+    best = top_per_group(contenders, ["item"], [F.desc("together"), "partner"], k)
     counted = lookup(best, basket_counts(items), "item")
     return counted.withColumn("confidence", F.expr("together / baskets")).drop("baskets")
 

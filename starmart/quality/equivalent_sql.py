@@ -160,7 +160,11 @@ LATE_LINE_PROFILE = f"""{WITH_JUDGED_WORKBOOK}
     SELECT days_late, count(*) AS lines, {money("sum(total_amount)")} AS revenue,
            100 * sum(lines) OVER (ORDER BY days_late) / sum(lines) OVER () AS settled_pct
     FROM (
-        SELECT *, (max(invoice_date::DATE) OVER (ORDER BY row_idx) - invoice_date::DATE)::INT AS days_late FROM accepted
+        SELECT *, greatest(clock - invoice_date::DATE, 0)::INT AS days_late
+        FROM accepted LEFT JOIN (
+            SELECT line_number // 100 + 1 AS block, quantile_disc(invoice_date::DATE, 0.5) AS clock
+            FROM accepted GROUP BY block
+        ) ON block = line_number // 100
     )
     GROUP BY days_late
 """

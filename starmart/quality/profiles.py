@@ -7,8 +7,9 @@ from starmart.functions.dates import day_of, month_label, month_start
 from starmart.functions.numbers import percent, revenue_sum
 from starmart.functions.text import trimmed, unless_missing
 from starmart.operators.joins import lookup
+from starmart.operators.numbering import with_numbers
 from starmart.operators.rows import stacked
-from starmart.operators.running import row_number, running_max, running_min, with_running
+from starmart.operators.running import row_number, running_min, with_running
 from starmart.quality.gate import gate, gate_counts, line_faults
 from starmart.schemas import DIMENSIONS, LINE_COLUMNS
 from starmart.storage.scratch import checkpointed, scratch_table
@@ -60,14 +61,17 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return copies.where("copy_no > 1").select("row_idx", *measures)
 
 
-def lateness(accepted: DataFrame) -> DataFrame:
-    """Lines and revenue by the days that a line's date is behind the latest one exported before it.
+def lateness(accepted: DataFrame, block_lines: int = 100) -> DataFrame:
+    """Lines and revenue by the days that a line's date is behind the export's clock.
 
-    `settled_pct` is the share of all lines that were at most that late.
+    The clock is the median date of the block of lines before the line's own, so that a wrong date does not
+    move it. `settled_pct` is the share of all lines that were at most that late.
     """
-    dated = accepted.select("row_idx", day_of("transaction_date").alias("day"), "total_amount")
-    ordered = with_running(checkpointed(dated), [], ["row_idx"], {"latest_day": running_max("day")})
-    delays = ordered.groupBy(F.datediff("latest_day", "day").alias("days_late")).agg(
+    dated = checkpointed(accepted.select("row_idx", day_of("transaction_date").alias("day"), "total_amount"))
+    blocks = with_numbers(dated, ["row_idx"], "number").withColumn("block", F.expr(f"number DIV {block_lines}"))
+    median = F.expr("get(sort_array(collect_list(day)), int((count(*) - 1) DIV 2)) AS clock")
+    clocked = blocks.join(blocks.groupBy(F.expr("block + 1 AS block")).agg(median), "block", "left")
+    delays = clocked.groupBy(F.expr("greatest(datediff(clock, day), 0) AS days_late")).agg(
         F.count("*").alias("lines"), revenue_sum("total_amount").alias("revenue")
     )
     so_far, overall = (F.sum("lines").over(window) for window in (Window.orderBy("days_late"), Window.partitionBy()))

@@ -7,14 +7,13 @@ from starmart.functions.numbers import revenue_sum
 from starmart.reports.customers import is_registered
 from starmart.reports.revenue import per_month, with_month_labels
 
+# The steps that a registered customer can make from one month to the next.
 CUSTOMER_EFFECTS = {
-    "prev_revenue": "past.revenue",
     "new_customers": "IF(now.is_first, now.revenue, NULL)",
     "returning_customers": "IF(past IS NULL AND NOT now.is_first, now.revenue, NULL)",
     "growing_customers": "greatest(now.revenue - past.revenue, 0)",
     "shrinking_customers": "least(now.revenue - past.revenue, 0)",
     "lapsed_customers": "IF(now IS NULL, -past.revenue, NULL)",
-    "revenue": "now.revenue",
 }
 
 
@@ -22,17 +21,20 @@ def price_volume_bridge(facts: DataFrame) -> DataFrame:
     """From the sales of a month a year before to its own, for the months that have both.
 
     For products sold in both, the volume effect is the change in units at the old mean price, and the
-    price effect is the rest. Products sold in only one of the two are gained or lost.
+    price effect is the rest. Products sold in only one of the two are gained or lost. Where returns
+    leave no units above zero in a month, there is no mean price, and the change counts as `returned_products`.
     """
     sums = [F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")]
-    pairs = _now_and_past(per_month(facts.where("quantity > 0"), ["stock_code"], *sums), "stock_code", 12)
-    at_old_price = "now.units * (double(past.revenue) / past.units)"
+    pairs = _now_and_past(per_month(facts, ["stock_code"], *sums), "stock_code", 12)
+    has_prices = "now.units > 0 AND past.units > 0"
+    at_old_price = f"IF({has_prices}, now.units * try_divide(double(past.revenue), past.units), NULL)"
     months = pairs.groupBy("month").agg(
         revenue_sum("past.revenue").alias("revenue_year_before"),
         F.expr(f"coalesce(sum(now.revenue - {at_old_price}), 0) AS price_effect"),
         F.expr(f"coalesce(sum({at_old_price} - past.revenue), 0) AS volume_effect"),
         revenue_sum(F.expr("IF(past IS NULL, now.revenue, NULL)")).alias("gained_products"),
         revenue_sum(F.expr("IF(now IS NULL, -past.revenue, NULL)")).alias("lost_products"),
+        revenue_sum(F.expr(f"IF({has_prices}, NULL, now.revenue - past.revenue)")).alias("returned_products"),
         revenue_sum("now.revenue").alias("revenue"),
         F.expr("count(now) > 0 AND count(past) > 0 AS has_both"),
     )
@@ -40,11 +42,21 @@ def price_volume_bridge(facts: DataFrame) -> DataFrame:
 
 
 def customer_bridge(facts: DataFrame) -> DataFrame:
-    """From the registered customers' revenue of one calendar month to that of the next, by what each did."""
-    spend = per_month(facts.where(is_registered()), ["customer_id"], F.sum("total_amount").alias("revenue"))
+    """From the revenue of one calendar month to that of the next, by what each customer did.
+
+    Guests and sales without a customer cannot be followed, so their change is the one step `anonymous_sales`.
+    """
+    spend = per_month(facts, ["customer_id"], F.sum("total_amount").alias("revenue"))
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     pairs = _now_and_past(spend.withColumn("is_first", F.col("month") == first_month), "customer_id", 1)
-    effects = [revenue_sum(F.expr(amount)).alias(name) for name, amount in CUSTOMER_EFFECTS.items()]
+    change = F.expr("coalesce(now.revenue, 0) - coalesce(past.revenue, 0)")
+    amounts = {
+        "prev_revenue": "past.revenue",
+        **{name: F.when(is_registered(), F.expr(amount)) for name, amount in CUSTOMER_EFFECTS.items()},
+        "anonymous_sales": F.when(is_registered(), None).otherwise(change),
+        "revenue": "now.revenue",
+    }
+    effects = [revenue_sum(amount).alias(name) for name, amount in amounts.items()]
     # The last month here is the one after the latest sale, in which everybody would seem to have lapsed.
     has_passed = F.lead("month").over(Window.orderBy("month")).isNotNull()
     months = pairs.groupBy("month").agg(*effects).withColumn("has_passed", has_passed)

@@ -10,13 +10,13 @@ from starmart.functions.records import json_ready
 from starmart.operators.rows import stacked
 from starmart.quality.rejects import error_counts
 from starmart.reports.customers import top_customers
-from starmart.reports.metrics import warehouse_totals
+from starmart.reports.metrics import headline_figures, metric_cards, warehouse_totals
 from starmart.reports.products import top_products
 from starmart.reports.revenue import monthly_revenue
 from starmart.schemas import CUSTOMERS, FACTS, PRODUCTS, REVENUE
 from starmart.session import side_by_side
 from starmart.sources.tables import read_rejects_if_any
-from starmart.storage.warehouse import Snapshot, Warehouse
+from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
 # For each view, the column that names an item and the column with its amount.
 CHART_COLUMNS = {
@@ -40,8 +40,9 @@ def publish_views(tables: Snapshot, target: Warehouse) -> dict[str, DataFrame]:
         "totals": warehouse_totals(tables),
     }
     with target.change() as draft:
-        writes = [partial(draft.replace, f"dashboard_{name}", json_ready(rows), "json") for name, rows in views.items()]
-        return dict(zip(views, side_by_side(tables.spark, *writes), strict=True))
+        written = _write_views(draft, views)
+        sums = written["totals"]
+        return written | _write_views(draft, {"figures": headline_figures(sums), "cards": metric_cards(sums)})
 
 
 def chart_items(views: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,3 +54,8 @@ def chart_items(views: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, (item, amount) in CHART_COLUMNS.items()
     )
+
+
+def _write_views(draft: Draft, views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    writes = [partial(draft.replace, f"dashboard_{name}", json_ready(rows), "json") for name, rows in views.items()]
+    return dict(zip(views, side_by_side(draft.spark, *writes), strict=True))

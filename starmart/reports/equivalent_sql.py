@@ -150,19 +150,21 @@ REVENUE_RECONCILIATION = f"""
 PRICE_VOLUME_BRIDGE = f"""
     WITH sold AS (
         SELECT stock_code, date_trunc('month', transaction_date) AS start, sum(quantity) AS units, {SPENT} AS amount
-        FROM fact_transactions WHERE quantity > 0 GROUP BY ALL
+        FROM fact_transactions GROUP BY ALL
     ),
     pairs AS (
         SELECT coalesce(now.start, past.start + INTERVAL 1 YEAR) AS start, now.units, now.amount,
-               past.units AS past_units, past.amount AS past_amount
+               past.units AS past_units, past.amount AS past_amount, now.units > 0 AND past.units > 0 AS priced
         FROM sold now FULL JOIN sold past
           ON past.stock_code IS NOT DISTINCT FROM now.stock_code AND past.start + INTERVAL 1 YEAR = now.start
     )
     SELECT strftime(start, '%Y-%m') AS month, {money("sum(past_amount)")} AS revenue_year_before,
-           coalesce(sum((amount / units - past_amount / past_units) * units), 0) AS price_effect,
-           coalesce(sum((units - past_units) * (past_amount / past_units)), 0) AS volume_effect,
+           coalesce(sum((amount / units - past_amount / past_units) * units) FILTER (priced), 0) AS price_effect,
+           coalesce(sum((units - past_units) * (past_amount / past_units)) FILTER (priced), 0) AS volume_effect,
            {money("sum(amount) FILTER (past_units IS NULL)")} AS gained_products,
-           {money("-sum(past_amount) FILTER (units IS NULL)")} AS lost_products, {money("sum(amount)")} AS revenue
+           {money("-sum(past_amount) FILTER (units IS NULL)")} AS lost_products,
+           {money("sum(amount - past_amount) FILTER (NOT priced)")} AS returned_products,
+           {money("sum(amount)")} AS revenue
     FROM pairs GROUP BY start HAVING count(units) > 0 AND count(past_units) > 0
 """
 
@@ -170,20 +172,22 @@ CUSTOMER_REVENUE_BRIDGE = f"""
     WITH bought AS (
         SELECT customer_id, date_trunc('month', transaction_date) AS start, {SPENT} AS amount,
                start = min(start) OVER (PARTITION BY customer_id) AS is_first
-        FROM {REGISTERED} GROUP BY 1, 2
+        FROM fact_transactions GROUP BY 1, 2
     ),
     pairs AS (
         SELECT coalesce(now.start, past.start + INTERVAL 1 MONTH) AS start, now.amount, now.is_first,
-               past.amount AS earlier
+               past.amount AS earlier, coalesce(now.customer_id, past.customer_id, 'GUEST_USER') != 'GUEST_USER' AS known
         FROM bought now FULL JOIN bought past
-          ON past.customer_id = now.customer_id AND past.start + INTERVAL 1 MONTH = now.start
+          ON past.customer_id IS NOT DISTINCT FROM now.customer_id AND past.start + INTERVAL 1 MONTH = now.start
     )
     SELECT strftime(start, '%Y-%m') AS month, {money("sum(earlier)")} AS prev_revenue,
-           {money("sum(amount) FILTER (is_first)")} AS new_customers,
-           {money("sum(amount) FILTER (NOT is_first AND earlier IS NULL)")} AS returning_customers,
-           {money("sum(amount - earlier) FILTER (amount > earlier)")} AS growing_customers,
-           {money("sum(amount - earlier) FILTER (amount < earlier)")} AS shrinking_customers,
-           {money("-sum(earlier) FILTER (amount IS NULL)")} AS lapsed_customers, {money("sum(amount)")} AS revenue
+           {money("sum(amount) FILTER (known AND is_first)")} AS new_customers,
+           {money("sum(amount) FILTER (known AND NOT is_first AND earlier IS NULL)")} AS returning_customers,
+           {money("sum(amount - earlier) FILTER (known AND amount > earlier)")} AS growing_customers,
+           {money("sum(amount - earlier) FILTER (known AND amount < earlier)")} AS shrinking_customers,
+           {money("-sum(earlier) FILTER (known AND amount IS NULL)")} AS lapsed_customers,
+           {money("sum(coalesce(amount, 0) - coalesce(earlier, 0)) FILTER (NOT known)")} AS anonymous_sales,
+           {money("sum(amount)")} AS revenue
     FROM pairs WHERE start <= (SELECT max(start) FROM bought) GROUP BY start
 """
 
@@ -383,3 +387,18 @@ MATCH_RETURNS_TO_SALES = f"""
     WHERE r.quantity < 0
     QUALIFY row_number() OVER (PARTITION BY r.row_idx ORDER BY s.invoice_date DESC, s.row_idx DESC) = 1
 """
+
+PUBLISH_API_RESPONSES = f"""
+    WITH figures AS (SELECT COLUMNS(*)::DOUBLE FROM ({WAREHOUSE_METRICS})),
+    months AS (SELECT month, COLUMNS(* EXCLUDE (month))::DOUBLE FROM ({MONTHLY_REVENUE})),
+    customers AS (SELECT customer_id, country, COLUMNS('total_.*')::DOUBLE FROM ({TOP_CUSTOMERS}))
+    SELECT 'metrics' AS document, '' AS item, member, value, NULL::VARCHAR AS country
+    FROM figures UNPIVOT (value FOR member IN (COLUMNS(*)))
+    UNION ALL SELECT 'monthly_revenue', month, member, value, NULL
+    FROM months UNPIVOT INCLUDE NULLS (value FOR member IN (monthly_revenue, prev_month_revenue, growth_pct))
+    UNION ALL SELECT 'top_customers', customer_id, member, value, country
+    FROM customers UNPIVOT (value FOR member IN (total_spent, total_orders))
+    UNION ALL SELECT 'data_quality', '', 'total_bad_records', count(*), NULL FROM bad_records
+    UNION ALL SELECT 'data_quality', error_text, 'error_distribution', count(*), NULL
+    FROM bad_records WHERE error_text IS NOT NULL GROUP BY error_text
+"""

@@ -14,6 +14,7 @@ from starmart.reports import (
     estimates,
     metrics,
     products,
+    responses,
     returns,
     revenue,
 )
@@ -38,6 +39,12 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, target_dir: str | Non
     return dashboard.chart_items(views)
 
 
+def publish_api_responses(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the figures, monthly growth, top customers and data quality as JSON documents, ready to serve."""
+    documents = responses.publish_responses(open_tables(spark, data_dir), target_warehouse(spark, target_dir))
+    return responses.numbers_of(documents)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and the null keys of each star table."""
     tables = open_tables(spark, data_dir)

@@ -16,8 +16,8 @@ from starmart.operators.centrality import basket_pagerank
 from starmart.operators.components import connected_components
 from starmart.operators.cooccurrence import pair_counts, partner_counts
 from starmart.operators.edits import BLOCK, one_edit_pairs
-from starmart.operators.itemsets import frequent_sets
-from starmart.operators.joins import lookup
+from starmart.operators.itemsets import frequent_sets, strongest_partners
+from starmart.operators.joins import lookup, prefiltered
 from starmart.operators.numbering import numbers_from_places, with_numbers, with_places
 from starmart.operators.ranks import distribution, quantile, with_counts_below
 from starmart.operators.rows import first_per_key, last_per_key
@@ -155,6 +155,11 @@ def is_one_edit(one, other):
     return any(longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer)))
 
 
+def test_a_prefilter_keeps_every_match_and_few_others(spark):
+    kept = {row.id for row in prefiltered(spark.range(9000), spark.range(0, 9000, 9), "id").collect()}
+    assert kept >= set(range(0, 9000, 9)) and len(kept) < 1010
+
+
 def test_one_edit_pairs_at_every_place(spark):
     alphabet = "aé\N{TEACUP WITHOUT HANDLE}"
     texts = {"".join(letters) for length in (1, 2, 3) for letters in product(alphabet, repeat=length)}
@@ -187,6 +192,21 @@ def test_a_giant_basket_is_not_expanded_into_pairs(spark):
     assert tuples(partner_counts(items).groupBy("partners").count()) == [(199_999, 200_000)]
 
 
+@pytest.mark.parametrize(("min_together", "large_basket"), [(1, 10), (3, 4), (3, 100)])
+def test_the_strongest_partners_stay_exact_when_items_form_classes(spark, baskets, min_together, large_basket):
+    counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    ranked = sorted((item, -count, partner) for (item, partner), count in counts.items() if count >= min_together)
+    expected = [row for _, rows in groupby(ranked, lambda row: row[0]) for row in list(rows)[:2]]
+    found = strongest_partners(item_table(spark, baskets), min_together, 2, large_basket)
+    assert tuples(found.selectExpr("item", "-together", "partner")) == expected
+
+
+def test_equal_giant_baskets_are_not_expanded_into_pairs(spark):
+    items = spark.range(300_000).selectExpr("id % 3 AS basket", "id DIV 3 AS item")
+    partners = strongest_partners(items, min_together=3, k=2).groupBy("partner", "together").count()
+    assert tuples(partners) == [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
+
+
 def test_frequent_sets_of_every_size(spark, baskets):
     holders = defaultdict(set)
     for n, basket in enumerate(baskets):

@@ -66,11 +66,13 @@ def test_an_absent_reject_report_counts_as_no_rejects(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [jobs.price_volume_bridge, jobs.customer_revenue_bridge])
-def test_the_steps_of_a_bridge_add_up(spark, awkward_dir, job):
+def test_the_steps_of_a_bridge_add_up_to_the_monthly_revenue(spark, awkward_dir, job):
     months = job(spark, awkward_dir).collect()
     assert len(months) >= 12
-    for _, *steps, total in months:
+    revenues = dict(tuples(jobs.monthly_revenue(spark, awkward_dir), "month", "monthly_revenue"))
+    for month, *steps, total in months:
         assert sum(map(float, steps)) == pytest.approx(float(total), abs=0.001)
+        assert total == revenues.get(month, 0)
 
 
 def test_distinct_counts_are_within_five_percent(spark, awkward_dir):
