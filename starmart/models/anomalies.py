@@ -8,7 +8,7 @@ from starmart.operators.joins import lookup
 from starmart.reports.revenue import with_country
 from starmart.storage.scratch import checkpointed
 
-TRAITS = ("value", "lines", "top_quantity", "top_price")
+TRAITS = ("value", "lines", "top_quantity", "top_price", "top_price_ratio")
 # How many invoices' worth of the country's habits go into each customer's, which steadies short histories.
 PRIOR_INVOICES = 5
 # Keeps a customer who always orders the same from being flagged for any small change.
@@ -19,14 +19,18 @@ def score_invoices(facts: DataFrame, customers: DataFrame, review_score: float =
     """Every invoice of every customer with its `score`, the trait that is the `reason`, and `review`.
 
     The score is the largest distance, in standard deviations, between the logarithm of a trait and its
-    mean over the customer's other invoices. `usual` is that mean in the trait's own unit.
+    mean over the customer's other invoices. `usual` is that mean in the trait's own unit. A line's price
+    ratio is its price over the median price of its product.
     """
-    invoices = facts.groupBy("invoice_no", "customer_id").agg(
+    medians = facts.groupBy("stock_code").agg(F.expr("percentile_approx(double(unit_price), 0.5) AS median_price"))
+    priced = lookup(facts, medians, "stock_code", "left")
+    invoices = priced.groupBy("invoice_no", "customer_id").agg(
         F.min("transaction_date").alias("invoice_date"),
         revenue_sum("total_amount").alias("value"),
         F.count("*").alias("lines"),
         F.max("quantity").alias("top_quantity"),
         F.max("unit_price").alias("top_price"),
+        F.expr("coalesce(max(try_divide(unit_price, median_price)), 1) AS top_price_ratio"),
     )
     located = with_country(invoices, customers)
     logarithms = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in TRAITS}

@@ -57,11 +57,17 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = C
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    neighbours: int = 20,
+    min_together: int = 3,
 ) -> DataFrame:
     """Write, for each customer, ten products that they had not bought by the cutoff."""
     facts = read_table(spark, data_dir, FACTS)
-    written = target_warehouse(spark, target_dir).publish("recommendations", recommendations.recommend(facts, cutoff))
+    offers = recommendations.recommend(facts, cutoff, neighbours=neighbours, min_together=min_together)
+    written = target_warehouse(spark, target_dir).publish("recommendations", offers)
     return recommendations.with_later_purchases(written, facts, cutoff)
 
 

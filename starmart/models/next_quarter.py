@@ -1,7 +1,7 @@
 """Whether and how much each customer will buy in the quarter after a cutoff.
 
-The models learn from the past: every customer is described as they stood one to four quarters before the
-cutoff, and labelled with what they did in the quarter that followed. The oldest of these views is in
+The models learn from the past: every customer is described as they stood at the start of each quarter since
+their first purchase, and labelled with what they did in that quarter. Every fourth of these views is in
 the cutoff's own season, which is how the models learn about it.
 """
 
@@ -10,14 +10,13 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, months_after, time_literal
 from starmart.reports.customers import customer_spend, is_registered
 from starmart.storage.scratch import checkpointed
 
-TRAINING_QUARTERS = 4
 FEATURES = (
     "ln(1 + recency)",
     "recency / 365",
@@ -34,12 +33,14 @@ FEATURES = (
 def customer_views(facts: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's `features` at the cutoff and some `quarters_back`, from earlier transactions only.
 
-    A visit is a day with a purchase. `next_visits` counts those in the quarter after an earlier view.
+    A visit is a day with a purchase. `next_visits` counts those in the `next_days` of the view's quarter.
     """
     history = facts.where(is_registered() & (F.col("transaction_date") < time_literal(cutoff)))
     day = day_of("transaction_date").alias("day")
     visits = history.groupBy("customer_id", day).agg(F.sum("total_amount").alias("spent"))
-    seen = visits.withColumn("quarters_back", F.expr(f"explode(sequence(0, {TRAINING_QUARTERS}))"))
+    first_day = F.min("day").over(Window.partitionBy("customer_id"))
+    spanned = visits.withColumn("quarters", F.ceil(F.months_between(F.lit(cutoff), first_day) / 3).cast("int"))
+    seen = spanned.withColumn("quarters_back", F.expr("explode(sequence(0, quarters))"))
     dated = seen.withColumn("today", F.add_months(F.lit(cutoff), F.col("quarters_back") * -3))
     views = (
         dated.withColumn("age", F.datediff("today", "day"))
@@ -52,21 +53,23 @@ def customer_views(facts: DataFrame, cutoff: date) -> DataFrame:
             F.expr("count_if(age BETWEEN 1 AND 365) AS visits_last_year"),
             F.expr("double(greatest(avg(spent) FILTER (WHERE age > 0), 0)) AS spend_per_visit"),
             F.expr("count_if(age <= 0 AND day < add_months(today, 3)) AS next_visits"),
+            F.expr("max(datediff(add_months(today, 3), today)) AS next_days"),
         )
         .where("visits > 0")
     )
     features = array_to_vector(F.array(*map(F.expr, FEATURES))).alias("features")
-    return checkpointed(views.select("customer_id", "quarters_back", "spend_per_visit", "next_visits", features))
+    columns = ("customer_id", "quarters_back", "spend_per_visit", "next_visits", "next_days")
+    return checkpointed(views.select(*columns, features))
 
 
 def fit_return_model(views: DataFrame) -> PipelineModel | None:
     """A logistic regression of whether a customer comes back; None without a quarter to learn from."""
-    return _fit(views, "binomial", "double(next_visits > 0)")
+    return _fit(views, "double(next_visits > 0)")
 
 
 def fit_visit_model(views: DataFrame) -> PipelineModel | None:
-    """A Poisson regression of the number of visits; None without a quarter to learn from."""
-    return _fit(views, "poisson", "double(next_visits)")
+    """A logistic regression of the share of days with a visit; None without a quarter to learn from."""
+    return _fit(views, "next_visits / next_days")
 
 
 def return_probabilities(model: PipelineModel | None, views: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def spend_forecasts(model: PipelineModel | None, views: DataFrame) -> DataFrame:
     Spend itself is not regressed, because a single wholesale account would then decide the fit.
     """
     visits = _predict(model, views, default=1.0)
-    return visits.selectExpr("customer_id", "least(prediction, 92) * spend_per_visit AS predicted_spend")
+    return visits.selectExpr("customer_id", "prediction * next_days * spend_per_visit AS predicted_spend")
 
 
 def with_outcome(predictions: DataFrame, facts: DataFrame, cutoff: date) -> DataFrame:
@@ -92,11 +95,11 @@ def with_outcome(predictions: DataFrame, facts: DataFrame, cutoff: date) -> Data
     )
 
 
-def _fit(views: DataFrame, family: str, label: str) -> PipelineModel | None:
+def _fit(views: DataFrame, label: str) -> PipelineModel | None:
     examples = views.where("quarters_back > 0").select("features", F.expr(label).alias("label"))
     if examples.isEmpty():
         return None
-    return PipelineModel([GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-4).fit(examples)])
+    return PipelineModel([GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)])
 
 
 def _predict(model: PipelineModel | None, views: DataFrame, default: float) -> DataFrame:

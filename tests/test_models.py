@@ -142,3 +142,13 @@ def test_an_invoice_is_unusual_for_its_own_customer_only(spark):
     (flagged,) = scored.where("review").collect()
     assert flagged.invoice_no == "600" and flagged.reason in ("value", "top_quantity") and flagged.usual < 10
     assert scored.where("score >= 0").count() == len(orders)
+
+
+def test_invoices_with_a_price_fifty_times_the_usual_one_deserve_a_review(spark, medium_dir):
+    overpriced = """
+        SELECT invoice_no FROM fact_transactions WHERE stock_code IS NOT NULL
+        QUALIFY unit_price >= 50 * nullif(median(unit_price) OVER (PARTITION BY stock_code), 0)
+    """
+    scored = jobs.unusual_invoices(spark, medium_dir).toPandas()
+    assert set() < set(run_sql(medium_dir, overpriced)["invoice_no"].to_pylist()) <= set(scored.invoice_no[scored.review])
+    assert scored.review.mean() < 0.02
