@@ -46,8 +46,9 @@ class Rule:
 
 
 # Assignments to a telling name, cloud access key ids and long hexadecimal strings.
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", ASSIGNMENT, secret_group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -55,19 +56,22 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{11,31}-----"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
-    Rule("bearer", r"Authorization: Bearer ([\w.~+/=-]+)", 1, 16),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 4),
+    Rule("bearer", r"Authorization: Bearer ([\w.~+/=-]+)", secret_group=1, min_length=16),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", secret_group=1, min_length=4),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
 
 def scan_versions(
-    versions: DataFrame, paths: Sequence[str] = ("doc_id",), ledger_dir: str | None = None, rules: Sequence[Rule] = RULES
+    versions: DataFrame,
+    paths: Sequence[str] = ("doc_id",),
+    ledger_dir: str | None = None,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """For every row, its `paths` columns, such as a file name and a revision, and the `findings` in its `text`.
 
-    A finding has its `kind`, the `start` and exclusive `end` of the match in code points, and the `first_byte`
-    and `end_byte` of the secret in it. They are ordered by start, then as the rules are. Only the pairs of blob
+    A finding has its `kind`, the `start` and exclusive `end` of the secret in code points, and the same in UTF-8
+    as `first_byte` and `end_byte`. They are ordered by start, then as the rules are. Only the pairs of blob
     and rule version that the ledger has not seen are scanned; without `ledger_dir` a new ledger is begun.
 
     A null or empty text has no findings. Null and repeated paths pass through, no rows give no rows, and other
@@ -137,7 +141,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "kind",
         "rule_version",
         "number",
-        "length(part.match) AS match_length",
+        "length(part.secret) AS secret_length",
         "length(part.gap) + length(part.match) AS advance",
         "octet_length(part.gap) + octet_length(part.match) AS byte_advance",
         "octet_length(part.secret) AS secret_bytes",
@@ -145,7 +149,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number")
     ends = {"end": F.sum("advance").over(so_far), "end_byte": F.sum("byte_advance").over(so_far)}
-    start, first_byte = F.col("end") - F.col("match_length"), F.col("end_byte") - F.col("secret_bytes")
+    start, first_byte = F.col("end") - F.col("secret_length"), F.col("end_byte") - F.col("secret_bytes")
     finding = F.struct(start.alias("start"), "end", "kind", first_byte.alias("first_byte"), "end_byte", "rule_version")
     placed = lengths.distinct().withColumns(ends).where("is_long_enough")
     return placed.groupBy("blob").agg(F.collect_list(finding).alias("findings"))
