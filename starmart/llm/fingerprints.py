@@ -35,39 +35,22 @@ def idf_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFr
     """
     terms = spread(docs.select("text")).select(F.explode_outer(_terms()).alias("word")).where("word IS NOT NULL")
     counts = terms.groupBy(F.xxhash64("word").alias("term")).count()
-    with scratch_table(counts.where(F.log(docs.count() / F.col("count")).between(*band)).select("term")) as lexicon:
-        return checkpointed(lexicon)
-
-
-def fingerprint_table(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The `fingerprint` of every distinct `text`, under its `text_key`.
-
-    A short text is fingerprinted by all its terms. One with fewer than `FEWEST_TERMS` usable terms, such as a
-    null or empty text, begins with a hash of the text itself, so that unrelated texts do not become equal.
-    """
-    texts = spread(docs.select("text")).select(text_key().alias("text_key"), _terms().alias("words"))
-    is_short = (F.size("words") <= SHORT_TEXT_TERMS).alias("is_short")
-    words = texts.select("text_key", "words", is_short).select("text_key", "is_short", F.explode_outer("words"))
-    listed = lexicon.withColumn("is_listed", F.lit(True))
-    if lexicon.count() <= MAX_BROADCAST_TERMS:
-        joined = words.withColumn("term", F.xxhash64("col")).join(F.broadcast(listed), "term", "left")
-    else:
-        joined = lookup(words.withColumn("term", F.xxhash64("col")), listed, "term", "left")
-    code = F.shiftrightunsigned("term", 64 - CODE_BITS).cast("int")
-    usable = joined.where("col IS NOT NULL AND (is_listed OR is_short)").select("text_key", code.alias("code"))
-    return _signed(usable.groupBy("text_key").agg(F.sort_array(F.collect_set("code")).alias("codes")))
+    return checkpointed(counts.where(F.log(docs.count() / F.col("count")).between(*band)).select("term"))
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, *columns: Column | str) -> DataFrame:
     """For every row, the given columns, by default `doc_id`, and the `fingerprint` of its `text`.
 
-    Equal texts have equal fingerprints, and a null text that of the empty one. Null and repeated ids pass
-    through, no rows give no rows, and other columns are left out.
+    Equal texts have equal fingerprints. A short text is fingerprinted by all its terms. That of a text with
+    fewer than `FEWEST_TERMS` usable terms begins with a hash of the text itself, so that unrelated texts do not
+    become equal. A null text counts as empty. Null and repeated ids pass through, no rows give no rows, and
+    other columns are left out.
     """
-    rows = docs.select(F.struct(*(columns or ["doc_id"])).alias("row"), text_key().alias("text_key"))
-    with scratch_table(fingerprint_table(docs, lexicon)) as table:
-        fingerprint = F.coalesce("fingerprint", F.hex("text_key")).alias("fingerprint")
-        return checkpointed(lookup(rows, table, "text_key", "left").select("row.*", fingerprint))
+    rows = docs.select(F.struct(*(columns or ["doc_id"])).alias("row"), _text_key().alias("text_key"))
+    found = lookup(rows, _signed(_term_codes(docs, lexicon)), "text_key", "left")
+    # Going through a table releases the large shuffle of terms at once.
+    with scratch_table(found.selectExpr("row.*", "coalesce(fingerprint, hex(text_key)) AS fingerprint")) as table:
+        return checkpointed(table)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -84,8 +67,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.when(ones[0] == others[0], 1.0).otherwise(F.size(equal) / F.greatest(F.size(compared), F.lit(1)))
 
 
-def text_key() -> Column:
-    """A 64-bit key of the column `text`."""
+def _text_key() -> Column:
     return F.xxhash64(text_or_empty())
 
 
@@ -93,6 +75,21 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}]++"), 0))
 
 
+def _term_codes(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For every distinct text with a usable term, the ascending random `codes` of those terms."""
+    texts = with_computed(spread(docs.select("text")), "text_key", _text_key()).withColumn("words", _terms())
+    is_short = (F.size("words") <= SHORT_TEXT_TERMS).alias("is_short")
+    words = texts.select("text_key", "words", is_short).select("text_key", "is_short", F.explode_outer("words"))
+    terms = words.where("col IS NOT NULL").select("text_key", "is_short", F.xxhash64("col").alias("term"))
+    listed = lexicon.withColumn("is_listed", F.lit(True))
+    if lexicon.count() <= MAX_BROADCAST_TERMS:
+        joined = terms.join(F.broadcast(listed), "term", "left")
+    else:
+        joined = lookup(terms, listed, "term", "left")
+    codes = F.sort_array(F.collect_set(F.shiftrightunsigned("term", 64 - CODE_BITS).cast("int")))
+    return joined.where("is_listed OR is_short").groupBy("text_key").agg(codes.alias("codes"))
+
+
 def _signed(texts: DataFrame) -> DataFrame:
     """Hash the ascending `codes` of each text. A subset is a range of codes, and the lowest ranges are the smallest."""
 

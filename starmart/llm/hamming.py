@@ -17,6 +17,7 @@ from starmart.llm.arrays import as_binaries, from_binaries, offsets_of, owners_o
 from starmart.llm.tasks import mapped, mapped_groups
 from starmart.operators.joins import lookup
 from starmart.operators.rows import top_per_group
+from starmart.storage.scratch import checkpointed
 
 SHARD_CODES = 1 << 18
 BLOCK_QUERIES = 1 << 14
@@ -40,7 +41,11 @@ def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector_column: str
 
 
 def nearest_codes(
-    codes: DataFrame, queries: DataFrame, k: int = 10, shard_codes: int = SHARD_CODES, block_queries: int = BLOCK_QUERIES
+    codes: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    shard_codes: int = SHARD_CODES,
+    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """For tables of `id` and `code`, each query's `k` nearest rows: `query_id`, `rank`, `neighbor_id`, `distance`.
 
@@ -52,9 +57,10 @@ def nearest_codes(
         rows.select("id", "code").where("id IS NOT NULL AND length(code) > 0").distinct() for rows in (codes, queries)
     )
     # Of equal codes only the k lowest ids can be anyone's neighbours, and equal queries have equal answers.
-    indexed, asked = top_per_group(codes, ["code"], ["id"], k).drop("rank"), queries.select("code").distinct()
+    indexed, queries = checkpointed(top_per_group(codes, ["code"], ["id"], k).drop("rank")), checkpointed(queries)
+    asked, cores = queries.select("code").distinct(), codes.sparkSession.sparkContext.defaultParallelism
     n_shards = math.ceil(max(indexed.count(), 1) / shard_codes)
-    n_blocks = max(math.ceil(asked.count() / block_queries), codes.sparkSession.sparkContext.defaultParallelism // n_shards, 1)
+    n_blocks = max(math.ceil(asked.count() / block_queries), cores // n_shards, 1)
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, hamming, jaccard, languages, likelihood, packing, passages, secrets
+from starmart.llm import bpe, fingerprints, hamming, jaccard, languages, likelihood, packing, passages, secrets
 from starmart.llm.quality import QualityModel
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -93,6 +93,12 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The I-Match fingerprint of every document."""
+    docs = read_corpus_table(spark, data_dir)
+    return fingerprints.fingerprints(docs, fingerprints.idf_lexicon(docs))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
     path = bpe.tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)

@@ -5,7 +5,6 @@ A word or n-gram gives each language a gain: its log relative frequency there, a
 training word. The most frequent are broadcast, within `head_cells` gains in all, and the rest are joined.
 """
 
-import math
 import sys
 import unicodedata
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import as_lists, from_binaries, from_lists, offsets_of, owners_of, row_sums
+from starmart.llm.frequent import is_among_most_frequent
 from starmart.llm.tasks import mapped, texts_of
 from starmart.llm.words import Words
 from starmart.operators.joins import lookup
@@ -103,7 +103,7 @@ class _Head:
 
     @classmethod
     def of(cls, words: DataFrame, n_languages: int, cells: int) -> "_Head":
-        frequent = _most_frequent(words, cells // n_languages)
+        frequent = words.where(is_among_most_frequent(words, cells // n_languages))
         head = frequent.select("feature", "gains.language", "gains.gain").toArrow()
         languages, offsets = from_lists(head["language"])
         gains = np.zeros((n_languages, head.num_rows + 1), np.float32)
@@ -111,16 +111,6 @@ class _Head:
         return cls(pd.Index(Words.of(head["feature"]).hashes()), gains)
 
 
-def _most_frequent(words: DataFrame, most: int) -> DataFrame:
-    """The words above the lowest power of two that at most so many reach, found without sorting them."""
-    magnitude = F.floor(F.log2("count"))
-    reached = 0
-    for level, n_words in sorted(words.groupBy(magnitude).count().collect(), reverse=True):
-        if (reached := reached + n_words) > most:
-            return words.where(magnitude > level)
-    return words
-
-
 def _word_counts(texts: DataFrame) -> DataFrame:
     def step(block: pa.RecordBatch) -> list:
         words = letter_words(block["text"])

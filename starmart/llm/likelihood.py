@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import as_binaries, as_lists, from_binaries, offsets_of, row_sums, run_starts
+from starmart.llm.frequent import is_among_most_frequent
 from starmart.llm.recurrent import END, Layout, Network
 from starmart.llm.tasks import mapped, summed, texts_of
 from starmart.llm.words import Words, mixed
@@ -85,7 +86,9 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame, layout: Layout, head_words: int) -> "Vocabulary":
-        head = counts.orderBy(F.col("token") != END_KEY, F.desc("count"), "token").limit(head_words).toArrow()
+        marked = counts.withColumn("is_end", F.col("token") == END_KEY)
+        head = marked.where(F.col("is_end") | is_among_most_frequent(counts, head_words)).toArrow()
+        head = head.sort_by([("is_end", "descending"), ("count", "descending"), ("token", "ascending")])
         keys, head_counts = head["token"].to_numpy(), head["count"].to_numpy()
         by_spelling = counts.groupBy(F.pmod("token", SPELLINGS)).agg(F.sum("count"), F.count("*")).collect()
         spellings, tokens, distinct = np.array(by_spelling, np.int64).reshape(-1, 3).T

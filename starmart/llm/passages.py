@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_lists, offsets_of, rows_of, run_starts
+from starmart.llm.arrays import as_lists, offsets_of, owners_of, ranges, rows_of, run_starts
 from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of
 from starmart.llm.spans import replaced, with_spans_replaced
 from starmart.llm.tasks import mapped, row_key, texts_of
@@ -119,9 +119,9 @@ def _matches(windows: DataFrame, keep: Keep) -> DataFrame:
     """The windows whose min-hash an earlier document has, with its `source` range in the earliest one."""
     holders = windows.groupBy("minhash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     shared = keep(lookup(windows, holders.where("last > source_id").drop("last"), "minhash"))
-    ranges = shared.where("doc_id = source_id").groupBy("minhash", F.col("key").alias("source_key"))
-    ranges = ranges.agg(F.min("first_byte").alias("source_first"), F.max("end_byte").alias("source_end"))
-    sources = ranges.groupBy("minhash").agg(F.min(F.struct("source_key", "source_first", "source_end")).alias("source"))
+    earliest = shared.where("doc_id = source_id").groupBy("minhash", F.col("key").alias("source_key"))
+    spans = earliest.agg(F.min("first_byte").alias("source_first"), F.max("end_byte").alias("source_end"))
+    sources = spans.groupBy("minhash").agg(F.min(F.struct("source_key", "source_first", "source_end")).alias("source"))
     return lookup(shared.where("doc_id > source_id"), sources.select("minhash", "source.*"), "minhash", "left")
 
 
@@ -170,39 +170,40 @@ def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verdicts(regions: DataFrame, repeat: Repeat) -> DataFrame:
-    """Per region, the `confirmed` spans, and the untouched passages that have to be compared exactly."""
+    """Per region, the `confirmed` spans, and the `doubtful` passages that have to be compared exactly."""
 
     def step(block: pa.RecordBatch) -> list:
         words, sources = (Words.of(pc.ascii_lower(block[name])) for name in ("text", "source"))
-        hashes = words.hashes()
-        own = rows_of(*shingles(hashes, words.offsets, repeat.width))
-        theirs = rows_of(*shingles(sources.hashes(), sources.offsets, repeat.width))
-        changes = np.zeros(len(hashes) + 1, np.int64)
-        for first_word, mine, source in zip(words.offsets[:-1], own, theirs, strict=True):
-            starts, stops = confirmed_passages(mine, source, repeat.min_shingles, repeat.threshold)
-            np.add.at(changes, first_word + starts, 1)
-            np.add.at(changes, first_word + stops + repeat.width - 1, -1)
-        is_repeated = np.cumsum(changes[:-1]) > 0
-
-        region = np.repeat(np.arange(block.num_rows), words.counts)
+        hashes, region = words.hashes(), owners_of(words.counts)
+        is_repeated = _are_repeated(hashes, words.offsets, sources, repeat)
         shift = (block["first_byte"].to_numpy() - words.text_starts[:-1])[region]
 
         def spans(firsts: np.ndarray, lasts: np.ndarray, **more: np.ndarray) -> pa.Array:
             fields = {"first_byte": words.starts[firsts] + shift[firsts], "end_byte": words.ends[lasts] + shift[lasts]}
-            rows = pa.record_batch(fields | more).to_struct_array()
-            return as_lists(rows, np.searchsorted(firsts, words.offsets))
+            return as_lists(pa.record_batch(fields | more).to_struct_array(), np.searchsorted(firsts, words.offsets))
 
         runs = run_starts(is_repeated, region)
-        confirmed = spans(runs[is_repeated[runs]], np.append(runs, len(region))[1:][is_repeated[runs]] - 1)
+        lengths, goes = np.diff(runs, append=len(region)), is_repeated[runs]
+        confirmed = spans(runs[goes], (runs + lengths - 1)[goes])
 
-        begins = np.arange(max(len(hashes) - repeat.min_words + 1, 0))
-        ends, repeated_before = begins + repeat.min_words - 1, offsets_of(is_repeated)
-        collides_fully = block["collides_fully"].to_numpy(zero_copy_only=False)[region[begins]]
-        is_open = collides_fully & (region[begins] == region[ends]) & (repeated_before[begins] == repeated_before[ends + 1])
+        is_open = ~goes & block["collides_fully"].to_numpy(zero_copy_only=False)[region[runs]]
+        begins = ranges(runs, np.maximum(lengths - repeat.min_words + 1, 0) * is_open)
         passages = run_hashes(hashes, repeat.min_words).view(np.int64)
-        doubtful = spans(begins[is_open], ends[is_open], passage=passages[is_open])
+        doubtful = spans(begins, begins + repeat.min_words - 1, passage=passages[begins])
         return [block["key"], block["doc_id"], block["source_id"], confirmed, doubtful]
 
     schema = """key long, doc_id long, source_id long, confirmed array<struct<first_byte: long, end_byte: long>>,
         doubtful array<struct<first_byte: long, end_byte: long, passage: long>>"""
     return mapped(regions, step, schema)
+
+
+def _are_repeated(hashes: np.ndarray, offsets: np.ndarray, sources: Words, repeat: Repeat) -> np.ndarray:
+    """Which words of each excerpt lie in a passage that its source confirms."""
+    own = rows_of(*shingles(hashes, offsets, repeat.width))
+    theirs = rows_of(*shingles(sources.hashes(), sources.offsets, repeat.width))
+    changes = np.zeros(len(hashes) + 1, np.int64)
+    for first_word, mine, source in zip(offsets[:-1], own, theirs, strict=True):
+        starts, stops = confirmed_passages(mine, source, repeat.min_shingles, repeat.threshold)
+        np.add.at(changes, first_word + starts, 1)
+        np.add.at(changes, first_word + stops + repeat.width - 1, -1)
+    return np.cumsum(changes[:-1]) > 0

@@ -93,7 +93,7 @@ class QualityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> "QualityModel":
         """Learn word vectors from all texts, and the network from the `quality` of at most `max_examples` of them.
 
-        The examples are the labelled documents with the lowest hashes of their ids. Null labels and ids, and ids
+        The examples are drawn from the labelled documents by a hash of their ids. Null labels and ids, and ids
         whose labels disagree, teach nothing; a repeated row is one example. Without examples every score is 0.5.
         """
         texts = texts_of(docs)
@@ -106,7 +106,8 @@ class QualityModel:
 
         agreed = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
         present = agreed.where("label IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        sample = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+        lot = F.pmod(F.xxhash64("doc_id"), max(present.count(), 1))
+        sample = F.broadcast(present.where(lot < max_examples).orderBy(lot, "doc_id").limit(max_examples))
         chosen = texts.join(sample, "doc_id").select(row_key().alias("key"), "label", "text")
         examples = mapped(chosen, step, "key long, label float, features array<float>").dropDuplicates(["key"])
         table = examples.orderBy("key").limit(max_examples).toArrow()

@@ -165,14 +165,16 @@ class Network:
         parts, grouped = [slice(*part) for part in pairwise(bounds)], states.take(order, axis=0)
 
         over_classes = weights.to_class @ states.T + weights.class_bias
-        within = np.hstack([weights.to_member[n] @ grouped[part].T + weights.member_bias[n] for n, part in enumerate(parts)])
+        layers = zip(weights.to_member, weights.member_bias, parts, strict=True)
+        within = np.hstack([matrix @ grouped[part].T + bias for matrix, bias, part in layers])
         scores = _log_softmax_at(over_classes, classes, leave_errors=gradient is not None)
         scores[order] += _log_softmax_at(within, members[order], leave_errors=gradient is not None)
         if gradient is not None:
             gradient.to_class[:], gradient.class_bias[:, 0] = over_classes @ states, over_classes.sum(axis=1)
             for number, part in enumerate(parts):
                 errors = within[:, part]
-                gradient.to_member[number], gradient.member_bias[number, :, 0] = errors @ grouped[part], errors.sum(axis=1)
+                gradient.to_member[number] = errors @ grouped[part]
+                gradient.member_bias[number, :, 0] = errors.sum(axis=1)
                 grouped[part] = errors.T @ weights.to_member[number]
             by_state[order] = grouped
             by_state += over_classes.T @ weights.to_class

@@ -22,7 +22,7 @@ def replaced(text_bytes: str, spans: str, mark: str) -> Column:
     """
     kept_from = F.array_prepend(F.sort_array(F.col(spans)["end_byte"]).cast("array<int>"), 0)
     kept_to = F.array_append(F.sort_array(F.col(spans)["first_byte"]).cast("array<int>"), F.length(text_bytes))
-    gaps = F.zip_with(kept_from, kept_to, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
+    gaps = F.zip_with(kept_from, kept_to, lambda at, end: F.struct(at.alias("start"), (end - at).alias("size")))
     kept = F.transform(
         F.filter(gaps, lambda gap: gap["size"] >= 0),
         lambda gap: F.substring(text_bytes, gap["start"] + 1, gap["size"]).cast("string"),

@@ -44,7 +44,7 @@ def merged_one_by_one(word, merges):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=20), st.lists(st.integers(0, 1), max_size=40))
+@given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=20), st.lists(st.integers(0, 1)))
 def test_the_automaton_spells_what_the_merges_give_one_by_one(draws, word):
     merges = [(left % merged, right % merged, merged) for merged, (left, right) in enumerate(draws, start=2)]
     tokens = TokenAutomaton.compile([0, 1], merges, len(merges) + 2).paths(np.array([*word, NO_TOKEN]))
@@ -70,7 +70,8 @@ def test_documents_are_encoded_and_decoded_like_the_library_does(spark, path, li
 
 
 def test_null_unknown_and_broken_ids_decode_to_defined_texts(path, library):
-    decoded = bpe.load_tokenizer(path)[1].decode(pa.array([None, [70, 999_999, None, -5, 71], [127]], pa.list_(pa.int32())))
+    ids = pa.array([None, [70, 999_999, None, -5, 71], [127]], pa.list_(pa.int32()))
+    decoded = bpe.load_tokenizer(path)[1].decode(ids)
     assert decoded.to_pylist() == ["", library.decode([70, 71]), library.decode([127])]
 
 

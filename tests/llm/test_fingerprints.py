@@ -48,7 +48,8 @@ def test_order_common_words_and_typos_do_not_change_a_fingerprint(found):
 
 def test_likeness_falls_with_the_amount_of_editing(spark, found):
     by_id = dict(found)
-    pairs = [(by_id[one], by_id[other]) for one, other in [(0, 100), (0, 101), (0, 102), (0, 7), (103, 104), (9001, 9002)]]
+    ids = [(0, 100), (0, 101), (0, 102), (0, 7), (103, 104), (9001, 9002)]
+    pairs = [(by_id[one], by_id[other]) for one, other in ids]
     values = from_tuples(spark, pairs, ["one", "other"]).select(likeness("one", "other")).collect()
     same, close, half, unrelated, without_terms, empty = (row[0] for row in values)
     assert same == empty == 1 > close > half > 0.15 > unrelated >= without_terms == 0

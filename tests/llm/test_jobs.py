@@ -49,7 +49,8 @@ def test_held_out_quality_labels_are_predicted(spark, medium_dir):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()}
     scores = jobs.document_quality(spark, medium_dir).collect()
     assert all(row.held_out == is_in_fold(row.doc_id, 1, 3) for row in scores)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]) > 0.97
+    judged = [row for row in scores if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.97
 
 
 def test_the_pipeline_filters_deduplicates_redacts_and_packs(spark, tmp_path):
@@ -76,7 +77,8 @@ def test_a_stage_that_changes_texts_keeps_all_columns_and_measures_anew(spark):
     text = " ".join(prose(0, 60))
     cut = stages.cut_repeated_passages(spark, documents(spark, [(1, text), (2, f"é {text}"), (3, None)]), "unused")
     assert cut.columns == SCHEMA.names
-    assert tuples(cut, "doc_id", "text", "n_chars", "key") == [(1, text, len(text), "extra"), (2, "é ", 2, "extra"), (3, None, 0, "extra")]
+    assert tuples(cut, "doc_id", "text", "n_chars") == [(1, text, len(text)), (2, "é ", 2), (3, None, 0)]
+    assert tuples(cut, "key", "spans") == [("extra", "extra")] * 3
 
 
 def test_no_documents_pass_through_every_stage(spark, tmp_path):

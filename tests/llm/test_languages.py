@@ -26,10 +26,12 @@ def identified_word_by_word(text, models):
             if known := [part for part in features(word, length) if any(part in own for own in counts.values())]:
                 floor = UNSEEN_COUNT / max(own.total() for own in counts.values())
                 for name, own in counts.items():
-                    gains[name] += sum(math.log(own[part] / own.total() / floor) for part in known if part in own) / len(known)
+                    logarithms = [math.log(own[part] / own.total() / floor) for part in known if part in own]
+                    gains[name] += sum(logarithms) / len(known)
                 break
     best = max(gains, key=gains.get)
-    return (best, 1 / sum(math.exp(gain - gains[best]) for gain in gains.values())) if letter_words(text) else ("und", 0)
+    odds = sum(math.exp(gain - gains[best]) for gain in gains.values())
+    return (best, 1 / odds) if letter_words(text) else ("und", 0)
 
 
 def test_known_words_come_first_and_unseen_ones_back_off(spark, as_if_large):

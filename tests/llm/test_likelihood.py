@@ -25,7 +25,8 @@ def log_likelihood_step_by_step(network, symbols):
     weights, state, previous, total = network.weights, np.zeros(TINY.hidden), END, 0
     for symbol in symbols:
         state = state * (previous != END)
-        seen, recalled = weights.embedding[previous] @ weights.from_input + weights.gate_bias[:, 0], state @ weights.from_state
+        seen = weights.embedding[previous] @ weights.from_input + weights.gate_bias[:, 0]
+        recalled = state @ weights.from_state
         update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
         group, member = divmod(symbol, TINY.class_size)
@@ -44,7 +45,8 @@ def test_backpropagation_matches_finite_differences(network):
         moved = Network(TINY, network.parameters + shift)
         return -sum(log_likelihood_step_by_step(moved, lane) for lane in targets) / targets.size
 
-    assert gradient == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(gradient)) * 1e-6], abs=1e-6)
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(gradient)) * 1e-6]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
 def test_state_is_carried_across_windows_but_not_across_documents(network, monkeypatch):
@@ -62,7 +64,8 @@ def test_counts_are_exact_and_word_order_is_learned(spark, as_if_large):
     scores = score_documents(documents(spark, rows), F.col("doc_id") >= 0, head_words=900)
 
     tokens = [[*words_of(text), "end"] for _, text in rows]
-    counts = Counter(token for (doc_id, _), own in zip(rows, tokens) if doc_id is not None and doc_id >= 0 for token in own)
+    taught = [own for (doc_id, _), own in zip(rows, tokens) if doc_id is not None and doc_id >= 0]
+    counts = Counter(token for own in taught for token in own)
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = [
         (doc_id, len(own), sum(map(counts.__contains__, own)), counts.total())

@@ -37,11 +37,13 @@ def test_the_temperature_undoes_overconfidence():
 def test_held_out_junk_is_rejected_and_odd_rows_are_scored(spark):
     rows = [*((doc_id, text_of(doc_id)) for doc_id in range(300)), (301, " ".join(prose(0, 20_000))), *ODD_ROWS]
     docs = documents(spark, rows)
-    labels = [*((doc_id, doc_id % 2) for doc_id in range(200)), (0, 1), (1, 1), (None, 1), (250, None), (9004, 1), (777, 0)]
+    labels = [(doc_id, doc_id % 2) for doc_id in range(200)]
+    labels += [(0, 1), (1, 1), (None, 1), (250, None), (9004, 1), (777, 0)]
     model = QualityModel.fit(docs, from_tuples(spark, labels, ["doc_id", "quality"]), max_examples=150)
     scores = model.score(docs).collect()
 
-    assert len(scores) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores)
+    assert len(scores) == len(rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores)
     by_id = {row.doc_id: row for row in scores}
     assert [by_id[doc_id].predicted for doc_id in range(200, 300)] == [0, 1] * 50
     assert by_id[301].predicted == 1 and by_id[9001].score == by_id[9002].score

@@ -14,7 +14,7 @@ TEXTS = st.lists(st.text("ab \n\x00é ", max_size=60), min_size=1, max_size=6)
 @given(TEXTS)
 def test_words_and_shingles_are_equal_exactly_when_their_hashes_are(texts):
     words = Words.of(pa.array(["sliced off", *texts])[1:])
-    assert [word.encode() for word in words.strings().to_pylist()] == [word for text in texts for word in words_of(text)]
+    assert words.strings().to_pylist() == [word.decode() for text in texts for word in words_of(text)]
     for width in (1, 3, 5):
         expected = [runs_of(words_of(text), width) for text in texts]
         found = rows_of(*shingles(words.hashes(), words.offsets, width))
