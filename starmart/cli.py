@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,9 @@ def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command, and show its first rows or write all of them."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default those of the shop, and show its first rows or write all of them."""
+    parser = _parser(jobs or all_jobs() | jobs_of("plans", "commands") | {"sql": sql})
     options = vars(parser.parse_args(arguments))
     job, output, file_format, rows = (options.pop(name) for name in ("job", "output", "format", "rows"))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -44,10 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (all_jobs() | jobs_of("plans", "commands") | {"sql": sql}).items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=summary.replace("%", "%%"), description=summary), job)
     return parser

@@ -49,7 +49,8 @@ def contending_partners(items: DataFrame, min_together: int, k: int, large_baske
     classes = checkpointed(_classes(members))
     leaders = classes.where("item = class")
     class_items = checkpointed(lookup(members, leaders, "item", "left_semi"))
-    exact = _with_large_baskets_counted(met.where(F.col("together") + large_count >= min_together), classes, class_items)
+    hopeful = met.where(F.col("together") + large_count >= min_together)
+    exact = _with_large_baskets_counted(hopeful, classes, class_items)
 
     able = leaders.where(F.col("n_baskets") >= min_together)
     between = pair_counts(checkpointed(lookup(class_items, able, "item", "left_semi")), min_together, large_basket)
@@ -98,7 +99,8 @@ def _meetings(items: DataFrame, passed_over: DataFrame, large: DataFrame, piece_
     partners = cut.selectExpr("basket", "pmod(xxhash64(item), pieces) AS piece", "item AS partner")
     readers = cut.join(passed_over.select("basket", "item"), ["basket", "item"], "left_anti")
     spread = readers.selectExpr("basket", "explode(sequence(0, pieces - 1)) AS piece", "item")
-    in_large = spread.join(partners.hint("merge"), ["basket", "piece"]).selectExpr("item", "partner", "true AS is_large")
+    in_large = spread.join(partners.hint("merge"), ["basket", "piece"])
+    in_large = in_large.selectExpr("item", "partner", "true AS is_large")
     return stacked([_small_meetings(items, large), in_large.limit(0) if large.isEmpty() else in_large])
 
 

@@ -35,8 +35,8 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, ve
     warehouse.expire(versions_to_keep)
 
     figures = {"files_before": (before, len), "files_after": (sizes, len), "bytes_after": (sizes, sum)}
-    months = per_month(state.read(FACTS), [], F.count("*").alias("row_count"), revenue_sum("total_amount").alias("revenue"))
-    return with_month_labels(months).withColumns(
+    sums = [F.count("*").alias("row_count"), revenue_sum("total_amount").alias("revenue")]
+    return with_month_labels(per_month(state.read(FACTS), [], *sums)).withColumns(
         {
             name: _by_month({month: measure(own) for month, own in stored.items()})[F.col("month")]
             for name, (stored, measure) in figures.items()
@@ -47,8 +47,8 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, ve
 def _file_sizes(tables: Snapshot) -> dict[str, list[int]]:
     sizes = defaultdict(list)
     for entry, month in tables.table(FACTS).folders.items():
-        is_file = entry.endswith(".parquet")
-        sizes[month] += files.sizes(tables.spark, tables.locate(entry if is_file else posixpath.join(entry, "*.parquet")))
+        pattern = entry if entry.endswith(".parquet") else posixpath.join(entry, "*.parquet")
+        sizes[month] += files.sizes(tables.spark, tables.locate(pattern))
     return sizes
 
 
@@ -67,4 +67,5 @@ def _rewrite(draft: Draft, wanted: dict[str, int]) -> None:
 
 
 def _by_month(numbers: dict[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(numbers)).cast("array<string>"), F.lit(list(numbers.values())).cast("array<long>"))
+    months, values = F.lit(list(numbers)), F.lit(list(numbers.values()))
+    return F.map_from_arrays(months.cast("array<string>"), values.cast("array<long>"))

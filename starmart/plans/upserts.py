@@ -26,7 +26,8 @@ def upsert(draft: Draft, table: str, staged: DataFrame) -> DataFrame:
         with scratch_space(draft.spark) as keep:
             changes = keep(with_stored(keep(winners), draft, table).where(~is_same))
             notes = changes.selectExpr(key, "IF(stored IS NULL, 'inserted', 'updated') AS action", "stored AS old")
-            return side_by_side(draft.spark, partial(checkpointed, notes), partial(apply_changes, draft, table, changes))[0]
+            steps = partial(checkpointed, notes), partial(apply_changes, draft, table, changes)
+            return side_by_side(draft.spark, *steps)[0]
 
     notes = _while_quarantining(draft, table, staged, merge)
     return draft.read(table).join(notes, key, "left").fillna({"action": "kept"})

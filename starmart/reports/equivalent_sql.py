@@ -176,7 +176,8 @@ CUSTOMER_REVENUE_BRIDGE = f"""
     ),
     pairs AS (
         SELECT coalesce(now.start, past.start + INTERVAL 1 MONTH) AS start, now.amount, now.is_first,
-               past.amount AS earlier, coalesce(now.customer_id, past.customer_id, 'GUEST_USER') != 'GUEST_USER' AS known
+               past.amount AS earlier,
+               coalesce(now.customer_id, past.customer_id, 'GUEST_USER') != 'GUEST_USER' AS known
         FROM bought now FULL JOIN bought past
           ON past.customer_id IS NOT DISTINCT FROM now.customer_id AND past.start + INTERVAL 1 MONTH = now.start
     )

@@ -24,7 +24,7 @@ MAX_ERROR_TEXTS = 1_000_000
 def publish_responses(tables: Snapshot, target: Warehouse) -> dict[str, DataFrame]:
     """Replace all documents at once, from one state. Each is returned as read back: one row with its `content`."""
     facts, errors = tables.read(FACTS), read_rejects_if_any(tables).groupBy("error_text").count()
-    sums, errors = side_by_side(tables.spark, *[partial(checkpointed, rows) for rows in (warehouse_totals(tables), errors)])
+    sums, errors = checkpointed(warehouse_totals(tables)), checkpointed(errors)
     if errors.count() > MAX_ERROR_TEXTS:
         raise ValueError(f"Over {MAX_ERROR_TEXTS} error texts do not fit one document; use data_quality_report.")
     quality = errors.selectExpr(

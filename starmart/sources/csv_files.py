@@ -81,8 +81,8 @@ def header_report(files: CsvFiles) -> DataFrame:
 
 def _from_scan(scan: DataFrame) -> CsvFiles:
     """Files of every size are read alike, by as many tasks as they have splits."""
-    split = F.col("_metadata.file_block_start").alias("split")
-    records = records_of_lines(scan.select(_file_name(F.col("_metadata.file_path")), split, F.col("value").alias("line")))
+    file_name, split = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_block_start").alias("split")
+    records = records_of_lines(scan.select(file_name, split, F.col("value").alias("line")))
     # An empty file gives no row at all, so only Spark's listing knows of it.
     paths = scan.inputFiles()
     listed = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -317,8 +317,8 @@ class Warehouse:
             raise ValueError("The latest version has to be kept.")
         versions, root = self.versions(), files.qualified(self.spark, self.root)
         older, kept = versions[:-versions_to_keep], versions[-versions_to_keep:]
-        entries = {entry for state in map(self.snapshot, older) for table in state.tables.values() for entry in table.folders}
-        own = {folder[0] for entry in entries if (folder := WRITTEN_FOLDER.match(entry))}
+        tables = [table for version in older for table in self.snapshot(version).tables.values()]
+        own = {folder[0] for table in tables for entry in table.folders if (folder := WRITTEN_FOLDER.match(entry))}
         written = {path for folder in own for path in files.matching_paths(self.spark, f"{root}/{folder}/part-*")}
         unused = written.difference(*(self.snapshot(version).data_files() for version in kept))
         return [*sorted(unused), *(_version_file(root, f"{version:012d}") for version in older)]

@@ -133,7 +133,8 @@ def product_dimension(lines: DataFrame) -> Feed:
         if PRODUCTS not in draft:
             draft.replace(PRODUCTS, arrived.withColumn("created_at", F.localtimestamp()))
             return
-        is_earlier = "first_row_idx < stored.first_row_idx" if "first_row_idx" in draft.read(PRODUCTS).columns else "false"
+        is_streamed = "first_row_idx" in draft.table(PRODUCTS).schema.names
+        is_earlier = "first_row_idx < stored.first_row_idx" if is_streamed else "false"
         with scratch_space(draft.spark) as keep:
             changes = with_stored(keep(arrived), draft, PRODUCTS).where(f"stored IS NULL OR {is_earlier}")
             apply_changes(draft, PRODUCTS, keep(changes))

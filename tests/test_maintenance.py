@@ -45,10 +45,11 @@ def test_expired_files_of_earlier_runs_are_listed_but_not_removed(spark, warehou
 
 def test_erasure_begins_after_365_days_and_leaves_no_trace(spark, tmp_path, warehouse):
     last_days = {"GONE": "2022-12-30T23:59", "KEPT": "2022-12-31", "GUEST_USER": "2020-01-01", "UNKNOWN": "2020-01-01"}
+    last_days[None], rejected = "2023-12-31", ["GONE", "KEPT", 7]
     tables = {
         CUSTOMERS: [{"customer_id": key, "country": "Norland"} for key in ("GONE", "KEPT", "GUEST_USER", "IDLE")],
-        FACTS: [fact(n, time=day, customer_id=key) for n, (key, day) in enumerate([*last_days.items(), (None, "2023-12-31")])],
-        REJECTS: [{"row_idx": n, "row_data": json.dumps({"CustomerID": key})} for n, key in enumerate(["GONE", "KEPT", 7])],
+        FACTS: [fact(n, time=day, customer_id=key) for n, (key, day) in enumerate(last_days.items())],
+        REJECTS: [{"row_idx": n, "row_data": json.dumps({"CustomerID": key})} for n, key in enumerate(rejected)],
     }
     data_dir = write_tables(tmp_path / "given", tables)
     result = jobs.erase_inactive_customers(spark, data_dir, warehouse.root)

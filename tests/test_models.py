@@ -150,5 +150,6 @@ def test_invoices_with_a_price_fifty_times_the_usual_one_deserve_a_review(spark,
         QUALIFY unit_price >= 50 * nullif(median(unit_price) OVER (PARTITION BY stock_code), 0)
     """
     scored = jobs.unusual_invoices(spark, medium_dir).toPandas()
-    assert set() < set(run_sql(medium_dir, overpriced)["invoice_no"].to_pylist()) <= set(scored.invoice_no[scored.review])
+    expected = set(run_sql(medium_dir, overpriced)["invoice_no"].to_pylist())
+    assert set() < expected <= set(scored.invoice_no[scored.review])
     assert scored.review.mean() < 0.02

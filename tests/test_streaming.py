@@ -113,7 +113,11 @@ def test_a_running_feed_raises_an_alert_and_later_lines_withdraw_it(spark, tmp_p
 
 
 def test_summaries_follow_what_loads_publish(spark, tmp_path, warehouse):
-    exports = [[text_line(0), text_line(1, quantity="0")], [text_line(0, customer_id="C2")], [text_line(0, quantity="5")]]
+    exports = [
+        [text_line(0), text_line(1, quantity="0")],
+        [text_line(0, customer_id="C2")],
+        [text_line(0, quantity="5")],
+    ]
     for load, lines in zip((full_refresh, load_increment, full_refresh), exports, strict=True):
         load(frame(spark, TEXT_EXPORT, lines), warehouse)
         figures = jobs.stream_load_metrics(spark, warehouse.root, str(tmp_path / "summaries"))
@@ -133,7 +137,8 @@ def test_a_batch_writes_only_its_customers_and_a_refund_lets_an_earlier_one_back
 
 
 def test_a_new_product_does_not_rewrite_the_dimension(spark, tmp_path, warehouse):
-    for number, lines in enumerate([[sheet_line(0)], [sheet_line(1, description="later"), sheet_line(2, stock_code="P2")]]):
+    batches = [[sheet_line(0)], [sheet_line(1, description="later"), sheet_line(2, stock_code="P2")]]
+    for number, lines in enumerate(batches):
         deliver(tmp_path, WORKBOOK_EXPORT, number, arrow_table(WORKBOOK_EXPORT, lines))
         products = jobs.stream_dim_products(spark, str(tmp_path), warehouse.root)
     assert tuples(products) == [("P1", "Mug", 0), ("P2", "Mug", 2)]
@@ -145,4 +150,5 @@ def test_a_feed_publishes_on_top_of_a_change_to_another_table(spark, small_dir,
         warehouse.publish("theirs", spark.range(1))
         draft.replace("ours", batch)
 
-    assert Feed("ours", stream_table(spark, small_dir, FACTS), apply).catch_up(warehouse).tables.keys() == {"ours", "theirs"}
+    state = Feed("ours", stream_table(spark, small_dir, FACTS), apply).catch_up(warehouse)
+    assert state.tables.keys() == {"ours", "theirs"}

@@ -14,6 +14,7 @@ from starmart.reports import jobs as reports
 from starmart.schemas import CUSTOMERS, FACTS, PRODUCTS, REJECTS, STAGED, TEXT_EXPORT, WORKBOOK_EXPORT
 from tests.support import fact, sheet_line, staged_fact, text_line, tuples, write_tables
 
+NEW_CUSTOMERS = [("C3", ""), ("c3", "é" * 101), (None, "é" * 100), (None, None), ("C3", "X")]
 SHOP = {
     CUSTOMERS: [{"customer_id": key, "country": "Norland"} for key in ("C1", "C2", "GUEST_USER")],
     PRODUCTS: [{"stock_code": "P1", "description": "Mug"}, {"stock_code": "P2"}, {"stock_code": "P3"}],
@@ -30,7 +31,7 @@ SHOP = {
     TEXT_EXPORT: [text_line(0), text_line(1, customer_id=None), text_line(2, quantity="0", stock_code="P7")],
     STAGED[CUSTOMERS]: [
         {"staged_row": n, "customer_id": key, "country": country}
-        for n, (key, country) in enumerate([("C3", ""), ("c3", "é" * 101), (None, "é" * 100), (None, None), ("C3", "X")])
+        for n, (key, country) in enumerate(NEW_CUSTOMERS)
     ],
     STAGED[PRODUCTS]: [],
     STAGED[FACTS]: [
@@ -82,7 +83,11 @@ EXPECTED = {
         ("2023-12", 3, 3, 3, 0, 0, 0),
         ("2024-01", 3, 2, 2, 1, 0, 0),
     ],
-    reports.cohort_retention: [("2023-09", 0, 1, 1, 100, 60), ("2023-09", 1, 1, 1, 100, 39), ("2024-01", 0, 1, 1, 100, 2)],
+    reports.cohort_retention: [
+        ("2023-09", 0, 1, 1, 100, 60),
+        ("2023-09", 1, 1, 1, 100, 39),
+        ("2024-01", 0, 1, 1, 100, 2),
+    ],
     reports.customer_rfm_scores: [("C1", 88, 3, 99, 1, 3, 3), ("C2", 0, 1, 2, 3, 1, 1)],
     reports.customer_purchase_gaps: [("C1", 3, 1, 4, 88, True), ("C2", 1, None, None, 0, None)],
     reports.product_abc_classes: [("P1", 80, 1, 80, "A"), ("P2", 15, 2, 95, "B"), ("P3", 5, 3, 100, "C")],
@@ -119,7 +124,8 @@ def test_a_job_gives_the_worked_result(spark, shop_dir, job):
 
 
 def test_statements_order_ties_by_id_as_text_and_carry_earlier_spend(spark, shop_dir):
-    lines = tuples(reports.customer_statements(spark, shop_dir), "line_no", "transaction_id", "description", "running_spend")
+    statements = reports.customer_statements(spark, shop_dir)
+    lines = tuples(statements, "line_no", "transaction_id", "description", "running_spend")
     assert lines == [(1, "TXN_10", None, 75), (2, "TXN_9", "Mug", 95), (3, "TXN_4", None, 99)]
 
 
@@ -167,10 +173,11 @@ def test_the_dashboard_has_the_nine_figures(spark, shop_dir, warehouse):
 
 def test_responses_are_whole_ordered_documents_with_null_members(spark, shop_dir, warehouse):
     reports.publish_api_responses(spark, shop_dir, warehouse.root)
-    months = published_json(warehouse, "response_monthly_revenue")
+    names = ("metrics", "monthly_revenue", "top_customers", "data_quality", "cards")
+    metrics, months, customers, errors, cards = (published_json(warehouse, f"response_{name}") for name in names)
     assert months[0] == {"month": "2023-09", "monthly_revenue": 60, "prev_month_revenue": None, "growth_pct": None}
     assert [month["growth_pct"] for month in months[1:]] == pytest.approx([-35, -3600 / 39, 0])
-    assert [row["customer_id"] for row in published_json(warehouse, "response_top_customers")] == ["C1", "GUEST_USER", "C2"]
-    assert published_json(warehouse, "response_data_quality") == {"total_bad_records": 3, "error_distribution": {"late": 2}}
-    assert published_json(warehouse, "response_metrics")["average_order_value"] == 15
-    assert published_json(warehouse, "response_cards")[4] == {"position": 5, "label": "Total Revenue", "value": "$105.00"}
+    assert [customer["customer_id"] for customer in customers] == ["C1", "GUEST_USER", "C2"]
+    assert errors == {"total_bad_records": 3, "error_distribution": {"late": 2}}
+    assert metrics["average_order_value"] == 15
+    assert cards[4] == {"position": 5, "label": "Total Revenue", "value": "$105.00"}
