@@ -5,8 +5,8 @@ spelling and takes a share of that symbol's probability by its count, so the mod
 size. Counts are exact: a bounded head of the vocabulary is broadcast and the rest is joined. Words are known by
 a 64-bit key.
 
-Training reads every training document once. In each of a few phases, shards of about `SHARD_TOKENS` tokens
-train copies of the network, whose parameters are then averaged.
+Training reads every training document once. In each of a few phases, shards of the documents train copies of
+the network, whose parameters are then averaged.
 """
 
 import math
@@ -33,6 +33,8 @@ END_KEY = 0
 SPELLINGS = 256
 HEAD_WORDS = 1 << 19
 SHARD_TOKENS = 1 << 20
+# A larger corpus makes longer shards, not more. A task reads its shard batch by batch.
+MOST_SHARDS = 10_000
 LEARNING_RATES = (0.03, 0.015, 0.008)
 FIXED_POINT = 1 << 24
 # A block has as many lanes as its longest document fits into it, so it should be large.
@@ -147,7 +149,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _trained(training: DataFrame, vocabulary: Vocabulary, layout: Layout) -> np.ndarray:
     """Phases and shards are chosen by content, so the result does not depend on how the input is partitioned."""
     parameters = Network.of_frequencies(layout, vocabulary.masses).parameters
-    n_shards = math.ceil(max(vocabulary.n_tokens, 1) / len(LEARNING_RATES) / SHARD_TOKENS)
+    n_shards = min(math.ceil(max(vocabulary.n_tokens, 1) / len(LEARNING_RATES) / SHARD_TOKENS), MOST_SHARDS)
     keyed = training.select(F.xxhash64("doc_id", "symbols").alias("key"), "symbols")
     for phase, rate in enumerate(LEARNING_RATES):
         rows = keyed.where(F.pmod("key", len(LEARNING_RATES)) == phase).dropDuplicates(["key"])

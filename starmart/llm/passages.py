@@ -164,7 +164,7 @@ def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = regions.selectExpr("struct(*) AS region", f"{sides} AS (is_source, holder, start, stop)")
     holders = texts.select(F.col("key").alias("holder"), F.col("text").cast("binary").alias("bytes"))
     excerpt = F.expr("string(substring(bytes, start + 1, stop - start))")
-    excerpts = lookup(wanted, holders, "holder", "left").select("region.*", "is_source", excerpt.alias("excerpt"))
+    excerpts = wanted.join(holders, "holder").select("region.*", "is_source", excerpt.alias("excerpt"))
     own, source = (F.max(F.when(side, F.col("excerpt"))) for side in (~F.col("is_source"), F.col("is_source")))
     return excerpts.groupBy(regions.columns).agg(own.alias("text"), source.alias("source"))
 
