@@ -3,7 +3,8 @@
 The input is a stored table of distinct (`basket`, `item`) rows. A partner that shares `n` baskets with an
 item is still found if `n - 1` of the item's baskets are passed over (prefix filtering). Each item passes
 over its largest ones, and only looks up in them the partners that it met elsewhere. A large basket that
-does have to be read is cut into pieces, so that many tasks share it.
+does have to be read is cut into pieces, so that many tasks share it. Where the result allows it, items that
+lie in the same large baskets first become one class, so that equal giant baskets shrink to a single item.
 """
 
 from pyspark.sql import DataFrame
@@ -37,22 +38,18 @@ def pair_counts(items: DataFrame, min_together: int, large_basket: int = LARGE_B
 def contending_partners(items: DataFrame, min_together: int, k: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Pairs of `item` and `partner` whose first `k` by falling `together`, then partner, are each item's true ones.
 
-    Items that lie in the same large baskets form a class, and those baskets are counted for classes alone. A
-    partner that an item meets in no small basket can only lead if it is among the first `k + 1` for the class.
+    A partner that an item meets in no small basket can only lead if it is among the first `k + 1` for its class.
     """
     large, large_count = _large_baskets(items, large_basket)
     met = _small_meetings(items, large).groupBy("item", "partner").agg(F.count("*").alias("together"))
     if not large_count:
         return both_ways(met.where(F.col("together") >= min_together))
 
-    members = lookup(items, large, "basket", "left_semi")
-    classes = checkpointed(_classes(members))
-    leaders = classes.where("item = class")
-    class_items = checkpointed(lookup(members, leaders, "item", "left_semi"))
+    classes, class_items = _classes(items, large)
     hopeful = met.where(F.col("together") + large_count >= min_together)
     exact = _with_large_baskets_counted(hopeful, classes, class_items)
 
-    able = leaders.where(F.col("n_baskets") >= min_together)
+    able = classes.where("item = class").where(F.col("n_baskets") >= min_together)
     between = pair_counts(checkpointed(lookup(class_items, able, "item", "left_semi")), min_together, large_basket)
     related = both_ways(between).union(able.select("item", "class", "n_baskets")).toDF("class", "other", "together")
     lowest = top_per_group(classes, ["class"], ["item"], k + 1).selectExpr("class AS other", "item AS partner")
@@ -65,14 +62,16 @@ def contending_partners(items: DataFrame, min_together: int, k: int, large_baske
 
 def partner_counts(items: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each `item` that shares a basket with others, and how many distinct `partners` it has."""
-    large, _ = _large_baskets(items, large_basket)
-    members = lookup(items, large, "basket")
-    passed_over = _largest_baskets(members, 1)
-    # Each pair is taken from its lower item, except in a large basket, which that item may have passed over.
-    met = _meetings(items, passed_over, large, large_basket).where("item < partner OR (item > partner AND is_large)")
-    pairs = both_ways(met.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner").distinct())
-    elsewhere = _with_shared(pairs, passed_over, members).where("NOT shared").selectExpr("item", "1L AS partners")
-    counted = stacked([elsewhere, passed_over.selectExpr("item", "size - 1 AS partners")])
+    large, large_count = _large_baskets(items, large_basket)
+    met, in_large = _small_meetings(items, large).distinct(), []
+    if large_count:
+        classes, class_items = _classes(items, large)
+        met = _with_large_baskets_counted(met.withColumn("together", F.lit(0)), classes, class_items)
+        met = met.where("together = 0")
+        weights = classes.groupBy("class").count().toDF("item", "weight")
+        reach = _reached_weight(class_items, weights, large_basket).toDF("class", "reached")
+        in_large = [lookup(classes, reach, "class", "left").selectExpr("item", "reached - 1 AS partners")]
+    counted = stacked([both_ways(met).selectExpr("item", "1L AS partners"), *in_large])
     return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
@@ -111,11 +110,34 @@ def _small_meetings(items: DataFrame, large: DataFrame) -> DataFrame:
     return placed.selectExpr("col AS item", "explode(slice(items, pos + 2, size(items))) AS partner")
 
 
-def _classes(members: DataFrame) -> DataFrame:
-    """Each `item` of a large basket with its `class`, the lowest item that is in the same `n_baskets` large ones."""
+def _reached_weight(items: DataFrame, weights: DataFrame, large_basket: int) -> DataFrame:
+    """Each `item` with the total `weight` of itself and of all items that share a basket with it."""
+    large, _ = _large_baskets(items, large_basket)
+    members = lookup(items, large, "basket")
+    passed_over = _largest_baskets(members, 1)
+    # Each pair is taken from its lower item, except in a large basket, which that item may have passed over.
+    met = _meetings(items, passed_over, large, large_basket).where("item < partner OR (item > partner AND is_large)")
+    pairs = both_ways(met.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner").distinct())
+    elsewhere = _with_shared(pairs.union(weights.select("item", "item")), passed_over, members).where("NOT shared")
+    basket_weights = lookup(members, weights, "item", "left").groupBy("basket").agg(F.sum("weight").alias("weight"))
+    reached = [
+        lookup(elsewhere, weights.toDF("partner", "weight"), "partner", "left"),
+        lookup(passed_over, basket_weights, "basket", "left"),
+    ]
+    return stacked(reached).groupBy("item").agg(F.sum("weight").alias("weight"))
+
+
+def _classes(items: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `item` of a large basket with its `class`, the lowest item that is in the same `n_baskets` large ones.
+
+    The second table has the rows of the large baskets for those lowest items alone.
+    """
+    members = lookup(items, large, "basket", "left_semi")
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
     signed = members.groupBy("item").agg(F.count("*").alias("n_baskets"), F.struct(*digests).alias("digest"))
-    return lookup(signed, signed.groupBy("digest").agg(F.min("item").alias("class")), "digest", "left").drop("digest")
+    named = lookup(signed, signed.groupBy("digest").agg(F.min("item").alias("class")), "digest", "left")
+    classes = checkpointed(named.drop("digest"))
+    return classes, checkpointed(lookup(members, classes.where("item = class"), "item", "left_semi"))
 
 
 def _with_large_baskets_counted(pairs: DataFrame, classes: DataFrame, class_items: DataFrame) -> DataFrame:

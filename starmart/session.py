@@ -44,8 +44,14 @@ def share_package(spark: SparkSession) -> None:
 
 @contextmanager
 def setting_held(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of the block."""
+    """Give a session setting another value for the length of the block.
+
+    Of threads that hold the same value at once, the first restores the old one and the others leave it.
+    """
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield

@@ -205,6 +205,7 @@ def test_equal_giant_baskets_are_not_expanded_into_pairs(spark):
     items = spark.range(300_000).selectExpr("id % 3 AS basket", "id DIV 3 AS item")
     partners = strongest_partners(items, min_together=3, k=2).groupBy("partner", "together").count()
     assert tuples(partners) == [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
+    assert tuples(partner_counts(items).groupBy("partners").count()) == [(99_999, 100_000)]
 
 
 def test_frequent_sets_of_every_size(spark, baskets):
