@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, jaccard, packing, passages, secrets
-from starmart.llm.jobs import BYTE_TOKENIZER, fit_quality_model
+from starmart.llm.folders import BYTE_TOKENIZER, fit_quality_model
 from starmart.storage.scratch import scratch_space
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

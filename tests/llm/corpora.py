@@ -23,7 +23,7 @@ ODD_ROWS = [
     (9004, "the same row twice"),
     (9005, "one id"),
     (9005, "two texts"),
-    (9006, "😀 İstanbul ΟΔΟΣ é   中文 \x00 12345"),
+    (9006, "😀 İstanbul ΟΔΟΣ e\u0301 \u00a0 中文 \x00 12345"),
 ]
 
 
