@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import stages
-from starmart.llm.jobs import read_corpus_table
+from starmart.llm.folders import read_corpus_table
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
