@@ -1,6 +1,6 @@
 """What the load jobs return, stated in DuckDB SQL over the tables of a data folder."""
 
-from starmart.functions.equivalent_sql import cents, money
+from starmart.functions.equivalent_sql import cents, money, trim
 from starmart.quality.equivalent_sql import TEXT_VERDICTS, WITH_JUDGED_TEXT, WITH_JUDGED_WORKBOOK, WITH_UNPACKED_REJECTS
 from starmart.reports.equivalent_sql import HEADLINE_FIGURES, MONTH, SPENT
 from starmart.sources.equivalent_sql import WITH_CSV_RECORDS
@@ -46,6 +46,26 @@ CSV_FOLDER_LOAD = f"""{WITH_CSV_RECORDS}, {TEXT_VERDICTS}
     FROM csv_exports LEFT JOIN export USING (file_name) LEFT JOIN judged USING (row_idx) GROUP BY file_name
 """
 
+STRICT_DATE_LOAD = rf"""
+    WITH scanned AS (SELECT *, {trim("invoice_date")} AS written FROM ({WITH_CSV_RECORDS} FROM export)),
+    export AS (
+        SELECT * REPLACE (coalesce(CASE
+            WHEN regexp_full_match(written, '\d\d?/\d\d?/\d{{4}}( \d\d?:\d\d:\d\d)?')
+            THEN try_strptime(written, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y'])
+            WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\d(T\d\d:\d\d:\d\d)?')
+            THEN try_strptime(written, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])
+        END::VARCHAR, invoice_date) AS invoice_date) FROM scanned
+    ), {TEXT_VERDICTS},
+    files AS (
+        SELECT file_name, count(ok) AS records, count(export.invoice_date) - count(judged.invoice_date) AS bad_dates,
+               count(*) FILTER (ok) AS passed, max(judged.invoice_date) FILTER (ok) AS latest
+        FROM csv_exports LEFT JOIN export USING (file_name) LEFT JOIN judged USING (row_idx) GROUP BY file_name
+    )
+    SELECT file_name, records, bad_dates, bad_dates > 0 AS stopped, if(stopped, 0, passed) AS loaded,
+           if(stopped, NULL, latest) AS last_date
+    FROM files
+"""
+
 LOAD_TO_METRICS = f"""{WITH_JUDGED_TEXT},
     totals AS (
         SELECT count(*) AS loaded, (SELECT count(*) FROM judged WHERE NOT ok) AS rejected, {SPENT} AS revenue,
