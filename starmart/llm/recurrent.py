@@ -12,7 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from starmart.llm.arrays import offsets_of, ranges, row_sums
+from starmart.llm.arrays import offsets_of, rows_of
 from starmart.llm.optimizer import Adam, Shapes, named_parts, sigmoid, zero_vector
 
 END = 0
@@ -89,9 +89,10 @@ class Network:
         lanes = int(np.clip(len(symbols) // sizes.max(), 1, MOST_SCORING_LANES))
         lane, first_step = _into_lanes(sizes, lanes)
         steps = int((first_step + sizes).max())
-        cells = ranges(lane * steps + first_step, sizes)
+        places = list(zip(lane, map(slice, first_step, first_step + sizes), strict=True))
         targets = np.full((lanes, steps), END, symbols.dtype)
-        targets.ravel()[cells] = symbols
+        for place, document in zip(places, rows_of(symbols, offsets), strict=True):
+            targets[place] = document
         inputs, scores = np.roll(targets, 1, axis=1), np.empty(targets.shape, np.float32)
 
         state, length = np.zeros((lanes, self.layout.hidden), np.float32), SYMBOLS_PER_SCORING_WINDOW // lanes
@@ -100,7 +101,7 @@ class Network:
             states = self._read(inputs[:, window].T, state).after
             scores[:, window] = self._predict(states, targets[:, window].T).reshape(-1, lanes).T
             state = states[-1]
-        return row_sums(scores.ravel()[cells].astype(np.float64), offsets)
+        return np.array([scores[place].sum(dtype=np.float64) for place in places])
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean loss over a window of steps by lanes, and the state after it."""
