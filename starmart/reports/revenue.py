@@ -104,15 +104,20 @@ def rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def reconciliation(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per month, how much revenue the dimensions cover and how far totals are from quantity times price."""
     linked = with_presence(facts, customers, "customer_id", "has_customer")
-    linked = with_presence(linked, products, "stock_code", "has_product")
-    sums = per_month(
+    per_product = per_month(
         linked.withColumn("gap", F.expr("total_amount - quantity * unit_price")),
-        [],
-        revenue_sum("total_amount").alias("revenue"),
-        revenue_sum(F.expr("IF(has_customer, total_amount, NULL)")).alias("customer_revenue"),
-        revenue_sum(F.expr("IF(has_product, total_amount, NULL)")).alias("product_revenue"),
-        F.expr("count_if(NOT (has_customer AND has_product)) AS unmatched_lines"),
-        F.expr("count_if(gap != 0) AS mismatched_lines"),
+        ["stock_code", "has_customer"],
+        F.expr("sum(total_amount) AS amount"),
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(gap != 0) AS mismatched"),
+        F.expr("sum(gap) AS gap"),
+    )
+    sums = with_presence(per_product, products, "stock_code", "has_product").groupBy("month").agg(
+        revenue_sum("amount").alias("revenue"),
+        revenue_sum(F.expr("IF(has_customer, amount, NULL)")).alias("customer_revenue"),
+        revenue_sum(F.expr("IF(has_product, amount, NULL)")).alias("product_revenue"),
+        F.expr("sum(IF(has_customer AND has_product, 0, lines)) AS unmatched_lines"),
+        F.expr("sum(mismatched) AS mismatched_lines"),
         revenue_sum("gap").alias("amount_gap"),
     )
     return with_month_labels(sums)
