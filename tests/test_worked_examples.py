@@ -43,6 +43,7 @@ SHOP = {
 EXPECTED = {
     quality.check_unique_keys: [("staged_customers", "C3", 2, 0, 4), ("staged_transactions", "TXN_1", 2, 1, 3)],
     quality.check_orphans: [(2, "customer_id", "c1"), (2, "stock_code", "P1 ")],
+    quality.invoice_number_gaps: [("", 3, 4, 2)],
     quality.check_capacity: [
         ("staged_customers", 1, "country", "too_long"),
         ("staged_transactions", 2, "quantity", "out_of_range"),
@@ -166,6 +167,12 @@ def test_one_far_future_line_does_not_make_the_others_late(spark, tmp_path):
     assert tuples(profile) == [(0, 249, 747, pytest.approx(99.6)), (3, 1, 3, 100)]
 
 
+def test_only_the_further_copies_of_a_line_are_double_booked(spark, tmp_path):
+    facts = [fact(1), fact(2), fact(3), fact(4, customer_id=None)]
+    months = quality.double_booked_revenue(spark, write_tables(tmp_path, {FACTS: facts}))
+    assert tuples(months) == [("2023-03", 4, 12, 2, 6, 50)]
+
+
 def test_the_dashboard_has_the_nine_figures(spark, shop_dir, warehouse):
     reports.dashboard_snapshot(spark, shop_dir, warehouse.root)
     assert list(published_json(warehouse, "dashboard_figures").values()) == [10, 7, 3, 70, 105, 3, 3, 15, 8]
