@@ -25,7 +25,7 @@ from starmart.llm.spans import replaced, with_spans_replaced
 from starmart.llm.tasks import mapped, row_key, texts_of
 from starmart.llm.words import Words, mixed, run_hashes, shingles
 from starmart.operators.joins import lookup
-from starmart.operators.rows import with_computed
+from starmart.operators.rows import where_computed, with_computed
 from starmart.storage.scratch import Keep, checkpointed, scratch_space
 
 LAST_ID = np.iinfo(np.int64).max
@@ -116,17 +116,24 @@ def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
 
 
 def _matches(windows: DataFrame, keep: Keep) -> DataFrame:
-    """The windows whose min-hash an earlier document has, with its `source` range in the earliest one."""
+    """Where several documents have a min-hash, each of its windows but the first, with that one as its source.
+
+    Later windows of the first document get an empty source: they are no repeats, but may hide a passage.
+    """
     holders = windows.groupBy("minhash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     shared = keep(lookup(windows, holders.where("last > source_id").drop("last"), "minhash"))
-    earliest = shared.where("doc_id = source_id").groupBy("minhash", F.col("key").alias("source_key"))
-    spans = earliest.agg(F.min("first_byte").alias("source_first"), F.max("end_byte").alias("source_end"))
-    sources = spans.groupBy("minhash").agg(F.min(F.struct("source_key", "source_first", "source_end")).alias("source"))
-    return lookup(shared.where("doc_id > source_id"), sources.select("minhash", "source.*"), "minhash", "left")
+    first = F.min(F.struct("key", "first_byte", "end_byte")).alias("source")
+    matched = lookup(shared, shared.where("doc_id = source_id").groupBy("minhash").agg(first), "minhash", "left")
+    return where_computed(matched, F.expr("key != source.key OR first_byte != source.first_byte")).selectExpr(
+        "*",
+        "source.key AS source_key",
+        "IF(doc_id > source_id, source.first_byte, 0) AS source_first",
+        "IF(doc_id > source_id, source.end_byte, 0) AS source_end",
+    )
 
 
 def _regions(matches: DataFrame, repeat: Repeat) -> DataFrame:
-    """Merge the windows that touch and share a source; keep the regions in which enough hash functions collide."""
+    """Merge the windows that touch here and in their source; keep the regions where enough hash functions collide."""
     fields = ["source_key", "first_byte", "last_byte", "end_byte", "source_id", "source_first", "source_end"]
 
     def step(block: pa.RecordBatch) -> list:
@@ -134,7 +141,8 @@ def _regions(matches: DataFrame, repeat: Repeat) -> DataFrame:
         columns = np.array([column.to_numpy() for column in pc.list_flatten(block["matches"]).flatten()], np.int64)
         columns[1:4] += text * TEXT_STRIDE
         source_key, first, last, end, source_id, source_first, source_end = columns
-        begins = run_starts(source_key, offsets_of(first[1:] > end[:-1]))
+        is_apart = (first[1:] > end[:-1]) | (source_first[1:] > source_end[:-1]) | (source_end[1:] < source_first[:-1])
+        begins = run_starts(source_key, offsets_of(is_apart))
         is_candidate, collides_fully = (
             np.logical_or.reduceat(in_overlap_of(count, first, last), begins)
             for count in (repeat.min_collisions, repeat.n_hashes)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starmart.llm import jobs, stages
 from starmart.llm.bpe import tokenizer_file
-from tests.llm.corpora import ODD_ROWS, SCHEMA, documents, edited, prose
+from tests.llm.corpora import ODD_ROWS, SCHEMA, documents, edited, prose, runs_of, words_of
 from tests.support import from_tuples, tuples
 
 
@@ -83,3 +83,14 @@ def test_a_stage_that_changes_texts_keeps_all_columns_and_measures_anew(spark):
 
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [(1, 1)])).collect() == []
+
+
+def test_every_repeat_of_fifty_words_is_cut_from_the_given_documents_and_no_other_is_touched(spark, small_dir, given):
+    seen_runs, seen_shingles = set(), set()
+    for row in jobs.deduplicated_texts(spark, small_dir).orderBy("doc_id").collect():
+        words = words_of(given[row.doc_id]["text"])
+        is_known = [shingle in seen_shingles for shingle in runs_of(words, 5)]
+        assert seen_runs.isdisjoint(runs_of(words_of(row.text), 50))
+        assert row.n_removed_chars == 0 or max(map(sum, runs_of(is_known, 46))) >= 0.7 * 46
+        seen_runs.update(runs_of(words, 50))
+        seen_shingles.update(runs_of(words, 5))

@@ -8,7 +8,7 @@ from starmart.llm.words import mixed
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, runs_of, words_of
 from tests.support import nulls_first
 
-PASSAGE, FRAGMENTED, LONG = prose(1, 120), prose(2, 50), prose(3, 30_000)
+PASSAGE, FRAGMENTED, HIDDEN, LONG = prose(1, 120), prose(2, 50), prose(4, 50), prose(3, 30_000)
 TEXTS = {
     10: prose(10, 40) + PASSAGE + prose(11, 40),
     11: prose(12, 30) + [word.replace("k", "K") for word in PASSAGE] + prose(13, 30),
@@ -22,6 +22,9 @@ TEXTS = {
     22: prose(24, 80) + FRAGMENTED[20:] + prose(25, 80),
     23: FRAGMENTED,
     24: prose(26, 10) + FRAGMENTED,
+    # The first holder of a passage begins with fragments of it.
+    25: HIDDEN[:30] + prose(30, 80) + HIDDEN[20:] + prose(31, 80) + HIDDEN,
+    26: HIDDEN + prose(32, 10),
     30: ["echo"] * 3000,
     31: ["echo"] * 70 + prose(27, 5),
     40: LONG,
@@ -61,11 +64,12 @@ def test_exact_and_near_repeats_go_and_the_words_around_them_stay(kept):
     assert kept[12] == prose(14, 30) + prose(15, 30)
     assert kept[14] == prose(18, 30) + prose(29, 30)
     assert (kept[24], kept[31], kept[41]) == (prose(26, 10), prose(27, 5), prose(28, 5))
+    assert kept[26] == prose(32, 10)
     assert all(kept[doc_id] == prose(doc_id, 20) for doc_id in range(100, 160))
 
 
 def test_first_holders_short_overlaps_and_repeats_within_a_text_stay(kept):
-    assert all(kept[doc_id] == TEXTS[doc_id] for doc_id in (10, 13, 15, 20, 21, 22, 23, 30, 40))
+    assert all(kept[doc_id] == TEXTS[doc_id] for doc_id in (10, 13, 15, 20, 21, 22, 23, 25, 30, 40))
 
 
 def test_no_fifty_words_are_left_in_two_documents(kept):

@@ -7,7 +7,7 @@ from starmart.llm.arrays import block_bounds, row_sums, rows_of
 from starmart.llm.words import Words, shingles
 from tests.llm.corpora import runs_of, words_of
 
-TEXTS = st.lists(st.text("ab \n\x00é ", max_size=60), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("ab \n\x00é\u00a0", max_size=60), min_size=1, max_size=6)
 
 
 @settings(deadline=None, database=None)
