@@ -1,11 +1,12 @@
 """Byte-pair encoding and decoding of documents with a tokenization automaton.
 
-The merges of a byte-level `tokenizer.json` are compiled once and broadcast; their size is fixed by the file.
+A byte-level `tokenizer.json` is broadcast, and every Python worker compiles its merges once.
 Texts are pre-split into words as the file says, and the automaton does all merging.
 """
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -13,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -42,10 +43,11 @@ def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFr
     strings of special tokens in a text give their ids; none is added. A null or empty text gives no ids. Null
     and repeated document ids pass through, no rows give no rows, and other columns are left out.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path)[0])
+    tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_path)
 
     def step(block: pa.RecordBatch) -> list[pa.Array]:
-        return [block["doc_id"], (as_binaries if packed else as_lists)(*encoder.value.encode(block["text"]))]
+        encoder, _ = tokenizer()
+        return [block["doc_id"], (as_binaries if packed else as_lists)(*encoder.encode(block["text"]))]
 
     schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
     return mapped(texts_of(docs), step, schema, block_size=ENCODING_BLOCK_BYTES)
@@ -57,23 +59,23 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null ids give the empty text, unknown ids are passed over, and bytes that are no UTF-8 become U+FFFD.
     Null and repeated document ids pass through, no rows give no rows, and other columns are left out.
     """
-    decoder = encoded.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path)[1])
+    tokenizer = _shared_tokenizer(encoded.sparkSession, tokenizer_path)
     rows = encoded.select("doc_id", "ids")
 
     def step(block: pa.RecordBatch) -> list[pa.Array]:
-        ids = block["ids"]
+        (_, decoder), ids = tokenizer(), block["ids"]
         lists = ids if pa.types.is_list(ids.type) else as_lists(*from_binaries(ids, PACKED_ID))
-        return [*block.columns, decoder.value.decode(lists)]
+        return [*block.columns, decoder.decode(lists)]
 
     return mapped(rows, step, f"{rows.schema.toNullable().toDDL()}, text string", sized_by="ids")
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`decode` of the packed `encode` in one Python step, which shows what a tokenizer keeps of each text."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_path)
 
     def step(block: pa.RecordBatch) -> list[pa.Array]:
-        encoder, decoder = tokenizer.value
+        encoder, decoder = tokenizer()
         ids = encoder.encode(block["text"])
         return [block["doc_id"], as_binaries(*ids), decoder.decode(as_lists(*ids))]
 
@@ -126,9 +128,9 @@ class Decoder:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tuple[Encoder, Decoder]:
-    """Compile a tokenizer file; raises `ValueError` for one that the automaton would not reproduce."""
-    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+def compile_tokenizer(definition: str) -> tuple[Encoder, Decoder]:
+    """Compile the text of a tokenizer file; raises `ValueError` if the automaton would not reproduce it."""
+    tokenizer = Tokenizer.from_str(definition)
     spec = json.loads(tokenizer.to_str())
     _check_supported(spec)
     ids = tokenizer.get_vocab()
@@ -147,6 +149,11 @@ def load_tokenizer(path: str) -> tuple[Encoder, Decoder]:
     return Encoder(splitter, automaton, inner, last), _decoder(ids, specials, spec["decoder"] is not None)
 
 
+def _shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], tuple[Encoder, Decoder]]:
+    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return lambda: compile_tokenizer(definition.value)
+
+
 def _check_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     if model["type"] != "BPE" or model["dropout"] or model["continuing_subword_prefix"] or model["ignore_merges"]:

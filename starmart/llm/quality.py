@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ class TwoLayerNetwork:
         weights, n_good = named_parts(parameters, SHAPES), labels.sum()
         weights.second_bias[:] = math.log((n_good + 1) / (len(labels) - n_good + 1))
         if n_good in (0, len(labels)):
-            return cls(np.zeros(N_FEATURES), np.ones(N_FEATURES), parameters)
+            return cls(np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32), parameters)
 
         weights.first[:] = random.normal(0, 1 / math.sqrt(N_FEATURES), weights.first.shape)
         network = cls(features.mean(axis=0), features.std(axis=0) + 1e-3, parameters)
@@ -86,7 +87,7 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 class QualityModel:
     """Scores texts from 0 to 1, the probability of the label 1, without a shuffle."""
 
-    vectors: np.ndarray
+    vectors: Broadcast[np.ndarray]
     network: TwoLayerNetwork
 
     @classmethod
@@ -97,8 +98,7 @@ class QualityModel:
         whose labels disagree, teach nothing; a repeated row is one example. Without examples every score is 0.5.
         """
         texts = texts_of(docs)
-        vectors = word_vectors(texts)
-        shared = docs.sparkSession.sparkContext.broadcast(vectors)
+        shared = docs.sparkSession.sparkContext.broadcast(word_vectors(texts))
 
         def step(block: pa.RecordBatch) -> list:
             features = pooled(block["text"], shared.value)
@@ -110,9 +110,7 @@ class QualityModel:
         sample = F.broadcast(present.where(lot < max_examples).orderBy(lot, "doc_id").limit(max_examples))
         chosen = texts.join(sample, "doc_id").select(row_key().alias("key"), "label", "text")
         examples = mapped(chosen, step, "key long, label float, features array<float>").dropDuplicates(["key"])
-        table = examples.orderBy("key").limit(max_examples).toArrow()
-        features = from_lists(table["features"])[0].reshape(-1, N_FEATURES)
-        return cls(vectors, TwoLayerNetwork.fit(features, table["label"].to_numpy()))
+        return cls(shared, _fitted_in_a_task(examples.orderBy("key").limit(max_examples)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: `doc_id`, `score`, and `predicted`, which is 1 from a score of 0.5 and else 0.
@@ -128,9 +126,21 @@ class QualityModel:
         return docs.where(self._score_column(docs) >= 0.5)
 
     def _score_column(self, docs: DataFrame) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-
         def step(texts: pa.Array) -> np.ndarray:
-            return shared.value.network.probabilities(pooled(texts, shared.value.vectors)).round(9)
+            return self.network.probabilities(pooled(texts, self.vectors.value)).round(9)
 
         return text_function(docs.sparkSession, step)(text_or_empty())
+
+
+def _fitted_in_a_task(examples: DataFrame) -> TwoLayerNetwork:
+    """Fit the network where the bounded sample of examples is, and fetch only its parameters."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("key")
+        features = from_lists(sample["features"])[0].reshape(-1, N_FEATURES)
+        return pa.Table.from_pylist([vars(TwoLayerNetwork.fit(features, sample["label"].to_numpy()))])
+
+    schema = "centre array<float>, scale array<float>, parameters array<float>, temperature double"
+    for *arrays, temperature in examples.groupBy().applyInArrow(fit, schema).collect():
+        return TwoLayerNetwork(*(np.array(values, np.float32) for values in arrays), temperature)
+    return TwoLayerNetwork.fit(np.zeros((0, N_FEATURES)), np.zeros(0))

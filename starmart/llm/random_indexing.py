@@ -36,12 +36,12 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                 for row, neighbour in ((left * 2 * DIMENSIONS, right), (right * 2 * DIMENSIONS, left)):
                     for entry in cells:
                         np.add.at(counts, row + entry.take(neighbour), 1)
-        yield counts
+        yield _signed(counts).ravel()
 
-    context = _signed(summed(texts.select("text"), count, SLOTS * 2 * DIMENSIONS, texts.rdd.getNumPartitions()))
-    index = _signed(np.eye(2 * DIMENSIONS, dtype=np.int8)[cells].sum(axis=0))
+    sums = summed(texts.select("text"), count, SLOTS * DIMENSIONS, texts.rdd.getNumPartitions())
+    context, index = sums.reshape(SLOTS, DIMENSIONS), _signed(sum(np.eye(2 * DIMENSIONS, dtype=np.int8)[cells]))
     centred = np.where(context.any(axis=1, keepdims=True), _unit(context) - _unit(context.sum(axis=0)), 0)
-    return np.hstack([_unit(index), centred]).astype(np.float32)
+    return np.hstack([_unit(index), centred], dtype=np.float16)
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     They are the direction of the mean vector; the length of the mean index vector, which tells how much a text
     repeats itself; and the mean product of neighbouring vectors. A text without words is all zeros.
     """
-    words = Words.of(texts)
+    words, vectors = Words.of(texts), vectors.astype(np.float32)
     features = np.zeros((2, len(texts), 2 * DIMENSIONS + 2), np.float32)
     for rows, slots in zip(features, word_slots(words), strict=True):
         for row, own in zip(rows, rows_of(slots, words.offsets), strict=True):
@@ -80,8 +80,9 @@ def _index_cells() -> np.ndarray:
 
 def _signed(cell_counts: np.ndarray) -> np.ndarray:
     counts = cell_counts.reshape(SLOTS, DIMENSIONS, 2)
-    return (counts[..., 0] - counts[..., 1]).astype(np.float64)
+    return counts[..., 0] - counts[..., 1]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1)

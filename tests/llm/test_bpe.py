@@ -1,5 +1,6 @@
 import json
 import sys
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,12 @@ from tokenizers import Tokenizer
 from starmart.llm import bpe
 from starmart.llm.arrays import rows_of
 from starmart.llm.automaton import NO_TOKEN, TokenAutomaton
-from starmart.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
+from starmart.llm.folders import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import nulls_first, tuples
 
-FRAGMENTS = [*" .,\n\t\r'sTa1é́ 　\x1c\x85Σİ😀", "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>", "</w>"]
+FRAGMENTS = [*" .,\n\t\r'sTa1é\u0301\u00a0\u3000\x1c\x85Σİ😀", "  ", "'ll", "the", "</w>"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -29,8 +31,13 @@ def library(path):
     return Tokenizer.from_file(path)
 
 
+@cache
+def compiled(path):
+    return bpe.compile_tokenizer(Path(path).read_text(encoding="utf-8"))
+
+
 def assert_encoded_like_the_library(path, library, texts):
-    found = [ids.tolist() for ids in rows_of(*bpe.load_tokenizer(path)[0].encode(pa.array(texts)))]
+    found = [ids.tolist() for ids in rows_of(*compiled(path)[0].encode(pa.array(texts)))]
     assert found == [result.ids for result in library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
@@ -71,7 +78,7 @@ def test_documents_are_encoded_and_decoded_like_the_library_does(spark, path, li
 
 def test_null_unknown_and_broken_ids_decode_to_defined_texts(path, library):
     ids = pa.array([None, [70, 999_999, None, -5, 71], [127]], pa.list_(pa.int32()))
-    decoded = bpe.load_tokenizer(path)[1].decode(ids)
+    decoded = compiled(path)[1].decode(ids)
     assert decoded.to_pylist() == ["", library.decode([70, 71]), library.decode([127])]
 
 
@@ -80,9 +87,8 @@ def test_no_documents_give_no_rows(spark):
     assert bpe.decode(bpe.encode(documents(spark, []), path, packed=True), path).collect() == []
 
 
-def test_a_file_that_would_not_be_reproduced_is_refused(tmp_path):
+def test_a_file_that_would_not_be_reproduced_is_refused():
     spec = json.loads(Path(bpe.tokenizer_file(BYTE_TOKENIZER)).read_text())
     spec["pre_tokenizer"]["add_prefix_space"] = True
-    (tmp_path / "other.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="pre-tokenizer"):
-        bpe.load_tokenizer(str(tmp_path / "other.json"))
+        bpe.compile_tokenizer(json.dumps(spec))
