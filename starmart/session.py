@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,26 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).parents[1])]))
 
 
+def return_freed_memory(spark: SparkSession) -> bool:
+    """Have the session's JVM hand the native memory that it has freed back to the operating system.
+
+    Planning many queries makes the JIT compiler leave hundreds of megabytes with the C allocator, and a
+    container's limit counts them. Returns whether this JVM has the command for it.
+    """
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The class of the platform's beans is not exported, so the call has to go through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 @contextmanager
 def setting_held(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of the block.

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import is_local, setting_held
+from starmart.session import is_local, return_freed_memory, setting_held
 from starmart.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -64,6 +64,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Keep]:
     """
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         yield lambda rows: written(rows, posixpath.join(folder, uuid.uuid4().hex))
+    return_freed_memory(spark)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """The file warehouse, scratch space and the SQL database."""
 
+import sys
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from starmart.plans.intake import validated
 from starmart.schemas import FACT_COLUMNS, FACTS, PRODUCTS, WORKBOOK_EXPORT
+from starmart.session import return_freed_memory
 from starmart.storage.database import MYSQL, Connection, Database, create_statement, embedded_database
 from starmart.storage.scratch import scratch_table
 from starmart.storage.warehouse import FORMAT_OPTIONS, ConcurrentChangeError, MissingTableError
@@ -69,6 +71,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_block(spark)
     assert not path.exists()
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="Only the JVMs of Linux can trim their native heap.")
+def test_freed_native_memory_is_returned(spark):
+    assert return_freed_memory(spark)
+
+
 def test_connection_settings_come_from_the_environment():
     # Host and credentials are made up for the test.
     settings = {"DB_HOST": "db.invalid", "DB_PORT": "1", "DB_NAME": "shop", "DB_USER": "ann", "DB_PASSWORD": "sesame"}
