@@ -19,6 +19,7 @@ WORD_BITS, SHAPE_BITS = 14, 12
 SLOTS = (1 << WORD_BITS) + (1 << SHAPE_BITS)
 DIMENSIONS = 32
 NON_ZEROS = 4
+WORDS_AT_ONCE = 8192
 N_FEATURES = 2 * (2 * DIMENSIONS + 2) + 1
 
 
@@ -54,8 +55,10 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     features = np.zeros((2, len(texts), 2 * DIMENSIONS + 2), np.float32)
     for rows, slots in zip(features, word_slots(words), strict=True):
         for row, own in zip(rows, rows_of(slots, words.offsets), strict=True):
-            read = vectors.take(own, axis=0)
-            row[:-2], row[-1] = np.ones(len(own), np.float32) @ read, np.vdot(read[1:], read[:-1])
+            for at in range(0, len(own), WORDS_AT_ONCE):
+                read = vectors.take(own[at : at + WORDS_AT_ONCE + 1], axis=0)
+                row[:-2] += np.ones(min(len(read), WORDS_AT_ONCE), np.float32) @ read[:WORDS_AT_ONCE]
+                row[-1] += np.vdot(read[1:], read[:-1])
     features /= np.maximum(words.counts, 1)[:, None]
     features[..., -2] = np.linalg.norm(features[..., :DIMENSIONS], axis=-1)
     features[..., :-2] /= np.maximum(features[..., -2:-1], 1e-3)
