@@ -23,7 +23,7 @@ from starmart.llm.divide_skip import linked_groups
 from starmart.llm.tasks import mapped, mapped_groups, row_key, texts_of
 from starmart.llm.words import Words, mixed, shingles
 from starmart.operators.components import connected_components
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, prefiltered
 from starmart.storage.scratch import Keep, checkpointed, scratch_space
 
 SHARD_SHINGLES = 250_000
@@ -118,7 +118,8 @@ def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
         hashes, offsets = shingle_sets(block["text"], width)
         return [block["set_id"], block["oddness"], np.diff(offsets), as_lists(hashes, offsets)]
 
-    chosen = lookup(texts, suspects, "key").dropDuplicates(["set_id"]).select("set_id", "oddness", "text")
+    likely = prefiltered(texts.select("key", "text"), suspects, "key").dropDuplicates(["key"])
+    chosen = likely.join(suspects, "key").select("set_id", "oddness", "text")
     return mapped(chosen, step, "set_id long, oddness double, size long, shingles array<long>")
 
 
