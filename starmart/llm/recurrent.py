@@ -22,6 +22,8 @@ FEWEST_UPDATES = 100
 MOST_SCORING_LANES = 512
 SYMBOLS_PER_SCORING_WINDOW = 8192
 UNUSED_SYMBOL_MASS = 1e-9
+# Single precision can take the exponential of such logits without shifting them first.
+SAFE_LOGIT = 40
 
 
 @dataclass(frozen=True)
@@ -159,35 +161,42 @@ class Network:
         by_state: np.ndarray | None = None,
     ) -> np.ndarray:
         """The log-probability of each target. Fills in the output layer's `gradient` and `by_state` if given."""
-        weights, states = self.weights, states.reshape(-1, self.layout.hidden)
+        weights, hidden = self.weights, self.layout.hidden
         classes, members = np.divmod(targets.ravel(), self.layout.class_size)
         order = np.argsort(classes, kind="stable")
         bounds = offsets_of(np.bincount(classes, minlength=self.layout.classes)).tolist()
-        parts, grouped = [slice(*part) for part in pairwise(bounds)], states.take(order, axis=0)
-
-        over_classes = weights.to_class @ states.T + weights.class_bias
-        layers = zip(weights.to_member, weights.member_bias, parts, strict=True)
-        within = np.hstack([matrix @ grouped[part].T + bias for matrix, bias, part in layers])
-        scores = _log_softmax_at(over_classes, classes, leave_errors=gradient is not None)
-        scores[order] += _log_softmax_at(within, members[order], leave_errors=gradient is not None)
-        if gradient is not None:
-            gradient.to_class[:], gradient.class_bias[:, 0] = over_classes @ states, over_classes.sum(axis=1)
-            for number, part in enumerate(parts):
-                errors = within[:, part]
-                gradient.to_member[number] = errors @ grouped[part]
-                gradient.member_bias[number, :, 0] = errors.sum(axis=1)
-                grouped[part] = errors.T @ weights.to_member[number]
-            by_state[order] = grouped
-            by_state += over_classes.T @ weights.to_class
+        parts = [slice(*part) for part in pairwise(bounds)]
+
+        # The states are sorted by class and end in a one, so that each product adds its bias as well.
+        grouped = np.ones((len(order), hidden + 1), states.dtype)
+        grouped[:, :-1] = states.reshape(-1, hidden).take(order, axis=0)
+        over_classes = np.hstack([weights.to_class, weights.class_bias]) @ grouped.T
+        within = np.empty((self.layout.class_size, len(order)), states.dtype)
+        for layer, part in zip(np.dstack([weights.to_member, weights.member_bias]), parts, strict=True):
+            np.matmul(layer, grouped[part].T, out=within[:, part])
+
+        scores, learns = np.empty(len(order), states.dtype), gradient is not None
+        of_class = _log_softmax_at(over_classes, classes[order], leave_errors=learns)
+        scores[order] = of_class + _log_softmax_at(within, members[order], leave_errors=learns)
+        if learns:
+            by_class, by_grouped = over_classes @ grouped, over_classes.T @ weights.to_class
+            by_member = np.array([within[:, part] @ grouped[part] for part in parts])
+            gradient.to_class[:], gradient.class_bias[:] = by_class[:, :-1], by_class[:, -1:]
+            gradient.to_member[:], gradient.member_bias[:] = by_member[..., :-1], by_member[..., -1:]
+            for layer, part in zip(weights.to_member, parts, strict=True):
+                by_grouped[part] += within[:, part].T @ layer
+            by_state[order] = by_grouped
         return scores
 
 
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray, leave_errors: bool) -> np.ndarray:
     """The log-probability of the chosen row of each column. Overwrites the logits, with their gradient if asked."""
     cells = chosen.astype(np.int64) * len(chosen) + np.arange(len(chosen))
-    logits -= logits.max(axis=0)
+    highest = logits.max(axis=0)
+    if abs(highest).max() > SAFE_LOGIT:
+        logits -= highest
     picked = logits.take(cells)
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
     if leave_errors:
         logits *= 1 / totals
         logits.ravel()[cells] -= 1
