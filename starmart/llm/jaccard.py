@@ -24,7 +24,7 @@ from starmart.llm.tasks import mapped, mapped_groups, row_key, texts_of
 from starmart.llm.words import Words, mixed, shingles
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup, prefiltered
-from starmart.storage.scratch import Keep, checkpointed, scratch_space
+from starmart.storage.scratch import Keep, checkpointed, scratch_space, scratch_table
 
 SHARD_SHINGLES = 250_000
 # A sketch is longer than the usual prefix by one shingle in so many, and has to share that many more.
@@ -72,16 +72,17 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _groups(docs: DataFrame, width: int, threshold: Fraction, shard_shingles: int) -> DataFrame:
     texts = texts_of(docs, row_key().alias("key"))
     with scratch_space(docs.sparkSession) as keep:
-        sketches = keep(_sketches(texts, width, threshold))
-        sets = keep(_whole_sets(texts, keep(_suspects(sketches)), width))
-        prefixes = keep(_prefixes(sets, threshold))
+        with scratch_table(_sketches(texts, width, threshold)) as sketches:
+            rows, suspects = keep(sketches.drop("sketch")), keep(_suspects(sketches))
+        sets = keep(_whole_sets(texts, suspects, width))
+        prefixes = keep(_prefixes(sets, threshold, keep))
 
         homes = keep(_homes(prefixes, shard_shingles))
         leaders = homes.selectExpr("shard", "leader AS set_id").distinct()
         at_home = keep(_search(sets, homes.select("shard", "set_id"), leaders, threshold))
         abroad = _search(sets, *_visits(prefixes, at_home.where("is_member"), shard_shingles, keep), threshold)
         roots = connected_components(at_home.union(abroad).select("set_id", "root")).toDF("set_id", "root")
-        return checkpointed(_named_by_first_document(sketches, roots))
+        return checkpointed(_named_by_first_document(rows, roots))
 
 
 def _sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -123,13 +124,13 @@ def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     return mapped(chosen, step, "set_id long, oddness double, size long, shingles array<long>")
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     """The shared shingles in each set's prefix, which leaves out all but one of as many as a partner must share.
 
     Towards a partner that is at least as large a shorter prefix will do; its shingles are marked `is_inner`.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = keep(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
     ranked = lookup(postings, shared, "shingle").withColumn("rank", F.row_number().over(commonest_first).cast("long"))
     part, whole = threshold.as_integer_ratio()
@@ -190,9 +191,9 @@ def _search(sets: DataFrame, members: DataFrame, visitors: DataFrame, threshold:
     return mapped_groups(shards, ["shard"], step, "shard long, set_id long, is_member boolean, root long")
 
 
-def _named_by_first_document(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+def _named_by_first_document(documents: DataFrame, roots: DataFrame) -> DataFrame:
     root = F.when(F.col("size") > 0, F.coalesce("root", "set_id")).otherwise(F.col("key"))
-    rows = lookup(sketches, roots, "set_id", "left").select("doc_id", "key", "size", root.alias("root"))
+    rows = lookup(documents, roots, "set_id", "left").select("doc_id", "key", "size", root.alias("root"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
     return lookup(rows, rows.groupBy("root").agg(first, F.count("*").alias("rows")), "root", "left").selectExpr(
         "doc_id",
