@@ -28,6 +28,10 @@ from starmart.session import side_by_side
 from starmart.sources.tables import read_rejects_if_any
 from starmart.storage.warehouse import Draft, Snapshot, Warehouse
 
+# Marks for the version that the last increment published, and for the transaction number that was then free.
+NUMBERED_VERSION = "numbering:version"
+NEXT_NUMBER = "numbering:next"
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -55,9 +59,9 @@ def load_increment(export: DataFrame, warehouse: Warehouse, extra_rules: Sequenc
     together with its rows, so loading the same export again adds nothing.
     """
     spark, before = warehouse.spark, warehouse.snapshot()
-    draft, facts = before.draft(), before.read(FACTS)
+    draft = before.draft()
     with validated(export, extra_rules) as intake:
-        summary, first_number = side_by_side(spark, intake.summary, partial(next_transaction_number, facts))
+        summary, first_number = side_by_side(spark, intake.summary, partial(next_transaction_number, warehouse, before))
         if summary.mark in before.marks:
             return Increment(before, before.read(CUSTOMERS).limit(0), intake.facts().limit(0))
         new_facts = clustered_by_month(intake.facts(first_number))
@@ -69,12 +73,24 @@ def load_increment(export: DataFrame, warehouse: Warehouse, extra_rules: Sequenc
             partial(_append_rejects, draft, intake, summary),
         )
     draft.marks[summary.mark] = summary.accepted
+    draft.marks |= {NUMBERED_VERSION: before.version + 1, NEXT_NUMBER: first_number + summary.accepted}
     draft.publish()
     return Increment(before, customers, added)
 
 
-def next_transaction_number(facts: DataFrame) -> int:
-    """One above the highest number in a transaction id, or 0. Ids of any other form do not count."""
+def next_transaction_number(warehouse: Warehouse, state: Snapshot) -> int:
+    """One above the highest number in a transaction id, or 0. Ids of any other form do not count.
+
+    Only the facts appended since the last increment are read, unless older ones were rewritten or that version expired.
+    """
+    if state.marks.get(NUMBERED_VERSION) in warehouse.versions():
+        numbered = warehouse.snapshot(state.marks[NUMBERED_VERSION])
+        if state.extends(numbered, FACTS):
+            return max(state.marks[NEXT_NUMBER], _number_after(state.added_since(numbered, FACTS)))
+    return _number_after(state.read(FACTS))
+
+
+def _number_after(facts: DataFrame) -> int:
     highest = facts.agg(F.max(transaction_number(F.col("transaction_id")))).first()[0]
     return 0 if highest is None else highest + 1
 

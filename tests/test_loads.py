@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import commands, jobs
 from starmart.plans.appends import append_checked
-from starmart.plans.increments import load_increment
+from starmart.plans.increments import load_increment, next_transaction_number
 from starmart.plans.intake import Intake, RefusedExportError
 from starmart.plans.recovery import recover_missing_countries
 from starmart.plans.refresh import IntegrityError, full_refresh, require_integrity
@@ -140,6 +140,26 @@ def test_an_increment_continues_the_ids_and_keeps_known_keys(export, live):
     assert live.snapshot() == before
 
 
+def test_the_next_id_is_found_without_reading_the_facts_of_earlier_increments(export, live):
+    load_increment(export, live)
+    earlier = live.read(FACTS)
+    with live.change() as draft:
+        draft.append(FACTS, earlier.limit(1).withColumn("transaction_id", F.lit("TXN_40")))
+    # The older files are corrupted on purpose, so that reading any of them fails.
+    for uri in earlier.inputFiles():
+        Path.from_uri(uri).write_bytes(b"no longer Parquet")
+    after_increment, after_append = map(live.snapshot, live.versions()[-2:])
+    assert (next_transaction_number(live, after_increment), next_transaction_number(live, after_append)) == (7, 41)
+
+
+def test_the_next_id_follows_facts_that_were_replaced_after_an_increment(spark, export, live):
+    load_increment(export, live)
+    full_refresh(frame(spark, TEXT_EXPORT, [text_line(0)]), live)
+    assert next_transaction_number(live, live.snapshot()) == 1
+    live.expire()
+    assert tuples(load_increment(export, live).facts, "transaction_id") == [("TXN_1",), ("TXN_2",), ("TXN_3",)]
+
+
 def test_only_the_export_of_the_last_refresh_counts_as_loaded(spark, export, warehouse):
     other = frame(spark, TEXT_EXPORT, [text_line(0)])
     full_refresh(export, warehouse)
