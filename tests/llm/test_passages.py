@@ -77,6 +77,22 @@ def test_no_fifty_words_are_left_in_two_documents(kept):
     assert len(runs) == len(set(runs))
 
 
+@pytest.mark.parametrize(("n_words", "changed", "least_recall"), [(50, [25], 0.93), (100, [25, 75], 0.98)])
+def test_recall_of_planted_near_repeats_just_above_the_threshold(spark, n_words, changed, least_recall):
+    passages = {number: prose(1000 + number, n_words) for number in range(400)}
+    copies = {1000 + number: edited(words, *changed) for number, words in passages.items()}
+    one, other = set(runs_of(passages[0], 5)), set(runs_of(copies[1000], 5))
+    assert 0.8 <= len(one & other) / len(one | other) < 0.82
+
+    rows = [
+        (doc_id, " ".join(prose(10_000 + doc_id, 30) + words + prose(20_000 + doc_id, 30)))
+        for doc_id, words in (passages | copies).items()
+    ]
+    cut = repeated_passages(documents(spark, rows)).where("n_removed_chars > 0").collect()
+    assert all(span.source_id == row.doc_id - 1000 for row in cut for span in row.spans)
+    assert len(cut) / len(copies) >= least_recall
+
+
 def test_spans_name_the_bytes_and_their_source(results):
     first, repeated = (row for row in results if row.doc_id == 11)
     (span,) = first.spans
