@@ -4,12 +4,17 @@ A node of the Cartesian tree of a text's hashes is the minimum of a range, and s
 in that range that includes it (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023).
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from starmart.llm.arrays import find, offsets_of, run_starts
-from starmart.llm.words import GOLDEN, run_hashes
+from starmart.llm.arrays import block_bounds, find, offsets_of, ranges, run_starts
+from starmart.llm.words import GOLDEN
 
 PASSAGES_AT_ONCE = 2048
+# Bounds are widened by this much, so that rounding never rules out a passage right at the threshold.
+SLACK = 1e-6
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,43 +52,97 @@ def in_overlap_of(count: int, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarr
 def confirmed_passages(
     own: np.ndarray, source: np.ndarray, length: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and stops of the passages of `length` shingles in `own` that repeat one in `source`.
+    """Starts and stops of passages that cover all those of `length` or more shingles in `own` that repeat `source`.
 
-    A near repeat is extended to begin and end with shingles of the source, so that it takes in no words that
-    merely stand next to a copy. It is compared with the passage between the same two shingles there.
+    A near repeat begins and ends with shingles of the source, so that it takes in no words that merely stand
+    next to a copy. It is compared as a whole with every passage between the same two shingles there.
     """
-    passages = run_hashes(own, length)
-    equal, _ = find(np.sort(run_hashes(source, length)), passages)
-    starts, stops = [equal], [equal + length]
-    if len(equal) < len(passages):
-        order = np.argsort(source, kind="stable")
-        shared, places = find(source[order], own)
-        others = np.delete(np.arange(len(passages)), equal)
-        ends = np.array([np.searchsorted(shared, others, "right") - 1, np.searchsorted(shared, others + length - 1)])
-        ends = ends[:, (ends[0] >= 0) & (ends[1] < len(shared))]
-        here, there, longest = shared[ends], order[places][ends], int(length / threshold)
-        is_plausible = (
-            (ends[1] - ends[0] + 1 >= threshold * (here[1] - here[0] + 1))
-            & (there[1] > there[0])
-            & (np.maximum(here[1] - here[0], there[1] - there[0]) < longest)
-        )
-        here, there = here[:, is_plausible], there[:, is_plausible]
-        for at in range(0, here.shape[1], PASSAGES_AT_ONCE):
-            mine, theirs = here[:, at : at + PASSAGES_AT_ONCE], there[:, at : at + PASSAGES_AT_ONCE]
-            is_similar = _jaccard(_padded(own, mine, longest), _padded(source, theirs, longest)) >= threshold
-            starts.append(mine[0, is_similar])
-            stops.append(mine[1, is_similar] + 1)
-    return np.concatenate(starts), np.concatenate(stops)
+    shared, _ = find(np.sort(source), own)
+    found = []
+    if len(shared) and shared[-1] - shared[0] + 1 >= length:
+        found = [(0, len(own))] if np.array_equal(own, source) else list(_repeats(own, source, length, threshold))
+    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+
+def previous_places(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    order = np.argsort(values, kind="stable")
+    again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    previous = np.full(len(values), -1)
+    previous[order[again + 1]] = order[again]
+    return previous
+
+
+def farthest_stops(is_shared: np.ndarray, is_first: np.ndarray, threshold: float) -> np.ndarray:
+    """For each start, a stop beyond which less than `threshold` of a passage's distinct shingles are shared.
 
+    `is_first` marks one occurrence of each shingle. No passage starts with a shingle that is not shared.
+    """
+    balance = offsets_of(is_shared) - threshold * offsets_of(is_shared | is_first)
+    best_after = np.maximum.accumulate(np.where(is_shared, balance[1:], -np.inf)[::-1])
+    stops = len(is_shared) - np.searchsorted(best_after, balance[:-1] - SLACK)
+    return np.where(is_shared, stops, np.arange(len(is_shared)))
+
+
+class _Edges:
+    """The pairs of places at which exact matches of two numbered texts begin (`step` -1) or end (`step` 1)."""
 
-def _padded(values: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
-    """One row per passage, filled up with its last value, which leaves its set as it is."""
-    return values[np.minimum(ends[0, :, None] + np.arange(width), ends[1, :, None])]
+    def __init__(self, own: np.ndarray, source: np.ndarray, step: int):
+        base = len(own) + len(source) + 2
+        mine, theirs = (
+            text * base + np.concatenate([[margin], text, [margin]])[1 + step :][: len(text)]
+            for text, margin in ((own, base - 1), (source, base - 2))
+        )
+        self.order = np.argsort(theirs, kind="stable")
+        bounds = np.searchsorted(theirs[self.order], [own * base, mine, mine + 1, (own + 1) * base])
+        self.low, self.continuing, self.n_continuing = bounds[0], bounds[1], bounds[2] - bounds[1]
+        self.counts = bounds[3] - self.low - self.n_continuing
+        self.places = np.flatnonzero(self.counts)
+
+    def pairs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of the own places with every place in the source that has its shingle next to another one."""
+        here, ranks = np.repeat(places, self.counts[places]), ranges(self.low[places], self.counts[places])
+        return here, self.order[ranks + (ranks >= self.continuing[here]) * self.n_continuing[here]]
 
 
-def _jaccard(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    def n_distinct(rows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
+def _repeats(own: np.ndarray, source: np.ndarray, length: int, threshold: float) -> Iterator[tuple[int, int]]:
+    """The longest repeat from each start, if it goes beyond those before it.
 
-    union = n_distinct(np.hstack([ones, others]))
-    return (n_distinct(ones) + n_distinct(others) - union) / union
+    Adding one shingle to both passages never lowers their similarity, so only the edges of exact matches are tried.
+    """
+    values, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+    own, source = numbers[: len(own)], numbers[len(own) :]
+    is_shared, previous = np.bincount(source, minlength=len(values))[own] > 0, previous_places(own)
+    limits = farthest_stops(is_shared, previous < 0, threshold)
+    has_room = limits - np.arange(len(own)) >= length
+    if not has_room.any():
+        return
+    begins, ends, source_previous = _Edges(own, source, -1), _Edges(own, source, 1), previous_places(source)
+
+    def longest(first: int, source_first: int, lasts: np.ndarray) -> int:
+        mine = first + np.flatnonzero(previous[first : lasts[0] + 1] < first)
+        theirs = source_first + np.flatnonzero(source_previous[source_first:] < source_first)
+        places = np.full(len(values), len(source))
+        places[source[theirs]] = theirs
+        partners = places[own[mine]]
+        n_paired, ordered = offsets_of(partners < len(source)), np.sort(partners)
+        for start, stop in pairwise(block_bounds(ends.counts[lasts], PASSAGES_AT_ONCE)):
+            here, there = ends.pairs(lasts[start:stop])
+            n_mine = np.searchsorted(mine, here, "right")
+            sizes = n_mine + np.searchsorted(theirs, there, "right")
+            most = np.minimum(n_paired[n_mine], np.searchsorted(ordered, there, "right"))
+            for at in np.flatnonzero((there > source_first) & (most / (sizes - most) >= threshold)):
+                common = np.count_nonzero(partners[: n_mine[at]] <= there[at])
+                if common / (sizes[at] - common) >= threshold:
+                    return here[at] + 1
+        return 0
+
+    reached = 0
+    for first in begins.places[has_room[begins.places]]:
+        for source_first in begins.pairs(np.array([first]))[1] if limits[first] > reached else ():
+            low, high = np.searchsorted(ends.places, [max(reached, first + length - 1), limits[first]])
+            if low >= high:
+                break
+            if stop := longest(first, source_first, ends.places[low:high][::-1]):
+                reached = stop
+                yield first, stop

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from starmart.llm.arrays import offsets_of
-from starmart.llm.compact_windows import compact_windows, in_overlap_of
+from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of
 from starmart.llm.passages import repeated_passages
 from starmart.llm.words import mixed
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, runs_of, words_of
@@ -93,6 +93,51 @@ def test_recall_of_planted_near_repeats_just_above_the_threshold(spark, n_words,
     assert len(cut) / len(copies) >= least_recall
 
 
+def similarity(one, other):
+    return len(set(one) & set(other)) / len(set(one) | set(other))
+
+
+def share_cut_whole(spark, passages, copies):
+    """Set each passage and copy among words of its own; the share of the copies of which just those words stay."""
+    around = {doc_id: [f"{word}{doc_id}" for word in prose(10_000 + doc_id, 60)] for doc_id in passages | copies}
+    rows = [(at, " ".join(around[at][:30] + words + around[at][30:])) for at, words in (passages | copies).items()]
+    left = {row.doc_id: row.text.split() for row in repeated_passages(documents(spark, rows)).collect()}
+    return sum(left[doc_id] == around[doc_id] for doc_id in copies) / len(copies)
+
+
+@pytest.mark.parametrize("are_adjacent", [True, False])
+def test_recall_of_long_near_repeats_with_adjacent_or_random_edits(spark, are_adjacent):
+    random = np.random.default_rng(0)
+    passages = {number: prose(1000 + number, 100) for number in range(200)}
+    # The edits are made up for the test.
+    copies = {
+        1000 + number: edited(words, *([49, 50] if are_adjacent else random.choice(range(5, 95), 2, replace=False)))
+        for number, words in passages.items()
+    }
+    assert all(similarity(runs_of(words, 5), runs_of(copies[1000 + at], 5)) >= 0.8 for at, words in passages.items())
+    assert share_cut_whole(spark, passages, copies) >= 0.98
+
+
+@pytest.mark.parametrize("n_values", [4, 12, 1000])
+def test_verification_equals_comparing_all_passages_between_shared_shingles(n_values):
+    random = np.random.default_rng(0)
+    for _ in range(60):
+        source = random.integers(n_values, size=24, dtype=np.uint64)
+        own = np.delete(np.roll(source, random.choice([0, 7])), random.integers(24, size=2))
+        own = np.insert(own, random.integers(22, size=3), random.integers(1000, 1003, size=3))
+        shared = np.argwhere(own[:, None] == source).tolist()
+        expected = {
+            at
+            for first, source_first in shared
+            for last, source_last in shared
+            if last - first >= 7 and source_last > source_first
+            if similarity(own[first : last + 1].tolist(), source[source_first : source_last + 1].tolist()) >= 0.8
+            for at in range(first, last + 1)
+        }
+        found = zip(*confirmed_passages(own, source, 8, 0.8), strict=True)
+        assert {at for start, stop in found for at in range(start, stop)} == expected
+
+
 def test_spans_name_the_bytes_and_their_source(results):
     first, repeated = (row for row in results if row.doc_id == 11)
     (span,) = first.spans
