@@ -60,16 +60,18 @@ def confirmed_passages(
     shared, _ = find(np.sort(source), own)
     found = []
     if len(shared) and shared[-1] - shared[0] + 1 >= length:
-        found = [(0, len(own))] if np.array_equal(own, source) else list(_repeats(own, source, length, threshold))
+        first, stop = shared[0], shared[-1] + 1
+        is_copy = np.array_equal(own[first:stop], source[np.argmax(source == own[first]) :][: stop - first])
+        found = [(first, stop)] if is_copy else list(_repeats(own, source, shared, length, threshold))
     return tuple(np.array(found, np.int64).reshape(-1, 2).T)
 
 
 def previous_places(values: np.ndarray) -> np.ndarray:
     """Where each value last occurred before, or -1."""
-    order = np.argsort(values, kind="stable")
-    again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
-    previous = np.full(len(values), -1)
-    previous[order[again + 1]] = order[again]
+    previous, ordered = np.full(len(values), -1), np.sort(values)
+    if len(again := np.flatnonzero(ordered[1:] == ordered[:-1])):
+        order = np.argsort(values, kind="stable")
+        previous[order[again + 1]] = order[again]
     return previous
 
 
@@ -78,12 +80,17 @@ def farthest_stops(is_shared: np.ndarray, is_first: np.ndarray, threshold: float
 
     `is_first` marks one occurrence of each shingle. No passage starts with a shingle that is not shared.
     """
-    balance = offsets_of(is_shared) - threshold * offsets_of(is_shared | is_first)
+    balance = _balance(is_shared, is_first, threshold)
     best_after = np.maximum.accumulate(np.where(is_shared, balance[1:], -np.inf)[::-1])
     stops = len(is_shared) - np.searchsorted(best_after, balance[:-1] - SLACK)
     return np.where(is_shared, stops, np.arange(len(is_shared)))
 
 
+def _balance(is_shared: np.ndarray, is_first: np.ndarray, threshold: float) -> np.ndarray:
+    """A running sum that does not fall over a passage of which `threshold` of the distinct shingles are shared."""
+    return offsets_of(is_shared) - threshold * offsets_of(is_shared | is_first)
+
+
 class _Edges:
     """The pairs of places at which exact matches of two numbered texts begin (`step` -1) or end (`step` 1)."""
 
@@ -105,18 +112,20 @@ class _Edges:
         return here, self.order[ranks + (ranks >= self.continuing[here]) * self.n_continuing[here]]
 
 
-def _repeats(own: np.ndarray, source: np.ndarray, length: int, threshold: float) -> Iterator[tuple[int, int]]:
-    """The longest repeat from each start, if it goes beyond those before it.
+def _repeats(
+    own: np.ndarray, source: np.ndarray, shared: np.ndarray, length: int, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """The longest repeat from each start, unless those found before it cover it.
 
     Adding one shingle to both passages never lowers their similarity, so only the edges of exact matches are tried.
     """
-    values, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
-    own, source = numbers[: len(own)], numbers[len(own) :]
-    is_shared, previous = np.bincount(source, minlength=len(values))[own] > 0, previous_places(own)
+    is_shared, previous = np.bincount(shared, minlength=len(own)) > 0, previous_places(own)
     limits = farthest_stops(is_shared, previous < 0, threshold)
     has_room = limits - np.arange(len(own)) >= length
     if not has_room.any():
         return
+    values, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+    own, source = numbers[: len(own)], numbers[len(own) :]
     begins, ends, source_previous = _Edges(own, source, -1), _Edges(own, source, 1), previous_places(source)
 
     def longest(first: int, source_first: int, lasts: np.ndarray) -> int:
@@ -137,12 +146,29 @@ def _repeats(own: np.ndarray, source: np.ndarray, length: int, threshold: float)
                     return here[at] + 1
         return 0
 
-    reached = 0
-    for first in begins.places[has_room[begins.places]]:
-        for source_first in begins.pairs(np.array([first]))[1] if limits[first] > reached else ():
-            low, high = np.searchsorted(ends.places, [max(reached, first + length - 1), limits[first]])
-            if low >= high:
+    # What only the source has between the last place of a start and the first place of an end counts against both.
+    is_first = source_previous < 0
+    foreign = offsets_of(is_first & (np.bincount(own, minlength=len(values))[source] == 0))
+    earliest, latest = np.zeros((2, len(values)), np.int64)
+    earliest[source[is_first]] = np.flatnonzero(is_first)
+    np.maximum.at(latest, source, np.arange(len(source)))
+    balance, firsts = _balance(is_shared, previous < 0, threshold), begins.places[has_room[begins.places]]
+    best_after = np.maximum.accumulate((balance[1:] - threshold * foreign[earliest[own]])[ends.places][::-1])
+    n_beyond = np.searchsorted(best_after, balance[firsts] - threshold * foreign[latest[own[firsts]]] - SLACK)
+    rooms = np.append(ends.places[::-1] + 1, 0)[n_beyond] - firsts
+
+    is_covered = np.zeros(len(own), bool)
+    for room, first in sorted(zip(rooms.tolist(), firsts.tolist(), strict=True), reverse=True):
+        span = slice(first, first + room)
+        if room < length or is_covered[span].all():
+            continue
+        is_new = previous[span] < first
+        can_end = (ends.counts[span] > 0) & (np.cumsum(is_new * (is_shared[span] - threshold)) >= -SLACK)
+        can_end[: max(length - 1, np.argmin(is_covered[span]))] = False
+        lasts = first + np.flatnonzero(can_end)[::-1]
+        for source_first in begins.pairs(np.array([first]))[1]:
+            if not len(lasts):
                 break
-            if stop := longest(first, source_first, ends.places[low:high][::-1]):
-                reached = stop
+            if stop := longest(first, source_first, lasts):
+                is_covered[first:stop], lasts = True, lasts[lasts >= stop]
                 yield first, stop

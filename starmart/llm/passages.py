@@ -1,17 +1,20 @@
 """Finding and removing passages that repeat, exactly or nearly, what an earlier document says.
 
 1. Under each of a few hash functions, every text is reduced to compact windows over its word shingles.
-2. A window whose min-hash an earlier document has too is matched with the earliest such document alone, so a
+2. A window whose min-hash an earlier document has too is matched with the earliest such document first, so a
    passage that many documents share gives one match for each of them, not one for each pair.
 3. Where the matched windows of enough hash functions overlap, both excerpts are fetched and verified.
-4. The earliest holders of all its min-hashes may each have only a fragment of a passage. The few passages that
-   collide under every function and still fail are therefore compared exactly with each other.
+4. The earliest holder may have only a fragment or a more distant variant of a passage. So the stretches in which
+   enough hash functions collide with any document are searched too, one for each distinct text. Where words are
+   left that may still lie in a repeat, all earlier stretches that could confirm it take their turn.
 
 So every exact repeat is found. With the defaults, a near repeat of the least length and similarity collides
 often enough 97 times in 100, and a longer or closer one more often still.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +22,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_lists, offsets_of, owners_of, ranges, rows_of, run_starts
+from starmart.llm.arrays import as_lists, block_bounds, offsets_of, owners_of, ranges, rows_of, run_starts
 from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of
+from starmart.llm.probes import most_shared, pattern_of, probes
 from starmart.llm.spans import replaced, with_spans_replaced
-from starmart.llm.tasks import mapped, row_key, texts_of
-from starmart.llm.words import Words, mixed, run_hashes, shingles
+from starmart.llm.tasks import BLOCK_SIZE, mapped, row_key, spread, texts_of
+from starmart.llm.words import Words, mixed, shingles
 from starmart.operators.joins import lookup
-from starmart.operators.rows import where_computed, with_computed
-from starmart.storage.scratch import Keep, checkpointed, scratch_space
+from starmart.operators.rows import first_per_key, stacked, where_computed, with_computed
+from starmart.storage.scratch import Keep, checkpointed, scratch_space, scratch_table
 
 LAST_ID = np.iinfo(np.int64).max
 # Byte offsets of several texts are laid on one axis, each text this far from the next.
 TEXT_STRIDE = 1 << 32
+# Each turn has this many times the holders of the one before, so that a large group of copies settles without pairs.
+TURN_GROWTH = 16
+SPANS = "array<struct<first_byte: long, end_byte: long, source_id: long>>"
+HELD = "array<struct<place: int, first_id: long, n_holders: long>>"
 
 
 @dataclass(frozen=True)
@@ -80,16 +88,16 @@ def remove_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> Data
 def _spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
     texts = texts_of(docs, row_key().alias("key")).fillna({"doc_id": LAST_ID})
     with scratch_space(docs.sparkSession) as keep:
-        regions = keep(_regions(_matches(keep(_windows(texts, repeat)), keep), repeat))
-        verdicts = keep(_verdicts(_with_excerpts(regions, texts), repeat))
-        confirmed = verdicts.select("key", F.inline("confirmed"), "source_id")
+        shared = _shared_windows(texts, repeat, keep)
+        regions = keep(_regions(_matches(shared), repeat))
+        confirmed = keep(_confirmed(_with_excerpts(regions, texts), repeat))
+        further = _from_other_holders(_stretches(shared, texts, repeat, keep), confirmed, repeat, keep)
+        return checkpointed(_per_text(stacked([confirmed, *further])))
 
-        doubtful = verdicts.select("key", "doc_id", F.inline("doubtful"))
-        earliest = doubtful.groupBy("passage").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-        equal = lookup(doubtful, earliest.where("last > source_id"), "passage").where("doc_id > source_id")
 
-        spans = F.sort_array(F.collect_set(F.struct("first_byte", "end_byte", "source_id"))).alias("spans")
-        return checkpointed(confirmed.union(equal.select(confirmed.columns)).groupBy("key").agg(spans))
+def _per_text(spans: DataFrame) -> DataFrame:
+    span = F.struct("first_byte", "end_byte", "source_id")
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
@@ -115,20 +123,19 @@ def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
     return mapped(texts, step, "key long, doc_id long, minhash long, first_byte int, last_byte int, end_byte int")
 
 
-def _matches(windows: DataFrame, keep: Keep) -> DataFrame:
-    """Where several documents have a min-hash, each of its windows but the first, with that one as its source.
+def _shared_windows(texts: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
+    """The windows whose min-hash several documents have, with the earliest of them as `source_id`."""
+    with scratch_table(_windows(texts, repeat)) as windows:
+        holders = windows.groupBy("minhash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+        return keep(lookup(windows, holders.where("last > source_id").drop("last"), "minhash"))
 
-    Later windows of the first document get an empty source: they are no repeats, but may hide a passage.
-    """
-    holders = windows.groupBy("minhash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    shared = keep(lookup(windows, holders.where("last > source_id").drop("last"), "minhash"))
+
+def _matches(shared: DataFrame) -> DataFrame:
+    """The windows of the later holders of each min-hash, with the first window of the earliest as their source."""
     first = F.min(F.struct("key", "first_byte", "end_byte")).alias("source")
-    matched = lookup(shared, shared.where("doc_id = source_id").groupBy("minhash").agg(first), "minhash", "left")
-    return where_computed(matched, F.expr("key != source.key OR first_byte != source.first_byte")).selectExpr(
-        "*",
-        "source.key AS source_key",
-        "IF(doc_id > source_id, source.first_byte, 0) AS source_first",
-        "IF(doc_id > source_id, source.end_byte, 0) AS source_end",
+    sources = shared.where("doc_id = source_id").groupBy("minhash").agg(first)
+    return lookup(shared.where("doc_id > source_id"), sources, "minhash", "left").selectExpr(
+        "*", "source.key AS source_key", "source.first_byte AS source_first", "source.end_byte AS source_end"
     )
 
 
@@ -143,16 +150,12 @@ def _regions(matches: DataFrame, repeat: Repeat) -> DataFrame:
         source_key, first, last, end, source_id, source_first, source_end = columns
         is_apart = (first[1:] > end[:-1]) | (source_first[1:] > source_end[:-1]) | (source_end[1:] < source_first[:-1])
         begins = run_starts(source_key, offsets_of(is_apart))
-        is_candidate, collides_fully = (
-            np.logical_or.reduceat(in_overlap_of(count, first, last), begins)
-            for count in (repeat.min_collisions, repeat.n_hashes)
-        )
+        is_candidate = np.logical_or.reduceat(in_overlap_of(repeat.min_collisions, first, last), begins)
         regions = [
             block["key"].to_numpy()[text[begins]],
             block["doc_id"].to_numpy()[text[begins]],
             first[begins] % TEXT_STRIDE,
             np.maximum.reduceat(end, begins) % TEXT_STRIDE,
-            collides_fully,
             source_key[begins],
             source_id[begins],
             np.minimum.reduceat(source_first, begins),
@@ -161,7 +164,7 @@ def _regions(matches: DataFrame, repeat: Repeat) -> DataFrame:
         return [column[is_candidate] for column in regions]
 
     per_document = matches.groupBy("key", "doc_id").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("matches"))
-    schema = """key long, doc_id long, first_byte int, end_byte int, collides_fully boolean,
+    schema = """key long, doc_id long, first_byte int, end_byte int,
         source_key long, source_id long, source_first int, source_end int"""
     return mapped(per_document, step, schema, sized_by="matches")
 
@@ -177,32 +180,27 @@ def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
     return excerpts.groupBy(regions.columns).agg(own.alias("text"), source.alias("source"))
 
 
-def _verdicts(regions: DataFrame, repeat: Repeat) -> DataFrame:
-    """Per region, the `confirmed` spans, and the `doubtful` passages that have to be compared exactly."""
+def _confirmed(regions: DataFrame, repeat: Repeat) -> DataFrame:
+    """One row for each span of a region's `text` that its `source` confirms."""
 
     def step(block: pa.RecordBatch) -> list:
         words, sources = (Words.of(pc.ascii_lower(block[name])) for name in ("text", "source"))
-        hashes, region = words.hashes(), owners_of(words.counts)
-        is_repeated = _are_repeated(hashes, words.offsets, sources, repeat)
-        shift = (block["first_byte"].to_numpy() - words.text_starts[:-1])[region]
-
-        def spans(firsts: np.ndarray, lasts: np.ndarray, **more: np.ndarray) -> pa.Array:
-            fields = {"first_byte": words.starts[firsts] + shift[firsts], "end_byte": words.ends[lasts] + shift[lasts]}
-            return as_lists(pa.record_batch(fields | more).to_struct_array(), np.searchsorted(firsts, words.offsets))
-
+        region = owners_of(words.counts)
+        is_repeated = _are_repeated(words.hashes(), words.offsets, sources, repeat)
         runs = run_starts(is_repeated, region)
-        lengths, goes = np.diff(runs, append=len(region)), is_repeated[runs]
-        confirmed = spans(runs[goes], (runs + lengths - 1)[goes])
+        firsts, stops = runs[is_repeated[runs]], np.append(runs, len(region))[1:][is_repeated[runs]]
+        rows = region[firsts]
+        shift = (block["first_byte"].to_numpy() - words.text_starts[:-1])[rows]
+        bounds = [words.starts[firsts] + shift, words.ends[stops - 1] + shift]
+        return [block["key"].take(rows), *bounds, block["source_id"].take(rows)]
 
-        is_open = ~goes & block["collides_fully"].to_numpy(zero_copy_only=False)[region[runs]]
-        begins = ranges(runs, np.maximum(lengths - repeat.min_words + 1, 0) * is_open)
-        passages = run_hashes(hashes, repeat.min_words).view(np.int64)
-        doubtful = spans(begins, begins + repeat.min_words - 1, passage=passages[begins])
-        return [block["key"], block["doc_id"], block["source_id"], confirmed, doubtful]
+    def in_blocks(block: pa.RecordBatch) -> list:
+        bounds = block_bounds(pc.binary_length(block["source"]).to_numpy(), BLOCK_SIZE)
+        parts = [step(block.slice(start, stop - start)) for start, stop in pairwise(bounds)]
+        return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
-    schema = """key long, doc_id long, source_id long, confirmed array<struct<first_byte: long, end_byte: long>>,
-        doubtful array<struct<first_byte: long, end_byte: long, passage: long>>"""
-    return mapped(regions, step, schema)
+    pairs = regions.select("key", "first_byte", "text", "source_id", "source")
+    return mapped(pairs, in_blocks, "key long, first_byte long, end_byte long, source_id long")
 
 
 def _are_repeated(hashes: np.ndarray, offsets: np.ndarray, sources: Words, repeat: Repeat) -> np.ndarray:
@@ -215,3 +213,160 @@ def _are_repeated(hashes: np.ndarray, offsets: np.ndarray, sources: Words, repea
         np.add.at(changes, first_word + starts, 1)
         np.add.at(changes, first_word + stops + repeat.width - 1, -1)
     return np.cumsum(changes[:-1]) > 0
+
+
+def _stretches(shared: DataFrame, texts: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
+    """Merge the shared windows that touch, whoever else holds them; fetch those where enough hash functions collide."""
+
+    def step(block: pa.RecordBatch) -> list:
+        text, windows = pc.list_parent_indices(block["windows"]).to_numpy(), pc.list_flatten(block["windows"])
+        first, last, end = (column.to_numpy() + text * TEXT_STRIDE for column in windows.flatten()[:3])
+        begins = run_starts(offsets_of(first[1:] > np.maximum.accumulate(end)[:-1]))
+        is_candidate = np.logical_or.reduceat(in_overlap_of(repeat.min_collisions, first, last), begins)
+        bounds = first[begins] % TEXT_STRIDE, np.maximum.reduceat(end, begins) % TEXT_STRIDE
+        return [column[is_candidate] for column in (block["key"].to_numpy()[text[begins]], *bounds)]
+
+    windows = F.sort_array(F.collect_set(F.struct("first_byte", "last_byte", "end_byte", "minhash"))).alias("windows")
+    schema = "key long, first_byte int, end_byte int"
+    bounds = keep(mapped(shared.groupBy("key").agg(windows), step, schema, sized_by="windows"))
+    holders = texts.select("key", "doc_id", F.col("text").cast("binary").alias("bytes"))
+    text = F.expr("string(substring(bytes, first_byte + 1, end_byte - first_byte))")
+    stretches = bounds.join(holders, "key").withColumn("text", text).drop("bytes")
+    return keep(stretches.withColumns({"stretch": F.xxhash64("key", "first_byte"), "excerpt": F.xxhash64("text")}))
+
+
+def _from_other_holders(stretches: DataFrame, confirmed: DataFrame, repeat: Repeat, keep: Keep) -> Iterator[DataFrame]:
+    """The spans that earlier stretches add to the `confirmed` ones, turn by turn.
+
+    A stretch is searched for until no word of it is left that could lie in a repeat, or no holder is left to try.
+    """
+    excerpts = _excerpts(stretches, repeat, keep)
+    earlier = "transform(filter(held, shingle -> shingle.first_id < doc_id), shingle -> shingle.place)"
+    overlapping = "filter(spans, span -> span.first_byte < end_byte AND span.end_byte > first_byte)"
+    unsettled = (
+        lookup(stretches.drop("text").distinct(), _per_text(confirmed), "key", "left")
+        .withColumn("spans", F.coalesce(F.expr(overlapping), F.array()))
+        .where("NOT exists(spans, span -> span.first_byte <= first_byte AND span.end_byte >= end_byte)")
+    )
+    is_long = F.expr(f"array_max({earlier}) - array_min({earlier}) + 1") >= repeat.min_shingles
+    unsettled = lookup(unsettled, excerpts, "excerpt").where(is_long).withColumn("found", F.array().cast(SPANS))
+    unsettled = keep(_with_probes(unsettled, repeat))
+    if unsettled.isEmpty():
+        return
+
+    index = _index(excerpts, unsettled.select(F.inline("probes")), repeat, keep)
+    sources = excerpts.select("excerpt", "source_id", F.col("text").alias("source"))
+    for (turn,) in sorted(index.select("turn").distinct().collect()):
+        wanted = unsettled.select("stretch", "doc_id", F.inline("probes"))
+        hits = lookup(wanted, index.where(F.col("turn") == turn), "shingle")
+        pairs = hits.where("source_id < doc_id AND n_offered >= n_needed").select("stretch", "excerpt").distinct()
+        own = unsettled.select("stretch", "first_byte", "text")
+        # Pairs are small in bytes but long in work, so they are dealt out before their texts are added.
+        regions = lookup(lookup(spread(keep(pairs)), own, "stretch"), sources, "excerpt")
+        found = _confirmed(regions.withColumnRenamed("stretch", "key"), repeat)
+        earliest = found.groupBy("key", "first_byte", "end_byte").agg(F.min("source_id").alias("source_id"))
+        news = _per_text(earliest).toDF("stretch", "found")
+        judged = keep(_with_probes(lookup(unsettled, news, "stretch", "left"), repeat))
+        yield judged.select("key", F.inline("added"))
+        unsettled = judged.where("size(probes) > 0").withColumn("spans", F.concat("spans", "added"))
+        if unsettled.isEmpty():
+            return
+
+
+def _excerpts(stretches: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
+    """Each distinct text with its earliest document, and the places whose shingle is `held` by several documents."""
+
+    def step(block: pa.RecordBatch) -> list:
+        words = Words.of(pc.ascii_lower(block["text"]))
+        hashes, offsets = shingles(words.hashes(), words.offsets, repeat.width)
+        owners = block.select(["excerpt", "source_id", "last"]).take(owners_of(np.diff(offsets)))
+        return [*owners.columns, ranges(0, np.diff(offsets)), hashes.view(np.int64)]
+
+    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    with scratch_space(stretches.sparkSession) as keep_briefly:
+        texts = keep_briefly(stretches.groupBy("excerpt").agg(*ids, F.first("text").alias("text")))
+        schema = "excerpt long, source_id long, last long, place int, shingle long"
+        places = keep_briefly(mapped(texts, step, schema))
+        holders = places.groupBy("shingle").agg(
+            F.min("source_id").alias("first_id"), F.max("last").alias("last"), F.count("*").alias("n_holders")
+        )
+        shared = lookup(places, keep_briefly(holders.where("last > first_id").drop("last")), "shingle")
+        held = shared.groupBy("excerpt").agg(F.collect_list(F.struct("place", "first_id", "n_holders")).alias("held"))
+        return keep(texts.drop("last").join(keep_briefly(held), "excerpt"))
+
+
+def _with_probes(stretches: DataFrame, repeat: Repeat) -> DataFrame:
+    """Add the `found` spans that cut more words as `added`, and `probes` for the rest. Rows with neither are done."""
+    passed_on = ["stretch", "key", "doc_id", "first_byte", "text", "held", "spans"]
+
+    def step(block: pa.RecordBatch) -> list:
+        words = Words.of(pc.ascii_lower(block["text"]))
+        shift = np.repeat(block["first_byte"].to_numpy() - words.text_starts[:-1], words.counts)
+        added, wanted = [], []
+        for doc_id, starts, hashes, (places, first_ids, counts), spans, found in zip(
+            block["doc_id"].to_numpy(),
+            rows_of(words.starts + shift, words.offsets),
+            rows_of(*shingles(words.hashes(), words.offsets, repeat.width)),
+            *(_from_structs(block[name]) for name in ("held", "spans", "found")),
+            strict=True,
+        ):
+            spans = np.hstack([spans, found[:, np.lexsort([found[2], found[0] - found[1]])]])
+            is_left, is_new = np.ones(len(starts), bool), np.zeros(spans.shape[1], bool)
+            for at, (first, stop) in enumerate(np.searchsorted(starts, spans[:2]).T):
+                is_new[at] = at >= spans.shape[1] - found.shape[1] and is_left[first:stop].any()
+                is_left[first:stop] = False
+            added.append(spans[:, is_new])
+
+            n_holders, left_before = np.zeros(len(hashes), np.int64), offsets_of(is_left)
+            n_holders[places] = counts * (first_ids < doc_id)
+            is_open = left_before[repeat.width :] > left_before[: -repeat.width]
+            wanted.append(probes(hashes.view(np.int64), n_holders, is_open, repeat.min_shingles, repeat.threshold))
+        return [
+            *block.select(passed_on).columns,
+            _as_structs(added, "first_byte", "end_byte", "source_id"),
+            _as_structs(wanted, "shingle", "n_needed"),
+        ]
+
+    schema = f"""stretch long, key long, doc_id long, first_byte int, text string, held {HELD}, spans {SPANS},
+        added {SPANS}, probes array<struct<shingle: long, n_needed: long>>"""
+    return mapped(stretches.select(*passed_on, "found"), step, schema).where("size(added) + size(probes) > 0")
+
+
+def _index(excerpts: DataFrame, wanted: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
+    """The holders of the `wanted` shingles, one for each pattern. The earliest has the first `turn`, the others any."""
+
+    def step(block: pa.RecordBatch) -> list:
+        words = Words.of(pc.ascii_lower(block["text"]))
+        texts = rows_of(*shingles(words.hashes(), words.offsets, repeat.width))
+        patterns, offers = [], []
+        for hashes, (places, first_ids, counts) in zip(texts, _from_structs(block["held"]), strict=True):
+            is_shared = np.bincount(places, minlength=len(hashes)) > 0
+            n_offered = most_shared(hashes, is_shared, repeat.threshold)
+            patterns.append(pattern_of(hashes, is_shared))
+            offers.append([hashes[places].view(np.int64), n_offered[places], first_ids, counts])
+        offers = _as_structs(offers, "shingle", "n_offered", "first_id", "n_holders")
+        return [block["excerpt"], block["source_id"], patterns, offers]
+
+    needs = keep(wanted.groupBy("shingle").agg(F.min("n_needed").alias("least")))
+    schema = """excerpt long, source_id long, pattern long,
+        offers array<struct<shingle: long, n_offered: long, first_id: long, n_holders: long>>"""
+    large_enough = excerpts.where(F.size("held") >= needs.agg(F.min("least")).first()[0])
+    with scratch_table(mapped(large_enough, step, schema)) as sources:
+        earliest = first_per_key(sources.drop("offers"), "pattern", "source_id").select("excerpt")
+        offers = lookup(sources.select("excerpt", "source_id", F.inline("offers")), needs, "shingle")
+        rank = f"IF(source_id = first_id, 0, n_holders * (pmod(excerpt, {1 << 32}) / {1 << 32}))"
+        turn = F.expr(f"int(log({TURN_GROWTH}, 1 + {rank})) AS turn")
+        useful = lookup(offers.where("n_offered >= least"), earliest, "excerpt")
+        return keep(useful.groupBy("shingle", "excerpt", "source_id", turn).agg(F.max("n_offered").alias("n_offered")))
+
+
+def _from_structs(lists: pa.Array) -> list[np.ndarray]:
+    """Each list of structs of integers as a matrix with one row per field; a null list is empty."""
+    fields = np.array([field.to_numpy() for field in pc.list_flatten(lists).flatten()], np.int64)
+    return [rows.T for rows in rows_of(fields.T, offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()))]
+
+
+def _as_structs(matrices: list, *names: str) -> pa.Array:
+    """The reverse of `_from_structs`."""
+    structs = pa.StructArray.from_arrays(list(np.concatenate(matrices, axis=1)), names)
+    return as_lists(structs, offsets_of([len(matrix[0]) for matrix in matrices]))

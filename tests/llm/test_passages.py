@@ -65,7 +65,10 @@ def test_exact_and_near_repeats_go_and_the_words_around_them_stay(kept):
     assert kept[14] == prose(18, 30) + prose(29, 30)
     assert (kept[24], kept[31], kept[41]) == (prose(26, 10), prose(27, 5), prose(28, 5))
     assert kept[26] == prose(32, 10)
-    assert all(kept[doc_id] == prose(doc_id, 20) for doc_id in range(100, 160))
+    for doc_id in range(100, 160):
+        # Where an earlier text happens to have the same word before the passage, the exact repeat includes it.
+        is_longer = any(TEXTS[earlier][19:] == TEXTS[doc_id][19:] for earlier in range(100, doc_id))
+        assert kept[doc_id] == prose(doc_id, 19 if is_longer else 20)
 
 
 def test_first_holders_short_overlaps_and_repeats_within_a_text_stay(kept):
@@ -118,6 +121,23 @@ def test_recall_of_long_near_repeats_with_adjacent_or_random_edits(spark, are_ad
     assert share_cut_whole(spark, passages, copies) >= 0.98
 
 
+@pytest.mark.parametrize("earlier", ["variant", "fragments", "many variants"])
+def test_recall_where_the_earliest_holders_do_not_confirm_a_repeat(spark, earlier):
+    passages, copies = {}, {}
+    # The templates and their edits are made up for the test.
+    for number in range(200):
+        source = prose(1000 + number, 50)
+        decoys = {
+            "variant": [edited(source, 10, 40)],
+            "fragments": [source[:30], source[20:]],
+            "many variants": [edited(source, 5 + at // 5, 35 + at % 5) for at in range(40)],
+        }[earlier]
+        passages |= dict(enumerate([*decoys, source], 100 * number))
+        copies[100 * number + 99] = copy = edited(source, 25)
+        assert all(similarity(runs_of(copy, 5), runs_of(decoy, 5)) < 0.8 for decoy in decoys)
+    assert share_cut_whole(spark, passages, copies) >= 0.93
+
+
 @pytest.mark.parametrize("n_values", [4, 12, 1000])
 def test_verification_equals_comparing_all_passages_between_shared_shingles(n_values):
     random = np.random.default_rng(0)
