@@ -62,21 +62,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """The secrets in every document: counts and a digest for the base rules, and the spans of all rules."""
+    """The secrets in every document: counts and a digest for the base rules, and the spans of all rules.
+
+    The span of a base rule is its whole match, so that of an assignment begins with the name.
+    """
     found = secrets.scan_versions(read_corpus_table(spark, data_dir), ledger_dir=ledger_dir)
-    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    kinds, in_order = [rule.kind for rule in secrets.BASE_RULES], F.lit([rule.kind for rule in secrets.RULES])
 
-    def of_kinds(*wanted: str) -> Column:
-        return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))
+    def span(at: Column) -> Column:
+        start = F.when(at["kind"].isin(*kinds), at["match_start"]).otherwise(at["start"])
+        label = F.concat_ws(":", at["kind"], start, at["end"])
+        return F.struct(start, F.array_position(in_order, at["kind"]), at["kind"].alias("kind"), label.alias("label"))
 
-    def listed(findings: Column | str) -> Column:
-        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda at: at["kind"].isin(*wanted))
 
-    return found.select(
+    return found.withColumn("spans", F.sort_array(F.transform("findings", span))).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        listed("findings").alias("spans"),
+        F.sha2(F.array_join(of_kinds(*kinds)["label"], ","), 256).alias("base_sha256"),
+        F.array_join("spans.label", ",").alias("spans"),
     )
 
 
