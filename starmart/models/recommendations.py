@@ -1,5 +1,6 @@
 """Item-to-item recommendations (Linden et al., 2003), learned from what shares invoices."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from starmart.storage.scratch import checkpointed
 
 PAIR = ["customer_id", "stock_code"]
 PLACES_PER_ROW = 1024
+# Spark sizes tasks by the bytes that they read, but each purchase that is read turns into many votes.
+VOTES_PER_TASK = 2_000_000
 
 
 def recommend(facts: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20, min_together: int = 3) -> DataFrame:
@@ -32,11 +35,13 @@ def recommend(facts: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20,
         nearest = strongest_partners(items, min_together, neighbours)
         # Whole-numbered votes add up to the same score in any order.
         model = checkpointed(nearest.selectExpr("item AS stock_code", "partner", "bigint(confidence * 1e6) AS vote"))
-    votes = lookup(owned, model, "stock_code").selectExpr(
-        "customer_id", "partner AS stock_code", "lines * vote AS score"
-    )
+    # Besides its votes, a purchase adds itself and one popular choice to the candidates.
+    per_task = math.ceil(VOTES_PER_TASK / (neighbours + 2))
+    tasks = max(math.ceil(purchases.count() / per_task), facts.sparkSession.sparkContext.defaultParallelism)
+    # Ranges divide a very large customer and keep any other together, so that little more than `k` rows each move on.
     candidates = (
-        stacked([votes, _popular_choices(purchases, k), owned])
+        stacked([_votes(owned, model, per_task, tasks), _popular_choices(purchases, k), owned])
+        .repartitionByRange(tasks, *PAIR)
         .groupBy(*PAIR)
         .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("lines").alias("owned"))
     )
@@ -51,6 +56,20 @@ def with_later_purchases(recommendations: DataFrame, facts: DataFrame, cutoff: d
     return with_presence(recommendations, later, PAIR, "bought_later")
 
 
+def _votes(owned: DataFrame, model: DataFrame, per_task: int, tasks: int) -> DataFrame:
+    """Each purchase's `score` for each neighbour of its product. A best seller's buyers are cut into pieces."""
+    sizes = owned.groupBy("stock_code").agg(F.ceil(F.count("*") / per_task).alias("pieces"))
+    best_sellers = checkpointed(sizes.where("pieces > 1"))
+
+    def dealt(rows: DataFrame, piece: str) -> DataFrame:
+        cut = lookup(rows, best_sellers, "stock_code", "left").fillna({"pieces": 1}).withColumn("piece", F.expr(piece))
+        return cut.drop("pieces").repartition(tasks, "stock_code", "piece")
+
+    buyers = dealt(owned, "pmod(xxhash64(customer_id), pieces)")
+    votes = buyers.join(dealt(model, "explode(sequence(0, pieces - 1))").hint("merge"), ["stock_code", "piece"])
+    return votes.selectExpr("customer_id", "partner AS stock_code", "lines * vote AS score")
+
+
 def _popular_choices(purchases: DataFrame, k: int) -> DataFrame:
     """The products with the most buyers, `k` more than each customer owns, so that `k` are new to them."""
     buyers = purchases.where("stock_code IS NOT NULL").groupBy("stock_code").count()

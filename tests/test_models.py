@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.models import anomalies, demand, jobs, segments
+from starmart.models import anomalies, demand, jobs, recommendations, segments
 from starmart.models.store import load_model
+from starmart.operators.rows import top_per_group
 from starmart.reports.equivalent_sql import CUSTOMER_RFM_SCORES
 from starmart.schemas import CUSTOMERS, FACTS
 from tests.support import assert_same_table, fact, frame, run_sql, tuples, write_tables
@@ -97,6 +99,23 @@ def test_recommendations_are_new_and_beat_the_best_sellers(predicted, medium_dir
     assert result.bought_later.sum() >= 1.05 * baseline_hits
 
 
+def test_more_votes_make_more_tasks_and_the_same_recommendations(spark, tmp_path, monkeypatch):
+    lines = [(f"C{n}", f"P{code}") for n in range(200) for code in (0, 1 + n % 7, 8 + n % 11)]
+    lines += [("WHOLESALE", f"P{code}") for code in range(5, 300)]
+    rows = [fact(n, time="2023-09-30", invoice_no=c, customer_id=c, stock_code=p) for n, (c, p) in enumerate(lines)]
+    facts = spark.read.parquet(f"{write_tables(tmp_path, {FACTS: rows})}/{FACTS}.parquet")
+    expected, sizes = tuples(recommendations.recommend(facts, jobs.CUTOFF)), []
+
+    def measured(candidates, *arguments):
+        sizes.extend(row["count"] for row in candidates.groupBy(F.spark_partition_id()).count().collect())
+        return top_per_group(candidates, *arguments)
+
+    monkeypatch.setattr(recommendations, "VOTES_PER_TASK", 400)
+    monkeypatch.setattr(recommendations, "top_per_group", measured)
+    assert tuples(recommendations.recommend(facts, jobs.CUTOFF)) == expected
+    assert max(sizes) <= 400 < sum(sizes) / 5
+
+
 def test_models_cope_with_a_shop_that_just_opened(spark, tmp_path):
     lines = [("A", "P1"), ("A", "P2"), ("B", "P2"), ("C", None), ("GUEST_USER", "P3"), (None, "P3")]
     facts = [fact(n, "-1.00", "2023-09-30", customer_id=c, stock_code=p) for n, (c, p) in enumerate(lines)]
