@@ -75,15 +75,30 @@ def previous_places(values: np.ndarray) -> np.ndarray:
     return previous
 
 
-def farthest_stops(is_shared: np.ndarray, is_first: np.ndarray, threshold: float) -> np.ndarray:
+def nearest_lasts(is_left: np.ndarray, length: int) -> np.ndarray:
+    """For each start, the last place of the shortest passage of `length` or more that includes one that `is_left`."""
+    places = np.arange(len(is_left))
+    return np.maximum(places + length - 1, np.minimum.accumulate(np.where(is_left, places, len(places))[::-1])[::-1])
+
+
+def farthest_stops(is_shared: np.ndarray, previous: np.ndarray, length: int, threshold: float) -> np.ndarray:
     """For each start, a stop beyond which less than `threshold` of a passage's distinct shingles are shared.
 
-    `is_first` marks one occurrence of each shingle. No passage starts with a shingle that is not shared.
+    Passages have `length` shingles or more, and start with a shared one. So a shingle that comes again within
+    `length` places is new only to the passages that start in between, and all of those include it.
     """
-    balance = _balance(is_shared, is_first, threshold)
+    places, gains = np.arange(len(is_shared)), is_shared - threshold
+    steps, ahead = np.zeros((2, len(places) + 1))
+    steps[1:] = gains * (is_shared | (previous < 0))
+    if len(again := np.flatnonzero(previous >= np.maximum(places - length, 0))):
+        steps[again + 1] = 0
+        ahead[previous[again] + 1] = gains[again]
+        ahead[again + 1] -= gains[again]
+        ahead = np.cumsum(ahead)
+    balance = np.cumsum(steps)
     best_after = np.maximum.accumulate(np.where(is_shared, balance[1:], -np.inf)[::-1])
-    stops = len(is_shared) - np.searchsorted(best_after, balance[:-1] - SLACK)
-    return np.where(is_shared, stops, np.arange(len(is_shared)))
+    stops = len(places) - np.searchsorted(best_after, (balance - ahead)[:-1] - SLACK * len(places))
+    return np.where(is_shared, stops, places)
 
 
 def _balance(is_shared: np.ndarray, is_first: np.ndarray, threshold: float) -> np.ndarray:
@@ -120,8 +135,7 @@ def _repeats(
     Adding one shingle to both passages never lowers their similarity, so only the edges of exact matches are tried.
     """
     is_shared, previous = np.bincount(shared, minlength=len(own)) > 0, previous_places(own)
-    limits = farthest_stops(is_shared, previous < 0, threshold)
-    has_room = limits - np.arange(len(own)) >= length
+    has_room = farthest_stops(is_shared, previous, length, threshold) - np.arange(len(own)) >= length
     if not has_room.any():
         return
     values, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)

@@ -6,7 +6,8 @@
 3. Where the matched windows of enough hash functions overlap, both excerpts are fetched and verified.
 4. The earliest holder may have only a fragment or a more distant variant of a passage. So the stretches in which
    enough hash functions collide with any document are searched too, one for each distinct text. Where words are
-   left that may still lie in a repeat, all earlier stretches that could confirm it take their turn.
+   left that may still lie in a repeat, all earlier stretches that could confirm it take their turn. Variants of
+   one text do so in bundles, so that a large group of near copies is neither joined nor shuffled pair by pair.
 
 So every exact repeat is found. With the defaults, a near repeat of the least length and similarity collides
 often enough 97 times in 100, and a longer or closer one more often still.
@@ -23,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import as_lists, block_bounds, offsets_of, owners_of, ranges, rows_of, run_starts
+from starmart.llm.bundles import Bundle
 from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of
-from starmart.llm.probes import most_shared, pattern_of, probes
+from starmart.llm.holders import HELD, with_holders
+from starmart.llm.probes import probes
 from starmart.llm.spans import replaced, with_spans_replaced
-from starmart.llm.tasks import BLOCK_SIZE, mapped, row_key, spread, texts_of
+from starmart.llm.tasks import BLOCK_SIZE, dealt_by, mapped, row_key, small_batches, texts_of
 from starmart.llm.words import Words, mixed, shingles
-from starmart.operators.joins import lookup
-from starmart.operators.rows import first_per_key, stacked, where_computed, with_computed
+from starmart.operators.joins import lookup, prefiltered
+from starmart.operators.rows import first_per_key, stacked, with_computed
 from starmart.storage.scratch import Keep, checkpointed, scratch_space, scratch_table
 
 LAST_ID = np.iinfo(np.int64).max
@@ -37,8 +40,11 @@ LAST_ID = np.iinfo(np.int64).max
 TEXT_STRIDE = 1 << 32
 # Each turn has this many times the holders of the one before, so that a large group of copies settles without pairs.
 TURN_GROWTH = 16
+# An excerpt's place among the holders of a shingle, from 0 to 1.
+LOT = f"(pmod(excerpt, {1 << 32}) / {1 << 32})"
+# The bytes of text in a bundle of sources, and in the stretches that search one copy of it.
+BUNDLE_BYTES, VISITOR_BYTES = 1 << 20, 1 << 18
 SPANS = "array<struct<first_byte: long, end_byte: long, source_id: long>>"
-HELD = "array<struct<place: int, first_id: long, n_holders: long>>"
 
 
 @dataclass(frozen=True)
@@ -87,11 +93,14 @@ def remove_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> Data
 
 def _spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
     texts = texts_of(docs, row_key().alias("key")).fillna({"doc_id": LAST_ID})
-    with scratch_space(docs.sparkSession) as keep:
-        shared = _shared_windows(texts, repeat, keep)
-        regions = keep(_regions(_matches(shared), repeat))
-        confirmed = keep(_confirmed(_with_excerpts(regions, texts), repeat))
-        further = _from_other_holders(_stretches(shared, texts, repeat, keep), confirmed, repeat, keep)
+    with small_batches(docs.sparkSession), scratch_space(docs.sparkSession) as keep:
+        with scratch_space(docs.sparkSession) as keep_briefly:
+            shared = _shared_windows(texts, repeat, keep_briefly)
+            regions = keep_briefly(_regions(_matches(shared), repeat))
+            confirmed = keep(_confirmed(_with_excerpts(regions, texts), repeat))
+            stretches = _stretches(shared, texts, repeat, keep_briefly)
+            uncut, excerpts = keep(_not_cut_whole(stretches, confirmed)), keep(_excerpts(stretches))
+        further = _from_other_holders(uncut, with_holders(excerpts, repeat.width, repeat.threshold, keep), repeat, keep)
         return checkpointed(_per_text(stacked([confirmed, *further])))
 
 
@@ -127,7 +136,8 @@ def _shared_windows(texts: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
     """The windows whose min-hash several documents have, with the earliest of them as `source_id`."""
     with scratch_table(_windows(texts, repeat)) as windows:
         holders = windows.groupBy("minhash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-        return keep(lookup(windows, holders.where("last > source_id").drop("last"), "minhash"))
+        with scratch_table(holders.where("last > source_id").drop("last")) as shared:
+            return keep(lookup(prefiltered(windows, shared, "minhash"), shared, "minhash"))
 
 
 def _matches(shared: DataFrame) -> DataFrame:
@@ -215,6 +225,22 @@ def _are_repeated(hashes: np.ndarray, offsets: np.ndarray, sources: Words, repea
     return np.cumsum(changes[:-1]) > 0
 
 
+def _are_left(block: pa.RecordBatch, words: Words) -> np.ndarray:
+    """Which words of the excerpts, each of which begins at its `first_byte`, lie in none of their `spans`."""
+    rows = pc.list_parent_indices(block["spans"]).to_numpy()
+    lowest, highest = words.text_starts[rows], words.text_starts[rows + 1]
+    shift, changes = lowest - block["first_byte"].to_numpy()[rows], np.zeros(len(words.starts) + 1, np.int64)
+    for bound, change in zip(pc.list_flatten(block["spans"]).flatten()[:2], (1, -1), strict=True):
+        np.add.at(changes, np.searchsorted(words.starts, np.clip(bound.to_numpy() + shift, lowest, highest)), change)
+    return np.cumsum(changes[:-1]) == 0
+
+
+def _shingles_left(is_left: np.ndarray, width: int) -> np.ndarray:
+    """Which runs of `width` words have a word that `is_left`."""
+    left_before = offsets_of(is_left)
+    return left_before[width:] > left_before[:-width]
+
+
 def _stretches(shared: DataFrame, texts: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
     """Merge the shared windows that touch, whoever else holds them; fetch those where enough hash functions collide."""
 
@@ -235,129 +261,149 @@ def _stretches(shared: DataFrame, texts: DataFrame, repeat: Repeat, keep: Keep)
     return keep(stretches.withColumns({"stretch": F.xxhash64("key", "first_byte"), "excerpt": F.xxhash64("text")}))
 
 
-def _from_other_holders(stretches: DataFrame, confirmed: DataFrame, repeat: Repeat, keep: Keep) -> Iterator[DataFrame]:
-    """The spans that earlier stretches add to the `confirmed` ones, turn by turn.
-
-    A stretch is searched for until no word of it is left that could lie in a repeat, or no holder is left to try.
-    """
-    excerpts = _excerpts(stretches, repeat, keep)
-    earlier = "transform(filter(held, shingle -> shingle.first_id < doc_id), shingle -> shingle.place)"
+def _not_cut_whole(stretches: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The stretches that no `confirmed` span covers, with the `spans` that reach into them."""
     overlapping = "filter(spans, span -> span.first_byte < end_byte AND span.end_byte > first_byte)"
-    unsettled = (
+    return (
         lookup(stretches.drop("text").distinct(), _per_text(confirmed), "key", "left")
         .withColumn("spans", F.coalesce(F.expr(overlapping), F.array()))
         .where("NOT exists(spans, span -> span.first_byte <= first_byte AND span.end_byte >= end_byte)")
     )
-    is_long = F.expr(f"array_max({earlier}) - array_min({earlier}) + 1") >= repeat.min_shingles
-    unsettled = lookup(unsettled, excerpts, "excerpt").where(is_long).withColumn("found", F.array().cast(SPANS))
-    unsettled = keep(_with_probes(unsettled, repeat))
+
+
+def _excerpts(stretches: DataFrame) -> DataFrame:
+    """Each distinct text with its earliest and its `last` document."""
+    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    return stretches.groupBy("excerpt").agg(*ids, F.first("text").alias("text"))
+
+
+def _from_other_holders(stretches: DataFrame, excerpts: DataFrame, repeat: Repeat, keep: Keep) -> Iterator[DataFrame]:
+    """The spans that earlier excerpts add to the `spans` of the stretches, turn by turn.
+
+    A stretch is searched for until no word of it is left that could lie in a repeat, or no holder is left to try.
+    """
+    earlier = "filter(held, run -> run.first_id < doc_id)"
+    reach = f"array_max(transform({earlier}, run -> run.place + run.size)) - array_min({earlier}.place)"
+    unsettled = lookup(stretches, excerpts, "excerpt").where(F.expr(reach) >= repeat.min_shingles)
+    unsettled = keep(_with_probes(unsettled.withColumn("found", F.array().cast(SPANS)), 0, repeat))
     if unsettled.isEmpty():
         return
 
-    index = _index(excerpts, unsettled.select(F.inline("probes")), repeat, keep)
-    sources = excerpts.select("excerpt", "source_id", F.col("text").alias("source"))
+    index = keep(_index(excerpts, unsettled.select(F.inline("probes"))))
     for (turn,) in sorted(index.select("turn").distinct().collect()):
-        wanted = unsettled.select("stretch", "doc_id", F.inline("probes"))
-        hits = lookup(wanted, index.where(F.col("turn") == turn), "shingle")
-        pairs = hits.where("source_id < doc_id AND n_offered >= n_needed").select("stretch", "excerpt").distinct()
-        own = unsettled.select("stretch", "first_byte", "text")
-        # Pairs are small in bytes but long in work, so they are dealt out before their texts are added.
-        regions = lookup(lookup(spread(keep(pairs)), own, "stretch"), sources, "excerpt")
-        found = _confirmed(regions.withColumnRenamed("stretch", "key"), repeat)
+        found = _searched(_visits(unsettled, index.where(F.col("turn") == turn), excerpts, keep), repeat)
         earliest = found.groupBy("key", "first_byte", "end_byte").agg(F.min("source_id").alias("source_id"))
         news = _per_text(earliest).toDF("stretch", "found")
-        judged = keep(_with_probes(lookup(unsettled, news, "stretch", "left"), repeat))
+        judged = keep(_with_probes(lookup(unsettled, news, "stretch", "left"), turn + 1, repeat))
         yield judged.select("key", F.inline("added"))
         unsettled = judged.where("size(probes) > 0").withColumn("spans", F.concat("spans", "added"))
         if unsettled.isEmpty():
             return
 
 
-def _excerpts(stretches: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
-    """Each distinct text with its earliest document, and the places whose shingle is `held` by several documents."""
+def _with_probes(stretches: DataFrame, turn: int, repeat: Repeat) -> DataFrame:
+    """Add the `found` spans that cut more words as `added`, and `probes` for the rest. Rows with neither are done.
 
-    def step(block: pa.RecordBatch) -> list:
-        words = Words.of(pc.ascii_lower(block["text"]))
-        hashes, offsets = shingles(words.hashes(), words.offsets, repeat.width)
-        owners = block.select(["excerpt", "source_id", "last"]).take(owners_of(np.diff(offsets)))
-        return [*owners.columns, ranges(0, np.diff(offsets)), hashes.view(np.int64)]
-
-    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
-    with scratch_space(stretches.sparkSession) as keep_briefly:
-        texts = keep_briefly(stretches.groupBy("excerpt").agg(*ids, F.first("text").alias("text")))
-        schema = "excerpt long, source_id long, last long, place int, shingle long"
-        places = keep_briefly(mapped(texts, step, schema))
-        holders = places.groupBy("shingle").agg(
-            F.min("source_id").alias("first_id"), F.max("last").alias("last"), F.count("*").alias("n_holders")
-        )
-        shared = lookup(places, keep_briefly(holders.where("last > first_id").drop("last")), "shingle")
-        held = shared.groupBy("excerpt").agg(F.collect_list(F.struct("place", "first_id", "n_holders")).alias("held"))
-        return keep(texts.drop("last").join(keep_briefly(held), "excerpt"))
-
-
-def _with_probes(stretches: DataFrame, repeat: Repeat) -> DataFrame:
-    """Add the `found` spans that cut more words as `added`, and `probes` for the rest. Rows with neither are done."""
+    Shingles so rare that all their holders came before this `turn` lead to no further source.
+    """
     passed_on = ["stretch", "key", "doc_id", "first_byte", "text", "held", "spans"]
 
     def step(block: pa.RecordBatch) -> list:
         words = Words.of(pc.ascii_lower(block["text"]))
         shift = np.repeat(block["first_byte"].to_numpy() - words.text_starts[:-1], words.counts)
         added, wanted = [], []
-        for doc_id, starts, hashes, (places, first_ids, counts), spans, found in zip(
+        for doc_id, starts, is_left, hashes, (places, sizes, _, sums, first_ids, counts), found in zip(
             block["doc_id"].to_numpy(),
-            rows_of(words.starts + shift, words.offsets),
+            *(rows_of(values, words.offsets) for values in (words.starts + shift, _are_left(block, words))),
             rows_of(*shingles(words.hashes(), words.offsets, repeat.width)),
-            *(_from_structs(block[name]) for name in ("held", "spans", "found")),
+            *(_from_structs(block[name]) for name in ("held", "found")),
             strict=True,
         ):
-            spans = np.hstack([spans, found[:, np.lexsort([found[2], found[0] - found[1]])]])
-            is_left, is_new = np.ones(len(starts), bool), np.zeros(spans.shape[1], bool)
-            for at, (first, stop) in enumerate(np.searchsorted(starts, spans[:2]).T):
-                is_new[at] = at >= spans.shape[1] - found.shape[1] and is_left[first:stop].any()
-                is_left[first:stop] = False
-            added.append(spans[:, is_new])
-
-            n_holders, left_before = np.zeros(len(hashes), np.int64), offsets_of(is_left)
-            n_holders[places] = counts * (first_ids < doc_id)
-            is_open = left_before[repeat.width :] > left_before[: -repeat.width]
-            wanted.append(probes(hashes.view(np.int64), n_holders, is_open, repeat.min_shingles, repeat.threshold))
-        return [
-            *block.select(passed_on).columns,
-            _as_structs(added, "first_byte", "end_byte", "source_id"),
-            _as_structs(wanted, "shingle", "n_needed"),
-        ]
+            found, is_new = found[:, np.lexsort([found[2], found[0] - found[1]])], np.zeros(found.shape[1], bool)
+            for at, (first, stop) in enumerate(np.searchsorted(starts, found[:2]).T):
+                is_new[at], is_left[first:stop] = is_left[first:stop].any(), False
+            added.append(found[:, is_new])
+
+            is_untried = (first_ids < doc_id) & (counts >= TURN_GROWTH**turn)
+            held, is_open = np.zeros((2, len(hashes)), np.int64), _shingles_left(is_left, repeat.width)
+            held[:, ranges(places, sizes)] = np.repeat([sums, counts * is_untried], sizes, axis=1)
+            wanted.append(probes(hashes, *held, is_open, repeat.min_shingles, repeat.threshold))
+        lists = _as_structs(added, "first_byte", "end_byte", "source_id"), _as_structs(wanted, "holders", "n_needed")
+        has_either = pc.greater(pc.add(*map(pc.list_value_length, lists)), 0)
+        return [column.filter(has_either) for column in (*block.select(passed_on).columns, *lists)]
 
     schema = f"""stretch long, key long, doc_id long, first_byte int, text string, held {HELD}, spans {SPANS},
-        added {SPANS}, probes array<struct<shingle: long, n_needed: long>>"""
-    return mapped(stretches.select(*passed_on, "found"), step, schema).where("size(added) + size(probes) > 0")
-
-
-def _index(excerpts: DataFrame, wanted: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
-    """The holders of the `wanted` shingles, one for each pattern. The earliest has the first `turn`, the others any."""
+        added {SPANS}, probes array<struct<holders: long, n_needed: long>>"""
+    return mapped(stretches.select(*passed_on, "found"), step, schema)
+
+
+def _index(excerpts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The members of the `wanted` sets of holders, one per pattern. The earliest has the first `turn`, others any."""
+    needs = wanted.groupBy("holders").agg(F.min("n_needed").alias("least"))
+    offers = lookup(excerpts.select("excerpt", "source_id", F.inline("held")), needs, "holders")
+    rank = f"IF(source_id = first_id, 0, n_holders * {LOT})"
+    turn = F.expr(f"int(log({TURN_GROWTH}, 1 + {rank})) AS turn")
+    useful = lookup(offers.where("n_offered >= least"), _bundles(excerpts), "excerpt")
+    return useful.select("holders", "bundle", "excerpt", "source_id", "n_offered", turn)
+
+
+def _bundles(excerpts: DataFrame) -> DataFrame:
+    """The earliest `excerpt` of each pattern with its `bundle`. A large family is cut in the order of its turns."""
+    sized = excerpts.select("excerpt", "source_id", "pattern", "family", F.octet_length("text").alias("size"))
+    earliest = first_per_key(sized, "pattern", "source_id")
+    families = earliest.groupBy("family").agg(F.ceil(F.sum("size") / BUNDLE_BYTES).alias("parts"))
+    bundle = f"xxhash64(family, floor(parts * {LOT})) AS bundle"
+    return lookup(earliest, families, "family", "left").selectExpr("excerpt", bundle)
+
+
+def _visits(stretches: DataFrame, index: DataFrame, excerpts: DataFrame, keep: Keep) -> DataFrame:
+    """The `sources` of each bundle with the `stretches` whose probes lead there. A bundle with many is copied."""
+    best = F.min("source_id").alias("source_id"), F.max("n_offered").alias("n_offered")
+    wanted = stretches.select("stretch", "doc_id", F.octet_length("text").alias("size"), F.inline("probes"))
+    hits = lookup(wanted, index.groupBy("holders", "bundle").agg(*best), "holders")
+    hits = hits.where("source_id < doc_id AND n_offered >= n_needed")
+    visits = keep(hits.select("bundle", "stretch", "size").distinct())
+    visited = visits.groupBy("bundle").agg(F.ceil(F.sum("size") / VISITOR_BYTES).alias("copies"))
+
+    own = stretches.select("stretch", F.struct("stretch", "doc_id", "first_byte", "text", "spans").alias("own"))
+    dealt = lookup(lookup(visits, visited, "bundle", "left"), own, "stretch", "left")
+    visitors = dealt.groupBy("bundle", F.pmod("stretch", "copies").alias("copy")).agg(F.collect_list("own"))
+    members = lookup(index.select("bundle", "excerpt").distinct(), visited, "bundle", "left_semi")
+    sources = members.join(excerpts, "excerpt").groupBy("bundle").agg(F.collect_list(F.struct("source_id", "text")))
+    both = lookup(visitors.toDF("bundle", "copy", "stretches"), sources.toDF("bundle", "sources"), "bundle", "left")
+    return dealt_by(both, "bundle", "copy").select("stretches", F.sort_array("sources").alias("sources"))
+
+
+def _searched(visits: DataFrame, repeat: Repeat) -> DataFrame:
+    """The spans of the `stretches` that those earlier `sources` confirm which could cut a word that is left."""
 
     def step(block: pa.RecordBatch) -> list:
-        words = Words.of(pc.ascii_lower(block["text"]))
-        texts = rows_of(*shingles(words.hashes(), words.offsets, repeat.width))
-        patterns, offers = [], []
-        for hashes, (places, first_ids, counts) in zip(texts, _from_structs(block["held"]), strict=True):
-            is_shared = np.bincount(places, minlength=len(hashes)) > 0
-            n_offered = most_shared(hashes, is_shared, repeat.threshold)
-            patterns.append(pattern_of(hashes, is_shared))
-            offers.append([hashes[places].view(np.int64), n_offered[places], first_ids, counts])
-        offers = _as_structs(offers, "shingle", "n_offered", "first_id", "n_holders")
-        return [block["excerpt"], block["source_id"], patterns, offers]
-
-    needs = keep(wanted.groupBy("shingle").agg(F.min("n_needed").alias("least")))
-    schema = """excerpt long, source_id long, pattern long,
-        offers array<struct<shingle: long, n_offered: long, first_id: long, n_holders: long>>"""
-    large_enough = excerpts.where(F.size("held") >= needs.agg(F.min("least")).first()[0])
-    with scratch_table(mapped(large_enough, step, schema)) as sources:
-        earliest = first_per_key(sources.drop("offers"), "pattern", "source_id").select("excerpt")
-        offers = lookup(sources.select("excerpt", "source_id", F.inline("offers")), needs, "shingle")
-        rank = f"IF(source_id = first_id, 0, n_holders * (pmod(excerpt, {1 << 32}) / {1 << 32}))"
-        turn = F.expr(f"int(log({TURN_GROWTH}, 1 + {rank})) AS turn")
-        useful = lookup(offers.where("n_offered >= least"), earliest, "excerpt")
-        return keep(useful.groupBy("shingle", "excerpt", "source_id", turn).agg(F.max("n_offered").alias("n_offered")))
+        own, theirs = (pa.RecordBatch.from_struct_array(pc.list_flatten(column)) for column in block.columns)
+        words, sources = (Words.of(pc.ascii_lower(side["text"])) for side in (own, theirs))
+        mine, texts = (rows_of(*shingles(side.hashes(), side.offsets, repeat.width)) for side in (words, sources))
+        keys, doc_ids, source_ids = own["stretch"].to_numpy(), own["doc_id"].to_numpy(), theirs["source_id"].to_numpy()
+        is_open = _shingles_left(_are_left(own, words), repeat.width)
+        shifts, found = own["first_byte"].to_numpy() - words.text_starts[:-1], []
+        bounds = [pairwise(offsets_of(pc.list_value_length(column).to_numpy())) for column in block.columns]
+        for visitors, (low, high) in zip(*bounds, strict=True):
+            bundle = Bundle(texts[low:high])
+            for row in range(*visitors):
+                word, n_earlier = words.offsets[row], np.searchsorted(source_ids[low:high], doc_ids[row])
+                wanted = mine[row], is_open[word : word + len(mine[row])], n_earlier
+                for at, starts, stops in bundle.repeats(*wanted, repeat.min_shingles, repeat.threshold):
+                    for first, stop in _merged(word + starts, word + stops + repeat.width - 1):
+                        span = words.starts[first] + shifts[row], words.ends[stop - 1] + shifts[row]
+                        found.append((keys[row], *span, source_ids[low + at]))
+        return list(np.array(found, np.int64).reshape(-1, 4).T)
+
+    return mapped(visits, step, "key long, first_byte long, end_byte long, source_id long", sized_by=None)
+
+
+def _merged(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[int, int]]:
+    """One range for each run of ranges that touch or overlap."""
+    starts, stops = np.sort(starts), np.sort(stops)
+    is_apart = starts > np.append(-1, stops)[:-1]
+    return zip(starts[is_apart], stops[np.roll(is_apart, -1)], strict=True)
 
 
 def _from_structs(lists: pa.Array) -> list[np.ndarray]:

@@ -1,64 +1,57 @@
-"""Which shingles lead to all sources of an excerpt's repeats, and what a source has to offer at them.
+"""Which holders include all sources of an excerpt's repeats, and what a source has to offer.
 
-A repeat begins and ends with shingles of its source, so the holders of the rarer of the two include that source.
-Both passages share at least the threshold of their distinct shingles. Neither bound rules out a repeat.
+The source of a repeat is among the holders of the rarest shingle that both share. So a shingle is only looked up
+if it lies in a passage that could be a repeat without any rarer one. Both passages share at least the threshold of
+their distinct shingles. Neither bound rules out a repeat.
 """
 
 import numpy as np
 
-from starmart.llm.arrays import offsets_of, run_starts
-from starmart.llm.compact_windows import SLACK, farthest_stops, previous_places
+from starmart.llm.arrays import distinct, offsets_of, run_starts
+from starmart.llm.compact_windows import SLACK, farthest_stops, nearest_lasts, previous_places
 from starmart.llm.words import GOLDEN, mixed
 
-BOTH_WAYS = (slice(None), slice(None, None, -1))
-
 
 def probes(
-    shingles: np.ndarray, n_holders: np.ndarray, is_left: np.ndarray, length: int, threshold: float
+    shingles: np.ndarray, holders: np.ndarray, n_holders: np.ndarray, is_left: np.ndarray, length: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles to look up for repeats that include a place that `is_left`, and how many a source must share.
+    """The sets of `holders` to try for repeats that include a place that `is_left`, and how much a source must share.
 
-    `n_holders` is 0 for the shingles that no earlier document has.
+    `n_holders` is 0 for the shingles that have no earlier holder left to try. Counts within the same power of two
+    are taken as equally rare.
     """
-    size = len(shingles)
-    places, n_distinct = np.arange(size), np.full(size, size + 1)
-    for way in BOTH_WAYS:
-        counts, previous = n_holders[way], previous_places(shingles[way])
-        next_left = np.minimum.accumulate(np.where(is_left[way], places, size)[::-1])[::-1]
-        nearest, stops = np.maximum(places + length - 1, next_left), farthest_stops(counts > 0, previous < 0, threshold)
-        starts = np.flatnonzero(nearest < stops)
-        if not len(starts):
+    size, held = len(shingles), np.flatnonzero(n_holders)
+    if not len(held) or not is_left[held[0] : held[-1] + 1].any():
+        return held[:0], held[:0]
+    places, previous, levels = np.arange(size), previous_places(shingles), np.frexp(n_holders)[1]
+    in_shortest = np.cumsum(np.bincount(np.maximum(previous, places - length) + 1, minlength=size)) - places
+    n_distinct, nearest = np.zeros(size, np.int64), nearest_lasts(is_left, length)
+    for level in distinct(levels[levels > 0]):
+        stops = farthest_stops(levels >= level, previous, length, threshold)
+        can_start = nearest < stops
+        if not can_start.any():
             break
-        starts = starts[counts[starts] <= _range_maxima(counts, nearest[starts], stops[starts])]
-        in_shortest = np.cumsum(np.bincount(np.maximum(previous, places - length) + 1, minlength=size)) - places
-        n_distinct[way][starts] = np.minimum(n_distinct[way], in_shortest)[starts]
-    chosen = np.flatnonzero(n_distinct <= size)
-    chosen = chosen[np.lexsort([n_distinct[chosen], shingles[chosen]])]
-    chosen = chosen[run_starts(shingles[chosen])]
-    return shingles[chosen], np.ceil(threshold * n_distinct[chosen] - SLACK).astype(np.int64)
+        is_inside = np.maximum.accumulate(stops * can_start) > places
+        n_distinct[is_inside & (levels == level)] = in_shortest[can_start].min()
+    chosen = np.flatnonzero(n_distinct)
+    chosen = chosen[np.lexsort([n_distinct[chosen], holders[chosen]])]
+    chosen = chosen[run_starts(holders[chosen])]
+    return holders[chosen], np.ceil(threshold * n_distinct[chosen] - SLACK).astype(np.int64)
+
+
+def most_shared(is_shared: np.ndarray, previous: np.ndarray, threshold: float) -> np.ndarray:
+    """For each shared place, the most shingles that a source passage which includes it can share with a repeat."""
+    reach, before = np.maximum.accumulate(farthest_stops(is_shared, previous, 1, threshold)), offsets_of(is_shared)
+    return before[reach] - before[np.searchsorted(reach, np.arange(len(reach)), "right")]
 
 
-def most_shared(shingles: np.ndarray, is_shared: np.ndarray, threshold: float) -> np.ndarray:
-    """For each place, the most shingles that a source passage which begins or ends there can share with a repeat."""
-    most = np.zeros(len(shingles), np.int64)
-    for way in BOTH_WAYS:
-        before = offsets_of(is_shared[way])
-        stops = farthest_stops(is_shared[way], previous_places(shingles[way]) < 0, threshold)
-        most[way] = np.maximum(most[way], before[stops] - before[:-1])
-    return most
+def family_of(shingles: np.ndarray, n_holders: np.ndarray) -> np.int64:
+    """The min-hash of the commoner of a source's shared shingles, which most variants of one text agree on."""
+    return shingles[2 * n_holders >= np.sort(n_holders)[len(n_holders) // 2]].min().view(np.int64)
 
 
-def pattern_of(shingles: np.ndarray, is_shared: np.ndarray) -> np.int64:
+def pattern_of(shingles: np.ndarray, is_shared: np.ndarray, previous: np.ndarray) -> np.int64:
     """One hash for sources that confirm the same repeats, as they differ only in shingles that nobody else has."""
     first, last = np.flatnonzero(is_shared)[[0, -1]]
-    shingles, is_shared = shingles[first : last + 1], is_shared[first : last + 1]
-    masked = np.where(is_shared, shingles, previous_places(shingles).view(np.uint64))
+    masked = np.where(is_shared, shingles, np.maximum(previous - first, -1).view(np.uint64))[first : last + 1]
     return mixed(masked + np.arange(len(masked), dtype=np.uint64) * GOLDEN).sum().view(np.int64)
-
-
-def _range_maxima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    maxima, width = np.zeros(len(starts), values.dtype), 1
-    while (fits := stops - starts >= width).any():
-        maxima[fits] = np.maximum(values[starts[fits]], values[stops[fits] - width])
-        values, width = np.maximum(values[:-width], values[width:]), 2 * width
-    return maxima

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import pairwise
 from operator import iadd
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.arrays import block_bounds
-from starmart.session import share_package
+from starmart.session import setting_held, share_package
 
 BLOCK_SIZE = 1 << 20
 SUM_FAN_IN = 16
@@ -42,6 +43,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into a stated number of partitions, so Spark merges none that are small in bytes but long in work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python a few blocks at a time, since executor and worker both keep the memory that a batch took."""
+    return setting_held(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * BLOCK_SIZE))
+
+
 def mapped(
     rows: DataFrame,
     step: Callable[[pa.RecordBatch], Sequence],
@@ -76,9 +87,7 @@ def mapped_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table
     def apply(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_batch(step(group))])
 
-    # A stated number of partitions keeps Spark from merging groups that are small in bytes but long in work.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(apply, schema)
+    return dealt_by(rows, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
 def summed(

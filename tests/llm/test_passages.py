@@ -1,10 +1,16 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from starmart.llm.arrays import offsets_of
-from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of
+from starmart.llm.arrays import offsets_of, ranges
+from starmart.llm.bundles import Bundle
+from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of, previous_places
+from starmart.llm.holders import with_holders
 from starmart.llm.passages import repeated_passages
-from starmart.llm.words import mixed
+from starmart.llm.probes import most_shared, probes
+from starmart.llm.words import mixed, run_hashes
+from starmart.storage.scratch import scratch_space
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, runs_of, words_of
 from tests.support import nulls_first
 
@@ -158,6 +164,86 @@ def test_verification_equals_comparing_all_passages_between_shared_shingles(n_va
         assert {at for start, stop in found for at in range(start, stop)} == expected
 
 
+@pytest.mark.parametrize("n_values", [3, 12, 1000])
+def test_neither_probes_nor_bundles_pass_over_a_source_that_cuts_more(n_values):
+    random, n_useful = np.random.default_rng(0), 0
+
+    def variant(text):
+        text = np.delete(np.roll(text, random.choice([0, 0, 7])), random.integers(30, size=2))
+        return np.insert(text, random.integers(28, size=3), random.integers(1000, 1006, size=3))
+
+    for _ in range(100):
+        text = np.repeat(random.integers(n_values, size=30, dtype=np.uint64), random.choice([1, 1, 1, 1, 5], 30))
+        own, *sources = (variant(text) for _ in range(6))
+        is_left, counts = random.random(len(own)) < 0.1, random.integers(1, 40, size=1006)
+        candidates = set(Bundle(sources).candidates(own, is_left, range(5), 8, 0.8))
+        n_holders = counts[own] * np.isin(own, np.concatenate(sources))
+        needs = dict(zip(*probes(own, own, n_holders, is_left, 8, 0.8), strict=True))
+        for at, source in enumerate(sources):
+            starts, stops = confirmed_passages(own, source, 8, 0.8)
+            if is_left[ranges(starts, stops - starts)].any():
+                offers = zip(source, most_shared(np.isin(source, own), previous_places(source), 0.8), strict=True)
+                assert at in candidates and any(n_offered >= needs.get(value, 1000) for value, n_offered in offers)
+                n_useful += 1
+    assert n_useful > 100
+
+
+def test_runs_of_frequent_words_are_looked_up_only_where_one_follows_another():
+    hashes = run_hashes(mixed(np.repeat(np.arange(1, 7, dtype=np.uint64), 30)), 5)
+    n_holders = np.where(np.arange(len(hashes)) % 30 < 26, 100_000, 3)
+    wanted, _ = probes(hashes, n_holders, n_holders, np.ones(len(hashes), bool), 46, 0.8)
+    assert wanted.tolist() == [3]
+
+
+def test_a_bundle_of_near_copies_yields_only_the_one_that_confirms():
+    text = np.arange(60, dtype=np.uint64)
+    own = np.where((text >= 25) & (text < 35), text + 100, text)
+    sources = [*(np.where(text == at % 60, 1000 + at, text) for at in range(3000)), np.delete(text, range(25, 35))]
+    assert list(Bundle(sources).candidates(own, np.ones(60, bool), range(3001), 46, 0.8)) == [3000]
+
+
+def test_a_bundle_verifies_few_of_many_confirming_sources_but_still_the_last_that_adds_words():
+    text = np.arange(200, dtype=np.uint64)
+    sources = [*(np.where(text == 1 + at % 90, 1000 + at, text)[:100] for at in range(3000)), text[120:]]
+    found = list(Bundle(sources).repeats(text, np.ones(200, bool), len(sources), 46, 0.8))
+    covered = {place for _, starts, stops in found for place in ranges(starts, stops - starts)}
+    assert covered == {*range(100), *range(120, 200)} and len(found) < 20
+
+
+def test_runs_name_the_holders_of_every_shared_shingle_across_parts(spark):
+    texts = [PASSAGE, edited(PASSAGE, 30), PASSAGE[50:] + HIDDEN, ["echo"] * 60, ["echo"] * 9, FRAGMENTED, LONG[:50]]
+    ids = mixed(np.arange(1, 8, dtype=np.uint64)).view(np.int64).tolist()
+    rows = [(ids[at], at, 99 if words == FRAGMENTED else at, " ".join(words)) for at, words in enumerate(texts)]
+    with scratch_space(spark) as keep:
+        excerpts = spark.createDataFrame(rows, "excerpt long, source_id long, last long, text string")
+        runs = [(row.source_id, run) for row in with_holders(excerpts, 5, 0.8, keep, 600).collect() for run in row.held]
+    holders = defaultdict(set)
+    for at, words in enumerate(texts):
+        for shingle in runs_of(words, 5):
+            holders[shingle].add(at)
+    assert {(at, run.place + n): (run.first_id, run.n_holders) for at, run in runs for n in range(run.size)} == {
+        (at, place): (min(holders[shingle]), len(holders[shingle]))
+        for at, words in enumerate(texts)
+        for place, shingle in enumerate(runs_of(words, 5))
+        if len(holders[shingle]) > 1 or words == FRAGMENTED
+    }
+    assert len(runs) == 10
+
+
+def test_a_group_of_near_copies_loses_the_same_words_in_many_bundles_as_in_one(spark, as_if_large, monkeypatch):
+    random = np.random.default_rng(0)
+    # The edits are made up for the test.
+    docs = documents(spark, [(at, " ".join(edited(PASSAGE, *random.integers(120, size=3)))) for at in range(80)])
+
+    def words_left():
+        return {row.doc_id: row.text.split() for row in repeated_passages(docs).collect()}
+
+    in_one = words_left()
+    monkeypatch.setattr("starmart.llm.passages.BUNDLE_BYTES", 4000)
+    monkeypatch.setattr("starmart.llm.passages.VISITOR_BYTES", 4000)
+    assert words_left() == in_one and sum(len(words) < 120 for words in in_one.values()) > 60
+
+
 def test_spans_name_the_bytes_and_their_source(results):
     first, repeated = (row for row in results if row.doc_id == 11)
     (span,) = first.spans
