@@ -1,4 +1,8 @@
-"""T-occurrence search over the inverted lists of one shard of sets (Li, Lu and Lu, ICDE 2008)."""
+"""T-occurrence search over the inverted lists of one shard of sets (Li, Lu and Lu, ICDE 2008).
+
+Variants of one text are on nearly all of each other's lists, so merging alone would skip none of them. The lists
+therefore also skip the sets whose bitmaps differ from the query's in more bits than a partner may in elements.
+"""
 
 import math
 from bisect import bisect_left
@@ -12,6 +16,7 @@ from starmart.llm.arrays import find, owners_of, run_starts
 
 # The paper's ratio between the cost of probing a long list and that of merging a short one.
 PROBE_COST = 0.0085
+ELEMENTS_PER_WORD = 4
 
 
 class InvertedIndex:
@@ -25,6 +30,7 @@ class InvertedIndex:
         self.elements, self.offsets = elements[order[firsts]], np.append(firsts, len(order))
         self.holders = holders.tolist()
         self.postings = owners_of(np.diff(self.offsets)) * len(sets) + holders
+        self.bitmaps = _bitmaps(elements, self.sizes, len(elements) // (len(sets) * ELEMENTS_PER_WORD) + 1)
 
     def similar(
         self, query: np.ndarray, threshold: Fraction, next_wanted: Callable[[int, int], int | None]
@@ -39,10 +45,20 @@ class InvertedIndex:
         if (resume := next_wanted(first, stop)) is None:
             return
 
+        close = [*self._close_to(query, threshold, resume, stop).tolist(), stop]
+
+        def next_close(first: int) -> int | None:
+            while first is not None and (candidate := close[bisect_left(close, first)]) < stop:
+                if (first := next_wanted(candidate, stop)) == candidate:
+                    return candidate
+            return None
+
         def required(candidate: int) -> int:
             both = len(query) + int(self.sizes[candidate])
             return -(-both * threshold.numerator // (threshold.numerator + threshold.denominator))
 
+        if (resume := next_close(resume)) is None:
+            return
         _, lists = find(self.elements, query)
         if len(lists) < (least := required(resume)):
             return
@@ -63,13 +79,26 @@ class InvertedIndex:
                 behind.append(heappop(heap)[1:])
             if len(behind) < needed:
                 behind += [heappop(heap)[1:] for _ in range(needed - 1 - len(behind))]
-                resume = next_wanted(heap[0][0], stop)
+                resume = next_close(heap[0][0])
                 continue
-            if next_wanted(candidate, stop) == candidate:
+            if next_close(candidate) == candidate:
                 in_long_lists, _ = find(self.postings, long_keys + candidate)
                 if len(behind) + len(in_long_lists) >= required(candidate):
                     yield candidate
-            resume = next_wanted(candidate + 1, stop)
+            resume = next_close(candidate + 1)
+
+    def _close_to(self, query: np.ndarray, threshold: Fraction, first: int, stop: int) -> np.ndarray:
+        """The sets of a range that the bitmaps do not rule out, which include all similar ones."""
+        own = _bitmaps(query, np.array([len(query)]), self.bitmaps.shape[1])
+        most = np.ceil((len(query) + self.sizes[first:stop]) * float((1 - threshold) / (1 + threshold)))
+        return first + np.flatnonzero(np.bitwise_count(self.bitmaps[first:stop] ^ own).sum(axis=1) <= most)
+
+
+def _bitmaps(elements: np.ndarray, sizes: np.ndarray, n_words: int) -> np.ndarray:
+    """A row of bits for each set. Every element flips one, so those that two sets share cancel out."""
+    bitmaps, bits = np.zeros((len(sizes), n_words), np.uint64), elements % (64 * n_words)
+    np.bitwise_xor.at(bitmaps.ravel(), owners_of(sizes) * n_words + (bits >> 6), 1 << (bits & 63).astype(np.uint64))
+    return bitmaps
 
 
 def linked_groups(members: Sequence[np.ndarray], visitors: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:

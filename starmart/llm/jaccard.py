@@ -10,17 +10,19 @@
 Shingles and sets are known by 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_lists, distinct, from_lists, offsets_of, ranges, row_sums, rows_of
+from starmart.llm.arrays import as_binaries, distinct, from_binaries, offsets_of, ranges, row_sums, rows_of
 from starmart.llm.divide_skip import linked_groups
-from starmart.llm.tasks import mapped, mapped_groups, row_key, texts_of
+from starmart.llm.shared_hashes import Shared, mapped_with_shared
+from starmart.llm.tasks import mapped, mapped_groups, row_key, small_batches, texts_of
 from starmart.llm.words import Words, mixed, shingles
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup, prefiltered
@@ -71,9 +73,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _groups(docs: DataFrame, width: int, threshold: Fraction, shard_shingles: int) -> DataFrame:
     texts = texts_of(docs, row_key().alias("key"))
-    with scratch_space(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), scratch_space(docs.sparkSession) as keep:
         with scratch_table(_sketches(texts, width, threshold)) as sketches:
-            rows, suspects = keep(sketches.drop("sketch")), keep(_suspects(sketches))
+            rows, suspects = keep(sketches.drop("hashes", "row")), keep(_suspects(sketches, keep))
         sets = keep(_whole_sets(texts, suspects, width))
         prefixes = keep(_prefixes(sets, threshold, keep))
 
@@ -86,7 +88,7 @@ def _groups(docs: DataFrame, width: int, threshold: Fraction, shard_shingles: in
 
 
 def _sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each text's `set_id`, `size`, `sketch`, and how many shingles of the sketch may be its alone.
+    """Each text's `set_id`, `size`, the `hashes` of its sketch, and how many of them may be its alone.
 
     Two sets with an overlap of `o` have their first `k` common shingles among their first `size - o + k`.
     """
@@ -98,30 +100,34 @@ def _sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         lengths = np.minimum(sizes - least_overlap + 1 + sizes // SKETCH_MARGIN, sizes)
         most_private = lengths - 1 - least_overlap // SKETCH_MARGIN
         set_ids = row_sums(mixed(hashes.view(np.uint64)), offsets).view(np.int64)
-        sketches = as_lists(hashes[ranges(offsets[:-1], lengths)], offsets_of(lengths))
+        sketches = as_binaries(hashes[ranges(offsets[:-1], lengths)], offsets_of(lengths))
         return [block["doc_id"], block["key"], set_ids, sizes, most_private, sketches]
 
-    return mapped(texts, step, "doc_id long, key long, set_id long, size long, most_private long, sketch array<long>")
+    schema = "doc_id long, key long, set_id long, size long, most_private long, hashes binary"
+    return mapped(texts, step, schema).withColumn("row", F.monotonically_increasing_id())
 
 
-def _suspects(sketches: DataFrame) -> DataFrame:
+def _suspects(sketches: DataFrame, keep: Keep) -> DataFrame:
     """The sets that may have a partner, with the `key` of one text and their share of private shingles."""
-    postings = sketches.select("set_id", F.explode("sketch").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-    private = holders.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("private"))
-    sets = sketches.where("size > 0").groupBy("set_id", "size", "most_private").agg(F.min("key").alias("key"))
-    counted = sets.join(private, "set_id", "left").fillna({"private": 0})
-    return counted.where("private <= most_private").selectExpr("key", "set_id", "private / size AS oddness")
+
+    def step(part: pa.Table, shared: Shared) -> list:
+        lengths = pc.binary_length(part["hashes"]).to_numpy() // shared.hashes.itemsize
+        private = lengths - np.bincount(shared.rows, minlength=len(part))
+        rows = np.flatnonzero(private <= part["most_private"].to_numpy())
+        return [part["key"].take(rows), part["set_id"].take(rows), (private / part["size"].to_numpy())[rows]]
+
+    texts = mapped_with_shared(sketches, "row", "set_id", step, "key long, set_id long, oddness double", keep)
+    return texts.groupBy("set_id", "oddness").agg(F.min("key").alias("key"))
 
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     def step(block: pa.RecordBatch) -> list:
         hashes, offsets = shingle_sets(block["text"], width)
-        return [block["set_id"], block["oddness"], np.diff(offsets), as_lists(hashes, offsets)]
+        return [block["set_id"], block["oddness"], np.diff(offsets), as_binaries(hashes, offsets)]
 
     likely = prefiltered(texts.select("key", "text"), suspects, "key").dropDuplicates(["key"])
     chosen = likely.join(suspects, "key").select("set_id", "oddness", "text")
-    return mapped(chosen, step, "set_id long, oddness double, size long, shingles array<long>")
+    return mapped(chosen, step, "set_id long, oddness double, size long, hashes binary")
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
@@ -129,14 +135,18 @@ def _prefixes(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
 
     Towards a partner that is at least as large a shorter prefix will do; its shingles are marked `is_inner`.
     """
-    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = keep(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
-    ranked = lookup(postings, shared, "shingle").withColumn("rank", F.row_number().over(commonest_first).cast("long"))
-    part, whole = threshold.as_integer_ratio()
-    prefixes = ranked.where(f"rank * {whole} >= size * {part}").join(sets.select("set_id", "oddness"), "set_id")
-    is_inner = F.expr(f"rank * {whole + part} >= size * {2 * part}")
-    return prefixes.select("shingle", "set_id", "size", "oddness", is_inner.alias("is_inner"))
+
+    def step(part: pa.Table, shared: Shared) -> list:
+        sizes, shares = part["size"].to_pylist(), (threshold, 2 * threshold / (1 + threshold))
+        outer, inner = (np.array([math.ceil(size * share) for size in sizes])[shared.rows] for share in shares)
+        commonest_first = np.lexsort([-shared.n_holders, shared.rows])
+        ranks = ranges(1, np.bincount(shared.rows))
+        chosen = np.flatnonzero(ranks >= outer)
+        holders = part.select(["set_id", "size", "oddness"]).take(shared.rows[chosen])
+        return [shared.hashes[commonest_first[chosen]], *holders.columns, (ranks >= inner)[chosen]]
+
+    schema = "shingle long, set_id long, size long, oddness double, is_inner boolean"
+    return mapped_with_shared(sets, "set_id", "set_id", step, schema, keep)
 
 
 def _homes(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
@@ -180,7 +190,7 @@ def _search(sets: DataFrame, members: DataFrame, visitors: DataFrame, threshold:
 
     def step(shard: pa.Table) -> list:
         shard = shard.sort_by([("is_member", "descending"), ("size", "ascending"), ("set_id", "ascending")])
-        rows, n_members = rows_of(*from_lists(shard["shingles"])), pc.sum(shard["is_member"]).as_py()
+        rows, n_members = rows_of(*from_binaries(shard["hashes"], np.int64)), pc.sum(shard["is_member"]).as_py()
         groups = linked_groups(rows[:n_members], rows[n_members:], threshold)
         last = np.zeros_like(groups)
         np.maximum.at(last, groups, np.arange(len(groups)))

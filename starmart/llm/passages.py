@@ -23,15 +23,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_lists, block_bounds, offsets_of, owners_of, ranges, rows_of, run_starts
+from starmart.llm.arrays import (
+    as_binaries,
+    as_lists,
+    block_bounds,
+    from_binaries,
+    offsets_of,
+    owners_of,
+    ranges,
+    rows_of,
+    run_starts,
+)
 from starmart.llm.bundles import Bundle
 from starmart.llm.compact_windows import compact_windows, confirmed_passages, in_overlap_of
 from starmart.llm.holders import HELD, with_holders
 from starmart.llm.probes import probes
+from starmart.llm.shared_hashes import Shared, mapped_with_shared
 from starmart.llm.spans import replaced, with_spans_replaced
 from starmart.llm.tasks import BLOCK_SIZE, dealt_by, mapped, row_key, small_batches, texts_of
 from starmart.llm.words import Words, mixed, shingles
-from starmart.operators.joins import lookup, prefiltered
+from starmart.operators.joins import lookup
 from starmart.operators.rows import first_per_key, stacked, with_computed
 from starmart.storage.scratch import Keep, checkpointed, scratch_space, scratch_table
 
@@ -110,7 +121,7 @@ def _per_text(spans: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
-    """The passages that begin from `first_byte` to `last_byte` share a `minhash`; the last ends at `end_byte`."""
+    """One `row` for each text, with the min-hashes of its windows as `hashes` and three `bounds` for each."""
     multipliers = mixed(np.arange(1, repeat.n_hashes + 1, dtype=np.uint64)) | 1
 
     def step(block: pa.RecordBatch) -> list:
@@ -118,26 +129,37 @@ def _windows(texts: DataFrame, repeat: Repeat) -> DataFrame:
         hashes, offsets = shingles(words.hashes(), words.offsets, repeat.width)
         windows = [compact_windows(hashes * multiplier, offsets, repeat.min_shingles) for multiplier in multipliers]
         minhashes, firsts, lasts = map(np.concatenate, zip(*windows, strict=True))
-        text = np.searchsorted(offsets, firsts, "right") - 1
+        order = np.argsort(firsts, kind="stable")
+        minhashes, firsts, lasts = minhashes[order], firsts[order], lasts[order]
+        cuts = np.searchsorted(firsts, offsets)
+        text = owners_of(np.diff(cuts))
         to_word, base = (words.offsets - offsets)[text], words.text_starts[text]
-        return [
-            block["key"].take(text),
-            block["doc_id"].take(text),
-            minhashes.view(np.int64),
+        bounds = [
             words.starts[firsts + to_word] - base,
             words.starts[lasts + to_word] - base,
             words.ends[lasts + to_word + repeat.min_words - 1] - base,
         ]
+        packed = as_binaries(np.stack(bounds, axis=1, dtype=np.int32).ravel(), len(bounds) * cuts)
+        return [block["key"], block["doc_id"], as_binaries(minhashes, cuts), packed]
 
-    return mapped(texts, step, "key long, doc_id long, minhash long, first_byte int, last_byte int, end_byte int")
+    windows = mapped(texts, step, "key long, doc_id long, hashes binary, bounds binary")
+    return windows.withColumn("row", F.monotonically_increasing_id())
 
 
 def _shared_windows(texts: DataFrame, repeat: Repeat, keep: Keep) -> DataFrame:
-    """The windows whose min-hash several documents have, with the earliest of them as `source_id`."""
+    """The windows whose min-hash several documents have, with the earliest of them as `source_id`.
+
+    The passages that begin from `first_byte` to `last_byte` share a `minhash`; the last ends at `end_byte`.
+    """
+
+    def step(part: pa.Table, shared: Shared) -> list:
+        bounds = from_binaries(part["bounds"], np.int32)[0].reshape(-1, 3)[shared.places]
+        holders = part.select(["key", "doc_id"]).take(shared.rows)
+        return [*holders.columns, shared.hashes, *bounds.T, shared.first_owners]
+
+    schema = "key long, doc_id long, minhash long, first_byte int, last_byte int, end_byte int, source_id long"
     with scratch_table(_windows(texts, repeat)) as windows:
-        holders = windows.groupBy("minhash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-        with scratch_table(holders.where("last > source_id").drop("last")) as shared:
-            return keep(lookup(prefiltered(windows, shared, "minhash"), shared, "minhash"))
+        return keep(mapped_with_shared(windows, "row", "doc_id", step, schema, keep))
 
 
 def _matches(shared: DataFrame) -> DataFrame:

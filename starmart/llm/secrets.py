@@ -9,6 +9,8 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,12 +36,14 @@ class Rule:
     """Leftmost, non-overlapping matches of a Java pattern that cannot match the empty text.
 
     The secret is the given group, which has to end the match. Matches with a shorter secret are dropped.
+    Every match has to contain one of the `cues`, so that the pattern need not be tried on a text without them.
     """
 
     kind: str
     pattern: str
     secret_group: int = 0
     min_length: int = 1
+    cues: tuple[str, ...] = ("",)
 
     @property
     def version(self) -> str:
@@ -50,16 +54,17 @@ class Rule:
 # Assignments to a telling name, cloud access key ids and long hexadecimal strings.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", ASSIGNMENT, secret_group=2, min_length=6),
-    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("assign", ASSIGNMENT, secret_group=2, min_length=6, cues=(":", "=")),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", cues=("AKIA",)),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Published formats: PEM private keys, JSON web tokens, bearer tokens and passwords in URLs.
+PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{11,31}-----"
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{11,31}-----"),
-    Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
-    Rule("bearer", r"Authorization: Bearer ([\w.~+/=-]+)", secret_group=1, min_length=16),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", secret_group=1, min_length=4),
+    Rule("private_key", PRIVATE_KEY, cues=("-----BEGIN ",)),
+    Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", cues=(".eyJ",)),
+    Rule("bearer", r"Authorization: Bearer ([\w.~+/=-]+)", secret_group=1, min_length=16, cues=("Bearer ",)),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", secret_group=1, min_length=4, cues=("://",)),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -161,9 +166,11 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _hits(rule: Rule) -> Column:
-    """The rule with its matches, which are not looked for in a blob that has met this version of it."""
+    """The rule with its matches, which are not looked for in a blob that has met this version or has no cue."""
     is_unseen = F.array_contains("rule_versions", rule.version)
+    has_cue = reduce(or_, [F.col("text").contains(cue) for cue in rule.cues])
+    fields = vars(rule) | {"rule_version": rule.version}
     return F.struct(
-        *[F.lit(value).alias(name) for name, value in (vars(rule) | {"rule_version": rule.version}).items()],
-        F.when(is_unseen, F.regexp_extract_all("text", F.lit(rule.pattern), 0)).alias("matches"),
+        *[F.lit(value).alias(name) for name, value in fields.items() if name != "cues"],
+        F.when(is_unseen & has_cue, F.regexp_extract_all("text", F.lit(rule.pattern), 0)).alias("matches"),
     )

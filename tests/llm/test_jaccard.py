@@ -1,6 +1,8 @@
 import random
 from fractions import Fraction
+from heapq import heappop
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -54,6 +56,16 @@ def test_divide_skip_finds_exactly_the_similar_sets(seed):
     assert list(map(found.index, found)) == list(map(expected.index, expected))
 
 
+def test_variants_just_below_the_threshold_are_not_merged_pair_by_pair(monkeypatch):
+    draw, merge_step = np.random.default_rng(0), Mock(wraps=heappop)
+    monkeypatch.setattr("starmart.llm.divide_skip.heappop", merge_step)
+    common, rare = np.split(draw.integers(-(1 << 62), 1 << 62, 1400), [400])
+    variants = [np.union1d(draw.permutation(common)[:370], draw.permutation(rare)[:30]) for _ in range(150)]
+    groups = linked_groups(variants, [variants[70][20:]], THRESHOLD)
+    assert groups.tolist() == [*range(150), 70]
+    assert merge_step.call_count < len(variants)
+
+
 def test_components_equal_those_of_all_pairs_even_with_tiny_shards(spark, as_if_large):
     long = prose(8, 20_000)
     rows = [*families(), *ODD_ROWS, (800, " ".join(long)), (801, " ".join(long[1500:])), (None, "few words")]
